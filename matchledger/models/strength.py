@@ -1,13 +1,14 @@
 """The graph of who has played whom: which teams can be compared, and how strong they are."""
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.components import connected_components
 from matchledger.operators.joins import lookup
-from matchledger.operators.upsert import union_by_name
+from matchledger.operators.ordered import min_block_rows
 from matchledger.reports.teams import played_matches, side_result, sides
 from matchledger.sources.scratch import pin, pin_and_measure
 
@@ -31,38 +32,40 @@ def team_strength(matches: DataFrame, weight: float = 0.5, tolerance: float = 1e
     """
     if not 0 <= weight < 1:
         raise ValueError("the opponents' weight must be at least 0 and below 1")
-    pairs = pin(
+    # A team's link to itself, with no meetings, brings its own strength along with its opponents'.
+    other = F.col("opponent_id") != F.col("team_id")
+    links = pin(
         sides(played_matches(matches))
+        .withColumn("opponent_id", F.explode(F.array("opponent_id", "team_id")))
         .groupBy("team_id", "opponent_id")
-        .agg(F.count("*").alias("meetings"), F.sum(side_result()).alias("results"))
+        .agg(
+            F.count_if(other).alias("meetings"),
+            F.sum(F.when(other, side_result())).alias("results"),
+        )
     )
-    teams = pairs.groupBy("team_id").agg(F.sum("meetings").alias("played"))
-    # A team's link to itself, with no meetings, brings its own strength along with its opponents'.
-    links = pin(union_by_name(pairs, teams.select("team_id", F.col("team_id").alias("opponent_id"))))
+    teams, most_links = pin_and_measure(links.groupBy("team_id").count(), F.max("count"))
+    has_hub = (most_links or 0) > min_block_rows(matches.sparkSession)
     angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
     step_sizes = [*(1 / (1 - weight * math.cos(angle)) for angle in angles), 1.0]
 
-    rated = teams.withColumn("strength", F.lit(0.5 / (1 - weight)))
-    while True:
-        for size in step_sizes:
-            rated = _step(links, rated, weight, size)
-        rated, gap = pin_and_measure(rated, F.max(F.abs("gap")))
-        if gap is None or gap * weight / (1 - weight) <= tolerance:
-            return rated.select("team_id", "played", "mean_result", "strength")
+    meetings, strength = F.col("meetings"), F.col("strength")
+    played = F.sum(meetings).alias("played")
+    mean_result = (F.sum("results") / played).alias("mean_result")
+    own = F.max(F.when(meetings == 0, strength))
+    gap = (mean_result + weight * F.sum(meetings * strength) / played - own).alias("gap")
 
+    def step(rated: DataFrame, size: float) -> DataFrame:
+        opponents = rated.select(F.col("team_id").alias("opponent_id"), strength)
+        if has_hub:
+            met = lookup(links, opponents, ["opponent_id"])
+        else:
+            # The strengths are already where the join needs them, so a step takes one shuffle.
+            met = links.join(opponents.hint("shuffle_hash"), "opponent_id", "left")
+        moved = (own + size * gap).alias("strength")
+        return met.groupBy("team_id").agg(played, mean_result, moved, gap)
 
-def _step(links: DataFrame, rated: DataFrame, weight: float, size: float) -> DataFrame:
-    strength, played = F.col("strength"), F.sum("meetings")
-    own = F.max(F.when(F.isnull("meetings"), strength))
-    mean_result = F.sum("results") / played
-    gap = mean_result + weight * F.sum(F.col("meetings") * strength) / played - own
-    return (
-        lookup(links, rated.select(F.col("team_id").alias("opponent_id"), strength), ["opponent_id"])
-        .groupBy("team_id")
-        .agg(
-            played.alias("played"),
-            mean_result.alias("mean_result"),
-            (own + size * gap).alias("strength"),
-            gap.alias("gap"),
-        )
-    )
+    rated = teams.withColumn("strength", F.lit(0.5 / (1 - weight)))
+    while True:
+        rated, widest = pin_and_measure(reduce(step, step_sizes, rated), F.max(F.abs("gap")))
+        if widest is None or widest * weight / (1 - weight) <= tolerance:
+            return rated.drop("gap")

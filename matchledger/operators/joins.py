@@ -1,8 +1,11 @@
 """Joins shaped so that Spark can keep them balanced and avoid moving a large side."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from matchledger.operators.upsert import union_by_name
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -15,6 +18,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
+def side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
+    """For each non-null key, every table's row as a struct under the table's name, or null.
+
+    Each table has one row per key. This takes one shuffle, where a chain of full outer joins
+    would shuffle its growing result again for every table.
+    """
+    packed = (rows.select(key, F.struct("*").alias(name)) for name, rows in tables.items())
+    return (
+        union_by_name(*packed)
+        .where(F.isnotnull(key))
+        .repartition(key)
+        .groupBy(key)
+        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in tables))
+    )
+
+
 def history_of(log: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The entries of ``log`` whose key occurs in ``rows``."""
     return log.join(rows.select(*keys), list(keys), "left_semi")

@@ -11,7 +11,7 @@ from collections.abc import Callable, Mapping, Sequence
 from itertools import groupby
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 BLOCK = "_block"
@@ -88,13 +88,13 @@ def rows_before() -> Look:
     return sum_before(F.lit(1))
 
 
-def group_total(column: Column) -> Look:
-    """The sum over the whole group."""
+def whole_group(aggregate: Callable[[Column], Column], column: Column) -> Look:
+    """The ``sum``, ``min`` or ``max`` over the whole group."""
     everything = (Window.unboundedPreceding, Window.unboundedFollowing)
     return Look(
         column,
-        lambda value, window: F.sum(value).over(window.rowsBetween(*everything)),
-        lambda value, _: F.sum(value),
+        lambda value, window: aggregate(value).over(window.rowsBetween(*everything)),
+        lambda value, _: aggregate(value),
         lambda inside, carried: F.coalesce(carried, inside),
     )
 
@@ -106,6 +106,11 @@ class Cuts(NamedTuple):
     is_cut: Column
 
 
+def min_block_rows(spark: SparkSession) -> int:
+    """The number of rows up to which a group is not worth splitting."""
+    return int(spark.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
+
+
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
     """Where to cut the long groups of ``rows``; None if no group is long. Runs one small job.
 
@@ -117,7 +122,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     position = F.struct(group.alias("_group"), *order)
     sample = (
         rows.select(position.alias("position"))
-        .sample(min(1.0, _SAMPLES_PER_BLOCK / _min_block_rows(rows)), seed=1)
+        .sample(min(1.0, _SAMPLES_PER_BLOCK / min_block_rows(rows.sparkSession)), seed=1)
         .repartition(_SAMPLE_TASKS)
         .orderBy(F.rand(seed=2))
         .limit(min(_MAX_SAMPLES, partitions * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK))
@@ -154,6 +159,7 @@ def look_around(
     *,
     like: DataFrame | None = None,
     block: Column | None = None,
+    longest: int | None = None,
 ) -> DataFrame:
     """Add a column for each of ``looks``, taken along ``order`` in each group of ``keys``.
 
@@ -165,7 +171,10 @@ def look_around(
             compute. It has the same key and order columns, and groups at least as long.
         block: Ready-made blocks in place of sampled ones, such as the day for a series of
             minutes. The value must never fall along ``order``.
+        longest: A known bound on the rows of a group. If it is small, nothing need be sampled.
     """
+    if longest is not None and longest <= min_block_rows(rows.sparkSession):
+        return _within(rows, keys, order, looks)
     if block is not None:
         blocked = rows.withColumn(BLOCK, block)
         carried = _across_blocks(blocked, keys, order, looks)
@@ -208,17 +217,13 @@ def trailing_sums(
 
     if find_cuts(rows, keys, order) is None:
         return summed(rows, *keys)
-    page_rows = max(length, _min_block_rows(rows))
+    page_rows = max(length, min_block_rows(rows.sparkSession))
     own_page, later_page = (F.floor((F.col("_row") + ahead) / page_rows) for ahead in (0, length))
     numbered = look_around(rows, keys, order, {"_row": rows_before()})
     paged = numbered.withColumn("_page", F.explode(F.sequence(own_page, later_page)))
     return summed(paged, *keys, "_page").where(F.col("_page") == own_page).drop("_row", "_page")
 
 
-def _min_block_rows(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get(MIN_BLOCK_ROWS, str(_DEFAULT_MIN_BLOCK_ROWS)))
-
-
 def _within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchledger.functions.betting import bet_turnover, bet_winlost, is_usable
 from matchledger.operators.conform import empty_table
@@ -15,12 +16,14 @@ from matchledger.operators.reduce import latest_rows
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import (
     BETS,
+    BIGINT,
     MATCH_SCHEMA,
     ODDS,
     ODDS_COLUMNS,
     PRICE_SOURCES,
     RESULT_SOURCES,
     RESULTS,
+    STRING,
 )
 
 PER_FILE = ("file_seq",)
@@ -111,16 +114,16 @@ def landmark_prices(landmarks: DataFrame, missing_price: float | None = 0.0) ->
 def reduce_feed(
     feed: str, rows: DataFrame, per: Sequence[str] = PER_FILE, missing_price: float | None = 0.0
 ) -> DataFrame:
-    """The deltas of any feed, labelled with its name in the column ``feed``."""
+    """The deltas of any feed."""
     if feed == ODDS:
-        deltas = odds_open_close(rows, per, missing_price)
-    else:
-        deltas = {BETS: bets_rollup, RESULTS: latest_match}[feed](rows, per)
-    return deltas.select(F.lit(feed).alias("feed"), "*")
+        return odds_open_close(rows, per, missing_price)
+    return {BETS: bets_rollup, RESULTS: latest_match}[feed](rows, per)
 
 
-def change_log(feeds: Mapping[str, DataFrame]) -> DataFrame:
-    """The deltas of all files in one table; a column that a feed does not fill is null."""
-    deltas = [reduce_feed(feed, rows) for feed, rows in feeds.items()]
-    stacked = union_by_name(*deltas, empty_table(deltas[0].sparkSession, MATCH_SCHEMA))
-    return stacked.select("feed", "file_seq", *MATCH_SCHEMA.names)
+def change_log(deltas: Mapping[str, DataFrame]) -> DataFrame:
+    """Several feeds' deltas in one table; a column that a feed does not fill is null."""
+    labelled = [rows.withColumn("feed", F.lit(feed)) for feed, rows in deltas.items()]
+    schema = StructType().add("feed", STRING).add("file_seq", BIGINT)
+    schema = StructType([*schema, *MATCH_SCHEMA])
+    stacked = union_by_name(empty_table(labelled[0].sparkSession, schema), *labelled)
+    return stacked.selectExpr(*schema.names)

@@ -1,8 +1,8 @@
 """Merging deltas into the match table.
 
 :func:`apply_delta` defines the merge, one file at a time. A join per file cannot cope with
-millions of files, so :func:`apply_deltas` reaches the same table in one pass: it stacks the stored
-rows under all deltas and works out, for each match and column, which value would be left standing.
+millions of files, so :func:`apply_deltas` reaches the same table in one plan: it works out, for
+each match and column, which of a feed's values would be left standing, and applies only those.
 """
 
 from collections.abc import Mapping
@@ -11,8 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchledger.functions.columns import any_of, or_zero
 from matchledger.operators.conform import align_types, conform_schema
-from matchledger.operators.ordered import look_around, max_before
+from matchledger.operators.joins import side_by_side
+from matchledger.operators.ordered import look_around, max_before, whole_group
 from matchledger.operators.upsert import (
     union_by_name,
     upsert_additive,
@@ -22,17 +24,16 @@ from matchledger.operators.upsert import (
 from matchledger.plans.deltas import reduce_feed
 from matchledger.schema import (
     BETS,
-    FEED_MATCH_ID,
     FIRST_COLUMNS,
     MATCH_SCHEMA,
     ODDS,
+    ODDS_COLUMNS,
     RESULT_SOURCES,
     RESULTS,
     TOTAL_COLUMNS,
 )
 
-# The arrival given to stored rows, which come before every file.
-_STORED = -(2**63)
+_QUOTE_COLUMNS = [name for name in ODDS_COLUMNS if name != "ModifiedOn"]
 
 
 def apply_delta(stored: DataFrame | StructType, feed: str, delta: DataFrame) -> DataFrame:
@@ -50,73 +51,93 @@ def apply_delta(stored: DataFrame | StructType, feed: str, delta: DataFrame) ->
 
 
 def apply_deltas(
-    stored: DataFrame, deltas: DataFrame, last_bets_arrival: Column, like: DataFrame | None = None
+    stored: DataFrame, deltas: Mapping[str, DataFrame], last_bets_arrival: Column, **sizing
 ) -> DataFrame:
     """The table that merging ``deltas`` one file after another gives, without null match ids.
 
     Args:
         stored: The match table. Any further columns it has are kept.
-        deltas: The deltas of any feeds, with ``arrival``, which orders the files. Files of
-            different feeds may arrive together, and the bets file then counts as the last.
+        deltas: By feed, its deltas with ``arrival``, which orders the files. Files of different
+            feeds may arrive together, and the bets file then counts as the last.
         last_bets_arrival: The arrival of the last bets file, or null without one. Every bets
             file turns the null totals of the matches known by then into 0, even a file that has
             no delta, so this cannot be read off ``deltas``.
-        like: Cheaper rows in which to look for very busy matches; see ``look_around``.
+        sizing: What is known about the number of odds deltas per match; see ``look_around``.
     """
     base = conform_schema(stored, MATCH_SCHEMA)
-    rows = union_by_name(base.withColumn("arrival", F.lit(_STORED)), deltas)
-    rows = rows.where(F.isnotnull("MatchId"))
-    if "ModifiedOn" in deltas.columns:
-        rows = _compare_ages(rows, like)
-
-    def merged(name: str) -> Column:
-        if name not in deltas.columns:
-            return F.first(name, ignorenulls=True)
-        if name in TOTAL_COLUMNS:
-            return F.sum(name)
-        if name == "ModifiedOn":
-            return F.max(name)
-        known_at = F.when(F.isnotnull(name), F.col("arrival"))
-        if name in RESULT_SOURCES:
-            return F.max_by(name, known_at)
-        # The last value to displace another stays. If none did, the first value was never displaced.
-        displaces = F.col("_is_older" if name in FIRST_COLUMNS else "_is_newer")
-        return F.coalesce(F.max_by(name, F.when(displaces, known_at)), F.min_by(name, known_at))
-
-    columns = [merged(name).alias(name) for name in base.columns if name != "MatchId"]
-    zero = F.when(F.col("_first_arrival") <= last_bets_arrival, 0.0)
-    return (
-        rows.groupBy("MatchId")
-        .agg(*columns, F.min("arrival").alias("_first_arrival"))
-        .withColumns({name: F.coalesce(name, zero) for name in TOTAL_COLUMNS})
-        .drop("_first_arrival")
-    )
-
-
-def _compare_ages(rows: DataFrame, like: DataFrame | None) -> DataFrame:
-    """Compare each odds delta's time with the time its match has when the delta arrives.
-
-    That is the greatest time merged before it. Where just one of the two has no time, that side
-    wins under both rules.
+    values = {name: F.col("stored")[name] for name in base.columns[1:]}
+    effects = {"stored": base}
+    if RESULTS in deltas:
+        effects[RESULTS] = _last_results(deltas[RESULTS])
+        for name in RESULT_SOURCES:
+            values[name] = F.coalesce(f"{RESULTS}.{name}", values[name])
+    if ODDS in deltas:
+        effects[ODDS] = _surviving_quotes(deltas[ODDS], base, sizing)
+        for name in _QUOTE_COLUMNS:
+            values[name] = F.coalesce(f"{ODDS}.won_{name}", values[name], f"{ODDS}.first_{name}")
+        values["ModifiedOn"] = F.coalesce(f"{ODDS}.newest", values["ModifiedOn"])
+    if BETS in deltas:
+        in_time = (F.col(f"{feed}.arrival") <= last_bets_arrival for feed in deltas if feed != BETS)
+        zero = F.when(any_of([F.isnotnull("stored") & last_bets_arrival.isNotNull(), *in_time]), 0.0)
+        effects[BETS] = _added_totals(deltas[BETS])
+        for name in TOTAL_COLUMNS:
+            added = or_zero(values[name]) + F.col(f"{BETS}.{name}")
+            values[name] = F.coalesce(added, values[name], zero)
+    merged = side_by_side(effects, "MatchId")
+    return merged.select("MatchId", *values.values()).toDF(*base.columns)
+
+
+def _added_totals(deltas: DataFrame) -> DataFrame:
+    return deltas.groupBy("MatchId").agg(*(F.sum(name).alias(name) for name in TOTAL_COLUMNS))
+
+
+def _last_results(deltas: DataFrame) -> DataFrame:
+    """Per match, its first ``arrival`` and the last non-null value of every column."""
+    last_values = (F.max_by(name, _arrival_of(name)).alias(name) for name in RESULT_SOURCES)
+    return deltas.groupBy("MatchId").agg(F.min("arrival").alias("arrival"), *last_values)
+
+
+def _surviving_quotes(deltas: DataFrame, base: DataFrame, sizing: Mapping) -> DataFrame:
+    """Per match, the two values of each odds column that can be left after all its deltas.
+
+    A delta is compared with the time that its match has when it arrives, which is the greatest
+    time merged before it. It wins the opening prices if it is older, the other columns if it is
+    newer, and both if it alone has no time. The last winner's value (``won_*``) stays. Without a
+    winner the stored value stays, or else the ``first_*`` one to fill its null.
     """
-    time, held = F.col("ModifiedOn"), F.col("_held")
-    aged = look_around(rows, ["MatchId"], ["arrival"], {"_held": max_before(time)}, like=like)
+    time, held = F.col("ModifiedOn"), F.col("held")
+    # A stored row has no arrival, so it sorts before the match's deltas.
+    history = union_by_name(deltas, base.select("MatchId", time)).where(F.isnotnull("MatchId"))
+    looks = {"held": max_before(time), "newest": whole_group(F.max, time)}
     untimed = time.isNull() & held.isNotNull()
-    return aged.withColumns(
-        {"_is_older": untimed | (time < held), "_is_newer": untimed | (time > held)}
+    compared = (
+        look_around(history, ["MatchId"], ["arrival"], looks, **sizing)
+        .where(F.isnotnull("arrival"))
+        .withColumns({"is_older": untimed | (time < held), "is_newer": untimed | (time > held)})
     )
+    candidates = [F.min("arrival").alias("arrival")]
+    for name in _QUOTE_COLUMNS:
+        wins, arrival = F.col("is_older" if name in FIRST_COLUMNS else "is_newer"), _arrival_of(name)
+        candidates.append(F.max_by(name, F.when(wins, arrival)).alias(f"won_{name}"))
+        candidates.append(F.min_by(name, arrival).alias(f"first_{name}"))
+    # With the text time as a key, every aggregate has a fixed width and Spark can hash them.
+    return compared.groupBy("MatchId", "newest").agg(*candidates)
+
+
+def _arrival_of(name: str) -> Column:
+    """The arrival of a delta that has a value in the column ``name``."""
+    return F.when(F.isnotnull(name), F.col("arrival"))
 
 
 def consolidated(
     stored: DataFrame, feeds: Mapping[str, DataFrame], missing_price: float | None = 0.0
 ) -> DataFrame:
     """The table after merging all files of ``feeds`` by ``file_seq``, without storing anything."""
-    arrival = F.col("file_seq").alias("arrival")
-    arrived = {feed: rows.withColumn("arrival", arrival) for feed, rows in feeds.items()}
-    deltas = [reduce_feed(feed, rows, ["arrival"], missing_price) for feed, rows in arrived.items()]
-    last_bets = feeds[BETS].agg(F.max("file_seq")).scalar() if BETS in feeds else F.lit(None)
-    origins = [
-        rows.select(F.col(FEED_MATCH_ID[feed]).alias("MatchId"), arrival)
+    renamed = {"file_seq": "arrival", "matchId": "MatchId"}
+    deltas = {
+        feed: reduce_feed(feed, rows, missing_price=missing_price).withColumnsRenamed(renamed)
         for feed, rows in feeds.items()
-    ]
-    return apply_deltas(stored, union_by_name(*deltas), last_bets, like=union_by_name(*origins))
+    }
+    last_bets = feeds[BETS].agg(F.max("file_seq")).scalar() if BETS in feeds else F.lit(None)
+    ticks = feeds[ODDS].withColumnsRenamed(renamed) if ODDS in feeds else None
+    return apply_deltas(stored, deltas, last_bets, like=ticks)

@@ -58,14 +58,13 @@ def prepare_messages(
 
     routed = route(parse_notifications(messages), prefix)
     feeds = source.fetch(routed.where(F.isnull("reason")).select(*LOCATION))
-    outcomes = draft.cache(settle(routed, feeds.checked_files()))
+    outcomes = draft.append_now(DELIVERIES, settle(routed, feeds.checked_files()))
     files = (
         outcomes.where(F.col("outcome") == PROCESSED)
         .groupBy("feed", "file_seq", *LOCATION)
         .agg(F.min("delivery_id").alias("arrival"))
     )
     table.merge(draft, feeds, files)
-    draft.append(DELIVERIES, outcomes)
     draft.append(DEAD_LETTERS, _newly_dead(outcomes, earlier, max_attempts))
     return outcomes
 

@@ -55,11 +55,11 @@ def recover_missed_files(table: MatchTable, feeds: FeedTables) -> Snapshot:
     This catches the files whose notification was lost or unreadable. They are listed in
     ``missed_files`` and recorded as merged, so a late notification cannot count them again.
     """
-    sound = feeds.checked_files().where(F.col("verdict") == "ok")
-    described = ["feed", "file_seq", *LOCATION, "landed_at"]
+    checked = feeds.checked_files()
+    sound = checked.where(F.col("verdict") == "ok").select("file_seq", "feed", *LOCATION, "landed_at")
     with table.draft() as draft:
-        missed = table.merge(draft, feeds, in_landing_order(sound.select(*described)))
-        draft.append(MISSED_FILES, missed.select(*described))
+        missed = table.merge(draft, feeds, in_landing_order(sound))
+        draft.append(MISSED_FILES, sound.join(missed, "file_seq", "left_semi"))
         return draft.publish()
 
 

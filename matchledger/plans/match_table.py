@@ -1,22 +1,18 @@
 """The stored match table, and the one step through which every job merges files into it."""
 
-import logging
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchledger.operators.conform import conform_schema
 from matchledger.operators.joins import unseen
 from matchledger.operators.upsert import union_by_name
-from matchledger.plans.deltas import reduce_feed
+from matchledger.plans.deltas import change_log, reduce_feed
 from matchledger.plans.fold import apply_deltas
-from matchledger.schema import BETS, MATCH_SCHEMA
+from matchledger.schema import BETS, MATCH_SCHEMA, ODDS
 from matchledger.sources.feeds import FeedTables
 from matchledger.sources.snapshots import Draft, Partitioning, SnapshotStore
 from matchledger.sources.tables import load_or_empty
 
-log = logging.getLogger(__name__)
-
 MATCHES = "matches"
 MERGED_FILES = "merged_files"
 UNKEYED_ROWS = "unkeyed_rows"
@@ -71,58 +67,53 @@ class MatchTable(SnapshotStore):
         ``files`` has one row per file, with its ``feed``, its ``file_seq`` in ``feeds`` and the
         ``arrival`` that orders the merge. A file may have no rows.
         """
-        offered = files.withColumn("file_id", feeds.file_id())
-        fresh = draft.cache(unseen(offered, draft.parent.get(MERGED_FILES), ["feed", "file_id"]))
+        offered = files.select("feed", feeds.file_id().alias("file_id"), "file_seq", "arrival")
+        fresh = unseen(offered, draft.parent.get(MERGED_FILES), ["feed", "file_id"])
+        fresh = draft.append_now(MERGED_FILES, fresh.withColumn("snapshot_no", F.lit(draft.number)))
         extents = _extents(fresh)
-        log.info("merging into %s: %s", self.path, {row.feed: row.files for row in extents})
         if extents or MATCHES not in draft.parent.tables:
-            record = fresh.select("feed", "file_id", "file_seq", "arrival")
-            draft.append(MERGED_FILES, record.withColumn("snapshot_no", F.lit(draft.number)))
-            self._merge_files(draft, feeds, fresh, extents)
+            deltas = {
+                feed: draft.cache(self._deltas(feeds.rows[feed], fresh, extent))
+                for feed, extent in extents.items()
+            }
+            self._apply(draft, deltas, extents)
         return fresh
 
-    def _merge_files(
-        self, draft: Draft, feeds: FeedTables, files: DataFrame, extents: list[Row]
-    ) -> None:
-        stripes, no_id = match_stripes(), F.isnull("MatchId")
-        is_first = MATCHES not in draft.parent.tables
-        seed = load_or_empty(self.spark, self.seed if is_first else None, MATCH_SCHEMA)
-        origin = files.select("feed", "file_seq").limit(0)
-        unkeyed = union_by_name(origin, conform_schema(seed, MATCH_SCHEMA).where(no_id))
-        matches, touched = seed.where(~no_id), []
-
-        if extents:
-            deltas = union_by_name(*(self._deltas(feeds, files, extent) for extent in extents))
-            deltas = draft.cache(deltas)
-            if not is_first:
-                touched = stripes.partitions_of(deltas.where(~no_id))
-                matches = draft.parent.read(MATCHES, touched)
-            last_bets = next((row.last_arrival for row in extents if row.feed == BETS), None)
-            matches = apply_deltas(matches, deltas.drop(*origin.columns), F.lit(last_bets))
-            unkeyed = union_by_name(unkeyed, deltas.where(no_id))
-
-        draft.replace_partitions(MATCHES, conform_schema(matches, MATCH_SCHEMA), stripes, touched)
-        snapshot_no = F.lit(draft.number).alias("snapshot_no")
-        draft.append(UNKEYED_ROWS, unkeyed.select(snapshot_no, *origin.columns, *MATCH_SCHEMA.names))
-
-    def _deltas(self, feeds: FeedTables, files: DataFrame, extent: Row) -> DataFrame:
+    def _deltas(self, rows: DataFrame, files: DataFrame, extent: Row) -> DataFrame:
         """The deltas of one feed's chosen files, each with its file's ``arrival``."""
         feed = extent.feed
         # The range reaches the scan, which then skips the row groups of files outside it.
-        rows = feeds.rows[feed].where(F.col("file_seq").between(extent.low, extent.high))
+        rows = rows.where(F.col("file_seq").between(extent.low, extent.high))
         chosen = files.where(F.col("feed") == feed).select("file_seq", "arrival")
         if extent.files <= MAX_BROADCAST_FILES:
             rows = rows.drop("arrival").join(F.broadcast(chosen), "file_seq")
             return reduce_feed(feed, rows, chosen.columns, self.missing_price)
         return reduce_feed(feed, rows, ["file_seq"], self.missing_price).join(chosen, "file_seq")
 
-
-def _extents(files: DataFrame) -> list[Row]:
-    """One row for each feed that has files: how many, their range, and the last arrival."""
+    def _apply(self, draft: Draft, deltas: dict[str, DataFrame], extents: dict[str, Row]) -> None:
+        """Rewrite the stripes that ``deltas`` touch, and set aside what has no match id."""
+        stripes, no_id = match_stripes(), F.isnull("MatchId")
+        unkeyed = {feed: rows.where(no_id) for feed, rows in deltas.items()}
+        if MATCHES in draft.parent.tables:
+            ids = union_by_name(*(rows.select("MatchId") for rows in deltas.values()))
+            stored = draft.parent.read(MATCHES, stripes.partitions_of(ids.where(~no_id)))
+        else:
+            stored = conform_schema(load_or_empty(self.spark, self.seed, MATCH_SCHEMA), MATCH_SCHEMA)
+            unkeyed["seed"] = stored.where(no_id)
+
+        last_bets = F.lit(extents[BETS].last_arrival if BETS in extents else None)
+        odds_files = extents[ODDS].files if ODDS in extents else 0
+        matches = apply_deltas(stored, deltas, last_bets, longest=odds_files)
+        draft.replace_partitions(MATCHES, conform_schema(matches, MATCH_SCHEMA), stripes)
+        draft.append(UNKEYED_ROWS, change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number)))
+
+
+def _extents(files: DataFrame) -> dict[str, Row]:
+    """For each feed that has files: how many, their range, and the last arrival."""
     extents = files.groupBy("feed").agg(
         F.count("*").alias("files"),
         F.min("file_seq").alias("low"),
         F.max("file_seq").alias("high"),
         F.max("arrival").alias("last_arrival"),
     )
-    return sorted(extents.collect())
+    return {row.feed: row for row in sorted(extents.collect())}

@@ -65,7 +65,8 @@ def odds_open_close(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deltas of all three feeds, stacked in the match table's columns."""
-    return deltas.change_log(read_feeds(spark, data_dir))
+    feeds = read_feeds(spark, data_dir)
+    return deltas.change_log({feed: deltas.reduce_feed(feed, feeds[feed]) for feed in feeds})
 
 
 def upsert_match(spark: SparkSession, data_dir: str) -> DataFrame:

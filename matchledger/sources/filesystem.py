@@ -48,5 +48,9 @@ class Folder:
         if self.exists(entry) or not self._fs.rename(partial, self._path(entry)):
             raise FileExistsError(self.uri(entry))
 
+    def remove(self, entry: str) -> None:
+        """Delete a subfolder. Only for one that the caller has itself just made."""
+        self._fs.delete(self._path(entry), True)
+
     def _path(self, entry: str):
         return self._path_class(self.uri(entry))

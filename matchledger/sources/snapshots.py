@@ -7,13 +7,14 @@ small index that names the folders of every table::
     <root>/v000002-1f3a9c0e/<table>/[<column>=<value>/]*.parquet
     <root>/snapshots/000002.json
 
-A run that stops early has published nothing, so nobody reads what it wrote. Nothing is ever
-overwritten or deleted, and earlier snapshots stay readable. A store has one writer at a time.
+A run that stops early has published nothing, so nobody reads what it wrote. Nothing published
+is ever overwritten or deleted, so earlier snapshots stay readable. A store has one writer at a time.
 """
 
 from __future__ import annotations
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
@@ -28,7 +29,9 @@ from matchledger.operators.conform import empty_table
 from matchledger.session import concurrently
 from matchledger.sources.filesystem import Folder
 
-# A log spread over this many folders is written anew as one, which keeps it quick to open.
+log = logging.getLogger(__name__)
+
+# A log spread over more than this many folders is written anew as one, which keeps it quick to open.
 MAX_LOG_FOLDERS = 128
 
 
@@ -161,11 +164,7 @@ class Draft:
 
     def append(self, table: str, rows: DataFrame) -> None:
         """Add ``rows`` to the log ``table``, which keeps its columns."""
-        folders = self.parent.folders(table)
-        if len(folders) >= MAX_LOG_FOLDERS:
-            self.replace(table, self.parent.read(table).unionByName(rows).hint("rebalance"))
-        else:
-            self._pending[table] = _Change(rows, folders)
+        self._pending[table] = _Change(rows, self.parent.folders(table))
 
     def replace_partitions(
         self,
@@ -186,14 +185,28 @@ class Draft:
         pending, self._pending = self._pending, {}
         concurrently(self._store.spark, lambda name: self._write(name, pending[name]), pending)
 
+    def append_now(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append to a log at once and return the new rows as stored.
+
+        Whatever is then made from them agrees with the log, even if tasks are run again.
+        """
+        self._write(table, _Change(rows, self.parent.folders(table)))
+        return self._so_far().read(table, [self._run])
+
     def publish(self) -> Snapshot:
         """Write and publish the snapshot; if it would change nothing, return the parent."""
         self.write()
         if (self._tables, self.facts) == (self.parent.tables, self.parent.facts):
+            self._store.folder.remove(self._run)
             return self.parent
+        self._gather_long_logs()
         index = {"tables": self._tables, "facts": self.facts, "rows_written": self._rows_written}
         self._store.folder.create_text(_index(self.number), json.dumps(index))
-        return Snapshot(self._store, self.number, **index)
+        log.info("published snapshot %d of %s: %s", self.number, self._store.path, self._rows_written)
+        return self._so_far()
+
+    def _so_far(self) -> Snapshot:
+        return Snapshot(self._store, self.number, self._tables, self.facts, self._rows_written)
 
     def _write(self, table: str, change: _Change) -> None:
         rows, kept_folders, partitioning = change
@@ -212,4 +225,12 @@ class Draft:
         else:
             parts = {self._run: folder} if self._rows_written[table] else {}
         schema = change.rows.schema.toNullable().jsonValue()
-        self._tables[table] = {"schema": schema, "folders": kept_folders | parts}
+        self._tables[table] = {"schema": schema, "by": by, "folders": kept_folders | parts}
+
+    def _gather_long_logs(self) -> None:
+        for table, entry in self._tables.items():
+            if not entry["by"] and len(entry["folders"]) > MAX_LOG_FOLDERS:
+                folder = f"{self._run}/{table}.gathered"
+                rows = self._so_far().read(table).hint("rebalance")
+                rows.write.parquet(self._store.folder.uri(folder))
+                self._tables[table] = entry | {"folders": {self._run: folder}}

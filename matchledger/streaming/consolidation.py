@@ -75,18 +75,16 @@ def _merge_landed(
 
     feeds = source.fetch(due)
     verdict = F.coalesce("verdict", F.lit("missing_file"))
-    attempts = draft.cache(
-        due.join(feeds.checked_files(), LOCATION, "left").select(
-            *due.columns,
-            "feed",
-            "file_seq",
-            F.when(verdict == "ok", PROCESSED).otherwise(FAILED).alias("outcome"),
-            F.when(verdict != "ok", verdict).alias("reason"),
-            F.lit(draft.number).alias("snapshot_no"),
-        )
+    judged = due.join(feeds.checked_files(), LOCATION, "left").select(
+        *due.columns,
+        "feed",
+        "file_seq",
+        F.when(verdict == "ok", PROCESSED).otherwise(FAILED).alias("outcome"),
+        F.when(verdict != "ok", verdict).alias("reason"),
+        F.lit(draft.number).alias("snapshot_no"),
     )
+    attempts = draft.append_now(FILE_ATTEMPTS, judged)
     failed, exhausted = F.col("outcome") == FAILED, F.col("attempt_no") >= max_attempts
     table.merge(draft, feeds, in_landing_order(attempts.where(~failed)))
-    draft.append(FILE_ATTEMPTS, attempts)
     draft.replace(WAITING_FILES, attempts.where(failed & ~exhausted))
     draft.append(DEAD_FILES, attempts.where(failed & exhausted))
