@@ -8,7 +8,9 @@ by under 3 percent of it. A league too large for one task is cut into blocks of
 too busy for one into spells, each of which starts from a note left by the spell before.
 """
 
+import logging
 from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -19,18 +21,21 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from matchledger.operators.conform import empty_table
 from matchledger.operators.joins import lookup
-from matchledger.operators.ordered import find_cuts
+from matchledger.operators.ordered import Cuts, find_cuts
 from matchledger.reports.teams import PLAY_ORDER, played_matches, side_result, sides
+from matchledger.session import shuffle_partitions
 from matchledger.sources.scratch import pin, pin_and_measure
 
-# A note gives a team's rating before the match MatchId or, without one, at the end of a block.
+log = logging.getLogger(__name__)
+
+# A note gives a team's rating before the match MatchId or, without one, at the end of a spell.
 _NOTE = pa.schema(
     {
         "to_block": pa.int64(),
         "team_id": pa.int64(),
         "MatchId": pa.int64(),
-        "from_block": pa.int64(),
         "rating": pa.float64(),
+        "from_block": pa.int64(),
         "change": pa.float64(),
         "spell": pa.int32(),
         "played": pa.int64(),
@@ -47,22 +52,23 @@ class EloRules(NamedTuple):
 
 
 def team_elo(
-    matches: DataFrame, rules: EloRules = EloRules(), tolerance: float = 1e-8
+    matches: DataFrame, rules: EloRules = EloRules(), tolerance: float = 1e-7
 ) -> DataFrame:
     """Each team's ``rating`` after all played matches, taken by kick-off and then match id."""
+    spark, schema = matches.sparkSession, from_arrow_schema(_NOTE)
     schedule = _schedule(played_matches(matches).where(F.isnotnull("KickOffTime")))
-    schema = from_arrow_schema(_NOTE)
-    notes = empty_table(matches.sparkSession, schema)
-    while True:
+    # Replaying costs far more per byte than Spark assumes when it merges small partitions.
+    tasks = shuffle_partitions(spark)
+    blocks = schedule.repartition(tasks, "block").groupBy("block")
+    notes, change = empty_table(spark, schema), float("inf")
+    while change > tolerance:
         # A note also goes back to its sender, which can then tell how much it has changed.
-        delivered = notes.where(F.isnotnull("to_block")).withColumn(
-            "block", F.explode(F.array("to_block", "from_block"))
-        )
-        blocks = schedule.groupBy("block").cogroup(delivered.groupBy("block"))
-        replayed = blocks.applyInArrow(partial(_replay, rules), schema)
-        notes, change = pin_and_measure(replayed, F.max("change"))
-        if change is None or change <= tolerance:
-            break
+        recipient = F.explode(F.array("to_block", "from_block"))
+        mail = notes.where(F.isnotnull("to_block")).withColumn("block", recipient)
+        briefed = blocks.cogroup(mail.repartition(tasks, "block").groupBy("block"))
+        replayed = briefed.applyInArrow(partial(_replay, rules), schema)
+        notes, change = pin_and_measure(replayed, F.zeroifnull(F.max("change")))
+        log.debug("the notes of this sweep changed by up to %g", change)
     return (
         notes.where(F.isnull("MatchId"))
         .groupBy("team_id")
@@ -72,18 +78,17 @@ def team_elo(
 
 def _schedule(matches: DataFrame) -> DataFrame:
     """Each match once for every block that one of its two sides belongs to."""
-    appearances = sides(matches)
-    leagues = appearances.groupBy("team_id").agg(F.mode("LeagueId", True).alias("league"))
-    at_home = F.col("team_id") == F.col("HomeId")
-    home_result = F.when(at_home, side_result()).alias("home_result")
-    placed = pin(lookup(appearances.select("team_id", *PLAY_ORDER, home_result), leagues, ["team_id"]))
+    home_result = F.when(F.col("team_id") == F.col("HomeId"), side_result()).alias("home_result")
+    appearances = sides(matches).select("team_id", "LeagueId", *PLAY_ORDER, home_result)
+    usual_league = F.mode("LeagueId", deterministic=True).alias("league")
+    placed = pin(lookup(appearances, appearances.groupBy("team_id").agg(usual_league), ["team_id"]))
 
-    spell, is_cut = find_cuts(placed, ["league"], ["team_id", *PLAY_ORDER]) or (F.lit(0), F.lit(False))
+    cuts = find_cuts(placed, ["league"], ["team_id", *PLAY_ORDER]) or Cuts(F.lit(0), F.lit(False))
     side = F.struct(
         "team_id",
-        spell.alias("spell"),
-        F.xxhash64("league", spell).alias("block"),
-        F.when(is_cut, F.xxhash64("league", spell + 1)).alias("next_block"),
+        F.xxhash64("league", cuts.block).alias("block"),
+        F.when(cuts.is_cut, F.xxhash64("league", cuts.block + 1)).alias("next_block"),
+        cuts.block.alias("spell"),
     )
     return pin(
         placed.groupBy(*PLAY_ORDER)
@@ -98,41 +103,44 @@ def _schedule(matches: DataFrame) -> DataFrame:
 
 def _replay(rules: EloRules, matches: pa.Table, notes: pa.Table) -> pa.Table:
     """Play one block's matches in order, given the last sweep's notes, and write the new ones."""
-    known = {(n["to_block"], n["team_id"], n["MatchId"]): n["rating"] for n in notes.to_pylist()}
-    ratings, members, played, written = {}, {}, Counter(), []
+    known = {note[:3]: note[3] for note in _tuples(notes.select(_NOTE.names[:4]))}
+    ratings, spells, played, written = {}, {}, Counter(), []
     # What a team has gained in the matches that this block shares with another. Both blocks replay
     # those, so notes leave these gains out and each block adds its own, fresher figure.
     shared_gains = defaultdict(float)
 
-    def write(key: tuple, rating: float, **details) -> None:
+    def write(key: tuple, rating: float, spell: int | None = None, count: int | None = None):
         change = None if key[0] is None else abs(rating - known.get(key, rules.start))
-        values = (*key, block, rating, change)
-        written.append(dict(zip(_NOTE.names, values), **details))
+        written.append((*key, rating, block, change, spell, count))
+
+    def rating_before(team: int, own_block: int, next_block: int | None, spell: int) -> float:
+        if own_block != block:
+            return known.get((block, team, match_id), rules.start) + shared_gains[team, other]
+        if team not in ratings:
+            ratings[team] = known.get((block, team, None), rules.start)
+            spells[team] = next_block, spell
+        if other != block:
+            write((other, team, match_id), ratings[team] - shared_gains[team, other])
+        return ratings[team]
 
     in_order = matches.sort_by([(name, "ascending") for name in PLAY_ORDER])
-    for match in (row for batch in in_order.to_batches(10_000) for row in batch.to_pylist()):
-        block, home, away = match["block"], match["home"], match["away"]
-        other_block = away["block"] if home["block"] == block else home["block"]
-        before = []
-        for side in (home, away):
-            team = side["team_id"]
-            shared = shared_gains[team, other_block]
-            if side["block"] != block:
-                before.append(known.get((block, team, match["MatchId"]), rules.start) + shared)
-                continue
-            members[team] = side
-            played[team] += 1
-            before.append(ratings.setdefault(team, known.get((block, team, None), rules.start)))
-            if other_block != block:
-                write((other_block, team, match["MatchId"]), ratings[team] - shared)
-
-        expected = 1 / (1 + 10 ** ((before[1] - before[0]) / rules.scale))
-        home_gain = rules.k_factor * (match["home_result"] - expected)
-        for side, gain in ((home, home_gain), (away, -home_gain)):
-            shared_gains[side["team_id"], other_block] += gain
-            if side["block"] == block:
-                ratings[side["team_id"]] += gain
-
-    for team, side in members.items():
-        write((side["next_block"], team, None), ratings[team], spell=side["spell"], played=played[team])
-    return pa.Table.from_pylist(written, _NOTE)
+    columns = in_order.select(["block", "MatchId", "home_result", "home", "away"]).flatten()
+    for block, match_id, home_result, *both in _tuples(columns):
+        home, away = both[:4], both[4:]
+        other = away[1] if home[1] == block else home[1]
+        expected = 1 / (1 + 10 ** ((rating_before(*away) - rating_before(*home)) / rules.scale))
+        home_gain = rules.k_factor * (home_result - expected)
+        for (team, own_block, *_), gain in ((home, home_gain), (away, -home_gain)):
+            shared_gains[team, other] += gain
+            if own_block == block:
+                ratings[team] += gain
+                played[team] += 1
+
+    for team, (next_block, spell) in spells.items():
+        write((next_block, team, None), ratings[team], spell, played[team])
+    return pa.table(list(zip(*written)), _NOTE) if written else _NOTE.empty_table()
+
+
+def _tuples(table: pa.Table) -> Iterator[tuple]:
+    for batch in table.to_batches(10_000):
+        yield from zip(*(column.to_pylist() for column in batch.columns))

@@ -12,6 +12,10 @@ from pyspark.sql.types import StructType
 from matchledger.functions.object_keys import decode_key, feed_of
 from matchledger.functions.strict_json import parse_object
 
+MESSAGE_SCHEMA = (
+    "delivery_id bigint, messageId string, batch_id bigint, received_at timestamp, body string"
+)
+
 # The fields that are read from the two shapes in which object stores announce a file.
 _RECORDS_ENVELOPE = """
     Records: array<struct<

@@ -14,6 +14,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchledger.session import shuffle_partitions
+
 BLOCK = "_block"
 
 # A session setting: groups are not cut into blocks much shorter than this many rows.
@@ -117,7 +119,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     There are at most ``_MAX_SAMPLES / _SAMPLES_PER_BLOCK`` cuts. They become literals in the
     plan, so a task that is run again puts every row in the same block as before.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     group = F.xxhash64(F.lit(0), *keys)
     position = F.struct(group.alias("_group"), *order)
     sample = (

@@ -57,7 +57,7 @@ def prepare_messages(
         messages = messages.join(earlier, "delivery_id", "left_anti")
 
     routed = route(parse_notifications(messages), prefix)
-    feeds = source.fetch(routed.where(F.isnull("reason")).select(*LOCATION))
+    feeds = draft.enter_context(source.fetch(routed.where(F.isnull("reason"))))
     outcomes = draft.append_now(DELIVERIES, settle(routed, feeds.checked_files()))
     files = (
         outcomes.where(F.col("outcome") == PROCESSED)

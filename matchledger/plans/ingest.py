@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from matchledger.operators.joins import unseen
 from matchledger.operators.upsert import union_by_name
-from matchledger.plans.match_table import MatchTable
-from matchledger.sources.feeds import FeedTables
-from matchledger.sources.listing import LOCATION, check_files
+from matchledger.plans.match_table import FILE_KEY, MERGED_FILES, MatchTable
+from matchledger.sources.feeds import FeedSource, FeedTables
+from matchledger.sources.listing import LOCATION, check_files, of_known_feeds
 from matchledger.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 QUARANTINED_ROWS = "quarantined_rows"
@@ -49,17 +49,24 @@ def in_landing_order(files: DataFrame) -> DataFrame:
     return files.withColumn("arrival", F.col("file_seq"))
 
 
-def recover_missed_files(table: MatchTable, feeds: FeedTables) -> Snapshot:
-    """Merge every listed, sound file that the table does not hold yet.
+def recover_missed_files(table: MatchTable, landed: DataFrame, source: FeedSource) -> Snapshot:
+    """Merge every sound file that has ``landed`` but that the table does not hold yet.
 
     This catches the files whose notification was lost or unreadable. They are listed in
     ``missed_files`` and recorded as merged, so a late notification cannot count them again.
+
+    Args:
+        landed: The source's own list of files: the listing of feed tables, or the locations in a
+            landing area. Only the files that are not merged yet are opened.
     """
-    checked = feeds.checked_files()
-    sound = checked.where(F.col("verdict") == "ok").select("file_seq", "feed", *LOCATION, "landed_at")
     with table.draft() as draft:
-        missed = table.merge(draft, feeds, in_landing_order(sound))
-        draft.append(MISSED_FILES, sound.join(missed, "file_seq", "left_semi"))
+        candidates = of_known_feeds(landed).withColumn("file_id", source.file_id())
+        unmerged = unseen(candidates, draft.parent.get(MERGED_FILES), FILE_KEY)
+        feeds = draft.enter_context(source.fetch(unmerged))
+        sound = feeds.checked_files().where(F.col("verdict") == "ok")
+        merged = table.merge(draft, feeds, in_landing_order(sound))
+        missed = sound.join(merged, "file_seq", "left_semi")
+        draft.append(MISSED_FILES, missed.select("feed", "file_seq", *LOCATION, "landed_at"))
         return draft.publish()
 
 
@@ -72,7 +79,7 @@ def quarantine_files(store: SnapshotStore, listing: DataFrame) -> DataFrame:
 
 def _quarantine_rows(draft: Draft, feeds: FeedTables, faulty: DataFrame) -> None:
     known = draft.parent.get(QUARANTINED_ROWS)
-    new = unseen(faulty.withColumn("file_id", feeds.file_id()), known, ["feed", "file_id"])
+    new = unseen(faulty.withColumn("file_id", feeds.file_id()), known, FILE_KEY)
     rows = union_by_name(
         *(
             feeds.raw_rows[feed].select(

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from matchledger.functions.columns import any_of
 from matchledger.operators.conform import conform_schema
 from matchledger.operators.joins import unseen
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import change_log, reduce_feed
 from matchledger.plans.fold import apply_deltas
-from matchledger.schema import BETS, MATCH_SCHEMA, ODDS
+from matchledger.schema import BETS, MATCH_SCHEMA, ODDS, TOTAL_COLUMNS
 from matchledger.sources.feeds import FeedTables
 from matchledger.sources.snapshots import Draft, Partitioning, SnapshotStore
 from matchledger.sources.tables import load_or_empty
@@ -17,6 +18,8 @@ MATCHES = "matches"
 MERGED_FILES = "merged_files"
 UNKEYED_ROWS = "unkeyed_rows"
 
+FILE_KEY = ("feed", "file_id")
+
 # Up to this many files, at two numbers each, are sent to every executor.
 MAX_BROADCAST_FILES = 1_000_000
 
@@ -68,7 +71,7 @@ class MatchTable(SnapshotStore):
         ``arrival`` that orders the merge. A file may have no rows.
         """
         offered = files.select("feed", feeds.file_id().alias("file_id"), "file_seq", "arrival")
-        fresh = unseen(offered, draft.parent.get(MERGED_FILES), ["feed", "file_id"])
+        fresh = unseen(offered, draft.parent.get(MERGED_FILES), FILE_KEY)
         fresh = draft.append_now(MERGED_FILES, fresh.withColumn("snapshot_no", F.lit(draft.number)))
         extents = _extents(fresh)
         if extents or MATCHES not in draft.parent.tables:
@@ -95,8 +98,8 @@ class MatchTable(SnapshotStore):
         stripes, no_id = match_stripes(), F.isnull("MatchId")
         unkeyed = {feed: rows.where(no_id) for feed, rows in deltas.items()}
         if MATCHES in draft.parent.tables:
-            ids = union_by_name(*(rows.select("MatchId") for rows in deltas.values()))
-            stored = draft.parent.read(MATCHES, stripes.partitions_of(ids.where(~no_id)))
+            affected = _affected_matches(draft.parent.read(MATCHES), deltas)
+            stored = draft.parent.read(MATCHES, stripes.partitions_of(affected))
         else:
             stored = conform_schema(load_or_empty(self.spark, self.seed, MATCH_SCHEMA), MATCH_SCHEMA)
             unkeyed["seed"] = stored.where(no_id)
@@ -108,6 +111,17 @@ class MatchTable(SnapshotStore):
         draft.append(UNKEYED_ROWS, change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number)))
 
 
+def _affected_matches(stored: DataFrame, deltas: dict[str, DataFrame]) -> DataFrame:
+    """The matches in a delta and, given any bets file, those whose null totals it turns into 0.
+
+    Parquet keeps a count of nulls, so looking for the latter reads only the files that have some.
+    """
+    affected = list(deltas.values())
+    if BETS in deltas:
+        affected.append(stored.where(any_of(map(F.isnull, TOTAL_COLUMNS))))
+    return union_by_name(*(rows.select("MatchId") for rows in affected)).where(F.isnotnull("MatchId"))
+
+
 def _extents(files: DataFrame) -> dict[str, Row]:
     """For each feed that has files: how many, their range, and the last arrival."""
     extents = files.groupBy("feed").agg(

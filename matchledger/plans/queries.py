@@ -25,10 +25,10 @@ FIRST_INCREMENT_END = "2024-09-15T00:00:00Z"
 
 
 def new_match_table(
-    spark: SparkSession, data_dir: str | None = None, missing_price: float | None = 0.0
+    spark: SparkSession, seed_dir: str | None = None, missing_price: float | None = 0.0
 ) -> MatchTable:
-    """A table in the shared folder that starts from the data folder's ``match_summary``, if any."""
-    seed = None if data_dir is None else table_path(data_dir, "match_summary")
+    """A table in the shared folder that starts empty or from a data folder's ``match_summary``."""
+    seed = None if seed_dir is None else table_path(seed_dir, "match_summary")
     return MatchTable(spark, new_folder(spark, "matches"), seed, missing_price)
 
 
@@ -142,7 +142,7 @@ def recover_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue handler's table after the files that it never heard of are merged too."""
     table, feeds = new_match_table(spark, data_dir), FeedTables.listed_in(spark, data_dir)
     handle_messages(table, read_table(spark, data_dir, "notifications"), feeds)
-    return ingest.recover_missed_files(table, feeds).read(MATCHES)
+    return ingest.recover_missed_files(table, feeds.listing, feeds).read(MATCHES)
 
 
 def resume_after_stop(

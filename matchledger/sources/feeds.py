@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -55,12 +56,23 @@ def read_feeds(
     return dict(zip(feeds, read_tables(spark, data_dir, *feeds)))
 
 
+def read_export(spark: SparkSession, path: str) -> DataFrame:
+    """A bulk export in its own schema. Without a ``row_id``, a row's place in its file is used."""
+    rows = spark.read.parquet(path)
+    if "row_id" in rows.columns:
+        return rows
+    return rows.withColumn("row_id", F.col("_metadata.row_index"))
+
+
 class FeedSource(Protocol):
     """Where the jobs that are told about files by location get their content."""
 
-    def fetch(self, locations: DataFrame) -> FeedTables:
+    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
         """Tables that list and hold at least those ``(bucket, object_key)`` files that exist."""
 
+    def file_id(self) -> Column:
+        """What identifies a listed file of a feed from one run to the next."""
+
 
 class FeedTables:
     """The rows of some feed files and, optionally, their listing.
@@ -94,12 +106,12 @@ class FeedTables:
         rows = {feed: table.withColumn("file_seq", whole) for feed, table in exports.items()}
         return cls(rows, series=name)
 
-    def fetch(self, locations: DataFrame) -> FeedTables:
+    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
         """These tables already hold every file."""
-        return self
+        return nullcontext(self)
 
     def file_id(self) -> Column:
-        """What identifies a file of a feed from one run to the next."""
+        """A file is known by its number in its series."""
         return F.concat(F.lit(f"{self.series}:"), F.col("file_seq").cast("string"))
 
     def files(self) -> DataFrame:

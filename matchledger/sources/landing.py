@@ -6,6 +6,7 @@ one row group at a time, so that any number of files can be read and a bad one f
 """
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from functools import cache, partial
 from itertools import accumulate
 
@@ -21,10 +22,11 @@ from pyspark.sql.types import StructField, StructType
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import BIGINT, FEED_SCHEMAS, FEEDS, STRING
+from matchledger.session import concurrently, shuffle_partitions
 from matchledger.sources.feeds import FAULT, FeedTables, with_feed_types
 from matchledger.sources.filesystem import Folder
 from matchledger.sources.listing import LOCATION, check_file_schemas
-from matchledger.sources.scratch import pin
+from matchledger.sources.scratch import pin, temporary_folder
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOOTER_SCHEMA = """
@@ -36,7 +38,8 @@ class LandedFiles(FeedTables):
     """Files read from a landing area. ``file_seq`` only orders them; the location names them."""
 
     def file_id(self) -> Column:
-        return F.concat_ws("/", *LOCATION)
+        """As in the landing area that they come from."""
+        return LandingArea.file_id()
 
 
 class LandingArea:
@@ -46,6 +49,11 @@ class LandingArea:
         self.spark = spark
         self.root = root if root.endswith("/") else f"{root}/"
 
+    @staticmethod
+    def file_id() -> Column:
+        """A file is known by its location, so one that is overwritten is not merged again."""
+        return F.concat_ws("/", *LOCATION)
+
     def locations(self, bucket: str) -> DataFrame:
         """``bucket`` and ``object_key`` of the files now in a bucket.
 
@@ -61,19 +69,23 @@ class LandingArea:
         # A file that was copied in with an old modification time must not be passed over.
         return self._list(reader.option("maxFileAge", "36500d"), bucket)
 
-    def describe(self, locations: DataFrame) -> DataFrame:
+    def describe(self, locations: DataFrame, scratch: str | None = None) -> DataFrame:
         """A listing of those files that exist, from their footers, numbered in landing order."""
         schema = StructType.fromDDL(_FOOTER_SCHEMA)
         read_footers = partial(_read_footers, self.root, to_arrow_schema(schema))
-        spread = self._spread(locations.select(*LOCATION).distinct(), *LOCATION)
-        footers = pin(spread.mapInArrow(read_footers, schema))
-        return look_around(footers, [], ["landed_at", *LOCATION], {"file_seq": rows_before()})
+        spread = self._spread(locations.select(*LOCATION), *LOCATION).distinct()
+        footers = pin(spread.mapInArrow(read_footers, schema), scratch)
+        looks = {"file_seq": rows_before()}
+        return pin(look_around(footers, [], ["landed_at", *LOCATION], looks), scratch)
 
-    def fetch(self, locations: DataFrame) -> LandedFiles:
+    @contextmanager
+    def fetch(self, locations: DataFrame) -> Iterator[LandedFiles]:
         """Read the files once into the shared folder, so that verdicts and rows always agree."""
-        listing = self.describe(locations)
-        files = check_file_schemas(listing)
-        return LandedFiles({feed: pin(self._read(files, feed)) for feed in FEEDS}, listing)
+        with temporary_folder(self.spark, "landed") as scratch:
+            listing = self.describe(locations, scratch)
+            files = check_file_schemas(listing)
+            rows = concurrently(self.spark, lambda feed: pin(self._read(files, feed), scratch), FEEDS)
+            yield LandedFiles(dict(zip(FEEDS, rows)), listing)
 
     def _read(self, files: DataFrame, feed: str) -> DataFrame:
         """Files in the feed's types are read as they are, all others as text to be converted."""
@@ -96,7 +108,7 @@ class LandingArea:
 
     def _spread(self, work: DataFrame, *by: str) -> DataFrame:
         """Rows that stand for files are tiny, so Spark would otherwise give one task too many."""
-        return work.repartition(self.spark.sparkContext.defaultParallelism, *by)
+        return work.repartition(shuffle_partitions(self.spark), *by)
 
     def _list(self, reader, bucket: str) -> DataFrame:
         folder = Folder(self.spark, self.root + bucket)

@@ -2,10 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from matchledger.sources.filesystem import Folder
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
@@ -25,16 +29,26 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path in the shared folder."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    return f"{shared_folder(spark)}/{_unused_name(purpose)}"
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
+    """A new folder in the shared folder, which is removed again after use."""
+    shared, name = Folder(spark, shared_folder(spark)), _unused_name(purpose)
+    try:
+        yield shared.uri(name)
+    finally:
+        shared.remove(name)
 
 
-def pin(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now, into a table in the shared folder, and return that table.
+def pin(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Compute ``rows`` now, into a table in the shared folder or ``within`` another; return it.
 
     This cuts their lineage. Unlike a checkpoint, a table also tells the planner its true size.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "pinned")
+    folder = f"{within or shared_folder(spark)}/{_unused_name('pinned')}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -44,3 +58,7 @@ def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
     observation = Observation()
     pinned = pin(rows.observe(observation, measure.alias("value")))
     return pinned, observation.get["value"]
+
+
+def _unused_name(purpose: str) -> str:
+    return f"{purpose}-{uuid.uuid4().hex}"

@@ -18,6 +18,7 @@ import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
+from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
 
@@ -128,14 +129,16 @@ class _Change(NamedTuple):
     partitioning: Partitioning | None = None
 
 
-class Draft:
+class Draft(ExitStack):
     """The changes that turn the snapshot ``parent`` into the next one.
 
     Tables that are not mentioned carry over. ``facts`` is a small JSON-able dictionary that is
-    published with the tables; streams keep their progress there.
+    published with the tables; streams keep their progress there. Leaving the draft's ``with``
+    block releases whatever was held for it, whether or not it was published.
     """
 
     def __init__(self, parent: Snapshot):
+        super().__init__()
         self.parent = parent
         self.number = parent.number + 1
         self.facts = dict(parent.facts)
@@ -144,18 +147,10 @@ class Draft:
         self._tables = dict(parent.tables)
         self._rows_written: dict[str, int] = {}
         self._pending: dict[str, _Change] = {}
-        self._cached: list[DataFrame] = []
-
-    def __enter__(self) -> Draft:
-        return self
-
-    def __exit__(self, *_) -> None:
-        for rows in reversed(self._cached):
-            rows.unpersist()
 
     def cache(self, rows: DataFrame) -> DataFrame:
         """Keep rows that several tables are made from, for as long as the draft is open."""
-        self._cached.append(rows.persist())
+        self.callback(rows.persist().unpersist)
         return rows
 
     def replace(self, table: str, rows: DataFrame) -> None:

@@ -73,7 +73,7 @@ def _merge_landed(
         due = due.unionByName(waiting.select(*due.columns))
     due = due.groupBy(*LOCATION).agg((F.max("attempt_no") + 1).alias("attempt_no"))
 
-    feeds = source.fetch(due)
+    feeds = draft.enter_context(source.fetch(due))
     verdict = F.coalesce("verdict", F.lit("missing_file"))
     judged = due.join(feeds.checked_files(), LOCATION, "left").select(
         *due.columns,
