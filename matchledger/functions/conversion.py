@@ -4,6 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
+    DecimalType,
     DoubleType,
     FloatType,
     IntegralType,
@@ -35,6 +36,9 @@ def try_convert(
             return utc_text(value, keep_fraction)
         case TimestampNTZType(), StringType() if not keep_fraction:
             return F.substring_index(value.cast(target), ".", 1)
+        case StringType(), IntegralType():
+            number = try_convert(value, source, DecimalType(38, 18))
+            return F.when(number % 1 == 0, number.try_cast(target))
         case StringType(), NumericType():
             return F.when(value.rlike(_PLAIN_NUMBER), value.try_cast(target))
         case FloatType(), DoubleType():

@@ -1,5 +1,7 @@
 """Typical market stories: clusters of matches by their opening and last home chance."""
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -26,12 +28,13 @@ def cluster_odds_movement(matches: DataFrame, clusters: int = 6, restarts: int =
 
 
 def _fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel | None:
-    """The best of several k-means runs; None without points.
+    """The best of several k-means runs; None if there are not even two different points.
 
     The matches are read once, into the cells of a grid, and k-means iterates over the weighted
     cells. The grid is refined if the scatter that it hides is not negligible beside the result's.
     """
     learner = KMeans(k=clusters, weightCol="matches", predictionCol="cluster_id", tol=1e-3)
+    seeds, best = [{learner.seed: seed} for seed in range(restarts)], None
     for size in _GRID_SIZES:
         cells = points.groupBy(*(F.floor(F.col(axis) * size) for axis in _AXES)).agg(
             *(F.avg(axis).alias(axis) for axis in _AXES),
@@ -39,13 +42,12 @@ def _fit(points: DataFrame, clusters: int, restarts: int) -> KMeansModel | None:
             (F.count("*") * sum(map(F.var_pop, _AXES))).alias("scatter"),
         )
         weighted = cells.select(_features().alias("features"), "matches", "scatter")
-        weighted, hidden = pin_and_measure(weighted, F.sum("scatter"))
-        if hidden is None:
-            return None
-        learners = [learner.copy().setSeed(seed) for seed in range(restarts)]
-        runs = concurrently(points.sparkSession, lambda run: run.fit(weighted), learners)
-        best = min(runs, key=lambda run: run.summary.trainingCost)
-        if hidden <= _NEGLIGIBLE_SHARE * best.summary.trainingCost:
+        totals = F.struct(F.count("*"), F.zeroifnull(F.sum("scatter")))
+        weighted, (occupied, hidden) = pin_and_measure(weighted, totals)
+        if occupied > 1:
+            runs = concurrently(points.sparkSession, partial(learner.fit, weighted), seeds)
+            best = min(runs, key=lambda run: run.summary.trainingCost)
+        if hidden <= _NEGLIGIBLE_SHARE * (best.summary.trainingCost if best else 0):
             break
     return best
 

@@ -28,6 +28,8 @@ from matchledger.sources.scratch import pin, pin_and_measure
 
 log = logging.getLogger(__name__)
 
+_MATCHES_PER_TASK = 5_000
+
 # A note gives a team's rating before the match MatchId or, without one, at the end of a spell.
 _NOTE = pa.schema(
     {
@@ -56,9 +58,10 @@ def team_elo(
 ) -> DataFrame:
     """Each team's ``rating`` after all played matches, taken by kick-off and then match id."""
     spark, schema = matches.sparkSession, from_arrow_schema(_NOTE)
-    schedule = _schedule(played_matches(matches).where(F.isnotnull("KickOffTime")))
+    timed = played_matches(matches).where(F.isnotnull("KickOffTime"))
+    schedule, size = pin_and_measure(_schedule(timed), F.count("*"))
     # Replaying costs far more per byte than Spark assumes when it merges small partitions.
-    tasks = shuffle_partitions(spark)
+    tasks = min(shuffle_partitions(spark), size // _MATCHES_PER_TASK + 1)
     blocks = schedule.repartition(tasks, "block").groupBy("block")
     notes, change = empty_table(spark, schema), float("inf")
     while change > tolerance:
@@ -90,7 +93,7 @@ def _schedule(matches: DataFrame) -> DataFrame:
         F.when(cuts.is_cut, F.xxhash64("league", cuts.block + 1)).alias("next_block"),
         cuts.block.alias("spell"),
     )
-    return pin(
+    return (
         placed.groupBy(*PLAY_ORDER)
         .agg(
             F.max("home_result").alias("home_result"),

@@ -5,6 +5,8 @@ more money than such a match usually draws, and a result that the opening prices
 Any one of them alone is common. The score points at matches worth a look; it proves nothing.
 """
 
+from statistics import NormalDist
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -107,23 +109,30 @@ def _log_odds(chance: Column) -> Column:
 
 
 def _standardise(measured: DataFrame) -> DataFrame:
-    """Replace each measure by its distance from the league's mean in standard deviations."""
-    moments = [F.struct(F.avg(name), F.var_pop(name)).alias(name) for name in _MEASURES]
-    measured, overall = pin_and_measure(measured, F.struct(*moments))
+    """Replace each measure by its distance above the league's median, in standard deviations.
+
+    The deviation is estimated from the median and the 90th percentile, so that a league's most
+    extreme matches cannot widen it and hide the next ones.
+    """
+
+    def quantiles(name: str) -> Column:
+        return F.percentile_approx(name, [0.5, 0.9], 1_000).alias(name)
+
+    measured, overall = pin_and_measure(measured, F.struct(*map(quantiles, _MEASURES)))
 
     def norm(name: str) -> Column:
-        mean, variance = (value or 0.0 for value in overall[name])
-        count = F.count(name)
-        blended = [
-            (count * or_zero(own) + PRIOR_MATCHES * prior) / (count + PRIOR_MATCHES)
-            for own, prior in ((F.avg(name), mean), (F.var_pop(name), variance))
-        ]
-        return F.struct(blended[0].alias("mean"), F.sqrt(blended[1]).alias("deviation"))
+        count, own = F.count(name), quantiles(name)
+        median, high = (
+            (count * or_zero(own[place]) + PRIOR_MATCHES * prior) / (count + PRIOR_MATCHES)
+            for place, prior in enumerate(overall[name] or [0.0, 0.0])
+        )
+        deviation = (high - median) / NormalDist().inv_cdf(0.9)
+        return F.struct(median.alias("median"), deviation.alias("deviation")).alias(f"{name}_norm")
 
     league = F.struct("LeagueId").alias("league")
-    norms = pin(measured.groupBy(league).agg(*(norm(n).alias(f"{n}_norm") for n in _MEASURES)))
+    norms = pin(measured.groupBy(league).agg(*map(norm, _MEASURES)))
     scores = {
-        name: F.try_divide(F.col(name) - F.col(f"{name}_norm.mean"), f"{name}_norm.deviation")
+        name: F.try_divide(F.col(name) - F.col(f"{name}_norm.median"), f"{name}_norm.deviation")
         for name in _MEASURES
     }
     return measured.select("*", league).join(norms, "league").withColumns(scores)

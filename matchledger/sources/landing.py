@@ -19,20 +19,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from matchledger.operators.conform import empty_table
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import BIGINT, FEED_SCHEMAS, FEEDS, STRING
-from matchledger.session import concurrently, shuffle_partitions
+from matchledger.session import concurrently
 from matchledger.sources.feeds import FAULT, FeedTables, with_feed_types
 from matchledger.sources.filesystem import Folder
 from matchledger.sources.listing import LOCATION, check_file_schemas
-from matchledger.sources.scratch import pin, temporary_folder
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOOTER_SCHEMA = """
     bucket string, object_key string, size_bytes bigint, landed_at timestamp_ltz,
     file_columns array<struct<name: string, dtype: string>>, group_starts array<bigint>"""
 
+# Spark sees only the tiny rows that stand for the files, so tasks are sized here: by the files'
+# bytes, with an allowance for opening each.
+_TASK_BYTES = 128 * 2**20
+_OPEN_COST_BYTES = 256 * 2**10
+
+# What Arrow raises for a file that it cannot open or decode, or that repeats a column's name.
+_READ_ERRORS = (OSError, UnicodeError, KeyError, pa.ArrowException)
+
 
 class LandedFiles(FeedTables):
     """Files read from a landing area. ``file_seq`` only orders them; the location names them."""
@@ -72,43 +81,38 @@ class LandingArea:
     def describe(self, locations: DataFrame, scratch: str | None = None) -> DataFrame:
         """A listing of those files that exist, from their footers, numbered in landing order."""
         schema = StructType.fromDDL(_FOOTER_SCHEMA)
+        wanted, count = pin_and_measure(locations.select(*LOCATION).distinct(), F.count("*"), scratch)
+        spread = wanted.repartition(_tasks(count * _OPEN_COST_BYTES), *LOCATION)
         read_footers = partial(_read_footers, self.root, to_arrow_schema(schema))
-        spread = self._spread(locations.select(*LOCATION), *LOCATION).distinct()
         footers = pin(spread.mapInArrow(read_footers, schema), scratch)
-        looks = {"file_seq": rows_before()}
-        return pin(look_around(footers, [], ["landed_at", *LOCATION], looks), scratch)
+        order, looks = ["landed_at", *LOCATION], {"file_seq": rows_before()}
+        return pin(look_around(footers, [], order, looks, longest=count), scratch)
 
     @contextmanager
     def fetch(self, locations: DataFrame) -> Iterator[LandedFiles]:
         """Read the files once into the shared folder, so that verdicts and rows always agree."""
         with temporary_folder(self.spark, "landed") as scratch:
             listing = self.describe(locations, scratch)
-            files = check_file_schemas(listing)
-            rows = concurrently(self.spark, lambda feed: pin(self._read(files, feed), scratch), FEEDS)
+            files = check_file_schemas(listing).where(F.col("verdict") != "missing")
+            rows = concurrently(self.spark, partial(self._read, files, scratch), FEEDS)
             yield LandedFiles(dict(zip(FEEDS, rows)), listing)
 
-    def _read(self, files: DataFrame, feed: str) -> DataFrame:
+    def _read(self, files: DataFrame, scratch: str, feed: str) -> DataFrame:
         """Files in the feed's types are read as they are, all others as text to be converted."""
-        files, verdict = files.where(F.col("feed") == feed), F.col("verdict")
-        fields = FEED_SCHEMAS[feed].fields
-        as_text = [StructField(field.name, STRING) for field in fields]
-        exact = self._scan(files.where(verdict.isin("ok", "extra")), fields)
-        others = with_feed_types(self._scan(files.where(verdict == "wrong_type"), as_text), feed)
-        rows = union_by_name(exact, others)
-        return rows.withColumn(FAULT, F.coalesce("damage", FAULT)).drop("damage")
-
-    def _scan(self, files: DataFrame, fields: list[StructField]) -> DataFrame:
-        schema = StructType([*fields]).add("file_seq", BIGINT).add("row_id", BIGINT)
-        schema.add("damage", STRING)
-        groups = files.select(
-            *LOCATION, "file_seq", F.posexplode("group_starts").alias("group", "first_row")
-        )
-        read_groups = partial(_read_row_groups, self.root, to_arrow_schema(schema), len(fields))
-        return self._spread(groups, "file_seq", "group").mapInArrow(read_groups, schema)
-
-    def _spread(self, work: DataFrame, *by: str) -> DataFrame:
-        """Rows that stand for files are tiny, so Spark would otherwise give one task too many."""
-        return work.repartition(shuffle_partitions(self.spark), *by)
+        files, is_foreign = files.where(F.col("feed") == feed), F.col("verdict") == "wrong_type"
+        work = files.groupBy(is_foreign).agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES))
+        scans = []
+        for as_text, cost in work.collect():
+            schema = _row_schema(feed, as_text)
+            groups = files.where(is_foreign == as_text).select(
+                *LOCATION, "file_seq", F.posexplode("group_starts").alias("group", "first_row")
+            )
+            spread = groups.repartition(_tasks(cost), "file_seq", "group")
+            read_groups = partial(_read_row_groups, self.root, to_arrow_schema(schema))
+            scans.append(with_feed_types(spread.mapInArrow(read_groups, schema), feed))
+        no_rows = empty_table(self.spark, _row_schema(feed, as_text=False).add(FAULT, STRING))
+        rows = union_by_name(no_rows, *scans).withColumn(FAULT, F.coalesce("damage", FAULT))
+        return pin(rows.drop("damage"), scratch) if scans else no_rows
 
     def _list(self, reader, bucket: str) -> DataFrame:
         folder = Folder(self.spark, self.root + bucket)
@@ -119,6 +123,16 @@ class LandingArea:
         return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"))
 
 
+def _tasks(cost_bytes: int) -> int:
+    return cost_bytes // _TASK_BYTES + 1
+
+
+def _row_schema(feed: str, as_text: bool) -> StructType:
+    """A feed's own columns, then each row's origin and why its file could not be read."""
+    own = [StructField(f.name, STRING if as_text else f.dataType) for f in FEED_SCHEMAS[feed]]
+    return StructType(own).add("file_seq", BIGINT).add("row_id", BIGINT).add("damage", STRING)
+
+
 def _locator(root: str) -> Callable[[dict], tuple[fs.FileSystem, str]]:
     """Maps a location to a file system and a path on it, connecting once per bucket."""
     connect = cache(lambda bucket: fs.FileSystem.from_uri(root.replace("s3a:", "s3:", 1) + bucket))
@@ -150,7 +164,7 @@ def _read_footers(
                     found.append(file | _describe(parquet))
             except FileNotFoundError:
                 continue
-            except (OSError, pa.ArrowException):
+            except _READ_ERRORS:
                 found.append(file)
         yield pa.RecordBatch.from_pylist(found, schema)
 
@@ -169,10 +183,10 @@ def _type_name(arrow_type: pa.DataType) -> str:
 
 
 def _read_row_groups(
-    root: str, schema: pa.Schema, width: int, batches: Iterator[pa.RecordBatch]
+    root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    """The first ``width`` columns of ``schema`` come from the files; damage gives one more row."""
-    locate, names = _locator(root), schema.names[:width]
+    """The rows of each row group. One that cannot be read to its end adds a row with the reason."""
+    locate, names = _locator(root), schema.names[: schema.get_field_index("file_seq")]
     for part in (part for batch in batches for part in batch.to_pylist()):
         file_seq, first_row = part["file_seq"], part["first_row"]
         try:
@@ -184,7 +198,7 @@ def _read_row_groups(
                     origin = [pa.repeat(file_seq, size), pa.arange(first_row, first_row + size)]
                     yield pa.record_batch([*values, *origin, pa.nulls(size, "string")], schema)
                     first_row += size
-        except (OSError, pa.ArrowException) as error:
+        except _READ_ERRORS as error:
             yield pa.RecordBatch.from_pylist([{"file_seq": file_seq, "damage": str(error)}], schema)
 
 

@@ -53,10 +53,12 @@ def pin(rows: DataFrame, within: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
-def pin_and_measure(rows: DataFrame, measure: Column) -> tuple[DataFrame, Any]:
+def pin_and_measure(
+    rows: DataFrame, measure: Column, within: str | None = None
+) -> tuple[DataFrame, Any]:
     """:func:`pin`, also returning an aggregate that is worked out while the rows are written."""
     observation = Observation()
-    pinned = pin(rows.observe(observation, measure.alias("value")))
+    pinned = pin(rows.observe(observation, measure.alias("value")), within)
     return pinned, observation.get["value"]
 
 

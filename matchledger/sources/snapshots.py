@@ -110,6 +110,10 @@ class SnapshotStore:
             draft.replace(table, rows)
             return draft.publish().read(table)
 
+    def report(self, snapshot: Snapshot) -> None:
+        """Log a snapshot that has just been published."""
+        log.info("published %s/%s: %s", self.path, _index(snapshot.number), snapshot.rows_written)
+
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing them all."""
         beyond = 1
@@ -197,7 +201,7 @@ class Draft(ExitStack):
         self._gather_long_logs()
         index = {"tables": self._tables, "facts": self.facts, "rows_written": self._rows_written}
         self._store.folder.create_text(_index(self.number), json.dumps(index))
-        log.info("published snapshot %d of %s: %s", self.number, self._store.path, self._rows_written)
+        self._store.report(self._so_far())
         return self._so_far()
 
     def _so_far(self) -> Snapshot:

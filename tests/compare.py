@@ -2,6 +2,8 @@
 
 import math
 from collections.abc import Iterable
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -37,6 +39,13 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(got) == len(wanted), f"{len(got)} rows, not {len(wanted)}"
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as it finally ran if ``rows`` were collected."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _tuples(table: pa.Table) -> Iterable[tuple]:
     return zip(*(column.to_pylist() for column in table.columns))
 

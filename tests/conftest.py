@@ -8,9 +8,16 @@ import pytest
 from pyspark.sql import SparkSession
 
 from matchledger.operators.ordered import MIN_BLOCK_ROWS
+from matchledger.plans.match_table import MatchTable
 from matchledger.session import build_session
 from tests.builders import Tables
 
+# The tests run many short jobs on tiny tables, which the optimizing compiler only slows down.
+JVM_OPTIONS = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m "
+    "-XX:+UseParallelGC -Xmn512m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
@@ -23,7 +30,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # No result may depend on the zone, so the tests use one that is 3.5 hours off UTC.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": JVM_OPTIONS,
             "spark.log.level": "ERROR",
         }
     )
@@ -42,6 +49,12 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture
+def table(spark: SparkSession, tmp_path: Path) -> MatchTable:
+    """A match table that does not exist yet."""
+    return MatchTable(spark, str(tmp_path / "table"))
+
+
 @pytest.fixture
 def settings(spark: SparkSession) -> Iterator[Callable[[Mapping[str, object]], None]]:
     """Changes session settings for one test."""
