@@ -1,6 +1,6 @@
 """Where the stored totals come from, and how much of them is counted more than once."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.betting import bet_turnover, bet_winlost, is_usable
@@ -55,16 +55,13 @@ def bets_net_of_resends(bets: DataFrame) -> DataFrame:
         .groupBy("BetId")
         .agg(F.max("file_seq").alias("file_seq"), F.lit(1).alias("current"))
     )
-    # Rows are told apart by a digest of their remaining columns, which keeps long remarks out of
-    # the shuffle. Rows without a bet id need no telling apart and collapse by amount.
+    # Rows without a bet id need not be told apart, so they collapse by amount.
     keys = ["BetId", "file_seq", "MatchId"]
-    rest = F.struct(*(quoted(name) for name in bets.columns if name not in keys))
-    content = F.to_json(rest, {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
-    digest = F.when(has_id, F.unhex(F.sha2(content, 256))).alias("digest")
+    rest = [F.when(has_id, _shortened(name, kind)) for name, kind in bets.dtypes if name not in keys]
     amounts = [bet_turnover().alias("turnover"), bet_winlost().alias("winlost")]
     distinct = (
         bets.where(is_usable(BETS) & F.isnotnull("MatchId"))
-        .groupBy(*keys, digest, *amounts)
+        .groupBy(*keys, *rest, *amounts)
         .agg(F.count("*").alias("gross"))
     )
     return (
@@ -79,3 +76,11 @@ def bets_net_of_resends(bets: DataFrame) -> DataFrame:
             )
         )
     )
+
+
+def _shortened(name: str, kind: str) -> Column:
+    """A column with long texts replaced by their SHA-256, which keeps them out of the shuffle."""
+    value = F.col(quoted(name))
+    if kind != "string":
+        return value
+    return F.when(F.octet_length(value) >= 64, F.sha2(value, 256)).otherwise(value)

@@ -107,6 +107,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(SnapshotStore(spark, args.store).read(args.name, args.snapshot), args.out)
 
 
+def _unused(spark: SparkSession, args: Namespace) -> None:
+    """List, without deleting them, the folders that a store's last snapshots do not need."""
+    for folder in SnapshotStore(spark, args.store).unused_folders(args.keep):
+        print(folder)
+
+
 def _query(spark: SparkSession, args: Namespace) -> None:
     """Run a query on a data folder."""
     _deliver(all_queries()[args.name](spark, args.data), args.out)
@@ -199,9 +205,13 @@ def _parser() -> ArgumentParser:
 
     command = add("export", _export, _output_options)
     command.add_argument("name", nargs="?", default=MATCHES)
-    command.add_argument("--store", required=True, help="the folder of a match table or other store")
+    command.add_argument("--store", required=True, help="a match table's or other store's folder")
     command.add_argument("--snapshot", type=int, help="by default the latest")
 
+    command = add("unused", _unused)
+    command.add_argument("--store", required=True, help="a match table's or other store's folder")
+    command.add_argument("--keep", type=int, default=1, help="how many snapshots stay readable")
+
     command = add("query", _query, _output_options)
     command.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     command.add_argument("--data", required=True, help="a data folder")

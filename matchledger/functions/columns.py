@@ -33,6 +33,15 @@ def or_zero(amount: Column | str) -> Column:
     return F.coalesce(amount, F.lit(0.0))
 
 
+def computed_once(costly: Column) -> Column:
+    """``costly``, for use in ``withColumn``, in a form that later filters cannot duplicate.
+
+    Spark copies a projected expression into every filter that it pushes below the projection. It
+    never pushes a filter on a generator's output below the generator.
+    """
+    return F.explode(F.array(costly))
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(test, label) for label, test in conditions.items())))

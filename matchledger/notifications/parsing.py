@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchledger.functions.columns import computed_once
 from matchledger.functions.object_keys import decode_key, feed_of
 from matchledger.functions.strict_json import parse_object
 
@@ -94,9 +95,7 @@ def filter_by_prefix(parsed: DataFrame, prefix: str = "") -> DataFrame:
 def _with_body(messages: DataFrame, fields: str) -> DataFrame:
     is_parsed = isinstance(messages.schema["body"].dataType, StructType)
     body = parse_object(F.to_json("body") if is_parsed else F.col("body").cast("string"), fields)
-    # Spark copies a projection into each filter that it pushes below it, and would then parse the
-    # body again for each. No filter on a generator's output is pushed below the generator.
-    return messages.withColumn("_body", F.explode(F.array(body))).drop("body")
+    return messages.withColumn("_body", computed_once(body)).drop("body")
 
 
 def _record_fields(record: Column) -> dict[str, Column]:

@@ -35,16 +35,17 @@ def side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 
 def history_of(log: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The entries of ``log`` whose key occurs in ``rows``."""
-    return log.join(rows.select(*keys), list(keys), "left_semi")
+    """The entries of ``log`` whose key occurs in ``rows``, however often."""
+    return log.join(rows.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def unseen(rows: DataFrame, log: DataFrame | None, keys: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key is not yet in ``log``; all of them if there is no log.
+    """Of ``rows``, one per key, those that are not yet in ``log``; all if there is no log.
 
     A plain anti join must shuffle or broadcast the whole log. Narrowing the log first lets Spark
     broadcast ``rows`` instead, when it finds them small enough, and merely scan the log.
     """
     if log is None:
         return rows
-    return rows.join(history_of(log.select(*keys), rows, keys), list(keys), "left_anti")
+    seen = log.select(*keys).join(rows, list(keys), "left_semi")
+    return rows.join(seen, list(keys), "left_anti")

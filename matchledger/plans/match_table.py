@@ -118,7 +118,8 @@ class MatchTable(SnapshotStore):
         odds_files = extents[ODDS].files if ODDS in extents else 0
         matches = apply_deltas(stored, deltas, last_bets, longest=odds_files)
         draft.replace_partitions(MATCHES, conform_schema(matches, MATCH_SCHEMA), stripes)
-        draft.append(UNKEYED_ROWS, change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number)))
+        aside = change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number))
+        draft.append(UNKEYED_ROWS, aside.hint("rebalance"))
 
 
 def _affected_matches(stored: DataFrame, deltas: dict[str, DataFrame]) -> DataFrame:

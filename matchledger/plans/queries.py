@@ -81,6 +81,12 @@ def upsert_additive(spark: SparkSession, data_dir: str) -> DataFrame:
     return apply_delta(stored, BETS, deltas.bets_rollup(bets, per=()))
 
 
+def upsert_odds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored table with the whole odds feed, taken as one file, merged into it by age."""
+    stored, odds = read_tables(spark, data_dir, "match_summary", ODDS)
+    return apply_delta(stored, ODDS, deltas.odds_open_close(odds, per=()))
+
+
 def consolidate(
     spark: SparkSession,
     data_dir: str,

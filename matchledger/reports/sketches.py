@@ -34,21 +34,22 @@ def stake_quantiles(
 def distinct_bettors(bets: DataFrame, precision: int = 14) -> DataFrame:
     """How many customers had settled bets per sport and day, and overall where the day is null.
 
-    The overall figures merge the daily HyperLogLog sketches. With ``2 ** precision`` registers the
-    default has a standard error below 1 percent, and small counts are as good as exact.
+    The overall figures merge the daily theta sketches, which keep the ``2 ** precision`` smallest
+    hashes. They are exact up to that many customers, have a standard error below 1 percent beyond
+    it by default, and do not depend on the order or repetition of the rows.
     """
     daily = (
         bets.where(is_usable(BETS) & all_present("CustomerId", "PlacedOn"))
         .groupBy("SportId", utc_date("PlacedOn").alias("placed_date"))
         .agg(
             F.count("*").alias("bet_rows"),
-            F.hll_sketch_agg("CustomerId", precision).alias("sketch"),
+            F.theta_sketch_agg("CustomerId", precision).alias("sketch"),
         )
     )
     keys = ["SportId", "placed_date"]
     return daily.groupingSets([keys, ["SportId"]], *keys).agg(
         F.sum("bet_rows").alias("bet_rows"),
-        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("bettors"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", precision)).alias("bettors"),
     )
 
 

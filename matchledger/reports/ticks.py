@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.betting import home_price, is_quoted, is_tracked_market
-from matchledger.functions.columns import all_present
+from matchledger.functions.columns import all_present, computed_once
 from matchledger.functions.picks import earliest, latest
 from matchledger.functions.times import MINUTE, parse_utc, period_start, seconds_between
 from matchledger.operators.joins import lookup
-from matchledger.operators.ordered import following, last_known_before, look_around, previous
+from matchledger.operators.ordered import Look, following, last_known_before, look_around, previous
 from matchledger.operators.reduce import latest_rows
 from matchledger.plans.deltas import VERSION_ORDER
 
@@ -18,8 +18,8 @@ TICK_ORDER = ("time", "row_id")
 
 def timed_ticks(odds: DataFrame) -> DataFrame:
     """The ticks of tracked markets that have a match and a well-formed ``time``."""
-    timed = odds.where(is_tracked_market()).withColumn("time", parse_utc("modifiedOn"))
-    return timed.where(all_present("matchId", "time"))
+    timed = odds.withColumn("time", computed_once(parse_utc("modifiedOn")))
+    return timed.where(is_tracked_market() & all_present("matchId", "time"))
 
 
 def priced_ticks(odds: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def odds_jumps(odds: DataFrame, factor: float = 1.25) -> DataFrame:
     looks = {"before": previous("price", "time")}
     price, before = F.col("price"), F.col("before.price")
     return (
-        look_around(priced_ticks(odds), MARKET, TICK_ORDER, looks)
+        _along_markets(priced_ticks(odds), odds, looks)
         .where((price >= factor * before) | (before >= factor * price))
         .select(
             "row_id",
@@ -74,7 +74,7 @@ def market_suspensions(odds: DataFrame) -> DataFrame:
         "before": previous("is_open"),
     }
     return (
-        look_around(ticks, MARKET, TICK_ORDER, looks)
+        _along_markets(ticks, odds, looks)
         .where(~is_open | ~F.col("before.is_open"))
         .groupBy(*MARKET, "last_open")
         .agg(
@@ -97,7 +97,7 @@ def kick_offs(results: DataFrame) -> DataFrame:
 
 def closing_line(odds: DataFrame, results: DataFrame) -> DataFrame:
     """Each market's last home price before kick-off, and its time-weighted mean until then."""
-    ticks = look_around(priced_ticks(odds), MARKET, TICK_ORDER, {"after": following("time")})
+    ticks = _along_markets(priced_ticks(odds), odds, {"after": following("time")})
     held = seconds_between("time", F.least("after.time", "kick_off"))
     return (
         lookup(ticks, kick_offs(results), ["matchId"])
@@ -109,3 +109,9 @@ def closing_line(odds: DataFrame, results: DataFrame) -> DataFrame:
             (F.sum(F.col("price") * held) / F.sum(held)).alias("mean_price"),
         )
     )
+
+
+def _along_markets(ticks: DataFrame, odds: DataFrame, looks: dict[str, Look]) -> DataFrame:
+    """Sampling the unfiltered feed for busy markets parses only the times of the rows drawn."""
+    like = odds.withColumn("time", parse_utc("modifiedOn"))
+    return look_around(ticks, MARKET, TICK_ORDER, looks, like=like)

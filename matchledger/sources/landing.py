@@ -9,6 +9,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import cache, partial
 from itertools import accumulate
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -56,7 +57,9 @@ class LandingArea:
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.root = root if root.endswith("/") else f"{root}/"
+        if not root.endswith("://"):
+            root = Folder(spark, root).qualified().rstrip("/") + "/"
+        self.root = root
 
     @staticmethod
     def file_id() -> Column:
@@ -135,13 +138,14 @@ def _row_schema(feed: str, as_text: bool) -> StructType:
 
 def _locator(root: str) -> Callable[[dict], tuple[fs.FileSystem, str]]:
     """Maps a location to a file system and a path on it, connecting once per bucket."""
-    connect = cache(lambda bucket: fs.FileSystem.from_uri(root.replace("s3a:", "s3:", 1) + bucket))
+    uri = quote(root.replace("s3a:", "s3:", 1), safe=":/@")
+    connect = cache(lambda bucket: fs.FileSystem.from_uri(uri + quote(bucket)))
 
     def locate(file: dict) -> tuple[fs.FileSystem, str]:
         bucket, key = file["bucket"], file["object_key"]
         # Messages come from outside: they must not reach beyond the landing area, nor name one
         # file in two ways.
-        if {"", ".", ".."} & {bucket, *key.split("/")} or set(bucket) & set("/%?#"):
+        if {"", ".", ".."} & {bucket, *key.split("/")} or "/" in bucket:
             raise FileNotFoundError(key)
         filesystem, base = connect(bucket)
         return filesystem, f"{base}/{key}"

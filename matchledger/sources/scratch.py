@@ -14,17 +14,18 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder, under the one that ``spark.checkpoint.dir`` names.
+    """This application's own folder inside the one that ``spark.checkpoint.dir`` names.
 
     Without that setting, only a session on a single machine may use a temporary folder.
     """
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_DIR, None)
-        if not folder and context.master.partition("[")[0] != "local":
+    folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
+    if not folder:
+        if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="matchledger-"))
-    return context.getCheckpointDir()
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="matchledger-"))
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Collection
@@ -35,6 +36,8 @@ log = logging.getLogger(__name__)
 # A log spread over more than this many folders is written anew as one, which keeps it quick to open.
 MAX_LOG_FOLDERS = 128
 
+_RUN_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
+
 
 class Partitioning(NamedTuple):
     """Subfolders called ``<name>=<value>``. The values are few, plain and never null."""
@@ -110,6 +113,26 @@ class SnapshotStore:
             draft.replace(table, rows)
             return draft.publish().read(table)
 
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """The table folders that none of the last ``keep`` snapshots needs, for clearing up.
+
+        Snapshots share folders, so age alone does not tell. Runs in progress are left out.
+        """
+        if keep < 1:
+            raise ValueError("the latest snapshot must be kept")
+        latest = self._latest_number()
+        kept = map(self.snapshot, range(max(0, latest - keep) + 1, latest + 1))
+        paths = (path for old in kept for table in old.tables for path in old.folders(table).values())
+        needed = {tuple(path.split("/")[:2]) for path in paths}
+        runs = filter(None, map(_RUN_FOLDER.fullmatch, self.folder.names("") if latest else []))
+        return sorted(
+            self.folder.uri(f"{run[0]}/{table}")
+            for run in runs
+            if int(run[1]) <= latest
+            for table in self.folder.names(run[0])
+            if (run[0], table) not in needed
+        )
+
     def report(self, snapshot: Snapshot) -> None:
         """Log a snapshot that has just been published."""
         log.info("published %s/%s: %s", self.path, _index(snapshot.number), snapshot.rows_written)

@@ -153,18 +153,17 @@ def keep_message_states(
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        lines = history = draft.cache(batch.distinct())
-        if (seen := draft.parent.get(SEEN_ATTEMPTS)) is not None:
-            earlier = draft.cache(history_of(seen, lines, ["messageId"]))
-            history = lines.unionByName(earlier)
-            lines = lines.join(earlier, "attempt_id", "left_anti")
-        states, touched = message_states(history, max_attempts), []
-        if seen is not None:
+        seen = draft.parent.get(SEEN_ATTEMPTS)
+        lines = draft.append_now(SEEN_ATTEMPTS, unseen(batch.distinct(), seen, ["attempt_id"]))
+        if seen is None:
+            states, touched = message_states(lines, max_attempts), []
+        else:
+            history = draft.cache(lines.unionByName(history_of(seen, lines, ["messageId"])))
             # A state is dated by one of the message's attempts, so it can only lie in their weeks.
             touched = _weeks("attempted_at").partitions_of(history)
             stored = draft.parent.read(MESSAGE_STATES, touched)
-            states = states.unionByName(stored.join(history, "messageId", "left_anti"))
-        draft.append(SEEN_ATTEMPTS, lines)
+            others = stored.join(lines.select("messageId").distinct(), "messageId", "left_anti")
+            states = message_states(history, max_attempts).unionByName(others)
         draft.replace_partitions(MESSAGE_STATES, states, _weeks("state_at"), touched)
 
     return publish_batches(attempts.select(*ATTEMPT_COLUMNS), store, checkpoint, step, interval)

@@ -9,6 +9,7 @@ import pytest
 from matchledger.reports import sketches
 from matchledger.schema import BETS, ODDS
 from tests.builders import at, bet
+from tests.compare import assert_same_table
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +60,11 @@ def test_bettors_are_within_five_percent(rows, bets):
         assert bettors == pytest.approx(len(set(customers[sport, day])), rel=0.05)
 
 
+def test_repeating_and_shuffling_rows_does_not_change_the_bettors(bets):
+    again = bets.union(bets).repartition(5)
+    assert_same_table(sketches.distinct_bettors(again, 8), sketches.distinct_bettors(bets, 8))
+
+
 def test_hot_matches_are_all_found_among_many_more_than_the_sketch_holds(make, rows, bets):
     exact = Counter(row["MatchId"] for row in rows if row["MatchId"] is not None)
     total = exact.total()

@@ -77,6 +77,21 @@ def test_partitions_are_replaced_dropped_or_shared(make, store):
             draft.publish()
     assert_same_rows(store.read("t"), [(1, "new"), (2, "old")])
     assert store.snapshot(2).folders("t")["part=2"] == store.snapshot(1).folders("t")["part=2"]
+    assert store.unused_folders() == []
+
+
+def test_only_superseded_and_abandoned_folders_are_unused(make, store):
+    def abandon():
+        with store.draft() as draft:
+            draft.replace("abandoned", make("n int", [(0,)]))
+            draft.write()
+
+    abandon()
+    for table in ("still needed", "superseded", "superseded"):
+        store.save(table, make("n int", [(1,)]))
+    abandon()
+    assert [Path(folder).name for folder in store.unused_folders()] == ["abandoned", "superseded"]
+    assert [Path(folder).name for folder in store.unused_folders(keep=2)] == ["abandoned"]
 
 
 def test_a_long_log_is_gathered_without_losing_rows(make, store, monkeypatch):
