@@ -53,7 +53,7 @@ def prepare_messages(
     """Add the merge, the deliveries and the dead letters to a draft; return the deliveries."""
     logged, earlier = draft.parent.get(DELIVERIES), None
     if logged is not None:
-        earlier = draft.cache(history_of(logged, messages, ["messageId"]))
+        earlier = draft.hold(history_of(logged, messages, ["messageId"]))
         messages = messages.join(earlier, "delivery_id", "left_anti")
 
     routed = route(parse_notifications(messages), prefix)

@@ -33,7 +33,7 @@ def prepare_ingest(
     """Add the work of :func:`ingest` to a draft, leaving it to the caller to publish."""
     files = feeds.files() if files is None else files
     if feeds.fallible_feeds():
-        files = draft.cache(files)
+        files = draft.hold(files)
         _quarantine_rows(draft, feeds, files.where(F.isnotnull("fault")))
     table.merge(draft, feeds, in_landing_order(files.where(F.isnull("fault"))))
 

@@ -12,6 +12,7 @@ from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import change_log, reduce_feed
 from matchledger.plans.fold import apply_deltas
 from matchledger.schema import BETS, MATCH_SCHEMA, ODDS, TOTAL_COLUMNS
+from matchledger.session import concurrently
 from matchledger.sources.feeds import FeedTables
 from matchledger.sources.snapshots import Draft, Partitioning, Snapshot, SnapshotStore
 from matchledger.sources.tables import load_or_empty
@@ -79,10 +80,11 @@ class MatchTable(SnapshotStore):
         fresh = draft.append_now(MERGED_FILES, fresh.withColumn("snapshot_no", F.lit(draft.number)))
         extents = _extents(fresh)
         if extents or MATCHES not in draft.parent.tables:
-            deltas = {
-                feed: draft.cache(self._deltas(feeds.rows[feed], fresh, extent))
-                for feed, extent in extents.items()
-            }
+
+            def reduce(feed: str) -> DataFrame:
+                return draft.hold(self._deltas(feeds.rows[feed], fresh, extents[feed]))
+
+            deltas = dict(zip(extents, concurrently(self.spark, reduce, extents)))
             self._apply(draft, deltas, extents)
         return fresh
 

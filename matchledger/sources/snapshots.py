@@ -30,6 +30,7 @@ from pyspark.sql.types import StructType
 from matchledger.operators.conform import empty_table
 from matchledger.session import concurrently
 from matchledger.sources.filesystem import Folder
+from matchledger.sources.scratch import pin, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -175,10 +176,9 @@ class Draft(ExitStack):
         self._rows_written: dict[str, int] = {}
         self._pending: dict[str, _Change] = {}
 
-    def cache(self, rows: DataFrame) -> DataFrame:
-        """Keep rows that several tables are made from, for as long as the draft is open."""
-        self.callback(rows.persist().unpersist)
-        return rows
+    def hold(self, rows: DataFrame) -> DataFrame:
+        """Compute rows that are used more than once, and keep them while the draft is open."""
+        return pin(rows, self.enter_context(temporary_folder(self._store.spark, "held")))
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``."""

@@ -134,7 +134,7 @@ def keep_new_files(
             .agg(earliest(delivery, ["delivery_id"]).alias("first"))
             .select(*file, "feed", "first.*")
         )
-        draft.append(NEW_FILES, unseen(draft.cache(named), draft.parent.get(NEW_FILES), file))
+        draft.append(NEW_FILES, unseen(draft.hold(named), draft.parent.get(NEW_FILES), file))
 
     return publish_batches(messages, store, checkpoint, step, interval)
 
@@ -158,7 +158,7 @@ def keep_message_states(
         if seen is None:
             states, touched = message_states(lines, max_attempts), []
         else:
-            history = draft.cache(lines.unionByName(history_of(seen, lines, ["messageId"])))
+            history = draft.hold(lines.unionByName(history_of(seen, lines, ["messageId"])))
             # A state is dated by one of the message's attempts, so it can only lie in their weeks.
             touched = _weeks("attempted_at").partitions_of(history)
             stored = draft.parent.read(MESSAGE_STATES, touched)
@@ -178,7 +178,7 @@ def _fold_in(
 ) -> None:
     """Rewrite the partitions that ``changes`` touch; ``combine`` makes one row of a key's two."""
     if draft.parent.folders(table):
-        touched = partitioning.partitions_of(draft.cache(changes))
+        touched = partitioning.partitions_of(draft.hold(changes))
         changes = combine(draft.parent.read(table, touched).unionByName(changes))
     draft.replace_partitions(table, changes, partitioning)
 
