@@ -1,4 +1,4 @@
-"""Runs the command line, as ``python -m matchledger`` or as the script given to ``spark-submit``."""
+"""The command line, for ``python -m matchledger`` and as the script for ``spark-submit``."""
 
 from matchledger.cli import main
 

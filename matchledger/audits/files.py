@@ -48,7 +48,7 @@ def file_reconciliation(messages: DataFrame, listing: DataFrame) -> DataFrame:
 def feed_lateness(
     feeds: Mapping[str, DataFrame], listing: DataFrame, late_after: int = 6 * HOUR
 ) -> DataFrame:
-    """Per feed and day of landing, the seconds between the rows' ``modifiedOn`` and their landing."""
+    """Per feed and day of landing, the seconds from the rows' ``modifiedOn`` to their landing."""
     stamps = [
         rows.select(F.lit(feed).alias("feed"), "file_seq", parse_utc("modifiedOn").alias("time"))
         for feed, rows in feeds.items()

@@ -57,11 +57,11 @@ def bets_net_of_resends(bets: DataFrame) -> DataFrame:
     )
     # Rows without a bet id need not be told apart, so they collapse by amount.
     keys = ["BetId", "file_seq", "MatchId"]
-    rest = [F.when(has_id, _shortened(name, kind)) for name, kind in bets.dtypes if name not in keys]
+    rest = [_shortened(name, kind) for name, kind in bets.dtypes if name not in keys]
     amounts = [bet_turnover().alias("turnover"), bet_winlost().alias("winlost")]
     distinct = (
         bets.where(is_usable(BETS) & F.isnotnull("MatchId"))
-        .groupBy(*keys, *rest, *amounts)
+        .groupBy(*keys, *(F.when(has_id, column) for column in rest), *amounts)
         .agg(F.count("*").alias("gross"))
     )
     return (

@@ -104,44 +104,65 @@ def _schedule(matches: DataFrame) -> DataFrame:
     )
 
 
-def _replay(rules: EloRules, matches: pa.Table, notes: pa.Table) -> pa.Table:
-    """Play one block's matches in order, given the last sweep's notes, and write the new ones."""
+def _replay(rules: EloRules, key: tuple, matches: pa.Table, notes: pa.Table) -> pa.Table:
+    """Play one block's matches in order, given the last sweep's notes, and return the new ones."""
     known = {note[:3]: note[3] for note in _tuples(notes.select(_NOTE.names[:4]))}
-    ratings, spells, played, written = {}, {}, Counter(), []
-    # What a team has gained in the matches that this block shares with another. Both blocks replay
-    # those, so notes leave these gains out and each block adds its own, fresher figure.
-    shared_gains = defaultdict(float)
-
-    def write(key: tuple, rating: float, spell: int | None = None, count: int | None = None):
-        change = None if key[0] is None else abs(rating - known.get(key, rules.start))
-        written.append((*key, rating, block, change, spell, count))
-
-    def rating_before(team: int, own_block: int, next_block: int | None, spell: int) -> float:
-        if own_block != block:
-            return known.get((block, team, match_id), rules.start) + shared_gains[team, other]
-        if team not in ratings:
-            ratings[team] = known.get((block, team, None), rules.start)
-            spells[team] = next_block, spell
-        if other != block:
-            write((other, team, match_id), ratings[team] - shared_gains[team, other])
-        return ratings[team]
-
+    block = _Block(key[0].as_py(), rules, known)
     in_order = matches.sort_by([(name, "ascending") for name in PLAY_ORDER])
-    columns = in_order.select(["block", "MatchId", "home_result", "home", "away"]).flatten()
-    for block, match_id, home_result, *both in _tuples(columns):
-        home, away = both[:4], both[4:]
-        other = away[1] if home[1] == block else home[1]
-        expected = 1 / (1 + 10 ** ((rating_before(*away) - rating_before(*home)) / rules.scale))
-        home_gain = rules.k_factor * (home_result - expected)
-        for (team, own_block, *_), gain in ((home, home_gain), (away, -home_gain)):
-            shared_gains[team, other] += gain
-            if own_block == block:
-                ratings[team] += gain
-                played[team] += 1
-
-    for team, (next_block, spell) in spells.items():
-        write((next_block, team, None), ratings[team], spell, played[team])
-    return pa.table(list(zip(*written)), _NOTE) if written else _NOTE.empty_table()
+    columns = in_order.select(["MatchId", "home_result", "home", "away"]).flatten()
+    for match_id, home_result, *fields in _tuples(columns):
+        block.play(match_id, _Side(*fields[:4]), _Side(*fields[4:]), home_result)
+    return block.finish()
+
+
+class _Side(NamedTuple):
+    team_id: int
+    block: int
+    next_block: int | None
+    spell: int
+
+
+class _Block:
+    """The ratings of one block's own teams during a sweep."""
+
+    def __init__(self, number: int, rules: EloRules, known: dict[tuple, float]):
+        self.number, self.rules = number, rules
+        self.known = defaultdict(lambda: rules.start, known)
+        self.ratings: dict[_Side, float] = {}
+        self.played: Counter[_Side] = Counter()
+        self.notes: list[tuple] = []
+        # What a team has gained in the matches that this block shares with another. Both blocks
+        # replay those, so notes leave these gains out and each adds its own, fresher figure.
+        self.shared_gains: dict[tuple[int, int], float] = defaultdict(float)
+
+    def play(self, match_id: int, home: _Side, away: _Side, home_result: float) -> None:
+        other = away.block if home.block == self.number else home.block
+        lead = self._enter(home, match_id, other) - self._enter(away, match_id, other)
+        home_gain = self.rules.k_factor * (home_result - 1 / (1 + 10 ** (-lead / self.rules.scale)))
+        for side, gain in ((home, home_gain), (away, -home_gain)):
+            self.shared_gains[side.team_id, other] += gain
+            if side.block == self.number:
+                self.ratings[side] += gain
+                self.played[side] += 1
+
+    def finish(self) -> pa.Table:
+        for side, rating in self.ratings.items():
+            self._note((side.next_block, side.team_id, None), rating, side.spell, self.played[side])
+        return pa.table(list(zip(*self.notes)), _NOTE) if self.notes else _NOTE.empty_table()
+
+    def _enter(self, side: _Side, match_id: int, other: int) -> float:
+        """A side's rating going into a match, which is noted if the other block needs it."""
+        shared = self.shared_gains[side.team_id, other]
+        if side.block != self.number:
+            return self.known[self.number, side.team_id, match_id] + shared
+        rating = self.ratings.setdefault(side, self.known[self.number, side.team_id, None])
+        if other != self.number:
+            self._note((other, side.team_id, match_id), rating - shared, None, None)
+        return rating
+
+    def _note(self, address: tuple, rating: float, spell: int | None, played: int | None) -> None:
+        change = None if address[0] is None else abs(rating - self.known[address])
+        self.notes.append((*address, rating, self.number, change, spell, played))
 
 
 def _tuples(table: pa.Table) -> Iterator[tuple]:

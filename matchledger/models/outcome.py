@@ -32,11 +32,9 @@ class OutcomeModel:
         """Learn from those ``matches`` that have real opening prices and a final score."""
         # The metadata keeps all three outcomes in the model even if one never occurred.
         outcomes = {"ml_attr": {"type": "nominal", "num_vals": len(SELECTIONS)}}
-        examples = (
-            matches.where(is_priced(stored_prices("First")))
-            .select(_features(), winning_selection().cast("double").alias("label", metadata=outcomes))
-            .where(F.isnotnull("label"))
-        )
+        label = winning_selection().cast("double").alias("label", metadata=outcomes)
+        priced = matches.where(is_priced(stored_prices("First")))
+        examples = priced.select(_features(), label).where(F.isnotnull("label"))
         size = examples.count()
         learner = LogisticRegression(family="multinomial", maxIter=50, tol=1e-5)
         return cls(learner.fit(examples) if size else None, size / (size + MARKET_WEIGHT))

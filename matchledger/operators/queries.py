@@ -44,5 +44,6 @@ def upsert_by_recency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_last_non_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The oldest and newest known value of every price, per match and market."""
-    odds, prices = read_table(spark, data_dir, "odds"), ["odds1", "odds2", "com1", "comX", "com2"]
-    return reduce.first_last_non_null(odds, ["matchId", "betType"], prices, "modifiedOn", ["row_id"])
+    odds = read_table(spark, data_dir, "odds")
+    market, prices = ["matchId", "betType"], ["odds1", "odds2", "com1", "comX", "com2"]
+    return reduce.first_last_non_null(odds, market, prices, "modifiedOn", ["row_id"])

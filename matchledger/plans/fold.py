@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchledger.functions.columns import any_of, or_zero
+from matchledger.functions.columns import any_of, or_zero, quoted
 from matchledger.operators.conform import align_types, conform_schema
 from matchledger.operators.joins import side_by_side
 from matchledger.operators.ordered import look_around, max_before, whole_group
@@ -65,8 +65,9 @@ def apply_deltas(
         sizing: What is known about the number of odds deltas per match; see ``look_around``.
     """
     base = conform_schema(stored, MATCH_SCHEMA)
-    values = {name: F.col("stored")[name] for name in base.columns[1:]}
+    # Each feed adds its net effect on a match, and says how that changes the columns it owns.
     effects = {"stored": base}
+    values = {name: F.col(f"stored.{quoted(name)}") for name in base.columns[1:]}
     if RESULTS in deltas:
         effects[RESULTS] = _last_results(deltas[RESULTS])
         for name in RESULT_SOURCES:
@@ -77,9 +78,8 @@ def apply_deltas(
             values[name] = F.coalesce(f"{ODDS}.won_{name}", values[name], f"{ODDS}.first_{name}")
         values["ModifiedOn"] = F.coalesce(f"{ODDS}.newest", values["ModifiedOn"])
     if BETS in deltas:
-        in_time = (F.col(f"{feed}.arrival") <= last_bets_arrival for feed in deltas if feed != BETS)
-        zero = F.when(any_of([F.isnotnull("stored") & last_bets_arrival.isNotNull(), *in_time]), 0.0)
         effects[BETS] = _added_totals(deltas[BETS])
+        zero = F.when(_known_by(last_bets_arrival, [feed for feed in deltas if feed != BETS]), 0.0)
         for name in TOTAL_COLUMNS:
             added = or_zero(values[name]) + F.col(f"{BETS}.{name}")
             values[name] = F.coalesce(added, values[name], zero)
@@ -87,6 +87,12 @@ def apply_deltas(
     return merged.select("MatchId", *values.values()).toDF(*base.columns)
 
 
+def _known_by(arrival: Column, feeds: list[str]) -> Column:
+    """Whether a match was stored, or had come in one of ``feeds``, when a file arrived."""
+    came_earlier = (F.col(f"{feed}.arrival") <= arrival for feed in feeds)
+    return arrival.isNotNull() & any_of([F.isnotnull("stored"), *came_earlier])
+
+
 def _added_totals(deltas: DataFrame) -> DataFrame:
     return deltas.groupBy("MatchId").agg(*(F.sum(name).alias(name) for name in TOTAL_COLUMNS))
 
@@ -117,7 +123,8 @@ def _surviving_quotes(deltas: DataFrame, base: DataFrame, sizing: Mapping) -> Da
     )
     candidates = [F.min("arrival").alias("arrival")]
     for name in _QUOTE_COLUMNS:
-        wins, arrival = F.col("is_older" if name in FIRST_COLUMNS else "is_newer"), _arrival_of(name)
+        wins = F.col("is_older" if name in FIRST_COLUMNS else "is_newer")
+        arrival = _arrival_of(name)
         candidates.append(F.max_by(name, F.when(wins, arrival)).alias(f"won_{name}"))
         candidates.append(F.min_by(name, arrival).alias(f"first_{name}"))
     # With the text time as a key, every aggregate has a fixed width and Spark can hash them.

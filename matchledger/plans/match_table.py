@@ -79,11 +79,11 @@ class MatchTable(SnapshotStore):
         fresh = unseen(offered, draft.parent.get(MERGED_FILES), FILE_KEY)
         fresh = draft.append_now(MERGED_FILES, fresh.withColumn("snapshot_no", F.lit(draft.number)))
         extents = _extents(fresh)
-        if extents or MATCHES not in draft.parent.tables:
 
-            def reduce(feed: str) -> DataFrame:
-                return draft.hold(self._deltas(feeds.rows[feed], fresh, extents[feed]))
+        def reduce(feed: str) -> DataFrame:
+            return draft.hold(self._deltas(feeds.rows[feed], fresh, extents[feed]))
 
+        if extents or MATCHES not in draft.parent.tables:
             deltas = dict(zip(extents, concurrently(self.spark, reduce, extents)))
             self._apply(draft, deltas, extents)
         return fresh
@@ -113,8 +113,8 @@ class MatchTable(SnapshotStore):
             affected = _affected_matches(draft.parent.read(MATCHES), deltas)
             stored = draft.parent.read(MATCHES, stripes.partitions_of(affected))
         else:
-            stored = conform_schema(load_or_empty(self.spark, self.seed, MATCH_SCHEMA), MATCH_SCHEMA)
-            unkeyed["seed"] = stored.where(no_id)
+            stored = load_or_empty(self.spark, self.seed, MATCH_SCHEMA)
+            unkeyed["seed"] = conform_schema(stored, MATCH_SCHEMA).where(no_id)
 
         last_bets = F.lit(extents[BETS].last_arrival if BETS in extents else None)
         odds_files = extents[ODDS].files if ODDS in extents else 0
@@ -132,7 +132,7 @@ def _affected_matches(stored: DataFrame, deltas: dict[str, DataFrame]) -> DataFr
     affected = list(deltas.values())
     if BETS in deltas:
         affected.append(stored.where(any_of(map(F.isnull, TOTAL_COLUMNS))))
-    return union_by_name(*(rows.select("MatchId") for rows in affected)).where(F.isnotnull("MatchId"))
+    return union_by_name(*(rows.select("MatchId") for rows in affected)).dropna()
 
 
 def _extents(files: DataFrame) -> dict[str, Row]:

@@ -154,12 +154,14 @@ def recover_missed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def resume_after_stop(
     spark: SparkSession, data_dir: str, cutoff: str = FIRST_INCREMENT_END
 ) -> DataFrame:
-    """A restart drill: both snapshots of a consolidation whose second run is stopped once."""
+    """A restart drill: both snapshots of a consolidation whose second run is stopped once.
+
+    It stops at the worst moment, with its record of merged files written but its matches not.
+    """
     table, feeds = new_match_table(spark, data_dir), FeedTables.listed_in(spark, data_dir)
     first = ingest.ingest(table, feeds, ingest.landed_before(feeds, cutoff))
     with table.draft() as stopped:
         ingest.prepare_ingest(table, stopped, feeds)
-        stopped.write()
     second = ingest.ingest(MatchTable(spark, table.path), feeds)
     return upsert.union_by_name(
         *(

@@ -38,7 +38,8 @@ def top_matches_by_turnover(matches: DataFrame, count: int = 10) -> DataFrame:
     """Each league's ``count`` matches with the most money staked, and their share of it all."""
     turnover = F.col("TurnOver_SGD")
     copied = ["MatchId", "HomeId", "AwayId", "TurnOver_SGD", "Winlost_SGD"]
-    staked = pin(matches.where(F.isnotnull("LeagueId") & (turnover > 0)).select("LeagueId", *copied))
+    eligible = matches.where(F.isnotnull("LeagueId") & (turnover > 0))
+    staked = pin(eligible.select("LeagueId", *copied))
     leagues = staked.groupBy("LeagueId").agg(F.sum(turnover).alias("league_turnover"))
     top = first_rows(staked, ["LeagueId"], [turnover.desc(), "MatchId"], count, "place")
     share = (turnover / F.col("league_turnover")).alias("league_share")

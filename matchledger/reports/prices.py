@@ -24,7 +24,7 @@ def winning_selection() -> Column:
 
 
 def odds_movement(matches: DataFrame) -> DataFrame:
-    """Per match and market with real opening prices, the overround and home chance then and last."""
+    """The opening and last overround and home chance of each market with real opening prices."""
 
     def implied(market: str) -> Column:
         fields = [F.lit(market).alias("market")]

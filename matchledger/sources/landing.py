@@ -69,7 +69,7 @@ class LandingArea:
     def locations(self, bucket: str) -> DataFrame:
         """``bucket`` and ``object_key`` of the files now in a bucket.
 
-        Like every Spark listing, it leaves out empty files and names that start with ``_`` or ``.``.
+        Spark's listing leaves out empty files and names that start with ``_`` or ``.``.
         """
         return self._list(self.spark.read, bucket)
 
@@ -84,7 +84,8 @@ class LandingArea:
     def describe(self, locations: DataFrame, scratch: str | None = None) -> DataFrame:
         """A listing of those files that exist, from their footers, numbered in landing order."""
         schema = StructType.fromDDL(_FOOTER_SCHEMA)
-        wanted, count = pin_and_measure(locations.select(*LOCATION).distinct(), F.count("*"), scratch)
+        distinct = locations.select(*LOCATION).distinct()
+        wanted, count = pin_and_measure(distinct, F.count("*"), scratch)
         spread = wanted.repartition(_tasks(count * _OPEN_COST_BYTES), *LOCATION)
         read_footers = partial(_read_footers, self.root, to_arrow_schema(schema))
         footers = pin(spread.mapInArrow(read_footers, schema), scratch)

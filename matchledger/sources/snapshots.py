@@ -8,7 +8,8 @@ small index that names the folders of every table::
     <root>/snapshots/000002.json
 
 A run that stops early has published nothing, so nobody reads what it wrote. Nothing published
-is ever overwritten or deleted, so earlier snapshots stay readable. A store has one writer at a time.
+is ever overwritten or deleted, so earlier snapshots stay readable. A store takes one writer at a
+time.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from matchledger.sources.scratch import pin, temporary_folder
 
 log = logging.getLogger(__name__)
 
-# A log spread over more than this many folders is written anew as one, which keeps it quick to open.
+# A log in more folders than this is written anew as one, which keeps it quick to open.
 MAX_LOG_FOLDERS = 128
 
 _RUN_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
@@ -122,9 +123,12 @@ class SnapshotStore:
         if keep < 1:
             raise ValueError("the latest snapshot must be kept")
         latest = self._latest_number()
-        kept = map(self.snapshot, range(max(0, latest - keep) + 1, latest + 1))
-        paths = (path for old in kept for table in old.tables for path in old.folders(table).values())
-        needed = {tuple(path.split("/")[:2]) for path in paths}
+        needed = {
+            tuple(folder.split("/")[:2])
+            for snapshot in map(self.snapshot, range(1, latest + 1)[-keep:])
+            for table in snapshot.tables
+            for folder in snapshot.folders(table).values()
+        }
         runs = filter(None, map(_RUN_FOLDER.fullmatch, self.folder.names("") if latest else []))
         return sorted(
             self.folder.uri(f"{run[0]}/{table}")
@@ -195,7 +199,7 @@ class Draft(ExitStack):
         partitioning: Partitioning,
         superseded: Collection[str] = (),
     ) -> None:
-        """Replace the partitions that ``rows`` fall in, drop those ``superseded``, keep the rest."""
+        """Replace the partitions that ``rows`` fall in, and drop those ``superseded``."""
         if partitioning.name in rows.columns:
             raise ValueError(f"{partitioning.name!r} is already a column of {table!r}")
         folders = self.parent.folders(table)

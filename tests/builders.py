@@ -109,6 +109,6 @@ def message(delivery_id: int, body: str | None, **others) -> dict:
     return {"delivery_id": delivery_id, "body": body} | usual | others
 
 
-def attempt(attempt_id: int, message_id: str, seconds: float, outcome: str | None, **others) -> dict:
+def attempt(attempt_id: int, message_id: str, seconds: float, outcome: str | None) -> dict:
     line = {"attempt_id": attempt_id, "messageId": message_id, "outcome": outcome}
-    return line | {"batch_id": attempt_id, "sent_at": at(0), "attempted_at": at(seconds)} | others
+    return line | {"batch_id": attempt_id, "sent_at": at(0), "attempted_at": at(seconds)}

@@ -64,7 +64,8 @@ def test_each_side_of_the_odds_comes_from_one_valid_tick(make):
 @pytest.mark.parametrize(("missing_price", "last_price"), [(0.0, 0.0), (None, 2.3)])
 def test_late_and_one_sided_odds_files(make, missing_price, last_price):
     """File 3 is late and takes the opening price; file 4 is the newest but has no live tick."""
-    files = [(1, "10:00", 1.1, 2.1), (2, "12:00", 1.3, 2.3), (3, "11:00", 1.2, 2.2), (4, "13:00", 1.4)]
+    files = [(1, "10:00", 1.1, 2.1), (2, "12:00", 1.3, 2.3)]
+    files += [(3, "11:00", 1.2, 2.2), (4, "13:00", 1.4)]
     rows = [
         tick(number, number * 10 + live, 1, time, odds1=price, liveIndicator=bool(live))
         for number, time, *prices in files

@@ -59,9 +59,11 @@ def test_outcome_chances_are_as_good_as_the_prices(spark, data_dir, history):
     assert log_loss(decided[["p_home", "p_draw", "p_away"]]) <= 1.02 * baseline
 
 
-@pytest.mark.parametrize(("scores", "least_home"), [([], 0.39), ([1], 0.39), ([1, 1, 1, -1] * 500, 0.65)])
-def test_outcome_model_learns_a_bias_and_copes_with_outcomes_never_seen(make, scores, least_home):
-    rows = [priced(n, 0.4, FinalHomeScore=score, FinalAwayScore=0) for n, score in enumerate(scores)]
+@pytest.mark.parametrize(
+    ("leads", "least_home"), [([], 0.39), ([1], 0.39), ([1, 1, 1, -1] * 500, 0.65)]
+)
+def test_outcome_model_learns_a_bias_and_copes_with_outcomes_never_seen(make, leads, least_home):
+    rows = [priced(n, 0.4, FinalHomeScore=lead, FinalAwayScore=0) for n, lead in enumerate(leads)]
     model = OutcomeModel.fit(make("match_summary", rows))
     fixtures = make("match_summary", [priced(1, 0.4), {"MatchId": 2, "FirstCom1": 0.0}])
     ((_, *chances),) = model.score(fixtures.select("MatchId", *OPENING)).collect()
@@ -134,9 +136,13 @@ def test_fewer_points_than_clusters(make, count):
 
 def test_a_match_with_all_three_signs_outranks_those_with_one(make):
     rng = random.Random(0)
-    stories = {n: (rng.gauss(0, 0.1), rng.gauss(0, 0.5), 0.6, rng.choice([1, 1, 0, -1])) for n in range(300)}
+    stories = {
+        match: (rng.gauss(0, 0.1), rng.gauss(0, 0.5), 0.6, rng.choice([1, 1, 0, -1]))
+        for match in range(300)
+    }
     # Made-up cases as (drift, extra volume, home chance, home lead); only the first has every sign.
-    stories |= {1000: (0.4, 2, 0.9, -1), 1002: (3, 0, 0.6, 1), 1004: (0, 6, 0.6, 1), 1006: (0, 0, 0.97, -1)}
+    stories |= {1000: (0.4, 2, 0.9, -1), 1002: (3, 0, 0.6, 1)}
+    stories |= {1004: (0, 6, 0.6, 1), 1006: (0, 0, 0.97, -1)}
     matches, ticks = [{"MatchId": 2000}], []
     for match, (drift, volume, chance, lead) in stories.items():
         league = {"LeagueId": match % 2, "TurnOver_SGD": math.exp(5 + 8 * (match % 2) + volume)}
@@ -155,6 +161,7 @@ def test_a_match_with_all_three_signs_outranks_those_with_one(make):
 
 def test_few_real_matches_are_flagged(spark, data_dir):
     ranked = queries.flag_suspicious_matches(spark, data_dir)
-    count, flagged, last = ranked.agg(F.count("*"), F.count_if("is_flagged"), F.max("review_rank")).first()
+    summary = ranked.agg(F.count("*"), F.count_if("is_flagged"), F.max("review_rank"))
+    count, flagged, last = summary.first()
     assert last == count > read_table(spark, data_dir, "match_summary").count()
     assert 0 < flagged < 0.05 * count

@@ -26,7 +26,8 @@ def apply(make):
 
 
 def test_keys_decode_as_a_form_decoder_decodes_them(apply):
-    pieces = "%ED %A0 %80 %E0 %F0 %F4 %90 %C0 %C3 %BF %9F %FF %e2 %82 % + a é %2 %25 %2B %-1".split()
+    pieces = "%ED %A0 %80 %E0 %F0 %F4 %90 %C0 %C3 %BF %9F %FF %e2 %82".split()
+    pieces += ["%", "+", "a", "é", "%2", "%25", "%2B", "%-1"]
     rng = random.Random(0)
     keys = ["".join(rng.choices(pieces, k=rng.randint(0, 6))) for _ in range(5000)]
     assert apply(decode_key("x"), keys) == [unquote_plus(key) for key in keys]

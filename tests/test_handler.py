@@ -81,7 +81,8 @@ def test_the_attempt_limit_and_the_alert_threshold_are_parameters(make):
         for number, name in enumerate(outcomes)
         for place, outcome in enumerate(outcomes[name])
     ]
-    log = make("attempts", [*lines, *lines, attempt(98, "early", 0, "failed"), attempt(99, "early", 1, "failed")])
+    lines += [attempt(98, "early", 0, "failed"), attempt(99, "early", 1, "failed")]
+    log = make("attempts", lines * 2)
     assert_same_rows(attempts.dead_letters(log).select("messageId"), [("thrice",)])
     alerts = attempts.dead_letter_alerts(attempts.dead_letters(log, max_attempts=2), threshold=2)
     assert alerts.toArrow().to_pylist() == [{"period_start": at(60), "arrivals": 2, "backlog": 3}]

@@ -94,7 +94,12 @@ def test_null_ids_are_set_aside_and_extra_columns_kept(spark, make, tmp_path, ca
     assert_same_rows(table.matches().select("MatchId", "Note"), [(7, "kept"), (8, None)])
     assert_same_rows(
         snapshot.read(UNKEYED_ROWS).select("feed", "file_seq", "HomeId", "TurnOver_SGD"),
-        [("seed", None, 3, None), (BETS, 1, None, 5.0), (ODDS, 2, None, None), (RESULTS, 3, 4, None)],
+        [
+            ("seed", None, 3, None),
+            (BETS, 1, None, 5.0),
+            (ODDS, 2, None, None),
+            (RESULTS, 3, 4, None),
+        ],
     )
     assert "4 rows without a match id" in caplog.text
 

@@ -1,4 +1,4 @@
-"""Real Parquet files in a landing area. Their content is made up, and some are corrupt on purpose."""
+"""Real Parquet files in a landing area. They are made up, and some are corrupt on purpose."""
 
 import os
 from datetime import date
@@ -12,7 +12,7 @@ import pytest
 from matchledger.cli import main
 from matchledger.plans.handler import DELIVERIES, handle_messages
 from matchledger.plans.ingest import MISSED_FILES
-from matchledger.schema import BETS, ODDS, RESULTS
+from matchledger.schema import BETS, RESULTS
 from matchledger.sources.landing import LandingArea
 from matchledger.sources.scratch import CHECKPOINT_DIR
 from matchledger.streaming.consolidation import DEAD_FILES, FILE_ATTEMPTS, WAITING_FILES
@@ -45,7 +45,8 @@ def land(spark, root):
 def announce(spark, make, root, table):
     def handle(keys):
         rows = [message(number, body_for(key)) for number, key in enumerate(keys)]
-        snapshot = handle_messages(table, make("notifications", rows), LandingArea(spark, str(root)))
+        area = LandingArea(spark, str(root))
+        snapshot = handle_messages(table, make("notifications", rows), area)
         return dict(snapshot.read(DELIVERIES).select("object_key", "reason").collect())
 
     return handle
@@ -100,11 +101,10 @@ def test_each_file_has_its_own_types_and_a_bad_one_fails_alone(spark, land, anno
     expected |= {"book/bets/damaged": "bad_file", "book/bets/absent": "missing_file"}
     expected |= {"book/bets/" + "long" * 200: "bad_file", "book/bets/\0": "bad_file"}
     assert announce(expected) == expected
-    columns = ["TurnOver_SGD", "FirstOddsId", "FirstOdds1", "ModifiedOn", "KickOffTime", "EventDate"]
-    assert_same_rows(
-        table.matches().select(*columns),
-        [(2.75, 50_000_000_002, 1.1, "2024-09-01 00:00:01.25", "2024-09-01 00:00:03", "2024-09-01")],
-    )
+    (match,) = table.matches().collect()
+    assert (match.TurnOver_SGD, match.FirstOddsId, match.FirstOdds1) == (2.75, 50_000_000_002, 1.1)
+    assert (match.EventDate, match.KickOffTime) == ("2024-09-01", "2024-09-01 00:00:03")
+    assert match.ModifiedOn == "2024-09-01 00:00:01.25"
     assert not list(Path(spark.conf.get(CHECKPOINT_DIR)).glob("*/landed-*"))
 
 
@@ -112,7 +112,7 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     spark, land, root, table, tmp_path
 ):
     area = ["--table", table.path, "--landing", str(root), "--bucket", BUCKET]
-    follow = ["follow-folder", *area, "--progress", str(tmp_path / "progress"), "--max-attempts", "2"]
+    follow = ["follow-folder", *area, f"--progress={tmp_path}/progress", "--max-attempts=2"]
     for home, name in enumerate(["z+é 100%", "a"]):
         version = arrow_table(RESULTS, [result(0, 0, 7, "", homeId=home)])
         os.utime(land(f"book/match_result/{name}", version), (1000 + home, 1000 + home))

@@ -19,7 +19,11 @@ def nodes(plan: str) -> list[str]:
 
 @pytest.mark.parametrize(
     ("name", "pushed"),
-    [("bets_rollup", "In(Status"), ("latest_match", "In(sportId"), ("odds_open_close", "EqualTo(betType,5)")],
+    [
+        ("bets_rollup", "In(Status"),
+        ("latest_match", "In(sportId"),
+        ("odds_open_close", "EqualTo(betType,5)"),
+    ],
 )
 def test_a_reduction_filters_in_the_scan_and_combines_before_its_one_shuffle(plan, name, pushed):
     text = plan(name)
@@ -46,4 +50,5 @@ def test_attempts_are_limited_before_they_are_shuffled(plan):
     "name", ["snapshot_changes", "prior_meetings", "turnover_by_phase", "closing_line"]
 )
 def test_no_plan_pairs_rows_or_leaves_the_jvm(plan, name):
-    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", " ".join(nodes(plan(name))))
+    used = " ".join(nodes(plan(name)))
+    assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", used)

@@ -19,7 +19,7 @@ from matchledger.streaming import live_tables as live
 from matchledger.streaming import queries
 from matchledger.streaming.consolidation import follow_queue
 from tests.awkward import awkward_rows, write_data_folder
-from tests.builders import bet
+from tests.builders import bet, message
 from tests.compare import assert_same_rows, assert_same_table, run_sql
 
 TABLES = awkward_rows(seed=7)
@@ -97,7 +97,7 @@ def test_following_the_queue_logs_everything_once(spark, make, tmp_path, data_di
     job = partial(follow_queue, table=table, source=FeedTables.listed_in(spark, data_dir))
     inbox, messages = Inbox(make, tmp_path, "notifications", job), TABLES["notifications"]
     # A made-up unreadable message, whose third failure comes in the second batch.
-    doomed = [messages[0] | {"delivery_id": n, "messageId": "doomed", "body": "{"} for n in (-2, -1, 998, 999)]
+    doomed = [message(number, "{", messageId="doomed") for number in (-2, -1, 998, 999)]
     inbox.deliver(doomed[:2] + messages[:20])
     inbox.forget_commit(0)
     inbox.deliver(messages[20:] + doomed[2:])
@@ -105,7 +105,8 @@ def test_following_the_queue_logs_everything_once(spark, make, tmp_path, data_di
     expected = run_sql(equivalent_sql(queries.stream_consolidate), data_dir)
     assert_same_table(table.read(MATCHES), expected)
     log = table.read(DELIVERIES)
-    assert_same_rows(log.select("delivery_id"), [(row["delivery_id"],) for row in messages + doomed])
+    delivered = [(row["delivery_id"],) for row in messages + doomed]
+    assert_same_rows(log.select("delivery_id"), delivered)
     attempts = log.withColumnsRenamed({"delivery_id": "attempt_id", "received_at": "attempted_at"})
     dead = table.read(DEAD_LETTERS).select("messageId", "delivery_id").collect()
     assert ("doomed", 998) in dead

@@ -40,15 +40,19 @@ def test_non_null_delta_values_win_and_null_keys_match_nothing(make):
 
 def test_keys_may_be_several_and_oddly_named(make):
     schema = "`a.b` int, `c d` string, `v.w` int"
-    base, delta = make(schema, [(1, "x", 1), (1, "y", 2)]), make(schema, [(1, "y", 5), (1, None, 6)])
+    base = make(schema, [(1, "x", 1), (1, "y", 2)])
+    delta = make(schema, [(1, "y", 5), (1, None, 6)])
     merged = upsert_coalesce(base, delta, ["a.b", "c d"])
     assert_same_rows(merged, [(1, "x", 1), (1, "y", 5), (1, None, 6)])
 
 
-def test_applying_a_delta_twice_changes_nothing_or_doubles(make):
+@pytest.mark.parametrize(
+    ("upsert", "rows"),
+    [(upsert_coalesce, [(1, 2.0), (2, None)]), (upsert_additive, [(1, 4.0), (2, 0.0)])],
+)
+def test_applying_a_delta_twice_changes_nothing_or_doubles(make, upsert, rows):
     delta = make("k int, v double", [(1, 2.0), (2, None)])
-    for upsert, rows in [(upsert_coalesce, [(1, 2.0), (2, None)]), (upsert_additive, [(1, 4.0), (2, 0.0)])]:
-        assert_same_rows(upsert(upsert(delta.schema, delta, "k"), delta, "k"), rows)
+    assert_same_rows(upsert(upsert(delta.schema, delta, "k"), delta, "k"), rows)
 
 
 def test_adding_turns_nulls_into_zero_on_every_row(make):
@@ -76,7 +80,7 @@ def test_a_delta_value_that_does_not_fit_the_base_fails(make):
 
 
 def test_recency_is_decided_per_column(make):
-    base = make("k int, t string, old int, new int", [(1, "5", 1, 1), (2, "5", 1, 1), (3, "5", 1, 1)])
+    base = make("k int, t string, old int, new int", [(k, "5", 1, 1) for k in (1, 2, 3)])
     rows = [(1, "4", 2, 2, 0), (1, "3", None, 3, 1), (1, "6", 4, 4, 2), (1, "7", 5, None, 3)]
     rows += [(2, "5", 2, 2, -1), (3, None, 2, 2, 5), (3, None, 3, 3, 4)]
     rows += [(None, "1", 1, 1, 6), (None, "2", 2, 2, 7)]
