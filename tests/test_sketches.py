@@ -61,8 +61,9 @@ def test_bettors_are_within_five_percent(rows, bets):
 
 
 def test_repeating_and_shuffling_rows_does_not_change_the_bettors(bets):
-    again = bets.union(bets).repartition(5)
-    assert_same_table(sketches.distinct_bettors(again, 8), sketches.distinct_bettors(bets, 8))
+    once = sketches.distinct_bettors(bets, precision=8)
+    twice = sketches.distinct_bettors(bets.union(bets).repartition(5), precision=8)
+    assert_same_table(twice, once.withColumn("bet_rows", once.bet_rows * 2))
 
 
 def test_hot_matches_are_all_found_among_many_more_than_the_sketch_holds(make, rows, bets):
