@@ -8,10 +8,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from matchledger.catalog import all_queries
-from matchledger.notifications.attempts import MAX_ATTEMPTS
+from matchledger.notifications.attempts import MAX_ATTEMPTS, dead_letter_alerts
 from matchledger.notifications.parsing import MESSAGE_SCHEMA
+from matchledger.operators.upsert import union_by_name
 from matchledger.plans.compaction import compact_by_day
-from matchledger.plans.handler import handle_messages
+from matchledger.plans.handler import DEAD_LETTERS, handle_messages
 from matchledger.plans.ingest import ingest, recover_missed_files
 from matchledger.plans.match_table import MATCHES, MatchTable
 from matchledger.schema import BETS, ODDS, RESULTS
@@ -19,8 +20,9 @@ from matchledger.session import build_session
 from matchledger.sources.feeds import FeedSource, FeedTables, read_export
 from matchledger.sources.landing import LandingArea
 from matchledger.sources.snapshots import SnapshotStore
+from matchledger.sources.tables import file_stream
 from matchledger.streaming import live_tables
-from matchledger.streaming.consolidation import follow_landing_area, follow_queue
+from matchledger.streaming.consolidation import DEAD_FILES, follow_landing_area, follow_queue
 
 _LIVE_JOBS = {
     live_tables.BET_TOTALS: live_tables.keep_bet_totals,
@@ -70,7 +72,8 @@ def _recover(spark: SparkSession, args: Namespace) -> None:
 
 def _follow_queue(spark: SparkSession, args: Namespace) -> None:
     """Keep the match table current from a folder in which queue messages arrive."""
-    messages = spark.readStream.load(args.messages, args.format, MESSAGE_SCHEMA)
+    reader = file_stream(spark, args.files_per_batch)
+    messages = reader.load(args.messages, args.format, MESSAGE_SCHEMA)
     table, source = _table(spark, args), _source(spark, args)
     options = args.prefix, args.max_attempts, args.interval
     follow_queue(messages, args.progress, table, source, *options).awaitTermination()
@@ -91,11 +94,22 @@ def _live(spark: SparkSession, args: Namespace) -> None:
         if not args.results:
             raise SystemExit(f"{args.name} needs --results to look leagues up in")
         job = partial(job, leagues=live_tables.match_leagues(spark.read.parquet(args.results)))
-    rows = spark.readStream.schema(spark.read.parquet(args.rows).schema).parquet(args.rows)
+    schema = spark.read.parquet(args.rows).schema
+    rows = file_stream(spark, args.files_per_batch).schema(schema).parquet(args.rows)
     store = SnapshotStore(spark, args.store)
     job(rows, args.progress, store, interval=args.interval).awaitTermination()
 
 
+def _alerts(spark: SparkSession, args: Namespace) -> None:
+    """Show the latest minutes in which messages or files were given up on, and fail if any were."""
+    snapshot = SnapshotStore(spark, args.table).snapshot()
+    logs = [log for log in map(snapshot.get, (DEAD_LETTERS, DEAD_FILES)) if log is not None]
+    if logs:
+        alerts = dead_letter_alerts(union_by_name(*logs))
+        alerts.orderBy("period_start", ascending=False).show()
+        raise SystemExit(f"{args.table} has dead letters")
+
+
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Rewrite a data folder's feeds as one folder per feed and day."""
     feeds = FeedTables.listed_in(spark, args.data)
@@ -161,6 +175,7 @@ def _bucket_options(command: ArgumentParser) -> None:
 def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--progress", required=True, help="the stream's checkpoint folder")
     command.add_argument("--interval", help='keep running, with a batch every e.g. "2 seconds"')
+    command.add_argument("--files-per-batch", type=int, help="by default, all that are new")
 
 
 def _output_options(command: ArgumentParser) -> None:
@@ -190,7 +205,6 @@ def _parser() -> ArgumentParser:
     add("follow-queue", _follow_queue, _table_options, _message_options, _stream_options)
 
     command = add("follow-folder", _follow_folder, _table_options, _bucket_options, _stream_options)
-    command.add_argument("--files-per-batch", type=int)
     command.add_argument("--max-attempts", type=int, default=MAX_ATTEMPTS)
 
     command = add("live", _live, _stream_options)
@@ -199,6 +213,8 @@ def _parser() -> ArgumentParser:
     command.add_argument("--store", required=True, help="the folder to publish in")
     command.add_argument("--results", help="the results feed, for hourly_turnover")
 
+    add("alerts", _alerts).add_argument("--table", required=True, help="the match table's folder")
+
     command = add("compact", _compact)
     command.add_argument("--data", required=True, help="a data folder")
     command.add_argument("--store", required=True, help="the folder to publish in")

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.upsert import union_by_name
@@ -21,16 +21,21 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
 def side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For each non-null key, every table's row as a struct under the table's name, or null.
 
-    Each table has one row per key. This takes one shuffle, where a chain of full outer joins
-    would shuffle its growing result again for every table.
+    A table that repeats a key fails the job. This takes one shuffle, where a chain of full outer
+    joins would shuffle its growing result again for every table.
     """
+
+    def only_row(name: str) -> Column:
+        repeated = F.raise_error(F.format_string(f"{name} rows repeat {key} %s", key))
+        return F.when(F.count(name) > 1, repeated).otherwise(F.first(name, ignorenulls=True))
+
     packed = (rows.select(key, F.struct("*").alias(name)) for name, rows in tables.items())
     return (
         union_by_name(*packed)
         .where(F.isnotnull(key))
         .repartition(key)
         .groupBy(key)
-        .agg(*(F.first(name, ignorenulls=True).alias(name) for name in tables))
+        .agg(*(only_row(name).alias(name) for name in tables))
     )
 
 

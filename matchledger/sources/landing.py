@@ -15,9 +15,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructField, StructType
 
 from matchledger.operators.conform import empty_table
@@ -29,6 +30,7 @@ from matchledger.sources.feeds import FAULT, FeedTables, with_feed_types
 from matchledger.sources.filesystem import Folder
 from matchledger.sources.listing import LOCATION, check_file_schemas
 from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
+from matchledger.sources.tables import file_stream
 
 _FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _FOOTER_SCHEMA = """
@@ -75,11 +77,7 @@ class LandingArea:
 
     def watch(self, bucket: str, files_per_batch: int | None = None) -> DataFrame:
         """The same as :meth:`locations`, as a stream that names each file once, oldest first."""
-        reader = self.spark.readStream
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # A file that was copied in with an old modification time must not be passed over.
-        return self._list(reader.option("maxFileAge", "36500d"), bucket)
+        return self._list(file_stream(self.spark, files_per_batch), bucket)
 
     def describe(self, locations: DataFrame, scratch: str | None = None) -> DataFrame:
         """A listing of those files that exist, from their footers, numbered in landing order."""
@@ -118,7 +116,7 @@ class LandingArea:
         rows = union_by_name(no_rows, *scans).withColumn(FAULT, F.coalesce("damage", FAULT))
         return pin(rows.drop("damage"), scratch) if scans else no_rows
 
-    def _list(self, reader, bucket: str) -> DataFrame:
+    def _list(self, reader: DataFrameReader | DataStreamReader, bucket: str) -> DataFrame:
         folder = Folder(self.spark, self.root + bucket)
         files = reader.schema(_FILE_SOURCE_SCHEMA).load(
             folder.root, format="binaryFile", recursiveFileLookup=True

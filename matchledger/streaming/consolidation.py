@@ -81,10 +81,12 @@ def _merge_landed(
         "file_seq",
         F.when(verdict == "ok", PROCESSED).otherwise(FAILED).alias("outcome"),
         F.when(verdict != "ok", verdict).alias("reason"),
+        F.current_timestamp().alias("attempted_at"),
         F.lit(draft.number).alias("snapshot_no"),
     )
     attempts = draft.append_now(FILE_ATTEMPTS, judged)
     failed, exhausted = F.col("outcome") == FAILED, F.col("attempt_no") >= max_attempts
     table.merge(draft, feeds, in_landing_order(attempts.where(~failed)))
     draft.replace(WAITING_FILES, attempts.where(failed & ~exhausted))
-    draft.append(DEAD_FILES, attempts.where(failed & exhausted))
+    dead = attempts.where(failed & exhausted).withColumnRenamed("attempted_at", "dead_at")
+    draft.append(DEAD_FILES, dead)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchledger.audits.rows import save_rejected_rows
@@ -111,6 +112,13 @@ def test_a_stored_table_of_another_shape_stops_the_job(spark, make, tmp_path):
     assert table.snapshot().number == 0
 
 
+def test_a_stored_table_that_repeats_a_match_stops_the_job(spark, make, tmp_path):
+    table = seeded(spark, tmp_path, make("match_summary", [{"MatchId": 7}] * 2))
+    with pytest.raises(PySparkException, match="stored rows repeat MatchId 7"):
+        ingest(table, make.feeds())
+    assert table.snapshot().number == 0
+
+
 def test_a_feed_without_its_key_is_refused(make):
     with pytest.raises(ValueError, match="lack the columns: matchId"):
         FeedTables.of_exports({RESULTS: make("match_archive").drop("matchId")}, "archive")

@@ -120,6 +120,7 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
         land(key, b"still being written")
     main(follow, spark)
     assert table.read(WAITING_FILES).count() == 2
+    main(["alerts", "--table", table.path], spark)
 
     land(key_of(BETS, 1), one_bet(1.0))
     os.utime(land(key_of(BETS, 3), one_bet(2.0)), (1, 1))
@@ -128,6 +129,8 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     dead = table.read(DEAD_FILES).select("object_key", "attempt_no", "reason")
     assert_same_rows(dead, [(key_of(BETS, 2), 2, "unreadable")])
     assert table.read(FILE_ATTEMPTS).count() == 7 and table.read(WAITING_FILES).isEmpty()
+    with pytest.raises(SystemExit, match="has dead letters"):
+        main(["alerts", "--table", table.path], spark)
 
     land(key_of(BETS, 2), one_bet(4.0))
     main(["recover", *area], spark)
