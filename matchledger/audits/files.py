@@ -14,6 +14,7 @@ from matchledger.functions.times import (
     utc_date,
 )
 from matchledger.notifications.parsing import has_location, parse_notifications
+from matchledger.notifications.triage import PROCESSED
 from matchledger.operators.ordered import look_around, previous
 from matchledger.operators.upsert import union_by_name
 from matchledger.sources.listing import LOCATION, of_known_feeds
@@ -45,6 +46,27 @@ def file_reconciliation(messages: DataFrame, listing: DataFrame) -> DataFrame:
     )
 
 
+def merge_delay(outcomes: DataFrame, listing: DataFrame) -> DataFrame:
+    """Per feed and day of landing, how many files were merged and how many seconds they waited."""
+    merged = (
+        outcomes.where(F.col("outcome") == PROCESSED)
+        .groupBy("file_seq")
+        .agg(F.min_by("received_at", "delivery_id").alias("merged_at"))
+    )
+    delay = seconds_between("landed_at", "merged_at")
+    return (
+        of_known_feeds(listing)
+        .join(merged, "file_seq", "left")
+        .groupBy("feed", utc_date("landed_at").alias("landed_date"))
+        .agg(
+            F.count("*").alias("landed_files"),
+            F.count("merged_at").alias("merged_files"),
+            F.avg(delay).alias("mean_delay_seconds"),
+            F.max(delay).alias("max_delay_seconds"),
+        )
+    )
+
+
 def feed_lateness(
     feeds: Mapping[str, DataFrame], listing: DataFrame, late_after: int = 6 * HOUR
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Where the stored totals come from, and how much of them is counted more than once."""
+"""Where the stored totals come from, and how much they count twice or not at all."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,7 @@ from matchledger.operators.ordered import look_around, sum_before
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import bet_totals, bets_rollup
 from matchledger.schema import BETS, TOTAL_COLUMNS
+from matchledger.sources.listing import check_files
 
 
 def running_match_totals(bets: DataFrame, stored: DataFrame) -> DataFrame:
@@ -43,6 +44,28 @@ def duplicate_delivery_overcount(outcomes: DataFrame, bets: DataFrame) -> DataFr
     )
 
 
+def unmerged_turnover(outcomes: DataFrame, listing: DataFrame, bets: DataFrame) -> DataFrame:
+    """What each match's totals lack because no delivery got a bets file merged, by ``cause``.
+
+    A ``missed`` file is sound, and recovery will merge it. A ``quarantined`` one must be sent
+    again, and an ``unlisted`` one is not among the bets files of the landing area.
+    """
+    is_bets, verdict = F.col("feed") == BETS, F.col("verdict")
+    merged = outcomes.where(is_bets & (F.col("outcome") == PROCESSED)).select("file_seq").distinct()
+    cause = F.when(verdict == "ok", "missed").when(verdict != "ok", "quarantined")
+    return (
+        bets_rollup(bets.where(F.isnotnull("MatchId")))
+        .join(merged, "file_seq", "left_anti")
+        .join(check_files(listing).where(is_bets), "file_seq", "left")
+        .groupBy("MatchId", cause.otherwise("unlisted").alias("cause"))
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("TurnOver_SGD").alias("turnover"),
+            F.sum("Winlost_SGD").alias("winlost"),
+        )
+    )
+
+
 def bets_net_of_resends(bets: DataFrame) -> DataFrame:
     """Each match's totals as they are added up (gross) and from each bet's last export (net).
 

@@ -36,6 +36,12 @@ def duplicate_delivery_overcount(spark: SparkSession, data_dir: str) -> DataFram
     return money.duplicate_delivery_overcount(triage(messages, listing), bets)
 
 
+def unmerged_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The money in the bets files that the queue handler never merged, and why it did not."""
+    messages, listing, bets = read_tables(spark, data_dir, "notifications", "feed_files", BETS)
+    return money.unmerged_turnover(triage(messages, listing), listing, bets)
+
+
 def bets_net_of_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each match's totals with and without the superseded exports of its bets."""
     return money.bets_net_of_resends(read_table(spark, data_dir, BETS))
@@ -72,6 +78,12 @@ def file_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.file_reconciliation(*read_tables(spark, data_dir, "notifications", "feed_files"))
 
 
+def merge_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long landed files waited for the queue handler, per feed and day."""
+    messages, listing = read_tables(spark, data_dir, "notifications", "feed_files")
+    return files.merge_delay(triage(messages, listing), listing)
+
+
 def feed_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long ticks and result versions took to land, per feed and day."""
     listing = read_table(spark, data_dir, "feed_files")

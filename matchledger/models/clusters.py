@@ -17,7 +17,7 @@ _GRID_SIZES = (2**7, 2**12, 2**24, 2**48)
 _NEGLIGIBLE_SHARE = 0.01
 
 
-def cluster_odds_movement(matches: DataFrame, clusters: int = 6, restarts: int = 4) -> DataFrame:
+def cluster_odds_movement(matches: DataFrame, clusters: int = 6, restarts: int = 8) -> DataFrame:
     """A ``cluster_id`` for every match with real opening and last three-way prices."""
     chances = (implied_chance(stored_prices(side)) for side in ("First", "Last"))
     points = matches.select("MatchId", *chances).toDF("MatchId", *_AXES).dropna()

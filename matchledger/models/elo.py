@@ -9,6 +9,7 @@ too busy for one into spells, each of which starts from a note left by the spell
 """
 
 import logging
+import math
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 from functools import partial
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from matchledger.operators.conform import empty_table
 from matchledger.operators.joins import lookup
 from matchledger.operators.ordered import Cuts, find_cuts
+from matchledger.operators.reduce import latest_rows
 from matchledger.reports.teams import PLAY_ORDER, played_matches, side_result, sides
 from matchledger.session import shuffle_partitions
 from matchledger.sources.scratch import pin, pin_and_measure
@@ -52,6 +54,12 @@ class EloRules(NamedTuple):
     k_factor: float = 20.0
     scale: float = 400.0
 
+    def gain(self, lead: float, result: float) -> float:
+        """What a team that is ``lead`` points ahead gains from a result of 0, 0.5 or 1."""
+        # This is 1 / (1 + 10 ** (-lead / scale)) in a form that cannot overflow.
+        expected = (1 + math.tanh(math.log(10) * lead / self.scale / 2)) / 2
+        return self.k_factor * (result - expected)
+
 
 def team_elo(
     matches: DataFrame, rules: EloRules = EloRules(), tolerance: float = 1e-7
@@ -83,8 +91,9 @@ def _schedule(matches: DataFrame) -> DataFrame:
     """Each match once for every block that one of its two sides belongs to."""
     home_result = F.when(F.col("team_id") == F.col("HomeId"), side_result()).alias("home_result")
     appearances = sides(matches).select("team_id", "LeagueId", *PLAY_ORDER, home_result)
-    usual_league = F.mode("LeagueId", deterministic=True).alias("league")
-    placed = pin(lookup(appearances, appearances.groupBy("team_id").agg(usual_league), ["team_id"]))
+    by_league = appearances.groupBy("team_id", F.col("LeagueId").alias("league")).count()
+    usual_leagues = latest_rows(by_league, ["team_id"], ["count", "league"], ["league"])
+    placed = pin(lookup(appearances, usual_leagues, ["team_id"]))
 
     cuts = find_cuts(placed, ["league"], ["team_id", *PLAY_ORDER]) or Cuts(F.lit(0), F.lit(False))
     side = F.struct(
@@ -138,7 +147,7 @@ class _Block:
     def play(self, match_id: int, home: _Side, away: _Side, home_result: float) -> None:
         other = away.block if home.block == self.number else home.block
         lead = self._enter(home, match_id, other) - self._enter(away, match_id, other)
-        home_gain = self.rules.k_factor * (home_result - 1 / (1 + 10 ** (-lead / self.rules.scale)))
+        home_gain = self.rules.gain(lead, home_result)
         for side, gain in ((home, home_gain), (away, -home_gain)):
             self.shared_gains[side.team_id, other] += gain
             if side.block == self.number:
