@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from matchledger.functions.betting import bet_turnover, bet_winlost, is_usable
 from matchledger.functions.columns import or_zero, quoted
 from matchledger.notifications.triage import PROCESSED
+from matchledger.operators.joins import lookup
 from matchledger.operators.ordered import look_around, sum_before
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import bet_totals, bets_rollup
@@ -26,20 +27,16 @@ def running_match_totals(bets: DataFrame, stored: DataFrame) -> DataFrame:
 
 def duplicate_delivery_overcount(outcomes: DataFrame, bets: DataFrame) -> DataFrame:
     """What each match would gain in error if every processed delivery were merged."""
-    repeats = (
-        outcomes.where((F.col("outcome") == PROCESSED) & (F.col("feed") == BETS))
-        .groupBy("file_seq")
-        .agg((F.count("*") - 1).alias("repeats"))
-        .where(F.col("repeats") > 0)
-    )
+    deltas = bets_rollup(bets.where(F.isnotnull("MatchId")))
+    repeats = F.col("deliveries") - 1
     return (
-        bets_rollup(bets.where(F.isnotnull("MatchId")))
-        .join(repeats, "file_seq")
+        lookup(deltas, _delivered_bets_files(outcomes), ["file_seq"])
+        .where(repeats > 0)
         .groupBy("MatchId")
         .agg(
             F.count("*").alias("repeated_files"),
-            F.sum(F.col("repeats") * F.col("TurnOver_SGD")).alias("excess_turnover"),
-            F.sum(F.col("repeats") * F.col("Winlost_SGD")).alias("excess_winlost"),
+            F.sum(repeats * F.col("TurnOver_SGD")).alias("excess_turnover"),
+            F.sum(repeats * F.col("Winlost_SGD")).alias("excess_winlost"),
         )
     )
 
@@ -50,13 +47,14 @@ def unmerged_turnover(outcomes: DataFrame, listing: DataFrame, bets: DataFrame)
     A ``missed`` file is sound, and recovery will merge it. A ``quarantined`` one must be sent
     again, and an ``unlisted`` one is not among the bets files of the landing area.
     """
-    is_bets, verdict = F.col("feed") == BETS, F.col("verdict")
-    merged = outcomes.where(is_bets & (F.col("outcome") == PROCESSED)).select("file_seq").distinct()
+    deltas = bets_rollup(bets.where(F.isnotnull("MatchId")))
+    listed = check_files(listing).where(F.col("feed") == BETS)
+    files = listed.join(_delivered_bets_files(outcomes), "file_seq", "left")
+    verdict = F.col("verdict")
     cause = F.when(verdict == "ok", "missed").when(verdict != "ok", "quarantined")
     return (
-        bets_rollup(bets.where(F.isnotnull("MatchId")))
-        .join(merged, "file_seq", "left_anti")
-        .join(check_files(listing).where(is_bets), "file_seq", "left")
+        lookup(deltas, files, ["file_seq"])
+        .where(F.isnull("deliveries"))
         .groupBy("MatchId", cause.otherwise("unlisted").alias("cause"))
         .agg(
             F.count("*").alias("files"),
@@ -101,6 +99,12 @@ def bets_net_of_resends(bets: DataFrame) -> DataFrame:
     )
 
 
+def _delivered_bets_files(outcomes: DataFrame) -> DataFrame:
+    """The number of processed ``deliveries`` of each bets file that had any."""
+    processed = outcomes.where((F.col("outcome") == PROCESSED) & (F.col("feed") == BETS))
+    return processed.groupBy("file_seq").agg(F.count("*").alias("deliveries"))
+
+
 def _shortened(name: str, kind: str) -> Column:
     """A column with long texts replaced by their SHA-256, which keeps them out of the shuffle."""
     value = F.col(quoted(name))

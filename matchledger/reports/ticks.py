@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.functions.betting import home_price, is_quoted, is_tracked_market
+from matchledger.functions.betting import MARKET_PRICES, home_price, is_quoted, is_tracked_market
 from matchledger.functions.columns import all_present, computed_once
 from matchledger.functions.picks import earliest, latest
 from matchledger.functions.times import MINUTE, parse_utc, period_start, seconds_between
-from matchledger.operators.joins import lookup
 from matchledger.operators.ordered import Look, following, last_known_before, look_around, previous
 from matchledger.operators.reduce import latest_rows
+from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import VERSION_ORDER
 
 MARKET = ("matchId", "betType")
@@ -96,11 +96,17 @@ def kick_offs(results: DataFrame) -> DataFrame:
 
 
 def closing_line(odds: DataFrame, results: DataFrame) -> DataFrame:
-    """Each market's last home price before kick-off, and its time-weighted mean until then."""
-    ticks = _along_markets(priced_ticks(odds), odds, {"after": following("time")})
+    """Each market's last home price before kick-off, and its time-weighted mean until then.
+
+    The kick-off is put at the head of each market's ticks and carried along them, which saves
+    shuffling the ticks a second time for a join.
+    """
+    markets = F.explode(F.lit(list(MARKET_PRICES)))
+    timeline = union_by_name(priced_ticks(odds), kick_offs(results).withColumn("betType", markets))
+    looks = {"after": following("time"), "kick_off": last_known_before(F.col("kick_off"))}
     held = seconds_between("time", F.least("after.time", "kick_off"))
     return (
-        lookup(ticks, kick_offs(results), ["matchId"])
+        _along_markets(timeline, odds, looks)
         .where(F.col("time") < F.col("kick_off"))
         .groupBy(*MARKET, "kick_off")
         .agg(

@@ -31,7 +31,8 @@ def replay(
 
 def slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """``rows`` in up to ``count`` similar parts, by ranges of the non-null integer ``order``."""
-    quantiles = rows.approxQuantile(order, [part / count for part in range(1, count)], 0.01)
+    shares = [part / count for part in range(1, count)]
+    quantiles = rows.approxQuantile(order, shares, 0.01) if shares else []
     bounds, position = sorted(set(map(int, quantiles))), F.col(order)
     if not bounds:
         return [rows]

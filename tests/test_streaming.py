@@ -18,6 +18,7 @@ from matchledger.sql import equivalent_sql
 from matchledger.streaming import live_tables as live
 from matchledger.streaming import queries
 from matchledger.streaming.consolidation import follow_queue
+from matchledger.streaming.replay import slices
 from tests.awkward import awkward_rows, write_data_folder
 from tests.builders import bet, message
 from tests.compare import assert_same_rows, assert_same_table, run_sql
@@ -92,6 +93,13 @@ def test_live_tables_survive_any_order_and_a_replay(
     assert store.snapshot().number == 2
 
 
+@pytest.mark.parametrize("count", [1, 4])
+def test_slices_hold_every_row_once_and_in_order(make, count):
+    numbers = sorted([-(2**63), *range(20), *[7] * 20, 2**60 + 1, 2**63 - 1])
+    parts = slices(make("n bigint", [(number,) for number in numbers]), "n", count)
+    assert [number for part in parts for (number,) in sorted(part.collect())] == numbers
+
+
 def test_following_the_queue_logs_everything_once(spark, make, tmp_path, data_dir):
     table = MatchTable(spark, str(tmp_path / "table"), table_path(data_dir, "match_summary"))
     job = partial(follow_queue, table=table, source=FeedTables.listed_in(spark, data_dir))
