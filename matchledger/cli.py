@@ -7,6 +7,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from matchledger.audits.table import changes_between
 from matchledger.catalog import all_queries
 from matchledger.notifications.attempts import MAX_ATTEMPTS, dead_letter_alerts
 from matchledger.notifications.parsing import MESSAGE_SCHEMA
@@ -17,7 +18,13 @@ from matchledger.plans.ingest import ingest, recover_missed_files
 from matchledger.plans.match_table import MATCHES, MatchTable
 from matchledger.schema import BETS, ODDS, RESULTS
 from matchledger.session import build_session
-from matchledger.sources.feeds import FeedSource, FeedTables, read_export
+from matchledger.sources.feeds import (
+    DEFAULT_SERIES,
+    DataFolder,
+    FeedSource,
+    FeedTables,
+    read_export,
+)
 from matchledger.sources.landing import LandingArea
 from matchledger.sources.snapshots import SnapshotStore
 from matchledger.sources.tables import file_stream
@@ -104,9 +111,10 @@ def _alerts(spark: SparkSession, args: Namespace) -> None:
     """Show the latest minutes in which messages or files were given up on, and fail if any were."""
     snapshot = SnapshotStore(spark, args.table).snapshot()
     logs = [log for log in map(snapshot.get, (DEAD_LETTERS, DEAD_FILES)) if log is not None]
-    if logs:
-        alerts = dead_letter_alerts(union_by_name(*logs))
-        alerts.orderBy("period_start", ascending=False).show()
+    if args.since:
+        logs = [log.where(log.dead_at >= args.since) for log in logs]
+    if not all(log.isEmpty() for log in logs):
+        dead_letter_alerts(union_by_name(*logs)).orderBy("period_start", ascending=False).show()
         raise SystemExit(f"{args.table} has dead letters")
 
 
@@ -121,6 +129,12 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     _deliver(SnapshotStore(spark, args.store).read(args.name, args.snapshot), args.out)
 
 
+def _changes(spark: SparkSession, args: Namespace) -> None:
+    """List the matches and columns that have changed since a snapshot."""
+    table = MatchTable(spark, args.table)
+    _deliver(changes_between(table.matches(args.since), table.matches()), args.out)
+
+
 def _unused(spark: SparkSession, args: Namespace) -> None:
     """List, without deleting them, the folders that a store's last snapshots do not need."""
     for folder in SnapshotStore(spark, args.store).unused_folders(args.keep):
@@ -137,9 +151,7 @@ def _table(spark: SparkSession, args: Namespace) -> MatchTable:
 
 
 def _source(spark: SparkSession, args: Namespace) -> FeedSource:
-    if args.landing:
-        return LandingArea(spark, args.landing)
-    return FeedTables.listed_in(spark, args.data)
+    return LandingArea(spark, args.landing) if args.landing else DataFolder(spark, args.data)
 
 
 def _deliver(rows: DataFrame, out: str | None) -> None:
@@ -197,7 +209,7 @@ def _parser() -> ArgumentParser:
     for feed in ("bets", "odds", "results"):
         command.add_argument(f"--{feed}", help=f"the Parquet rows of the {feed} feed")
     numbering = command.add_mutually_exclusive_group()
-    numbering.add_argument("--series", default="feed", help="names the numbering of file_seq")
+    numbering.add_argument("--series", default=DEFAULT_SERIES, help="names the files' numbering")
     numbering.add_argument("--export", help="take each feed as one file, delivered under this name")
 
     add("handle", _handle, _table_options, _message_options)
@@ -213,7 +225,9 @@ def _parser() -> ArgumentParser:
     command.add_argument("--store", required=True, help="the folder to publish in")
     command.add_argument("--results", help="the results feed, for hourly_turnover")
 
-    add("alerts", _alerts).add_argument("--table", required=True, help="the match table's folder")
+    command = add("alerts", _alerts)
+    command.add_argument("--table", required=True, help="the match table's folder")
+    command.add_argument("--since", help="an ISO 8601 instant before which all was dealt with")
 
     command = add("compact", _compact)
     command.add_argument("--data", required=True, help="a data folder")
@@ -224,6 +238,10 @@ def _parser() -> ArgumentParser:
     command.add_argument("--store", required=True, help="a match table's or other store's folder")
     command.add_argument("--snapshot", type=int, help="by default the latest")
 
+    command = add("changes", _changes, _output_options)
+    command.add_argument("--table", required=True, help="the match table's folder")
+    command.add_argument("--since", required=True, type=int, help="a snapshot's number")
+
     command = add("unused", _unused)
     command.add_argument("--store", required=True, help="a match table's or other store's folder")
     command.add_argument("--keep", type=int, default=1, help="how many snapshots stay readable")

@@ -17,6 +17,7 @@ from matchledger.sources.listing import check_files
 from matchledger.sources.tables import read_tables
 
 FAULT = "_fault"
+DEFAULT_SERIES = "feed"
 
 
 def with_feed_types(rows: DataFrame, feed: str) -> DataFrame:
@@ -86,7 +87,10 @@ class FeedTables:
     """
 
     def __init__(
-        self, rows: Mapping[str, DataFrame], listing: DataFrame | None = None, series: str = "feed"
+        self,
+        rows: Mapping[str, DataFrame],
+        listing: DataFrame | None = None,
+        series: str = DEFAULT_SERIES,
     ):
         self.raw_rows = dict(rows)
         self.rows = {feed: with_feed_types(table, feed) for feed, table in rows.items()}
@@ -112,7 +116,7 @@ class FeedTables:
 
     def file_id(self) -> Column:
         """A file is known by its number in its series."""
-        return F.concat(F.lit(f"{self.series}:"), F.col("file_seq").cast("string"))
+        return _number_in(self.series)
 
     def files(self) -> DataFrame:
         """``feed`` and ``file_seq`` of every file that has rows, and its ``fault``, if any."""
@@ -137,3 +141,23 @@ class FeedTables:
         by_file = self.rows[feed].groupBy(F.lit(feed).alias("feed"), "file_seq")
         fault = F.min(FAULT) if feed in self.fallible_feeds() else F.lit(None).cast("string")
         return by_file.agg(fault.alias("fault"))
+
+
+class DataFolder:
+    """The feed tables of a data folder that is still being added to."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark = spark
+        self.data_dir = data_dir
+
+    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
+        """Open the tables afresh: a DataFrame sees only the files there were when it was made."""
+        return nullcontext(FeedTables.listed_in(self.spark, self.data_dir))
+
+    def file_id(self) -> Column:
+        """A file is known by its number."""
+        return _number_in(DEFAULT_SERIES)
+
+
+def _number_in(series: str) -> Column:
+    return F.concat(F.lit(f"{series}:"), F.col("file_seq").cast("string"))

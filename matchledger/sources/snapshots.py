@@ -28,7 +28,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchledger.operators.conform import empty_table
+from matchledger.operators.conform import conform_schema, empty_table
 from matchledger.session import concurrently
 from matchledger.sources.filesystem import Folder
 from matchledger.sources.scratch import pin, temporary_folder
@@ -66,11 +66,15 @@ class Snapshot:
         """The parts of ``table``, each with its folder relative to the store."""
         return self.tables[table]["folders"] if table in self.tables else {}
 
-    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
-        """The rows of ``table``, or only those in some of its partitions."""
+    def schema(self, table: str) -> StructType:
+        """The columns of ``table``; ``LookupError`` if there is no such table."""
         if table not in self.tables:
             raise LookupError(f"snapshot {self.number} of {self.store.path} has no {table!r}")
-        schema = StructType.fromJson(self.tables[table]["schema"])
+        return StructType.fromJson(self.tables[table]["schema"])
+
+    def read(self, table: str, partitions: Collection[str] | None = None) -> DataFrame:
+        """The rows of ``table``, or only those in some of its partitions."""
+        schema = self.schema(table)
         paths = [
             self.store.folder.uri(folder)
             for part, folder in self.folders(table).items()
@@ -189,7 +193,7 @@ class Draft(ExitStack):
         self._pending[table] = _Change(rows, {})
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the log ``table``, which keeps its columns."""
+        """Add ``rows`` to the log ``table``."""
         self._pending[table] = _Change(rows, self.parent.folders(table))
 
     def replace_partitions(
@@ -236,6 +240,9 @@ class Draft(ExitStack):
 
     def _write(self, table: str, change: _Change) -> None:
         rows, kept_folders, partitioning = change
+        if kept_folders:
+            # Older folders will be read with the new schema, which may therefore only add columns.
+            conform_schema(rows, self.parent.schema(table))
         folder, written = f"{self._run}/{table}", Observation()
         by = [partitioning.name] if partitioning else []
         if partitioning:

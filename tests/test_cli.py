@@ -1,6 +1,7 @@
 """The command line, from arguments to stored tables."""
 
 import json
+import re
 
 import pyarrow.parquet as pq
 import pytest
@@ -29,7 +30,7 @@ def data(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("data"), tables)
 
 
-def test_ingest_and_export(run, data, table, tmp_path):
+def test_ingest_and_export(run, data, table, tmp_path, capsys):
     seed, export = f"{data}/match_summary.parquet", tmp_path / "export.parquet"
     run("ingest", "--table", table.path, "--seed", seed, "--bets", f"{data}/bets.parquet")
     versions = arrow_table(RESULTS, [result(0, 0, 7, "", homeId=home) for home in (2, 1)])
@@ -39,6 +40,13 @@ def test_ingest_and_export(run, data, table, tmp_path):
     copy = pq.read_table(tmp_path / "copy", columns=["HomeId", "TurnOver_SGD"])
     assert copy.to_pylist() == [{"HomeId": 1, "TurnOver_SGD": 13.0}]
 
+    run("changes", "--table", table.path, "--since", 1, "--out", tmp_path / "changes")
+    (change,) = pq.read_table(tmp_path / "changes").to_pylist()
+    assert list(change.values()) == [7, "update", ["HomeId", "SportId"]]
+
+    run("unused", "--store", table.path)
+    assert re.search(r"/v000001-\w+/matches$", capsys.readouterr().out, re.MULTILINE)
+
 
 @pytest.mark.parametrize("command", ["handle", "follow-queue"])
 def test_messages_as_json_lines(run, data, table, tmp_path, command):

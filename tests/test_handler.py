@@ -6,7 +6,9 @@ from matchledger.notifications import attempts, parsing
 from matchledger.notifications.triage import triage
 from matchledger.plans.handler import BATCHES, DEAD_LETTERS, DELIVERIES, handle_messages
 from matchledger.plans.ingest import MISSED_FILES, recover_missed_files
-from matchledger.schema import BETS, MATCH_SCHEMA, RESULTS
+from matchledger.schema import BETS, FEEDS, MATCH_SCHEMA, RESULTS
+from matchledger.sources.feeds import DataFolder
+from tests.awkward import write_data_folder
 from tests.builders import at, attempt, bet, body_for, key_of, listed, message, result
 from tests.compare import assert_same_rows
 
@@ -70,6 +72,15 @@ def test_files_merge_once_in_delivery_order_and_recovery_adds_the_rest(make, tab
     assert_same_rows(table.matches().select("HomeId", "TurnOver_SGD"), [(1, 11.0)])
 
 
+def test_a_data_folder_shows_files_that_were_added_since_the_last_batch(spark, make, tmp_path):
+    source = DataFolder(spark, write_data_folder(tmp_path, dict.fromkeys(FEEDS, [])))
+    for count in (1, 2):
+        landed = make("feed_files", [listed(BETS, count)])
+        landed.write.mode("append").parquet(str(tmp_path / "feed_files.parquet"))
+        with source.fetch(landed) as feeds:
+            assert feeds.checked_files().count() == count
+
+
 def test_the_attempt_limit_and_the_alert_threshold_are_parameters(make):
     outcomes = {
         "twice": ["failed", "failed", "processed"],

@@ -131,6 +131,7 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     assert table.read(FILE_ATTEMPTS).count() == 7 and table.read(WAITING_FILES).isEmpty()
     with pytest.raises(SystemExit, match="has dead letters"):
         main(["alerts", "--table", table.path], spark)
+    main(["alerts", "--table", table.path, "--since", "2999-01-01T00:00:00Z"], spark)
 
     land(key_of(BETS, 2), one_bet(4.0))
     main(["recover", *area], spark)

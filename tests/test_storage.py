@@ -103,6 +103,19 @@ def test_a_long_log_is_gathered_without_losing_rows(make, store, monkeypatch):
     assert_same_rows(store.read("log"), [(0,), (1,), (2,), (3,)])
 
 
+def test_a_log_may_gain_columns_but_not_change_their_types(make, store):
+    def append(rows):
+        with store.draft() as draft:
+            draft.append("log", rows)
+            draft.publish()
+
+    append(make("n int", [(1,)]))
+    append(make("n int, note string", [(2, "new")]))
+    with pytest.raises(TypeError, match="n is double, not int"):
+        append(make("n double, note string", [(3.0, "")]))
+    assert_same_rows(store.read("log"), [(1, None), (2, "new")])
+
+
 def test_compacting_again_replaces_only_the_days_it_writes(make, store):
     listing = make("feed_files", [listed(BETS, 1), listed(BETS, 2, object_key="a/b/day=00000002")])
     first = [bet(1, 7, 1.0), bet(1, 7, 1.0), bet(2, 8, 1.0), bet(3, None, 1.0)]
@@ -119,8 +132,18 @@ def test_pinned_rows_lie_in_the_configured_folder(spark, make):
     assert spark.conf.get(CHECKPOINT_DIR) in file
 
 
-@pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
+@pytest.mark.parametrize("master", ["yarn", "spark://example:7077"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+@pytest.mark.parametrize("master", ["local[2]", "local-cluster[2,1,1024]"])
+def test_a_single_machine_falls_back_on_one_temporary_folder(master, tmp_path, monkeypatch):
+    monkeypatch.setattr("tempfile.tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master=master, applicationId="app", setCheckpointDir=chosen.append)
+    context.getCheckpointDir = lambda: chosen[-1]
+    session = SimpleNamespace(sparkContext=context, conf={})
+    assert shared_folder(session) == shared_folder(session) == f"{chosen[1]}/app"
