@@ -5,6 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.functions.columns import quoted
 from matchledger.functions.object_keys import day_of
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import FEED_MATCH_ID
@@ -18,15 +19,17 @@ def compact_by_day(
 ) -> Snapshot:
     """Publish all rows of ``feeds`` in folders ``<feed>/day=<feed_day>``.
 
-    A row's ``feed_day`` is the day in its file's key, and it keeps all its columns. The days that
-    a run writes replace those of earlier runs and the other days stay, so give each run whole days.
+    A row's ``feed_day`` is the day in its file's key. It keeps all its columns, but one called
+    ``day`` would clash with the folders and becomes ``source_day``. The days that a run writes
+    replace those of earlier runs and the other days stay, so give each run whole days.
     """
     days = listing.select("file_seq", day_of("object_key").alias("feed_day"))
     by_day = Partitioning("day", F.col("feed_day"))
     with store.draft() as draft:
         for feed, rows in feeds.items():
             dated = rows.join(days, "file_seq", "left").fillna({"feed_day": UNKNOWN_DAY})
-            draft.replace_partitions(feed, dated.select(*rows.columns, "feed_day"), by_day)
+            in_order = dated.select(*map(quoted, rows.columns), "feed_day")
+            draft.replace_partitions(feed, in_order.withColumnRenamed("day", "source_day"), by_day)
         return draft.publish()
 
 

@@ -28,7 +28,8 @@ FILE_KEY = ("feed", "file_id")
 # Up to this many files, at two numbers each, are sent to every executor.
 MAX_BROADCAST_FILES = 1_000_000
 
-_STRIPES = 256
+# These two are part of the stored layout: a table written with other values must be seeded anew.
+_STRIPES = 64
 _STRIPE_BITS = 18
 
 

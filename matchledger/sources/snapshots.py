@@ -196,6 +196,14 @@ class Draft(ExitStack):
         """Add ``rows`` to the log ``table``."""
         self._pending[table] = _Change(rows, self.parent.folders(table))
 
+    def append_now(self, table: str, rows: DataFrame) -> DataFrame:
+        """Append to a log at once and return the new rows as stored.
+
+        Whatever is then made from them agrees with the log, even if tasks are run again.
+        """
+        self._write(table, _Change(rows, self.parent.folders(table)))
+        return self._so_far().read(table, [self._run])
+
     def replace_partitions(
         self,
         table: str,
@@ -215,14 +223,6 @@ class Draft(ExitStack):
         pending, self._pending = self._pending, {}
         concurrently(self._store.spark, lambda name: self._write(name, pending[name]), pending)
 
-    def append_now(self, table: str, rows: DataFrame) -> DataFrame:
-        """Append to a log at once and return the new rows as stored.
-
-        Whatever is then made from them agrees with the log, even if tasks are run again.
-        """
-        self._write(table, _Change(rows, self.parent.folders(table)))
-        return self._so_far().read(table, [self._run])
-
     def publish(self) -> Snapshot:
         """Write and publish the snapshot; if it would change nothing, return the parent."""
         self.write()
@@ -261,9 +261,9 @@ class Draft(ExitStack):
         self._tables[table] = {"schema": schema, "by": by, "folders": kept_folders | parts}
 
     def _gather_long_logs(self) -> None:
+        """A scan packs small files into full partitions, so this needs no shuffle."""
         for table, entry in self._tables.items():
             if not entry["by"] and len(entry["folders"]) > MAX_LOG_FOLDERS:
                 folder = f"{self._run}/{table}.gathered"
-                rows = self._so_far().read(table).hint("rebalance")
-                rows.write.parquet(self._store.folder.uri(folder))
+                self._so_far().read(table).write.parquet(self._store.folder.uri(folder))
                 self._tables[table] = entry | {"folders": {self._run: folder}}

@@ -127,6 +127,12 @@ def test_compacting_again_replaces_only_the_days_it_writes(make, store):
     assert list(Path(store.path).glob("*/bets/day=unknown/*.parquet"))
 
 
+def test_compacting_keeps_a_feeds_own_day_column(make, store):
+    rows = make("file_seq bigint, day int, `a.b` int", [(1, 5, 6)])
+    compacted = compact_by_day(store, {BETS: rows}, make("feed_files")).read(BETS).first()
+    assert compacted.asDict() == {"file_seq": 1, "source_day": 5, "a.b": 6, "feed_day": "unknown"}
+
+
 def test_pinned_rows_lie_in_the_configured_folder(spark, make):
     (file,) = pin(make("n int", [(1,)])).inputFiles()
     assert spark.conf.get(CHECKPOINT_DIR) in file
