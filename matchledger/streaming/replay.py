@@ -32,9 +32,9 @@ def replay(
 def slices(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
     """``rows`` in up to ``count`` similar parts, by ranges of the non-null integer ``order``."""
     shares = [part / count for part in range(1, count)]
-    quantiles = rows.approxQuantile(order, shares, 0.01) if shares else []
-    bounds, position = sorted(set(map(int, quantiles))), F.col(order)
-    if not bounds:
+    quantiles = rows.agg(F.percentile_approx(order, shares, 100)).first()[0] if shares else None
+    if quantiles is None:
         return [rows]
+    bounds, position = sorted(set(quantiles)), F.col(order)
     inner = [(position >= low) & (position < high) for low, high in pairwise(bounds)]
     return [rows.where(part) for part in (position < bounds[0], *inner, position >= bounds[-1])]

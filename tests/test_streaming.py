@@ -95,7 +95,7 @@ def test_live_tables_survive_any_order_and_a_replay(
 
 @pytest.mark.parametrize("count", [1, 4])
 def test_slices_hold_every_row_once_and_in_order(make, count):
-    numbers = sorted([-(2**63), *range(20), *[7] * 20, 2**60 + 1, 2**63 - 1])
+    numbers = sorted([-(2**63), *range(20), *[7] * 20, 2**60 + 1, *[2**63 - 1] * 20])
     parts = slices(make("n bigint", [(number,) for number in numbers]), "n", count)
     assert [number for part in parts for (number,) in sorted(part.collect())] == numbers
 
