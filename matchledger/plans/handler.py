@@ -66,6 +66,7 @@ def prepare_messages(
     )
     table.merge(draft, feeds, files)
     draft.append(DEAD_LETTERS, _newly_dead(outcomes, earlier, max_attempts))
+    draft.warn_about(DEAD_LETTERS, "messages used up their deliveries")
     return outcomes
 
 

@@ -90,3 +90,4 @@ def _quarantine_rows(draft: Draft, feeds: FeedTables, faulty: DataFrame) -> None
     )
     reasons = new.select("feed", "file_seq", "file_id", F.col("fault").alias("reason"))
     draft.append(QUARANTINED_ROWS, reasons.join(rows, ["feed", "file_seq"]))
+    draft.warn_about(QUARANTINED_ROWS, "rows of files with a bad value were not merged")

@@ -1,7 +1,5 @@
 """The stored match table, and the one step through which every job merges files into it."""
 
-import logging
-
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,11 +12,9 @@ from matchledger.plans.fold import apply_deltas
 from matchledger.schema import BETS, MATCH_SCHEMA, ODDS, TOTAL_COLUMNS
 from matchledger.session import concurrently
 from matchledger.sources.feeds import FeedTables
-from matchledger.sources.snapshots import Draft, Partitioning, Snapshot, SnapshotStore
+from matchledger.sources.snapshots import Draft, Partitioning, SnapshotStore
 from matchledger.sources.tables import load_or_empty
 
-log = logging.getLogger(__name__)
-
 MATCHES = "matches"
 MERGED_FILES = "merged_files"
 UNKEYED_ROWS = "unkeyed_rows"
@@ -89,12 +85,6 @@ class MatchTable(SnapshotStore):
             self._apply(draft, deltas, extents)
         return fresh
 
-    def report(self, snapshot: Snapshot) -> None:
-        """Log a published snapshot, with a warning if rows were set aside."""
-        super().report(snapshot)
-        if count := snapshot.rows_written.get(UNKEYED_ROWS):
-            log.warning("set aside %d rows without a match id in %s", count, UNKEYED_ROWS)
-
     def _deltas(self, rows: DataFrame, files: DataFrame, extent: Row) -> DataFrame:
         """The deltas of one feed's chosen files, each with its file's ``arrival``."""
         feed = extent.feed
@@ -123,6 +113,7 @@ class MatchTable(SnapshotStore):
         draft.replace_partitions(MATCHES, conform_schema(matches, MATCH_SCHEMA), stripes)
         aside = change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number))
         draft.append(UNKEYED_ROWS, aside.hint("rebalance"))
+        draft.warn_about(UNKEYED_ROWS, "rows without a match id were set aside")
 
 
 def _affected_matches(stored: DataFrame, deltas: dict[str, DataFrame]) -> DataFrame:

@@ -142,10 +142,6 @@ class SnapshotStore:
             if (run[0], table) not in needed
         )
 
-    def report(self, snapshot: Snapshot) -> None:
-        """Log a snapshot that has just been published."""
-        log.info("published %s/%s: %s", self.path, _index(snapshot.number), snapshot.rows_written)
-
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing them all."""
         beyond = 1
@@ -183,6 +179,7 @@ class Draft(ExitStack):
         self._tables = dict(parent.tables)
         self._rows_written: dict[str, int] = {}
         self._pending: dict[str, _Change] = {}
+        self._warnings: dict[str, str] = {}
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute rows that are used more than once, and keep them while the draft is open."""
@@ -218,6 +215,10 @@ class Draft(ExitStack):
         kept = {part: folder for part, folder in folders.items() if part not in superseded}
         self._pending[table] = _Change(rows, kept, partitioning)
 
+    def warn_about(self, table: str, what: str) -> None:
+        """On publishing, log a warning of the form "<count> <what>" if ``table`` gains rows."""
+        self._warnings[table] = what
+
     def write(self) -> None:
         """Write the changes made so far, as concurrent Spark jobs, without publishing them."""
         pending, self._pending = self._pending, {}
@@ -232,7 +233,10 @@ class Draft(ExitStack):
         self._gather_long_logs()
         index = {"tables": self._tables, "facts": self.facts, "rows_written": self._rows_written}
         self._store.folder.create_text(_index(self.number), json.dumps(index))
-        self._store.report(self._so_far())
+        log.info("published %s: %s", self._store.folder.uri(self._run), self._rows_written)
+        for table, what in self._warnings.items():
+            if count := self._rows_written.get(table):
+                log.warning("%d %s; see %s in snapshot %d", count, what, table, self.number)
         return self._so_far()
 
     def _so_far(self) -> Snapshot:

@@ -90,3 +90,4 @@ def _merge_landed(
     draft.replace(WAITING_FILES, attempts.where(failed & ~exhausted))
     dead = attempts.where(failed & exhausted).withColumnRenamed("attempted_at", "dead_at")
     draft.append(DEAD_FILES, dead)
+    draft.warn_about(DEAD_FILES, "files used up their attempts")

@@ -109,7 +109,7 @@ def test_each_file_has_its_own_types_and_a_bad_one_fails_alone(spark, land, anno
 
 
 def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
-    spark, land, root, table, tmp_path
+    spark, land, root, table, tmp_path, caplog
 ):
     area = ["--table", table.path, "--landing", str(root), "--bucket", BUCKET]
     follow = ["follow-folder", *area, f"--progress={tmp_path}/progress", "--max-attempts=2"]
@@ -128,6 +128,7 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     assert_same_rows(table.matches().select("HomeId", "TurnOver_SGD"), [(1, 3.0)])
     dead = table.read(DEAD_FILES).select("object_key", "attempt_no", "reason")
     assert_same_rows(dead, [(key_of(BETS, 2), 2, "unreadable")])
+    assert "1 files used up their attempts" in caplog.text
     assert table.read(FILE_ATTEMPTS).count() == 7 and table.read(WAITING_FILES).isEmpty()
     with pytest.raises(SystemExit, match="has dead letters"):
         main(["alerts", "--table", table.path], spark)
