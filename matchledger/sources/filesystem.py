@@ -26,7 +26,9 @@ class Folder:
         return self._fs.exists(self._path(entry))
 
     def names(self, entry: str) -> list[str]:
-        """The names inside a subfolder."""
+        """The names inside a subfolder; none if it does not exist."""
+        if not self.exists(entry):
+            return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(entry))]
 
     def read_text(self, entry: str) -> str:

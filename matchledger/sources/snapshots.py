@@ -38,6 +38,7 @@ log = logging.getLogger(__name__)
 # A log in more folders than this is written anew as one, which keeps it quick to open.
 MAX_LOG_FOLDERS = 128
 
+_INDEXES = "snapshots"
 _RUN_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
 
 
@@ -111,7 +112,10 @@ class SnapshotStore:
 
     def draft(self) -> Draft:
         """Begin the next snapshot. Use the draft as a context manager."""
-        return Draft(self.snapshot())
+        parent = self.snapshot()
+        if parent.number == 0:
+            self._require_unused()
+        return Draft(parent)
 
     def save(self, table: str, rows: DataFrame) -> DataFrame:
         """Publish ``rows`` as the whole of ``table`` and return them as stored."""
@@ -133,7 +137,7 @@ class SnapshotStore:
             for table in snapshot.tables
             for folder in snapshot.folders(table).values()
         }
-        runs = filter(None, map(_RUN_FOLDER.fullmatch, self.folder.names("") if latest else []))
+        runs = filter(None, map(_RUN_FOLDER.fullmatch, self.folder.names("")))
         return sorted(
             self.folder.uri(f"{run[0]}/{table}")
             for run in runs
@@ -142,6 +146,13 @@ class SnapshotStore:
             if (run[0], table) not in needed
         )
 
+    def _require_unused(self) -> None:
+        """A plain table, or a store that has lost its first index, must not pass for empty."""
+        others = [name for name in self.folder.names("") if not _RUN_FOLDER.fullmatch(name)]
+        indexes = [name for name in self.folder.names(_INDEXES) if name.endswith(".json")]
+        if indexes or set(others) - {_INDEXES}:
+            raise FileExistsError(f"{self.path} has content, but no first snapshot")
+
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing them all."""
         beyond = 1
@@ -152,7 +163,7 @@ class SnapshotStore:
 
 
 def _index(number: int) -> str:
-    return f"snapshots/{number:06d}.json"
+    return f"{_INDEXES}/{number:06d}.json"
 
 
 class _Change(NamedTuple):

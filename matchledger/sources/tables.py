@@ -1,5 +1,7 @@
 """Reading plain Parquet tables."""
 
+import logging
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
@@ -7,6 +9,8 @@ from pyspark.sql.types import StructType
 
 from matchledger.operators.conform import empty_table
 
+log = logging.getLogger(__name__)
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where a data folder keeps the table ``name``."""
@@ -44,4 +48,5 @@ def load_or_empty(spark: SparkSession, path: str | None, schema: StructType) ->
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
+            log.warning("there is no table at %s; taking it as empty", path)
     return empty_table(spark, schema)

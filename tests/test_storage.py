@@ -49,6 +49,15 @@ def test_the_latest_of_any_number_of_snapshots_is_found(store):
         assert store.snapshot().facts == {"number": number}
 
 
+@pytest.mark.parametrize("stray", ["part-0.parquet", "snapshots/000002.json"])
+def test_a_folder_with_other_content_is_not_taken_for_an_empty_store(store, stray):
+    path = Path(store.path, stray)
+    path.parent.mkdir(parents=True)
+    path.touch()
+    with pytest.raises(FileExistsError, match="no first snapshot"):
+        store.draft()
+
+
 def test_nothing_is_published_if_one_table_fails(make, store):
     rows = make("n int", [(1,)])
     store.save("good", rows)
