@@ -24,9 +24,10 @@ from matchledger.schema import (
 )
 from tests.builders import arrow_table, at, body_for, columns_of, listed, message
 
-BIG = 2**60
-MATCHES = [None, -3, 0, *[BIG + 1] * 15, *range(1, 20), *range(2**18, 2**18 + 10)]
-FILES = [-7, 0, *range(3, 60, 2), BIG, BIG + 1]
+BIG, LEAST, GREATEST = 2**60, -(2**63), 2**63 - 1
+MATCHES = [None, LEAST, GREATEST, -3, 0, *[BIG + 1] * 15, *range(1, 20)]
+MATCHES += range(2**18, 2**18 + 10)
+FILES = [LEAST, -7, 0, *range(3, 60, 2), BIG, BIG + 1, GREATEST]
 SPORTS = [1, 1, 1, 2, 15, 3, None]
 STATUSES = ["WON", "WON", "LOSE", "DRAW", "won", " WON", "VOID", None]
 AMOUNTS = [None, 0.0, -2.5, 0.25, 1.0, 8.0, 100.0]
