@@ -40,11 +40,15 @@ class Folder:
             stream.close()
 
     def create_text(self, entry: str, text: str) -> None:
+        """The same as :meth:`create_bytes`, for UTF-8 text."""
+        self.create_bytes(entry, text.encode())
+
+    def create_bytes(self, entry: str, content: bytes) -> None:
         """Make a small file appear complete or not at all; ``FileExistsError`` if it exists."""
         partial = self._path(f"{entry}.{uuid.uuid4().hex}.partial")
         stream = self._fs.create(partial, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists(entry) or not self._fs.rename(partial, self._path(entry)):
