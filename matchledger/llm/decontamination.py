@@ -112,10 +112,12 @@ def _search_shard(phrases: Broadcast, column: pa.Array) -> pa.Array:
     places = index.locate(arrays.ranges(rows[distinct], counts[distinct]))
     phrase = np.repeat(distinct, counts[distinct])
 
-    docs = (words.offsets + np.arange(len(words.offsets))).searchsorted(places, "right") - 1
-    firsts, ends = arrays.merge_spans(places - docs, places - docs + lengths[phrase])
+    # Spans are merged while the marks between documents still keep neighbours apart.
+    marks = words.offsets[1:] + np.arange(len(texts))
+    spans = np.array(arrays.merge_spans(places, places + lengths[phrase]))
+    firsts, ends = spans - marks.searchsorted(spans[0])
     letters = texts.in_code_points(words.starts[firsts], words.ends[ends - 1], texts.offsets)
-    occurrences = pa.table({"phrase": identities[phrase], "doc": docs})
+    occurrences = pa.table({"phrase": identities[phrase], "doc": marks.searchsorted(places)})
     sources = pa.table({"phrase": identities[found], "item_id": item_ids.take(found)})
     return arrays.as_struct(
         n_words=words.counts,
