@@ -19,10 +19,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from matchledger.llm import arrays, parcels
-from matchledger.llm.tasks import MEGABYTE, grouped, map_blocks, map_texts, text_bytes, unused_name
+from matchledger.llm.tasks import MEGABYTE, grouped, map_blocks, map_texts, text_bytes
 from matchledger.llm.texts import WHITE_SPACE, Texts, pieces
 from matchledger.operators.upsert import union_by_name
 from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
@@ -178,20 +177,21 @@ class NgramModel:
         return docs.withColumn("perplexity", score)
 
     def _score_by_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
-        scorer, shards, block = self.scorer, self.shards, unused_name(docs, "block")
-        count = text_bytes(docs) // block_bytes + 1
-        dealt = docs.withColumn(block, F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
+        scorer, shards, count = self.scorer, self.shards, text_bytes(docs) // block_bytes + 1
+        block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
+        others = F.struct("*").withField("text", F.lit("")).alias("others")
+        dealt = docs.select(block, "text", others)
 
         def ask(rows: pa.Table) -> pa.Table:
             wanted = _wanted_hashes(scorer.grams, shards, rows["text"])
-            return parcels.tagged(wanted, block=rows[block][0].as_py())
+            return parcels.tagged(wanted, block=rows["block"][0].as_py())
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
             tables, column = scorer.tables_of(answers.to_pylist()), rows["text"]
             scores = [scorer.perplexities(tables, column[own]) for own in pieces(column, MEGABYTE)]
-            return rows.drop_columns(block).append_column("perplexity", pa.chunked_array(scores))
+            return rows.drop_columns("block").append_column("perplexity", pa.chunked_array(scores))
 
-        questions = grouped(dealt, count, block).applyInArrow(
+        questions = grouped(dealt, count, "block").applyInArrow(
             ask, f"{parcels.PARCELS}, n bigint, block bigint"
         )
         answers = (
@@ -199,12 +199,13 @@ class NgramModel:
             .cogroup(grouped(self.hash_arrays, shards, "n", "shard"))
             .applyInArrow(_answer, f"{_ARRAYS}, block bigint")
         )
-        schema = StructType([*docs.schema, StructField("perplexity", DoubleType())]).toNullable()
-        return (
-            grouped(dealt, count, block)
+        scored = (
+            grouped(dealt, count, "block")
             .cogroup(grouped(answers, count, "block"))
-            .applyInArrow(score, schema)
+            .applyInArrow(score, dealt.drop("block").schema.add("perplexity", "double"))
         )
+        row = F.col("others").withField("text", F.col("text")).alias("row")
+        return scored.select(row, "perplexity").select("row.*", "perplexity")
 
 
 @dataclass
