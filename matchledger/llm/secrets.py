@@ -49,7 +49,7 @@ DEFAULT_RULES = (
         r"-----BEGIN [A-Z ]{0,20}PRIVATE KEY-----[A-Za-z0-9+/=\s]*(?:-----END [A-Z ]{0,40}-----)?",
     ),
     SecretRule("web_token", r"(?<![\w-])eyJ[\w-]{8,}\.eyJ[\w-]{8,}\.[\w-]{8,}"),
-    SecretRule("bearer", r"(?i)\bbearer [A-Za-z0-9._~+/-]{24,}=*"),
+    SecretRule("bearer", r"(?i)(?<![a-z])bearer [A-Za-z0-9._~+/-]{24,}=*"),
     SecretRule("github", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     SecretRule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     SecretRule("stripe", r"[rs]k_live_[A-Za-z0-9]{16,}"),
