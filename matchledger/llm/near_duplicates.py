@@ -35,8 +35,6 @@ from matchledger.operators.components import connected_components
 from matchledger.session import shuffle_partitions
 from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
-_SCREEN_BYTES = 8 * MEGABYTE
-
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -44,6 +42,7 @@ def near_duplicate_groups(
     percent: int = 75,
     block_sets: int = 1024,
     block_shingles: int = 250_000,
+    screen_bytes: int = 8 * MEGABYTE,
 ) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id``, the lowest id that links lead to.
 
@@ -58,12 +57,13 @@ def near_duplicate_groups(
     Args:
         block_sets, block_shingles: About how much goes into one prefix tree. They bound a task's
             memory and do not change the result.
+        screen_bytes: Likewise, how much text is screened at a time.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     with temporary_folder(docs.sparkSession, "near-duplicates") as scratch:
-        counts = pin(_count_shingles(texts, words), scratch)
+        counts = pin(_count_shingles(texts, words, screen_bytes), scratch)
         hopeful = (
             counts.groupBy("doc_id")
             .agg(F.sum("n_shared").alias("n_shared"), F.min("n_shingles").alias("n_shingles"))
@@ -111,16 +111,16 @@ def _shingle_sets(words: int, column: pa.Array) -> pa.ListArray:
     return arrays.as_lists(hashes[distinct], arrays.offsets_of(distinct)[bounds])
 
 
-def _count_shingles(texts: DataFrame, words: int) -> DataFrame:
+def _count_shingles(texts: DataFrame, words: int, block_bytes: int) -> DataFrame:
     """Each row's ``n_shingles``, and amounts ``n_shared`` that add up by ``doc_id``.
 
     Their sum is at least the number of the document's shingles that another row has too.
     """
     size = text_bytes(texts)
-    shards = size // _SCREEN_BYTES + 1
+    shards = size // block_bytes + 1
     # A collision only lets a document through the screen, so short hashes will do.
     report = partial(_report_shingles, words, min(size.bit_length() + 4, 64), shards)
-    reports = map_blocks(texts, report, f"{parcels.PARCELS}, is_sizes bigint", _SCREEN_BYTES)
+    reports = map_blocks(texts, report, f"{parcels.PARCELS}, is_sizes bigint", block_bytes)
     return grouped(reports, shards, "shard", "is_sizes").applyInArrow(
         _tally_shard, "doc_id bigint, n_shingles bigint, n_shared bigint"
     )
