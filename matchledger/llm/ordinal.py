@@ -11,6 +11,10 @@ import numpy as np
 
 from matchledger.llm.arrays import owners_of
 
+_PRIOR_MASS = 3
+# A feature of less relevance would be penalised to almost nothing, and is given no weight.
+_MIN_RELEVANCE = 0.05
+
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 
@@ -24,12 +28,15 @@ def fit_ordinal(
     """The weights and thresholds for the rows of a sparse matrix and their ``levels``.
 
     Levels are numbered from 0, and each must occur. A feature's weight is penalised less the more
-    its mere presence tells the levels apart. That lets a few telling words outweigh the many that
+    it alone tells the levels apart. That lets a few telling words outweigh the many that
     would only memorise a small training set.
     """
-    rows, width, cuts = owners_of(offsets), columns.max(initial=-1) + 1, levels.max()
-    scales = _relevance(columns, levels[rows], width, cuts + 1)
-    values = values * scales[columns]
+    rows, cuts = owners_of(offsets), levels.max()
+    scales = _relevance(columns, values, levels[rows], cuts + 1)
+    is_used = scales >= _MIN_RELEVANCE
+    width, entries = is_used.sum(), is_used[columns]
+    rows, values = rows[entries], (values * scales[columns])[entries]
+    columns = (np.cumsum(is_used) - 1)[columns[entries]]
 
     def thresholds_of(free: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(free[0], np.logaddexp(0, free[1:])))
@@ -50,7 +57,9 @@ def fit_ordinal(
         return loss.sum() + penalty / 2 * weights @ weights, slope
 
     best = minimize(objective, np.zeros(width + cuts))
-    return best[:width] * scales, thresholds_of(best[width:])
+    weights = np.zeros(len(scales))
+    weights[is_used] = best[:width] * scales[is_used]
+    return weights, thresholds_of(best[width:])
 
 
 def sigmoid(values: np.ndarray) -> np.ndarray:
@@ -88,9 +97,12 @@ def minimize(objective: Objective, point: np.ndarray, most_steps: int = 200) ->
     return point
 
 
-def _relevance(columns: np.ndarray, levels: np.ndarray, width: int, count: int) -> np.ndarray:
-    """How far each feature's smoothed share of some level is from that of features in general."""
-    seen = np.bincount(columns * count + levels, minlength=width * count).reshape(width, count)
-    usual = (seen.sum(axis=0) + 1) / (seen.sum() + count)
-    expected = seen.sum(axis=1, keepdims=True) * usual
-    return np.log((seen + 3) / (expected + 3)).max(axis=1, initial=0) ** 2
+def _relevance(columns: np.ndarray, values: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
+    """How much more of each feature's smoothed mass some level has than of features in general."""
+    # A feature's masses are scaled to average 1, so that they can be smoothed like counts.
+    masses = values.astype(float) ** 2
+    occurrences = np.bincount(columns)
+    masses *= (occurrences / np.maximum(np.bincount(columns, masses), 1e-300))[columns]
+    seen = np.bincount(columns * count + levels, masses, len(occurrences) * count).reshape(-1, count)
+    expected = occurrences[:, None] * (np.bincount(levels, minlength=count) + 1) / (len(levels) + count)
+    return np.log((seen + _PRIOR_MASS) / (expected + _PRIOR_MASS)).max(axis=1, initial=0) ** 2
