@@ -7,6 +7,7 @@ from pyspark.sql.types import (
     DecimalType,
     DoubleType,
     FloatType,
+    FractionalType,
     IntegralType,
     LongType,
     NumericType,
@@ -26,8 +27,9 @@ def try_convert(
 ) -> Column:
     """``value`` in the ``target`` type, or null where it does not fit.
 
-    Timestamps become UTC text, cut to whole seconds unless ``keep_fraction`` is set. A float
-    widens by its decimal digits, so that a placeholder price of 0.01 is still 0.01 as a double.
+    Only a whole number fits an integer type. Timestamps become UTC text, cut to whole seconds
+    unless ``keep_fraction`` is set. A float widens by its decimal digits, so that a placeholder
+    price of 0.01 is still 0.01 as a double.
     """
     match source, target:
         case _ if source == target:
@@ -37,8 +39,10 @@ def try_convert(
         case TimestampNTZType(), StringType() if not keep_fraction:
             return F.substring_index(value.cast(target), ".", 1)
         case StringType(), IntegralType():
-            number = try_convert(value, source, DecimalType(38, 18))
-            return F.when(number % 1 == 0, number.try_cast(target))
+            exact = DecimalType(38, 18)
+            return try_convert(try_convert(value, source, exact), exact, target)
+        case FractionalType(), IntegralType():
+            return F.when(value % 1 == 0, value.try_cast(target))
         case StringType(), NumericType():
             return F.when(value.rlike(_PLAIN_NUMBER), value.try_cast(target))
         case FloatType(), DoubleType():

@@ -8,6 +8,7 @@ from urllib.parse import unquote_plus
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from matchledger.functions.conversion import convert, try_convert
 from matchledger.functions.object_keys import day_of, decode_key, feed_of
@@ -94,3 +95,12 @@ def test_a_bad_value_fails_in_any_mode(apply, settings, ansi):
     settings({"spark.sql.ansi.enabled": ansi})
     with pytest.raises(PySparkException, match="score is not a bigint: 'two'"):
         apply(convert("score", F.col("x"), STRING, BIGINT), ["1", None, "two"])
+
+
+@pytest.mark.parametrize(
+    ("kind", "spell"),
+    [("double", float), ("float", float), ("decimal(5, 2)", Decimal), ("string", str)],
+)
+def test_only_whole_numbers_become_integers(apply, kind, spell):
+    converted = try_convert(F.col("x"), DataType.fromDDL(kind), BIGINT)
+    assert apply(converted, map(spell, ["2.0", "2.7", "-0.5"]), kind) == [2, None, None]
