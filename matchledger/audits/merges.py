@@ -51,6 +51,7 @@ def result_history(results: DataFrame) -> DataFrame:
     """Every state that a match's kick-off and scores went through, and when it was valid."""
     state = {name: RESULT_SOURCES[name] for name in ("KickOffTime", *SCORE_COLUMNS)}
     timed = results.where(is_usable(RESULTS) & all_present("matchId", "modifiedOn"))
+    timed = timed.select("matchId", *VERSION_ORDER, *state.values())
     compared = look_around(timed, ["matchId"], VERSION_ORDER, {"was": previous(*state.values())})
     changes = compared.where(~F.col("was").eqNullSafe(F.struct(*state.values())))
     looks = {"earlier": rows_before(), "next": following("modifiedOn")}

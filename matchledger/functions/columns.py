@@ -42,6 +42,16 @@ def computed_once(costly: Column) -> Column:
     return F.explode(F.array(costly))
 
 
+def count_up_to(position: Column, bounds: Column, size: int) -> Column:
+    """How many of the ``size`` sorted ``bounds`` are at or before ``position``, by bisection."""
+    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
+
+    def advance(passed: Column, step: Column) -> Column:
+        return passed + F.when(F.get(bounds, passed + step - 1) <= position, step).otherwise(0)
+
+    return F.aggregate(steps, F.lit(0), advance)
+
+
 def labels_where(conditions: Mapping[str, Column]) -> Column:
     """The array of the labels whose condition is true, in the order given."""
     return F.array_compact(F.array(*(F.when(test, label) for label, test in conditions.items())))

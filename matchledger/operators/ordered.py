@@ -14,7 +14,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from matchledger.functions.columns import count_up_to, quoted
 from matchledger.session import shuffle_partitions
+from matchledger.sources.scratch import pin_and_measure, temporary_folder
 
 BLOCK = "_block"
 
@@ -25,7 +27,6 @@ _DEFAULT_MIN_BLOCK_ROWS = 25_000
 _SAMPLES_PER_BLOCK = 32
 _BLOCKS_PER_PARTITION = 4
 _MAX_SAMPLES = 500_000
-_SAMPLE_TASKS = 8
 
 
 class Look(NamedTuple):
@@ -114,22 +115,24 @@ def min_block_rows(spark: SparkSession) -> int:
 
 
 def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cuts | None:
-    """Where to cut the long groups of ``rows``; None if no group is long. Runs one small job.
+    """Where to cut the long groups of ``rows``; None if no group is long. Reads ``rows`` once.
 
-    There are at most ``_MAX_SAMPLES / _SAMPLES_PER_BLOCK`` cuts. They become literals in the
+    There are at most ``2 * _MAX_SAMPLES / _SAMPLES_PER_BLOCK`` cuts. They become literals in the
     plan, so a task that is run again puts every row in the same block as before.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     group = F.xxhash64(F.lit(0), *keys)
     position = F.struct(group.alias("_group"), *order)
-    sample = (
-        rows.select(position.alias("position"))
-        .sample(min(1.0, _SAMPLES_PER_BLOCK / min_block_rows(rows.sparkSession)), seed=1)
-        .repartition(_SAMPLE_TASKS)
-        .orderBy(F.rand(seed=2))
-        .limit(min(_MAX_SAMPLES, partitions * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK))
-    )
-    drawn = sample.orderBy("position").select("position._group", F.to_json("position")).collect()
+    wanted = min(_MAX_SAMPLES, partitions * _BLOCKS_PER_PARTITION * _SAMPLES_PER_BLOCK)
+    share = min(1.0, _SAMPLES_PER_BLOCK / min_block_rows(rows.sparkSession))
+    sample = rows.sample(share, seed=1).select(position.alias("position"))
+    # Each task stores its own draw. Knowing their total, a second draw has a bounded size.
+    with temporary_folder(rows.sparkSession, "sample") as scratch:
+        sample, count = pin_and_measure(sample, F.count("*"), scratch)
+        if count <= _SAMPLES_PER_BLOCK:
+            return None
+        few = sample.sample(min(1.0, wanted / count), seed=2).orderBy("position").limit(2 * wanted)
+        drawn = few.select("position._group", F.to_json("position")).collect()
     cuts = [
         cut
         for _, samples in groupby(drawn, key=lambda row: row[0])
@@ -140,17 +143,7 @@ def find_cuts(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Cut
     groups, positions = zip(*cuts)
     bounds = F.from_json(F.lit(f"[{','.join(positions)}]"), f"array<{sample.dtypes[0][1]}>")
     is_cut = group.isin(*set(groups))
-    return Cuts(F.when(is_cut, _count_up_to(position, bounds, len(cuts))).otherwise(0), is_cut)
-
-
-def _count_up_to(position: Column, bounds: Column, size: int) -> Column:
-    """How many of the ``size`` sorted ``bounds`` are at or before ``position``, by bisection."""
-    steps = F.lit([1 << bit for bit in reversed(range(size.bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return passed + F.when(F.get(bounds, passed + step - 1) <= position, step).otherwise(0)
-
-    return F.aggregate(steps, F.lit(0), advance)
+    return Cuts(F.when(is_cut, count_up_to(position, bounds, len(cuts))).otherwise(0), is_cut)
 
 
 def look_around(
@@ -166,7 +159,7 @@ def look_around(
     """Add a column for each of ``looks``, taken along ``order`` in each group of ``keys``.
 
     ``order`` is ascending, with nulls first, and must tell the rows of a group apart. No keys
-    make the whole table one group.
+    make the whole table one group. Every column may be shuffled, so give only those needed.
 
     Args:
         like: A table to sample for the cuts in place of ``rows``, when those are costly to
@@ -178,12 +171,13 @@ def look_around(
     if longest is not None and longest <= min_block_rows(rows.sparkSession):
         return _within(rows, keys, order, looks)
     if block is not None:
-        blocked = rows.withColumn(BLOCK, block)
+        blocked = _shuffled_once(rows.withColumn(BLOCK, block), keys)
         carried = _across_blocks(blocked, keys, order, looks)
     elif cuts := find_cuts(rows if like is None else like, keys, order):
-        blocked = rows.withColumn(BLOCK, cuts.block)
+        marked = rows.withColumns({BLOCK: cuts.block, "_is_cut": cuts.is_cut})
+        blocked = _shuffled_once(marked, keys)
         # At most two rows per cut, whatever the size of the table.
-        carried = F.broadcast(_across_blocks(blocked.where(cuts.is_cut), keys, order, looks))
+        carried = F.broadcast(_across_blocks(blocked.where("_is_cut"), keys, order, looks))
     else:
         return _within(rows, keys, order, looks)
 
@@ -195,7 +189,7 @@ def look_around(
         _within(blocked, [*keys, BLOCK], order, looks)
         .join(carried, same_block, "left")
         .withColumns(combined)
-        .drop(BLOCK, "_place", "_carried")
+        .select(*map(quoted, dict.fromkeys([*rows.columns, *looks])))
     )
 
 
@@ -226,6 +220,17 @@ def trailing_sums(
     return summed(paged, *keys, "_page").where(F.col("_page") == own_page).drop("_row", "_page")
 
 
+def _shuffled_once(blocked: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows by block, in a form in which the window and the summaries read the same shuffle.
+
+    Spark would push each reader's own filters and columns below it, and so compute the rows twice.
+    It pushes nothing through a generator.
+    """
+    others = [quoted(name) for name in blocked.columns if name not in (*keys, BLOCK)]
+    opaque = F.inline(F.array(F.struct(*others)))
+    return blocked.repartition(*keys, BLOCK).select(*keys, BLOCK, opaque)
+
+
 def _within(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], looks: Mapping[str, Look]
 ) -> DataFrame:

@@ -47,8 +47,9 @@ def odds_jumps(odds: DataFrame, factor: float = 1.25) -> DataFrame:
     """The ticks whose home price is at least ``factor`` times above or below the one before."""
     looks = {"before": previous("price", "time")}
     price, before = F.col("price"), F.col("before.price")
+    ticks = priced_ticks(odds).select(*MARKET, *TICK_ORDER, "price", "liveIndicator")
     return (
-        _along_markets(priced_ticks(odds), odds, looks)
+        _along_markets(ticks, odds, looks)
         .where((price >= factor * before) | (before >= factor * price))
         .select(
             "row_id",
@@ -68,7 +69,8 @@ def market_suspensions(odds: DataFrame) -> DataFrame:
     that tick's ``row_id`` groups them.
     """
     is_open = F.col("is_open")
-    ticks = timed_ticks(odds).withColumn("is_open", is_quoted().eqNullSafe(True))
+    quoted = is_quoted().eqNullSafe(True).alias("is_open")
+    ticks = timed_ticks(odds).select(*MARKET, *TICK_ORDER, quoted)
     looks = {
         "last_open": last_known_before(F.when(is_open, F.col("row_id"))),
         "before": previous("is_open"),
@@ -102,7 +104,8 @@ def closing_line(odds: DataFrame, results: DataFrame) -> DataFrame:
     shuffling the ticks a second time for a join.
     """
     markets = F.explode(F.lit(list(MARKET_PRICES)))
-    timeline = union_by_name(priced_ticks(odds), kick_offs(results).withColumn("betType", markets))
+    ticks = priced_ticks(odds).select(*MARKET, *TICK_ORDER, "price")
+    timeline = union_by_name(ticks, kick_offs(results).withColumn("betType", markets))
     looks = {"after": following("time"), "kick_off": last_known_before(F.col("kick_off"))}
     held = seconds_between("time", F.least("after.time", "kick_off"))
     return (

@@ -52,3 +52,15 @@ def test_attempts_are_limited_before_they_are_shuffled(plan):
 def test_no_plan_pairs_rows_or_leaves_the_jvm(plan, name):
     used = " ".join(nodes(plan(name)))
     assert not re.search("Cartesian|NestedLoop|Python|InPandas|InArrow", used)
+
+
+@pytest.mark.parametrize(
+    "name", ["odds_jumps", "market_suspensions", "closing_line", "turnover_by_phase"]
+)
+def test_long_groups_are_cut_without_a_second_scan(spark, data_root, short_blocks, name):
+    rows = all_queries()[name](spark, str(data_root / "sf0.001"))
+    rows.collect()
+    text = plan_of(rows)
+    scans = re.findall(r"Scan parquet +\((\d+)\)", text.partition("== Initial Plan ==")[0])
+    tables = [re.search(rf"(?ms)^\({own}\) .*?(\w+)\.parquet", text)[1] for own in scans]
+    assert tables.count("odds") == 1 and "ReusedExchange" in text
