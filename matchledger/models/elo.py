@@ -2,7 +2,7 @@
 
 Teams mostly meet within a league, so each league is a block that one task replays on its own. For
 a match against a team of another block, it uses the rating that the other block noted for that
-moment in the sweep before. Sweeps repeat until no note changes. That point is always reached, as a
+moment before. A block is replayed whenever a note to it changes. That always comes to an end, as a
 match depends only on earlier ones, and quickly, as an error in an opponent's rating moves a team's
 by under 3 percent of it. A league too large for one task is cut into blocks of teams, and a team
 too busy for one into spells, each of which starts from a note left by the spell before.
@@ -16,7 +16,7 @@ from functools import partial
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -26,7 +26,7 @@ from matchledger.operators.ordered import Cuts, find_cuts
 from matchledger.operators.reduce import latest_rows
 from matchledger.reports.teams import PLAY_ORDER, played_matches, side_result, sides
 from matchledger.session import shuffle_partitions
-from matchledger.sources.scratch import pin, pin_and_measure
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 log = logging.getLogger(__name__)
 
@@ -40,7 +40,7 @@ _NOTE = pa.schema(
         "MatchId": pa.int64(),
         "rating": pa.float64(),
         "from_block": pa.int64(),
-        "change": pa.float64(),
+        "is_new": pa.bool_(),
         "spell": pa.int32(),
         "played": pa.int64(),
     }
@@ -62,38 +62,56 @@ class EloRules(NamedTuple):
 
 
 def team_elo(
-    matches: DataFrame, rules: EloRules = EloRules(), tolerance: float = 1e-7
+    matches: DataFrame, rules: EloRules = EloRules(), tolerance: float = 1e-8
 ) -> DataFrame:
     """Each team's ``rating`` after all played matches, taken by kick-off and then match id."""
-    spark, schema = matches.sparkSession, from_arrow_schema(_NOTE)
     timed = played_matches(matches).where(F.isnotnull("KickOffTime"))
-    schedule, size = pin_and_measure(_schedule(timed), F.count("*"))
+    with temporary_folder(matches.sparkSession, "elo") as scratch:
+        replay = partial(_replay, rules, tolerance)
+        notes = _settled_notes(_schedule(timed, scratch), replay, scratch)
+        return pin(
+            notes.where(F.isnull("MatchId"))
+            .groupBy("team_id")
+            .agg(F.sum("played").alias("played"), F.max_by("rating", "spell").alias("rating"))
+        )
+
+
+def _settled_notes(schedule: DataFrame, replay: partial, scratch: str) -> DataFrame:
+    """Replay all blocks, and then only those that were sent a changed note, until none is."""
+    spark, schema = schedule.sparkSession, from_arrow_schema(_NOTE)
+    schedule, size = pin_and_measure(schedule, F.count("*"), scratch)
     # Replaying costs far more per byte than Spark assumes when it merges small partitions.
     tasks = min(shuffle_partitions(spark), size // _MATCHES_PER_TASK + 1)
-    blocks = schedule.repartition(tasks, "block").groupBy("block")
-    notes, change = empty_table(spark, schema), float("inf")
-    while change > tolerance:
-        # A note also goes back to its sender, which can then tell how much it has changed.
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(tasks, "block").toDF(*rows.columns).groupBy("block")
+
+    standing = empty_table(spark, schema)
+    due, mail = schedule, standing.withColumn("block", F.col("to_block"))
+    while True:
+        replayed = by_block(due).cogroup(by_block(mail)).applyInArrow(replay, schema)
+        notes = replayed.unionByName(standing)
+        notes, changes = pin_and_measure(notes, F.count_if("is_new"), scratch)
+        log.debug("this sweep changed %d notes", changes)
+        if not changes:
+            return notes
+        stirred = notes.where("is_new").select(F.col("to_block").alias("block")).distinct()
+        stirred = pin(stirred, scratch)
+        # A note also goes back to its sender, which can then tell whether it has changed.
         recipient = F.explode(F.array("to_block", "from_block"))
         mail = notes.where(F.isnotnull("to_block")).withColumn("block", recipient)
-        briefed = blocks.cogroup(mail.repartition(tasks, "block").groupBy("block"))
-        replayed = briefed.applyInArrow(partial(_replay, rules), schema)
-        notes, change = pin_and_measure(replayed, F.zeroifnull(F.max("change")))
-        log.debug("the notes of this sweep changed by up to %g", change)
-    return (
-        notes.where(F.isnull("MatchId"))
-        .groupBy("team_id")
-        .agg(F.sum("played").alias("played"), F.max_by("rating", "spell").alias("rating"))
-    )
+        due, mail = (rows.join(stirred, "block", "left_semi") for rows in (schedule, mail))
+        settled = notes.join(stirred.toDF("from_block"), "from_block", "left_anti")
+        standing = settled.withColumn("is_new", F.lit(False))
 
 
-def _schedule(matches: DataFrame) -> DataFrame:
+def _schedule(matches: DataFrame, scratch: str) -> DataFrame:
     """Each match once for every block that one of its two sides belongs to."""
     home_result = F.when(F.col("team_id") == F.col("HomeId"), side_result()).alias("home_result")
     appearances = sides(matches).select("team_id", "LeagueId", *PLAY_ORDER, home_result)
     by_league = appearances.groupBy("team_id", F.col("LeagueId").alias("league")).count()
     usual_leagues = latest_rows(by_league, ["team_id"], ["count", "league"], ["league"])
-    placed = pin(lookup(appearances, usual_leagues, ["team_id"]))
+    placed = pin(lookup(appearances, usual_leagues, ["team_id"]), scratch)
 
     cuts = find_cuts(placed, ["league"], ["team_id", *PLAY_ORDER]) or Cuts(F.lit(0), F.lit(False))
     side = F.struct(
@@ -113,10 +131,12 @@ def _schedule(matches: DataFrame) -> DataFrame:
     )
 
 
-def _replay(rules: EloRules, key: tuple, matches: pa.Table, notes: pa.Table) -> pa.Table:
+def _replay(
+    rules: EloRules, tolerance: float, key: tuple, matches: pa.Table, notes: pa.Table
+) -> pa.Table:
     """Play one block's matches in order, given the last sweep's notes, and return the new ones."""
     known = {note[:3]: note[3] for note in _tuples(notes.select(_NOTE.names[:4]))}
-    block = _Block(key[0].as_py(), rules, known)
+    block = _Block(key[0].as_py(), rules, tolerance, known)
     in_order = matches.sort_by([(name, "ascending") for name in PLAY_ORDER])
     columns = in_order.select(["MatchId", "home_result", "home", "away"]).flatten()
     for match_id, home_result, *fields in _tuples(columns):
@@ -134,8 +154,8 @@ class _Side(NamedTuple):
 class _Block:
     """The ratings of one block's own teams during a sweep."""
 
-    def __init__(self, number: int, rules: EloRules, known: dict[tuple, float]):
-        self.number, self.rules = number, rules
+    def __init__(self, number: int, rules: EloRules, tolerance: float, known: dict[tuple, float]):
+        self.number, self.rules, self.tolerance = number, rules, tolerance
         self.known = defaultdict(lambda: rules.start, known)
         self.ratings: dict[_Side, float] = {}
         self.played: Counter[_Side] = Counter()
@@ -170,8 +190,11 @@ class _Block:
         return rating
 
     def _note(self, address: tuple, rating: float, spell: int | None, played: int | None) -> None:
-        change = None if address[0] is None else abs(rating - self.known[address])
-        self.notes.append((*address, rating, self.number, change, spell, played))
+        """A note that has hardly moved stays as it was sent, so small moves never add up unseen."""
+        is_sent = address[0] is not None
+        is_new = is_sent and abs(rating - self.known[address]) > self.tolerance
+        rating = self.known[address] if is_sent and not is_new else rating
+        self.notes.append((*address, rating, self.number, is_new, spell, played))
 
 
 def _tuples(table: pa.Table) -> Iterator[tuple]:

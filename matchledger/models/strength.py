@@ -10,7 +10,7 @@ from matchledger.operators.components import connected_components
 from matchledger.operators.joins import lookup
 from matchledger.operators.ordered import min_block_rows
 from matchledger.reports.teams import played_matches, side_result, sides
-from matchledger.sources.scratch import pin, pin_and_measure
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 _STEPS_PER_CYCLE = 8
 
@@ -32,6 +32,13 @@ def team_strength(matches: DataFrame, weight: float = 0.5, tolerance: float = 1e
     """
     if not 0 <= weight < 1:
         raise ValueError("the opponents' weight must be at least 0 and below 1")
+    with temporary_folder(matches.sparkSession, "strength") as scratch:
+        return pin(_solve_strengths(matches, weight, tolerance, scratch))
+
+
+def _solve_strengths(
+    matches: DataFrame, weight: float, tolerance: float, scratch: str
+) -> DataFrame:
     # A team's link to itself, with no meetings, brings its own strength along with its opponents'.
     other = F.col("opponent_id") != F.col("team_id")
     links = pin(
@@ -41,9 +48,10 @@ def team_strength(matches: DataFrame, weight: float = 0.5, tolerance: float = 1e
         .agg(
             F.count_if(other).alias("meetings"),
             F.sum(F.when(other, side_result())).alias("results"),
-        )
+        ),
+        scratch,
     )
-    teams, most_links = pin_and_measure(links.groupBy("team_id").count(), F.max("count"))
+    teams, most_links = pin_and_measure(links.groupBy("team_id").count(), F.max("count"), scratch)
     has_hub = (most_links or 0) > min_block_rows(matches.sparkSession)
     angles = (math.pi * (step + 0.5) / _STEPS_PER_CYCLE for step in range(_STEPS_PER_CYCLE))
     step_sizes = [*(1 / (1 - weight * math.cos(angle)) for angle in angles), 1.0]
@@ -66,6 +74,7 @@ def team_strength(matches: DataFrame, weight: float = 0.5, tolerance: float = 1e
 
     rated = teams.withColumn("strength", F.lit(0.5 / (1 - weight)))
     while True:
-        rated, widest = pin_and_measure(reduce(step, step_sizes, rated), F.max(F.abs("gap")))
+        cycle = reduce(step, step_sizes, rated)
+        rated, widest = pin_and_measure(cycle, F.max(F.abs("gap")), scratch)
         if widest is None or widest * weight / (1 - weight) <= tolerance:
             return rated.drop("gap")

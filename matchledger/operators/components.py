@@ -13,25 +13,32 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.joins import lookup
-from matchledger.sources.scratch import pin
+from matchledger.sources.scratch import pin, temporary_folder
 
 # A task collapses about this many links at a time, which bounds its memory.
 _LINKS_AT_ONCE = 2_000_000
 
 
-def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
-    """Every ``node`` of the undirected ``edges``, with the least node linked to it as ``root``."""
+def connected_components(
+    edges: DataFrame, source: str, target: str, within: str | None = None
+) -> DataFrame:
+    """Every ``node`` of the undirected ``edges``, with the least node linked to it as ``root``.
+
+    The result is a table in the shared folder, or ``within`` another.
+    """
     ends = [F.col(name).cast("bigint") for name in (source, target)]
     links = edges.dropna(subset=[source, target]).select(
         F.greatest(*ends).alias("node"), F.least(*ends).alias("root")
     )
-    while True:
-        links = pin(links.distinct().mapInArrow(_collapse_partition, "node bigint, root bigint"))
-        # Every root is also listed as its own node, so one root per node means that all agree.
-        nodes = links.groupBy("node").agg(F.min("root").alias("root"), F.max("root").alias("other"))
-        if nodes.where(F.col("root") != F.col("other")).isEmpty():
-            return nodes.drop("other")
-        links = _small_star(_large_star(links))
+    with temporary_folder(edges.sparkSession, "components") as scratch:
+        while True:
+            links = pin(links.distinct().mapInArrow(_collapse_partition, links.schema), scratch)
+            # Every root is also listed as its own node, so one root per node means that all agree.
+            roots = F.min("root").alias("root"), F.max("root").alias("other")
+            nodes = links.groupBy("node").agg(*roots)
+            if nodes.where(F.col("root") != F.col("other")).isEmpty():
+                return pin(nodes.drop("other"), within)
+            links = _small_star(_large_star(links))
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

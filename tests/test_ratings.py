@@ -2,12 +2,14 @@
 
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
 
 from matchledger.models.elo import EloRules, team_elo
 from matchledger.models.strength import team_groups, team_strength
+from matchledger.sources.scratch import shared_folder
 from tests.awkward import awkward_rows
 from tests.compare import assert_same_rows
 
@@ -71,3 +73,10 @@ def test_long_chains_are_grouped_when_no_task_sees_them_whole(make, settings):
 @pytest.mark.parametrize("rate", [team_elo, team_groups, team_strength])
 def test_no_matches_give_no_teams(make, rate):
     assert rate(make("match_summary", [{"MatchId": 1}])).isEmpty()
+
+
+@pytest.mark.parametrize("model", [team_elo, team_groups, team_strength])
+def test_an_iteration_leaves_only_its_result_behind(spark, make, model):
+    before = set(Path(shared_folder(spark)).glob("*"))
+    ratings = model(make("match_summary", [dict(zip(NEEDED, range(5)), KickOffTime="")]))
+    assert ratings.count() == 2 and len(set(Path(shared_folder(spark)).glob("*")) - before) == 1
