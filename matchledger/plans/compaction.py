@@ -21,15 +21,29 @@ def compact_by_day(
 
     A row's ``feed_day`` is the day in its file's key. It keeps all its columns, but one called
     ``day`` would clash with the folders and becomes ``source_day``. The days that a run writes
-    replace those of earlier runs and the other days stay, so give each run whole days.
+    replace those of earlier runs and the other days stay, so give each run whole days. The unknown
+    day is no whole day: it keeps the files that the run is not given. A file whose day has changed,
+    as when its listing came late, leaves the folder that it was in.
     """
     days = listing.select("file_seq", day_of("object_key").alias("feed_day"))
     by_day = Partitioning("day", F.col("feed_day"))
+
+    def with_day(rows: DataFrame) -> DataFrame:
+        dated = rows.join(days, "file_seq", "left").fillna({"feed_day": UNKNOWN_DAY})
+        return dated.select(*map(quoted, rows.columns), "feed_day")
+
     with store.draft() as draft:
         for feed, rows in feeds.items():
-            dated = rows.join(days, "file_seq", "left").fillna({"feed_day": UNKNOWN_DAY})
-            in_order = dated.select(*map(quoted, rows.columns), "feed_day")
-            draft.replace_partitions(feed, in_order.withColumnRenamed("day", "source_day"), by_day)
+            dated, mended = with_day(rows).withColumnRenamed("day", "source_day"), set()
+            if (stored := draft.parent.get(feed)) is not None:
+                files = draft.hold(with_day(rows.select("file_seq").distinct()))
+                written = set(by_day.partitions_of(files))
+                held = stored.select("file_seq", "feed_day").distinct()
+                left = by_day.partitions_of(held.join(files, "file_seq", "left_semi"))
+                mended = set(left) - written | written & {f"day={UNKNOWN_DAY}"}
+                others = draft.parent.read(feed, mended).join(files, "file_seq", "left_anti")
+                dated = dated.unionByName(others, allowMissingColumns=True)
+            draft.replace_partitions(feed, dated, by_day, superseded=mended)
         return draft.publish()
 
 
