@@ -14,8 +14,9 @@ from matchledger.notifications.parsing import MESSAGE_SCHEMA
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.compaction import compact_by_day
 from matchledger.plans.handler import DEAD_LETTERS, handle_messages
-from matchledger.plans.ingest import ingest, recover_missed_files
+from matchledger.plans.ingest import diagnose_files, ingest, recover_missed_files
 from matchledger.plans.match_table import MATCHES, MatchTable
+from matchledger.plans.sweep import DEAD_FILES, sweep_landing_area
 from matchledger.schema import BETS, ODDS, RESULTS
 from matchledger.session import build_session
 from matchledger.sources.feeds import (
@@ -29,7 +30,7 @@ from matchledger.sources.landing import LandingArea
 from matchledger.sources.snapshots import SnapshotStore
 from matchledger.sources.tables import file_stream
 from matchledger.streaming import live_tables
-from matchledger.streaming.consolidation import DEAD_FILES, follow_landing_area, follow_queue
+from matchledger.streaming.consolidation import follow_queue, watch_landing_area
 
 _LIVE_JOBS = {
     live_tables.BET_TOTALS: live_tables.keep_bet_totals,
@@ -74,7 +75,17 @@ def _handle(spark: SparkSession, args: Namespace) -> None:
 def _recover(spark: SparkSession, args: Namespace) -> None:
     """Merge the sound files of a bucket that the match table does not hold yet."""
     area = LandingArea(spark, args.landing)
-    recover_missed_files(_table(spark, args), area.locations(args.bucket), area)
+    with area.listing(args.bucket) as landed:
+        recover_missed_files(_table(spark, args), landed, area)
+
+
+def _diagnose(spark: SparkSession, args: Namespace) -> None:
+    """Show why files of a landing area cannot be merged, and store the verdicts on all of them."""
+    area = LandingArea(spark, args.landing)
+    with area.listing(args.bucket) as landed:
+        verdicts = diagnose_files(SnapshotStore(spark, args.store), landed, area)
+    failures = verdicts.where("verdict != 'ok'").select("object_key", "verdict", "error_text")
+    failures.show(truncate=False)
 
 
 def _follow_queue(spark: SparkSession, args: Namespace) -> None:
@@ -87,11 +98,15 @@ def _follow_queue(spark: SparkSession, args: Namespace) -> None:
 
 
 def _follow_folder(spark: SparkSession, args: Namespace) -> None:
-    """Keep the match table current by watching a bucket of the landing area."""
+    """Merge a landing area's new files and retry its failed ones, once or at an interval."""
     table, area = _table(spark, args), LandingArea(spark, args.landing)
-    landed = area.watch(args.bucket, args.files_per_batch)
-    options = args.max_attempts, args.interval
-    follow_landing_area(landed, args.progress, table, area, *options).awaitTermination()
+    options = args.bucket, args.max_attempts
+    if not args.interval:
+        sweep_landing_area(table, area, *options)
+    elif args.progress:
+        watch_landing_area(area, args.progress, table, args.interval, *options).awaitTermination()
+    else:
+        raise SystemExit("--interval needs --progress")
 
 
 def _live(spark: SparkSession, args: Namespace) -> None:
@@ -181,7 +196,7 @@ def _message_options(command: ArgumentParser) -> None:
 
 def _bucket_options(command: ArgumentParser) -> None:
     command.add_argument("--landing", required=True, help="what precedes <bucket>/<key>")
-    command.add_argument("--bucket", required=True)
+    command.add_argument("--bucket", action="append", help="by default, all those of a folder")
 
 
 def _stream_options(command: ArgumentParser) -> None:
@@ -216,7 +231,12 @@ def _parser() -> ArgumentParser:
     add("recover", _recover, _table_options, _bucket_options)
     add("follow-queue", _follow_queue, _table_options, _message_options, _stream_options)
 
-    command = add("follow-folder", _follow_folder, _table_options, _bucket_options, _stream_options)
+    command = add("diagnose", _diagnose, _bucket_options)
+    command.add_argument("--store", required=True, help="the folder to publish in")
+
+    command = add("follow-folder", _follow_folder, _table_options, _bucket_options)
+    command.add_argument("--interval", help='keep running, with a sweep every e.g. "30 seconds"')
+    command.add_argument("--progress", help="the checkpoint folder that --interval needs")
     command.add_argument("--max-attempts", type=int, default=MAX_ATTEMPTS)
 
     command = add("live", _live, _stream_options)

@@ -57,7 +57,8 @@ def triage_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queue batch's counts and the messages to deliver again."""
-    return triage.batch_report(triage_notifications(spark, data_dir))
+    outcomes = triage.triage(*read_tables(spark, data_dir, "notifications", "feed_files"))
+    return triage.batch_report(outcomes)
 
 
 def dead_letters(

@@ -5,10 +5,17 @@ from pyspark.sql import functions as F
 
 from matchledger.notifications.parsing import has_location, parse_notifications
 from matchledger.schema import FEEDS
-from matchledger.sources.listing import LOCATION, check_files
+from matchledger.sources.listing import check_files
 
 PROCESSED, SKIPPED, IGNORED, FAILED = "processed", "skipped", "ignored", "failed"
 
+_MESSAGE_ERRORS = {
+    "bad_body": "the body is not a JSON object",
+    "no_location": "the first record lacks a bucket or a key",
+    "no_feed": "the key has no segment that names a feed",
+    "missing_file": "there is no such file",
+}
+
 
 def triage(messages: DataFrame, listing: DataFrame, prefix: str = "") -> DataFrame:
     """The outcome of every delivery, given the listing of the landing area."""
@@ -40,9 +47,16 @@ def route(parsed: DataFrame, prefix: str = "") -> DataFrame:
 def settle(routed: DataFrame, checked_files: DataFrame) -> DataFrame:
     """Look up the files that routed messages name, and add ``outcome`` and ``file_seq``.
 
-    A file that was delivered before is processed again here; it is the merge that applies it once.
+    A failure also gets a ``cause``, which is its reason or else its bad file's verdict, and an
+    ``error_text``. A file that was delivered before is processed again here; it is the merge that
+    applies it once.
     """
     verdict, reason = F.col("verdict"), F.col("reason")
+    # Messages that name no file are many. Each gets a key of its own, which no file has, so that
+    # they do not all meet in one task.
+    path = F.concat(F.lit("/"), "object_key")
+    sought = F.when(reason.isNull(), path).otherwise(F.col("delivery_id").cast("string"))
+    files = checked_files.select("bucket", path.alias("_path"), "file_seq", "verdict", "error_text")
     about_file = F.when(verdict.isNull(), "missing_file").when(verdict != "ok", "bad_file")
     outcome = (
         F.when(reason.isNull(), PROCESSED)
@@ -50,11 +64,18 @@ def settle(routed: DataFrame, checked_files: DataFrame) -> DataFrame:
         .when(reason == "other_feed", IGNORED)
         .otherwise(FAILED)
     )
+    errors = (F.when(reason == name, text) for name, text in _MESSAGE_ERRORS.items())
     return (
-        routed.join(checked_files.select(*LOCATION, "file_seq", "verdict"), LOCATION, "left")
-        .withColumn("file_seq", F.when(reason.isNull(), F.col("file_seq")))
+        routed.withColumn("_path", sought)
+        .join(files, ["bucket", "_path"], "left")
         .withColumn("reason", F.coalesce(reason, about_file))
-        .select(*routed.columns, outcome.alias("outcome"), "file_seq")
+        .select(
+            *routed.columns,
+            outcome.alias("outcome"),
+            "file_seq",
+            F.when(outcome == FAILED, F.coalesce(verdict, reason)).alias("cause"),
+            F.coalesce("error_text", *errors).alias("error_text"),
+        )
     )
 
 
@@ -63,11 +84,33 @@ def batch_report(outcomes: DataFrame) -> DataFrame:
 
     A message about another feed counts as processed, since nothing remains to be done for it.
     """
-    outcome = F.col("outcome")
-    failure = F.when(outcome == FAILED, F.struct("delivery_id", "messageId"))
-    return outcomes.groupBy("batch_id").agg(
-        F.count("*").alias("messages"),
-        F.count_if(outcome.isin(PROCESSED, IGNORED)).alias("processed"),
-        F.count(failure).alias("failures"),
-        F.sort_array(F.collect_list(failure))["messageId"].alias("failed_ids"),
+    tallied = sum_batches(as_batches(outcomes.withColumn("merged", F.lit(False))))
+    return tallied.select("batch_id", "messages", "processed", "failures", "failed_ids")
+
+
+def as_batches(outcomes: DataFrame) -> DataFrame:
+    """Each delivery as a batch of one. ``merged`` says whether its file was merged through it."""
+    failed = F.col("outcome") == FAILED
+    counted = {
+        "messages": F.lit(True),
+        "processed": F.col("outcome").isin(PROCESSED, IGNORED),
+        "failures": failed,
+        "merged_files": F.col("merged"),
+    }
+    listed = {"failed_deliveries": "delivery_id", "failed_ids": "messageId", "causes": "cause"}
+    return outcomes.select(
+        "batch_id",
+        *(flag.cast("bigint").alias(name) for name, flag in counted.items()),
+        *(F.when(failed, F.array(source)).alias(name) for name, source in listed.items()),
+    )
+
+
+def sum_batches(parts: DataFrame) -> DataFrame:
+    """One row for each batch from any number of its parts, with its failures in delivery order."""
+    counted = ("messages", "processed", "failures", "merged_files")
+    listed = ("failed_deliveries", "failed_ids", "causes")
+    failures = F.sort_array(F.flatten(F.collect_list(F.arrays_zip(*listed))))
+    return parts.groupBy("batch_id").agg(
+        *(F.sum(name).alias(name) for name in counted),
+        *(failures[name].alias(name) for name in listed),
     )

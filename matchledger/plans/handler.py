@@ -1,15 +1,19 @@
 """The queue handler: from a batch of messages to merged files and a record of every outcome."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.notifications.attempts import MAX_ATTEMPTS, dead_letters
 from matchledger.notifications.parsing import parse_notifications
-from matchledger.notifications.triage import PROCESSED, batch_report, route, settle
+from matchledger.notifications.triage import PROCESSED, as_batches, route, settle, sum_batches
 from matchledger.operators.joins import history_of
-from matchledger.plans.match_table import MatchTable
+from matchledger.operators.upsert import union_by_name
+from matchledger.plans.match_table import MERGED_FILES, MatchTable
 from matchledger.sources.feeds import FeedSource
 from matchledger.sources.listing import LOCATION
+from matchledger.sources.ranges import KeyRanges
 from matchledger.sources.snapshots import Draft, Snapshot
 
 DELIVERIES = "deliveries"
@@ -27,8 +31,8 @@ def handle_messages(
     """Merge the files that ``messages`` announce, each once, in the order of their deliveries.
 
     A bad message or file fails alone. Published with the table are ``deliveries``, the outcome of
-    each delivery; ``batches``, the message ids that each queue batch must deliver again; and
-    ``dead_letters``, the messages whose first ``max_attempts`` deliveries failed.
+    each delivery with any error; ``batches``, the message ids that each queue batch must deliver
+    again and why; and ``dead_letters``, the messages that failed their first ``max_attempts``.
 
     Args:
         messages: ``delivery_id``, ``messageId``, ``batch_id``, ``received_at`` and ``body``.
@@ -37,8 +41,7 @@ def handle_messages(
         prefix: Messages about keys that do not start with this are skipped.
     """
     with table.draft() as draft:
-        outcomes = prepare_messages(table, draft, messages, source, prefix, max_attempts)
-        draft.append(BATCHES, batch_report(outcomes))
+        prepare_messages(table, draft, messages, source, prefix, max_attempts)
         return draft.publish()
 
 
@@ -49,33 +52,34 @@ def prepare_messages(
     source: FeedSource,
     prefix: str = "",
     max_attempts: int = MAX_ATTEMPTS,
-) -> DataFrame:
-    """Add the merge, the deliveries and the dead letters to a draft; return the deliveries."""
-    logged, earlier = draft.parent.get(DELIVERIES), None
-    if logged is not None:
-        earlier = draft.hold(history_of(logged, messages, ["messageId"]))
-        messages = messages.join(earlier, "delivery_id", "left_anti")
+) -> None:
+    """Add the work of :func:`handle_messages` to a draft, leaving it to the caller to publish."""
+    routed, earlier = draft.hold(route(parse_notifications(messages), prefix)), None
+    if (logged := draft.parent.search(DELIVERIES, routed)) is not None:
+        earlier = draft.hold(history_of(logged, routed, ["messageId"]))
+        routed = routed.join(earlier, "delivery_id", "left_anti")
 
-    routed = route(parse_notifications(messages), prefix)
-    feeds = draft.enter_context(source.fetch(routed.where(F.isnull("reason"))))
-    outcomes = draft.append_now(DELIVERIES, settle(routed, feeds.checked_files()))
+    known = partial(draft.parent.search, MERGED_FILES)
+    feeds = draft.enter_context(source.fetch(routed.where(F.isnull("reason")), known))
+    outcomes = draft.append_now(DELIVERIES, settle(routed, feeds.checked_files()), key="messageId")
     files = (
         outcomes.where(F.col("outcome") == PROCESSED)
         .groupBy("feed", "file_seq", *LOCATION)
         .agg(F.min("delivery_id").alias("arrival"))
     )
-    table.merge(draft, feeds, files)
+    merged = table.merge(draft, feeds, files).select("arrival")
+    marked = outcomes.join(merged, F.col("delivery_id") == F.col("arrival"), "left")
+    batches = sum_batches(as_batches(marked.withColumn("merged", F.isnotnull("arrival"))))
+    draft.fold_in(BATCHES, batches, KeyRanges(F.col("batch_id")), sum_batches)
     draft.append(DEAD_LETTERS, _newly_dead(outcomes, earlier, max_attempts))
     draft.warn_about(DEAD_LETTERS, "messages used up their deliveries")
-    return outcomes
 
 
 def _newly_dead(outcomes: DataFrame, earlier: DataFrame | None, max_attempts: int) -> DataFrame:
     """The dead letters whose last allowed delivery is among ``outcomes``."""
-    history = outcomes if earlier is None else outcomes.unionByName(earlier)
-    attempts = history.withColumnsRenamed(
-        {"delivery_id": "attempt_id", "received_at": "attempted_at", "reason": "error_text"}
-    )
+    history = outcomes if earlier is None else union_by_name(outcomes, earlier)
+    renamed = {"delivery_id": "attempt_id", "received_at": "attempted_at"}
+    attempts = history.withColumnsRenamed(renamed)
     dead = dead_letters(attempts, max_attempts, order=["attempt_id"])
-    dead = dead.withColumnsRenamed({"attempt_id": "delivery_id", "error_text": "reason"})
-    return dead.join(outcomes.select("delivery_id"), "delivery_id", "left_semi")
+    dead = dead.withColumnRenamed("attempt_id", "delivery_id")
+    return dead.join(outcomes.select("delivery_id", "reason"), "delivery_id")

@@ -12,7 +12,9 @@ from matchledger.sources.snapshots import Draft, Snapshot, SnapshotStore
 
 QUARANTINED_ROWS = "quarantined_rows"
 QUARANTINED_FILES = "quarantined_files"
+FILE_VERDICTS = "file_verdicts"
 MISSED_FILES = "missed_files"
+REFUSED_FILES = "refused_files"
 
 
 def ingest(table: MatchTable, feeds: FeedTables, files: DataFrame | None = None) -> Snapshot:
@@ -53,7 +55,8 @@ def recover_missed_files(table: MatchTable, landed: DataFrame, source: FeedSourc
     """Merge every sound file that has ``landed`` but that the table does not hold yet.
 
     This catches the files whose notification was lost or unreadable. They are listed in
-    ``missed_files`` and recorded as merged, so a late notification cannot count them again.
+    ``missed_files`` and recorded as merged, so a late notification cannot count them again. The
+    files that are not sound are listed in ``refused_files``, once for each verdict, with the error.
 
     Args:
         landed: The source's own list of files: the listing of feed tables, or the locations in a
@@ -67,6 +70,10 @@ def recover_missed_files(table: MatchTable, landed: DataFrame, source: FeedSourc
         merged = table.merge(draft, feeds, in_landing_order(sound))
         missed = sound.join(merged, "file_seq", "left_semi")
         draft.append(MISSED_FILES, missed.select("feed", "file_seq", *LOCATION, "landed_at"))
+        unsound = feeds.checked_files().where(F.col("verdict") != "ok")
+        refused = unseen(unsound, draft.parent.get(REFUSED_FILES), [*LOCATION, "verdict"])
+        draft.append(REFUSED_FILES, refused.select("feed", *LOCATION, "verdict", "error_text"))
+        draft.warn_about(REFUSED_FILES, "files could not be recovered")
         return draft.publish()
 
 
@@ -77,6 +84,19 @@ def quarantine_files(store: SnapshotStore, listing: DataFrame) -> DataFrame:
     return checked
 
 
+def diagnose_files(store: SnapshotStore, locations: DataFrame, source: FeedSource) -> DataFrame:
+    """Judge feed files by their content without merging them, and return all the verdicts.
+
+    They are published as ``file_verdicts``, and those that are not ok as ``quarantined_files``.
+    """
+    with store.draft() as draft:
+        checked = draft.enter_context(source.fetch(locations)).checked_files()
+        draft.replace(FILE_VERDICTS, checked)
+        draft.replace(QUARANTINED_FILES, checked.where(F.col("verdict") != "ok"))
+        draft.warn_about(QUARANTINED_FILES, "files cannot be merged")
+        return draft.publish().read(FILE_VERDICTS)
+
+
 def _quarantine_rows(draft: Draft, feeds: FeedTables, faulty: DataFrame) -> None:
     known = draft.parent.get(QUARANTINED_ROWS)
     new = unseen(faulty.withColumn("file_id", feeds.file_id()), known, FILE_KEY)

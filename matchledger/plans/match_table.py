@@ -7,12 +7,13 @@ from matchledger.functions.columns import any_of
 from matchledger.operators.conform import conform_schema
 from matchledger.operators.joins import unseen
 from matchledger.operators.upsert import union_by_name
-from matchledger.plans.deltas import change_log, reduce_feed
+from matchledger.plans.deltas import change_log
 from matchledger.plans.fold import apply_deltas
 from matchledger.schema import BETS, MATCH_SCHEMA, ODDS, TOTAL_COLUMNS
 from matchledger.session import concurrently
-from matchledger.sources.feeds import FeedTables
-from matchledger.sources.snapshots import Draft, Partitioning, SnapshotStore
+from matchledger.sources.feeds import FeedFiles
+from matchledger.sources.ranges import KeyRanges
+from matchledger.sources.snapshots import Draft, SnapshotStore
 from matchledger.sources.tables import load_or_empty
 
 MATCHES = "matches"
@@ -21,22 +22,6 @@ UNKEYED_ROWS = "unkeyed_rows"
 
 FILE_KEY = ("feed", "file_id")
 
-# Up to this many files, at two numbers each, are sent to every executor.
-MAX_BROADCAST_FILES = 1_000_000
-
-# These two are part of the stored layout: a table written with other values must be seeded anew.
-_STRIPES = 64
-_STRIPE_BITS = 18
-
-
-def match_stripes() -> Partitioning:
-    """Deals runs of neighbouring match ids out to a fixed number of partitions.
-
-    The matches in play at one time have neighbouring ids, so a small batch rewrites a stripe or
-    two and shares the rest of the table with the snapshot before it.
-    """
-    return Partitioning("stripe", F.pmod(F.shiftright("MatchId", _STRIPE_BITS), _STRIPES))
-
 
 class MatchTable(SnapshotStore):
     """One row per match, stored together with the record of how it came about.
@@ -66,67 +51,57 @@ class MatchTable(SnapshotStore):
         """The matches as stored in a snapshot, by default the latest."""
         return self.read(MATCHES, number)
 
-    def merge(self, draft: Draft, feeds: FeedTables, files: DataFrame) -> DataFrame:
-        """Add to ``draft`` the merge of those ``files`` that were not merged before; return them.
+    def merge(self, draft: Draft, feeds: FeedFiles, files: DataFrame) -> DataFrame:
+        """Add to ``draft`` the merge of those ``files`` that were not merged before.
 
         ``files`` has one row per file, with its ``feed``, its ``file_seq`` in ``feeds`` and the
-        ``arrival`` that orders the merge. A file may have no rows.
+        ``arrival`` that orders the merge. A file may have no rows. Returns ``file_seq`` and
+        ``arrival`` of the newly merged files, with the number of ``matches`` in their deltas.
         """
         offered = files.select("feed", feeds.file_id().alias("file_id"), "file_seq", "arrival")
-        fresh = unseen(offered, draft.parent.get(MERGED_FILES), FILE_KEY)
-        fresh = draft.append_now(MERGED_FILES, fresh.withColumn("snapshot_no", F.lit(draft.number)))
+        fresh = unseen(offered, draft.parent.search(MERGED_FILES, offered), FILE_KEY)
+        fresh = fresh.withColumn("snapshot_no", F.lit(draft.number))
+        fresh = draft.append_now(MERGED_FILES, fresh, key="file_id")
         extents = _extents(fresh)
 
-        def reduce(feed: str) -> DataFrame:
-            return draft.hold(self._deltas(feeds.rows[feed], fresh, extents[feed]))
+        def reduce(feed: str) -> tuple[DataFrame, int]:
+            chosen = fresh.where(F.col("feed") == feed).select("file_seq", "arrival")
+            return draft.hold_and_count(feeds.deltas(chosen, extents[feed], self.missing_price))
 
+        reduced = dict(zip(extents, concurrently(self.spark, reduce, extents)))
+        deltas = {feed: rows for feed, (rows, _) in reduced.items()}
         if extents or MATCHES not in draft.parent.tables:
-            deltas = dict(zip(extents, concurrently(self.spark, reduce, extents)))
-            self._apply(draft, deltas, extents)
-        return fresh
-
-    def _deltas(self, rows: DataFrame, files: DataFrame, extent: Row) -> DataFrame:
-        """The deltas of one feed's chosen files, each with its file's ``arrival``."""
-        feed = extent.feed
-        # The range reaches the scan, which then skips the row groups of files outside it.
-        rows = rows.where(F.col("file_seq").between(extent.low, extent.high))
-        chosen = files.where(F.col("feed") == feed).select("file_seq", "arrival")
-        if extent.files <= MAX_BROADCAST_FILES:
-            rows = rows.drop("arrival").join(F.broadcast(chosen), "file_seq")
-            return reduce_feed(feed, rows, chosen.columns, self.missing_price)
-        return reduce_feed(feed, rows, ["file_seq"], self.missing_price).join(chosen, "file_seq")
-
-    def _apply(self, draft: Draft, deltas: dict[str, DataFrame], extents: dict[str, Row]) -> None:
-        """Rewrite the stripes that ``deltas`` touch, and set aside what has no match id."""
-        stripes, no_id = match_stripes(), F.isnull("MatchId")
-        unkeyed = {feed: rows.where(no_id) for feed, rows in deltas.items()}
+            self._apply(draft, deltas, extents, sum(count for _, count in reduced.values()))
+        by_file = union_by_name(fresh.withColumn("MatchId", F.lit(None)), *deltas.values())
+        return by_file.groupBy("file_seq", "arrival").agg(F.count("MatchId").alias("matches"))
+
+    def _apply(
+        self, draft: Draft, deltas: dict[str, DataFrame], extents: dict[str, Row], most_added: int
+    ) -> None:
+        """Rewrite the parts that ``deltas`` touch, and set aside what has no match id."""
+        no_id = F.isnull("MatchId")
+        # Any bets file turns all null totals into 0, so the index marks the parts that have some.
+        ranges = KeyRanges(F.col("MatchId"), mark=any_of(map(F.isnull, TOTAL_COLUMNS)))
+        unkeyed, touched = {feed: rows.where(no_id) for feed, rows in deltas.items()}, set()
         if MATCHES in draft.parent.tables:
-            affected = _affected_matches(draft.parent.read(MATCHES), deltas)
-            stored = draft.parent.read(MATCHES, stripes.partitions_of(affected))
+            keys = union_by_name(*(rows.select("MatchId") for rows in deltas.values()))
+            touched = ranges.touched(draft.parent.statistics(MATCHES), keys, marked=BETS in deltas)
+            stored = draft.parent.read(MATCHES, touched)
         else:
             stored = load_or_empty(self.spark, self.seed, MATCH_SCHEMA)
             unkeyed["seed"] = conform_schema(stored, MATCH_SCHEMA).where(no_id)
+            most_added += stored.count()
 
         last_bets = F.lit(extents[BETS].last_arrival if BETS in extents else None)
         odds_files = extents[ODDS].files if ODDS in extents else 0
         matches = apply_deltas(stored, deltas, last_bets, longest=odds_files)
-        draft.replace_partitions(MATCHES, conform_schema(matches, MATCH_SCHEMA), stripes)
+        matches = conform_schema(matches, MATCH_SCHEMA)
+        draft.replace_ranges(MATCHES, matches, ranges, touched, most_added)
         aside = change_log(unkeyed).withColumn("snapshot_no", F.lit(draft.number))
         draft.append(UNKEYED_ROWS, aside.hint("rebalance"))
         draft.warn_about(UNKEYED_ROWS, "rows without a match id were set aside")
 
 
-def _affected_matches(stored: DataFrame, deltas: dict[str, DataFrame]) -> DataFrame:
-    """The matches in a delta and, given any bets file, those whose null totals it turns into 0.
-
-    Parquet keeps a count of nulls, so looking for the latter reads only the files that have some.
-    """
-    affected = list(deltas.values())
-    if BETS in deltas:
-        affected.append(stored.where(any_of(map(F.isnull, TOTAL_COLUMNS))))
-    return union_by_name(*(rows.select("MatchId") for rows in affected)).dropna()
-
-
 def _extents(files: DataFrame) -> dict[str, Row]:
     """For each feed that has files: how many, their range, and the last arrival."""
     extents = files.groupBy("feed").agg(

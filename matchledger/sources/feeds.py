@@ -2,23 +2,36 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import AbstractContextManager, nullcontext
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from matchledger.functions.betting import is_usable
+from matchledger.functions.columns import labels_where
 from matchledger.functions.conversion import can_fail, conversion_fault, try_convert
+from matchledger.functions.picks import latest
+from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
-from matchledger.schema import FEED_SCHEMAS, FEEDS
+from matchledger.plans.deltas import VERSION_ORDER, reduce_feed
+from matchledger.schema import FEED_SCHEMAS, FEEDS, RESULTS
 from matchledger.sources.listing import check_files
 from matchledger.sources.tables import read_tables
 
 FAULT = "_fault"
 DEFAULT_SERIES = "feed"
 
+# Up to this many files, at two numbers each, are sent to every executor.
+MAX_BROADCAST_FILES = 1_000_000
+
+# A row's unconvertible columns, as one bit for each of its feed's columns in sorted order.
+_FAULTY_BITS = "_faulty_bits"
+
+# Given rows with a ``file_id``, at least the record of those that were merged; None if none were.
+MergedFiles = Callable[[DataFrame], DataFrame | None]
+
 
 def with_feed_types(rows: DataFrame, feed: str) -> DataFrame:
     """``rows`` with the columns that ``feed`` needs converted to the types it should have.
@@ -39,15 +52,47 @@ def with_feed_types(rows: DataFrame, feed: str) -> DataFrame:
         name: try_convert(F.col(name), *types, keep_fraction=name == "modifiedOn")
         for name, types in changes.items()
     }
-    faults = [
-        conversion_fault(name, F.col(name), *types)
+    faults = {
+        name: conversion_fault(name, F.col(name), *types)
         for name, types in changes.items()
         if can_fail(*types)
-    ]
+    }
     if not faults:
         return rows.withColumns(converted)
-    typed = rows.withColumn(FAULT, F.coalesce(*faults)).withColumns(converted)
-    return typed.withColumn(FAULT, F.when(is_usable(feed), F.col(FAULT)))
+    bits = sum(fault.isNotNull().cast("int") * _bit(feed, name) for name, fault in faults.items())
+    found = {FAULT: F.coalesce(*faults.values()), _FAULTY_BITS: bits}
+    typed = rows.withColumns(found).withColumns(converted)
+    return typed.withColumns({name: F.when(is_usable(feed), F.col(name)) for name in found})
+
+
+def file_faults(rows: DataFrame, feed: str, file: str, read_all: bool = False) -> DataFrame:
+    """For each ``file`` of converted rows, a ``fault`` or null, and the sorted ``faulty_columns``.
+
+    Of a match's result versions only the latest is merged, so a bad value in another one does not
+    count, unless it is the match id. With ``read_all``, every needed column is decoded and the
+    ``rows`` are counted.
+    """
+    # A hash is never null, but the optimizer cannot tell that of this one.
+    decoded = F.nullif(F.hash(*FEED_SCHEMAS[feed].names).cast("bigint"), F.lit(2**40))
+    counts = [F.count(decoded).alias("rows")] if read_all else []
+    if FAULT not in rows.columns:
+        rows = rows.withColumns({FAULT: F.lit(None).cast("string"), _FAULTY_BITS: F.lit(0)})
+    elif feed == RESULTS:
+        lost_id = F.col(_FAULTY_BITS).bitwiseAND(_bit(feed, "matchId"))
+        rows = rows.withColumn("_claim", F.when(is_usable(feed), F.zeroifnull(lost_id)))
+        picked = latest(F.struct(FAULT, _FAULTY_BITS), ["_claim", *VERSION_ORDER]).alias("picked")
+        rows = rows.groupBy(file, "matchId").agg(picked, *counts).select("*", "picked.*")
+        counts = [F.sum("rows").alias("rows")] if read_all else []
+    names = sorted(FEED_SCHEMAS[feed].names)
+    faulty = labels_where({name: F.col("bits").bitwiseAND(_bit(feed, name)) > 0 for name in names})
+    found = rows.groupBy(file).agg(
+        F.min(FAULT).alias("fault"), F.bit_or(_FAULTY_BITS).alias("bits"), *counts
+    )
+    return found.withColumn("faulty_columns", faulty).drop("bits")
+
+
+def _bit(feed: str, name: str) -> int:
+    return 1 << sorted(FEED_SCHEMAS[feed].names).index(name)
 
 
 def read_feeds(
@@ -58,18 +103,50 @@ def read_feeds(
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
-    """A bulk export in its own schema. Without a ``row_id``, a row's place in its file is used."""
+    """A bulk export in its own schema.
+
+    Without a ``row_id``, rows are ordered by the path of their part file and their place in it.
+    """
     rows = spark.read.parquet(path)
     if "row_id" in rows.columns:
         return rows
-    return rows.withColumn("row_id", F.col("_metadata.row_index"))
+    part, place = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    count = len(rows.inputFiles())
+    paths = rows.select(part.alias("path")).distinct()
+    numbers = look_around(paths, [], ["path"], {"_part_no": rows_before()}, longest=count)
+    numbers = numbers.select(F.xxhash64("path").alias("_part"), "_part_no")
+    placed = rows.withColumns({"_part": F.xxhash64(part), "row_id": place})
+    return (
+        placed.join(F.broadcast(numbers) if count <= MAX_BROADCAST_FILES else numbers, "_part")
+        .withColumn("row_id", F.shiftleft("_part_no", 36) + F.col("row_id"))
+        .drop("_part", "_part_no")
+    )
+
+
+class FeedFiles(Protocol):
+    """Some feed files, ready to be judged and merged."""
+
+    def file_id(self) -> Column:
+        """What identifies a listed file of a feed from one run to the next."""
+
+    def checked_files(self) -> DataFrame:
+        """Each file's location, ``feed``, ``file_seq``, ``verdict`` and ``error_text``."""
+
+    def deltas(self, files: DataFrame, extent: Row, missing_price: float | None) -> DataFrame:
+        """The deltas of the ``(file_seq, arrival)`` files, with those two columns.
+
+        ``extent`` gives their ``feed``, the number of ``files`` and their ``low`` and ``high``
+        ``file_seq``.
+        """
 
 
 class FeedSource(Protocol):
     """Where the jobs that are told about files by location get their content."""
 
-    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
-        """Tables that list and hold at least those ``(bucket, object_key)`` files that exist."""
+    def fetch(
+        self, locations: DataFrame, merged: MergedFiles | None = None
+    ) -> AbstractContextManager[FeedFiles]:
+        """At least those ``(bucket, object_key)`` files that exist. Merged ones need no reading."""
 
     def file_id(self) -> Column:
         """What identifies a listed file of a feed from one run to the next."""
@@ -110,7 +187,9 @@ class FeedTables:
         rows = {feed: table.withColumn("file_seq", whole) for feed, table in exports.items()}
         return cls(rows, series=name)
 
-    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
+    def fetch(
+        self, locations: DataFrame, merged: MergedFiles | None = None
+    ) -> AbstractContextManager[FeedTables]:
         """These tables already hold every file."""
         return nullcontext(self)
 
@@ -127,20 +206,36 @@ class FeedTables:
         return [feed for feed, rows in self.rows.items() if FAULT in rows.columns]
 
     def checked_files(self) -> DataFrame:
-        """The listed feed files with a ``verdict``, which is ``bad_content`` for one at fault."""
+        """The listed feed files with a ``verdict``, which is ``bad_value`` for one at fault."""
         if self.listing is None:
             raise ValueError("this job needs feed tables with a listing")
         checked = check_files(self.listing)
         if not self.fallible_feeds():
             return checked
         faulty = union_by_name(*map(self._files_of, self.fallible_feeds())).dropna(subset="fault")
-        verdict = F.when(F.isnull("fault"), F.col("verdict")).otherwise("bad_content")
-        return checked.join(faulty, ["feed", "file_seq"], "left").withColumn("verdict", verdict)
+        is_bad = (F.col("verdict") == "ok") & F.isnotnull("fault")
+        findings = {
+            "verdict": F.when(is_bad, "bad_value").otherwise(F.col("verdict")),
+            "error_text": F.coalesce("error_text", "fault"),
+        }
+        return checked.join(faulty, ["feed", "file_seq"], "left").withColumns(findings)
+
+    def deltas(self, files: DataFrame, extent: Row, missing_price: float | None) -> DataFrame:
+        """The deltas of the chosen ``files`` of one feed, with their columns."""
+        feed = extent.feed
+        # The range reaches the scan, which then skips the row groups of files outside it.
+        rows = self.rows[feed].where(F.col("file_seq").between(extent.low, extent.high))
+        if extent.files <= MAX_BROADCAST_FILES:
+            rows = rows.drop("arrival").join(F.broadcast(files), "file_seq")
+            return reduce_feed(feed, rows, files.columns, missing_price)
+        return reduce_feed(feed, rows, ["file_seq"], missing_price).join(files, "file_seq")
 
     def _files_of(self, feed: str) -> DataFrame:
-        by_file = self.rows[feed].groupBy(F.lit(feed).alias("feed"), "file_seq")
-        fault = F.min(FAULT) if feed in self.fallible_feeds() else F.lit(None).cast("string")
-        return by_file.agg(fault.alias("fault"))
+        if feed in self.fallible_feeds():
+            files = file_faults(self.rows[feed], feed, "file_seq")
+        else:
+            files = self.rows[feed].select("file_seq").distinct().withColumn("fault", F.lit(None))
+        return files.select(F.lit(feed).alias("feed"), "file_seq", F.col("fault").cast("string"))
 
 
 class DataFolder:
@@ -150,7 +245,9 @@ class DataFolder:
         self.spark = spark
         self.data_dir = data_dir
 
-    def fetch(self, locations: DataFrame) -> AbstractContextManager[FeedTables]:
+    def fetch(
+        self, locations: DataFrame, merged: MergedFiles | None = None
+    ) -> AbstractContextManager[FeedTables]:
         """Open the tables afresh: a DataFrame sees only the files there were when it was made."""
         return nullcontext(FeedTables.listed_in(self.spark, self.data_dir))
 

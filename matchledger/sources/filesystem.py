@@ -31,6 +31,11 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._path(entry))]
 
+    def subfolders(self) -> list[str]:
+        """The names of the folders inside this one; none if it does not exist."""
+        entries = self._fs.listStatus(self._path("")) if self.exists("") else []
+        return [status.getPath().getName() for status in entries if status.isDirectory()]
+
     def read_text(self, entry: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._path(entry))

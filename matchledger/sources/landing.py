@@ -1,58 +1,56 @@
 """Feed files as they land: separate Parquet objects, each with a schema of its own.
 
-Spark's Parquet source needs all paths in one list, applies one schema to them and fails as a
-whole on one damaged file. Here the locations stay a DataFrame and tasks open the files with Arrow,
-one row group at a time, so that any number of files can be read and a bad one fails alone.
+Tasks check the footers. Files with the same schema are then read together by Spark's Parquet
+reader, a bounded number at a time: once in full, to find those that are damaged or hold a bad
+value, and once with the feed's filters, to reduce the others. Only verdicts and deltas are stored.
 """
 
-from collections.abc import Callable, Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
-from functools import cache, partial
-from itertools import accumulate
-from urllib.parse import quote
-
-import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyarrow import fs
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.streaming import DataStreamReader
-from pyspark.sql.types import StructField, StructType
 
-from matchledger.operators.conform import empty_table
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
-from matchledger.schema import BIGINT, FEED_SCHEMAS, FEEDS, STRING
+from matchledger.plans.deltas import reduce_feed
+from matchledger.schema import FEED_SCHEMAS, FIRST_PRICES, LAST_PRICES, ODDS
 from matchledger.session import concurrently
-from matchledger.sources.feeds import FAULT, FeedTables, with_feed_types
+from matchledger.sources.feeds import MergedFiles, file_faults, with_feed_types
 from matchledger.sources.filesystem import Folder
-from matchledger.sources.listing import LOCATION, check_file_schemas
+from matchledger.sources.listing import LOCATION, of_known_feeds
+from matchledger.sources.objects import check_footers, list_objects
 from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
-from matchledger.sources.tables import file_stream
 
-_FILE_SOURCE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
-_FOOTER_SCHEMA = """
-    bucket string, object_key string, size_bytes bigint, landed_at timestamp_ltz,
-    file_columns array<struct<name: string, dtype: string>>, group_starts array<bigint>"""
+# The most paths that the driver holds at a time.
+FILES_PER_READ = 20_000
 
-# Spark sees only the tiny rows that stand for the files, so tasks are sized here: by the files'
-# bytes, with an allowance for opening each.
-_TASK_BYTES = 128 * 2**20
-_OPEN_COST_BYTES = 256 * 2**10
 
-# What Arrow raises for a file that it cannot open or decode, or that repeats a column's name.
-_READ_ERRORS = (OSError, UnicodeError, KeyError, pa.ArrowException)
+class LandedFiles:
+    """The verdicts on some landed files, and the deltas of the sound ones.
 
+    ``file_seq`` only orders them; the location names them.
+    """
 
-class LandedFiles(FeedTables):
-    """Files read from a landing area. ``file_seq`` only orders them; the location names them."""
+    def __init__(self, verdicts: DataFrame, deltas: dict[str, list[DataFrame]]):
+        self._verdicts = verdicts
+        self._deltas = deltas
 
     def file_id(self) -> Column:
         """As in the landing area that they come from."""
         return LandingArea.file_id()
 
+    def checked_files(self) -> DataFrame:
+        """Each file's ``verdict``, with its ``row_count`` or ``offenders`` and ``error_text``."""
+        return self._verdicts
+
+    def deltas(self, files: DataFrame, extent: Row, missing_price: float | None) -> DataFrame:
+        """The deltas of the chosen ``files`` of one feed, with their columns."""
+        deltas = union_by_name(*self._deltas[extent.feed]).join(files, "file_seq")
+        prices = (*FIRST_PRICES, *LAST_PRICES) if extent.feed == ODDS else ()
+        return deltas.withColumns({name: F.coalesce(name, F.lit(missing_price)) for name in prices})
+
 
 class LandingArea:
     """Files at ``<root>/<bucket>/<object_key>``, where ``root`` is a folder or just ``s3a://``."""
@@ -68,147 +66,116 @@ class LandingArea:
         """A file is known by its location, so one that is overwritten is not merged again."""
         return F.concat_ws("/", *LOCATION)
 
-    def locations(self, bucket: str) -> DataFrame:
-        """``bucket`` and ``object_key`` of the files now in a bucket.
+    @contextmanager
+    def listing(self, buckets: Sequence[str] | None = None) -> Iterator[DataFrame]:
+        """``bucket`` and ``object_key`` of the files now in some buckets, or in all of a folder.
 
-        Spark's listing leaves out empty files and names that start with ``_`` or ``.``.
+        Only writers' leftovers are left out: ``_temporary``, ``_SUCCESS`` and ``*.crc``.
         """
-        return self._list(self.spark.read, bucket)
-
-    def watch(self, bucket: str, files_per_batch: int | None = None) -> DataFrame:
-        """The same as :meth:`locations`, as a stream that names each file once, oldest first."""
-        return self._list(file_stream(self.spark, files_per_batch), bucket)
-
-    def describe(self, locations: DataFrame, scratch: str | None = None) -> DataFrame:
-        """A listing of those files that exist, from their footers, numbered in landing order."""
-        schema = StructType.fromDDL(_FOOTER_SCHEMA)
-        distinct = locations.select(*LOCATION).distinct()
-        wanted, count = pin_and_measure(distinct, F.count("*"), scratch)
-        spread = wanted.repartition(_tasks(count * _OPEN_COST_BYTES), *LOCATION)
-        read_footers = partial(_read_footers, self.root, to_arrow_schema(schema))
-        footers = pin(spread.mapInArrow(read_footers, schema), scratch)
-        order, looks = ["landed_at", *LOCATION], {"file_seq": rows_before()}
-        return pin(look_around(footers, [], order, looks, longest=count), scratch)
+        names = F.lit(list(buckets or Folder(self.spark, self.root).subfolders()))
+        rows = self.spark.range(1).select(F.explode(names.cast("array<string>")).alias("bucket"))
+        with temporary_folder(self.spark, "listing") as scratch:
+            yield list_objects(self.root, rows, scratch)
 
     @contextmanager
-    def fetch(self, locations: DataFrame) -> Iterator[LandedFiles]:
-        """Read the files once into the shared folder, so that verdicts and rows always agree."""
+    def fetch(
+        self, locations: DataFrame, merged: MergedFiles | None = None
+    ) -> Iterator[LandedFiles]:
+        """Judge and reduce the feed files at those ``locations`` that exist.
+
+        A file that was ``merged`` before counts as sound and is not opened.
+        """
         with temporary_folder(self.spark, "landed") as scratch:
-            listing = self.describe(locations, scratch)
-            files = check_file_schemas(listing).where(F.col("verdict") != "missing")
-            rows = concurrently(self.spark, partial(self._read, files, scratch), FEEDS)
-            yield LandedFiles(dict(zip(FEEDS, rows)), listing)
-
-    def _read(self, files: DataFrame, scratch: str, feed: str) -> DataFrame:
-        """Files in the feed's types are read as they are, all others as text to be converted."""
-        files, is_foreign = files.where(F.col("feed") == feed), F.col("verdict") == "wrong_type"
-        work = files.groupBy(is_foreign).agg(F.sum(F.col("size_bytes") + _OPEN_COST_BYTES))
-        scans = []
-        for as_text, cost in work.collect():
-            schema = _row_schema(feed, as_text)
-            groups = files.where(is_foreign == as_text).select(
-                *LOCATION, "file_seq", F.posexplode("group_starts").alias("group", "first_row")
-            )
-            spread = groups.repartition(_tasks(cost), "file_seq", "group")
-            read_groups = partial(_read_row_groups, self.root, to_arrow_schema(schema))
-            scans.append(with_feed_types(spread.mapInArrow(read_groups, schema), feed))
-        no_rows = empty_table(self.spark, _row_schema(feed, as_text=False).add(FAULT, STRING))
-        rows = union_by_name(no_rows, *scans).withColumn(FAULT, F.coalesce("damage", FAULT))
-        return pin(rows.drop("damage"), scratch) if scans else no_rows
-
-    def _list(self, reader: DataFrameReader | DataStreamReader, bucket: str) -> DataFrame:
-        folder = Folder(self.spark, self.root + bucket)
-        files = reader.schema(_FILE_SOURCE_SCHEMA).load(
-            folder.root, format="binaryFile", recursiveFileLookup=True
-        )
-        key = F.substr("path", F.lit(len(folder.qualified().rstrip("/")) + 2))
-        return files.select(F.lit(bucket).alias("bucket"), key.alias("object_key"))
-
-
-def _tasks(cost_bytes: int) -> int:
-    return cost_bytes // _TASK_BYTES + 1
-
-
-def _row_schema(feed: str, as_text: bool) -> StructType:
-    """A feed's own columns, then each row's origin and why its file could not be read."""
-    own = [StructField(f.name, STRING if as_text else f.dataType) for f in FEED_SCHEMAS[feed]]
-    return StructType(own).add("file_seq", BIGINT).add("row_id", BIGINT).add("damage", STRING)
-
-
-def _locator(root: str) -> Callable[[dict], tuple[fs.FileSystem, str]]:
-    """Maps a location to a file system and a path on it, connecting once per bucket."""
-    uri = quote(root.replace("s3a:", "s3:", 1), safe=":/@")
-    connect = cache(lambda bucket: fs.FileSystem.from_uri(uri + quote(bucket)))
-
-    def locate(file: dict) -> tuple[fs.FileSystem, str]:
-        bucket, key = file["bucket"], file["object_key"]
-        # Messages come from outside: they must not reach beyond the landing area, nor name one
-        # file in two ways.
-        if {"", ".", ".."} & {bucket, *key.split("/")} or "/" in bucket:
-            raise FileNotFoundError(key)
-        filesystem, base = connect(bucket)
-        return filesystem, f"{base}/{key}"
-
-    return locate
-
-
-def _read_footers(
-    root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    locate = _locator(root)
-    for batch in batches:
-        found = []
-        for file in batch.to_pylist():
-            try:
-                filesystem, path = locate(file)
-                info = filesystem.get_file_info(path)
-                file.update(size_bytes=info.size, landed_at=info.mtime)
-                with pq.ParquetFile(path, filesystem=filesystem) as parquet:
-                    found.append(file | _describe(parquet))
-            except FileNotFoundError:
-                continue
-            except _READ_ERRORS:
-                found.append(file)
-        yield pa.RecordBatch.from_pylist(found, schema)
-
-
-def _describe(parquet: pq.ParquetFile) -> dict:
-    sizes = [parquet.metadata.row_group(group).num_rows for group in range(parquet.num_row_groups)]
-    columns = [{"name": own.name, "dtype": _type_name(own.type)} for own in parquet.schema_arrow]
-    return {"file_columns": columns, "group_starts": [0, *accumulate(sizes)][:-1]}
-
-
-def _type_name(arrow_type: pa.DataType) -> str:
-    try:
-        return from_arrow_type(arrow_type).simpleString()
-    except TypeError:
-        return str(arrow_type)
-
-
-def _read_row_groups(
-    root: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """The rows of each row group. One that cannot be read to its end adds a row with the reason."""
-    locate, names = _locator(root), schema.names[: schema.get_field_index("file_seq")]
-    for part in (part for batch in batches for part in batch.to_pylist()):
-        file_seq, first_row = part["file_seq"], part["first_row"]
-        try:
-            filesystem, path = locate(part)
-            with pq.ParquetFile(path, filesystem=filesystem) as parquet:
-                for rows in parquet.iter_batches(row_groups=[part["group"]], columns=names):
-                    size = rows.num_rows
-                    values = [_cast(rows[name], schema.field(name)) for name in names]
-                    origin = [pa.repeat(file_seq, size), pa.arange(first_row, first_row + size)]
-                    yield pa.record_batch([*values, *origin, pa.nulls(size, "string")], schema)
-                    first_row += size
-        except _READ_ERRORS as error:
-            yield pa.RecordBatch.from_pylist([{"file_seq": file_seq, "damage": str(error)}], schema)
-
-
-def _cast(values: pa.Array, field: pa.Field) -> pa.Array:
-    if not pa.types.is_timestamp(values.type):
-        return values.cast(field.type)
-    utc_text = values.cast(pa.timestamp(values.type.unit)).cast(field.type)
-    if field.name == "modifiedOn":
-        return pc.replace_substring_regex(utc_text, r"\.0+$|(\.\d*[1-9])0+$", r"\1")
-    return pc.replace_substring_regex(utc_text, r"\.\d+$", "")
+            files = of_known_feeds(locations.select(*LOCATION).distinct())
+            files = files.withColumn("file_id", self.file_id())
+            (files, count), verdicts = pin_and_measure(files, F.count("*"), scratch), []
+            if merged and (record := merged(files)) is not None:
+                known = pin(files.join(record.select("file_id"), "file_id"), scratch)
+                verdicts.append(known.drop("file_id").withColumn("verdict", F.lit("ok")))
+                files = files.join(known, "file_id", "left_anti")
+
+            footers, deltas = self._footers(files, count, scratch), defaultdict(list)
+            for first in range(0, max(count, 1), FILES_PER_READ):
+                chunk = footers.where(F.col("file_seq").between(first, first + FILES_PER_READ - 1))
+                verdicts.append(pin(_verified(chunk), scratch))
+                reduced = reduce_files(verdicts[-1])
+                stored = concurrently(self.spark, lambda rows: pin(rows, scratch), reduced.values())
+                for feed, rows in zip(reduced, stored):
+                    deltas[feed].append(rows)
+            yield LandedFiles(union_by_name(*verdicts).drop("path", "read_schema"), deltas)
+
+    def _footers(self, files: DataFrame, count: int, scratch: str) -> DataFrame:
+        """The files' footer checks, numbered in landing order."""
+        staging = Folder(self.spark, scratch).qualified()
+        footers = pin(check_footers(self.root, files, count, staging), scratch)
+        order, looks = ["landed_ns", *LOCATION], {"file_seq": rows_before()}
+        numbered = look_around(footers, [], order, looks, longest=count).drop("landed_ns")
+        path = F.coalesce("path", F.concat(F.lit(self.root), self.file_id()))
+        return pin(numbered.withColumn("path", path), scratch)
+
+
+def reduce_files(files: DataFrame) -> dict[str, DataFrame]:
+    """By feed, the deltas of those of up to ``FILES_PER_READ`` checked files that are ok."""
+    numbers = F.broadcast(files.select(_comparable("path").alias("source"), "file_seq"))
+    return {
+        feed: _by_source(reduce_feed(feed, rows, ["source"], missing_price=None))
+        .join(numbers, "source")
+        .drop("source")
+        for feed, rows in _scan(files, skip_damage=False).items()
+    }
+
+
+def _verified(files: DataFrame) -> DataFrame:
+    """``files`` with their final verdicts. A damaged file gives fewer rows than its footer says."""
+    found = [
+        _by_source(file_faults(rows, feed, "source", read_all=True))
+        for feed, rows in _scan(files, skip_damage=True).items()
+    ]
+    if not found:
+        return files
+    read, verdict = F.zeroifnull("rows"), F.col("verdict")
+    is_damaged = read != F.col("row_count")
+    shortfall = F.format_string("only %s of its %s rows can be read", read, "row_count")
+    findings = {
+        "verdict": F.when(is_damaged, "damaged").when(F.isnotnull("fault"), "bad_value"),
+        "offenders": F.when(~is_damaged, F.col("faulty_columns")),
+        "error_text": F.when(is_damaged, shortfall).otherwise(F.col("fault")),
+    }
+    return (
+        files.withColumn("source", _comparable("path"))
+        .join(F.broadcast(union_by_name(*found)), "source", "left")
+        .withColumns({name: F.coalesce(finding, name) for name, finding in findings.items()})
+        .withColumn("row_count", F.when(verdict == "ok", F.col("row_count")))
+        .select(*files.columns)
+    )
+
+
+def _scan(files: DataFrame, skip_damage: bool) -> dict[str, DataFrame]:
+    """By feed, the rows of the files that are ok, in the feed's types and with their ``source``."""
+    paths, scans = defaultdict(list), defaultdict(list)
+    literal = F.regexp_replace("path", r"[\\*?\[\]{}]", r"\\$0")
+    sound = files.where("verdict = 'ok'").select("feed", "read_schema", literal)
+    for feed, schema, path in sound.collect():
+        paths[feed, schema].append(path)
+
+    def read(group: tuple[str, str]) -> DataFrame:
+        feed, schema = group
+        reader = files.sparkSession.read.option("ignoreCorruptFiles", skip_damage)
+        rows = reader.schema(schema).parquet(*paths[group], recursiveFileLookup=True)
+        origin = ["_metadata.file_path AS source", "_metadata.row_index AS row_id"]
+        return with_feed_types(rows.selectExpr(*FEED_SCHEMAS[feed].names, *origin), feed)
+
+    groups = sorted(paths)
+    for (feed, _), rows in zip(groups, concurrently(files.sparkSession, read, groups)):
+        scans[feed].append(rows)
+    return {feed: union_by_name(*parts) for feed, parts in scans.items()}
+
+
+def _by_source(rows: DataFrame) -> DataFrame:
+    """Spark reports a row's file as an encoded URI, in which a plus sign stands for itself."""
+    decoded = F.url_decode(F.replace("source", F.lit("+"), F.lit("%2B")))
+    return rows.withColumn("source", _comparable(decoded))
+
+
+def _comparable(path: Column | str) -> Column:
+    return F.regexp_replace(path, r"\A[^/]*/+", "")

@@ -23,7 +23,7 @@ def of_known_feeds(files: DataFrame) -> DataFrame:
 
 
 def check_files(listing: DataFrame) -> DataFrame:
-    """Whether each feed file can be merged, as the columns ``verdict`` and ``missing_names``.
+    """Whether each feed file can be merged, as ``verdict``, ``missing_names`` and ``error_text``.
 
     The verdict is ``unreadable``, ``missing_columns`` or ``ok``. Types and extra columns do not
     matter here, because the merge converts the former and ignores the latter.
@@ -35,8 +35,14 @@ def check_files(listing: DataFrame) -> DataFrame:
         .when(F.array_size(missing) > 0, "missing_columns")
         .otherwise("ok")
     )
+    lacking = F.concat(F.lit("the file lacks the columns: "), F.array_join(missing, ", "))
+    error = F.when(F.isnull("file_columns"), "the file's columns cannot be read")
     return of_known_feeds(listing).withColumns(
-        {"verdict": verdict, "missing_names": F.coalesce(missing, F.array())}
+        {
+            "verdict": verdict,
+            "missing_names": F.coalesce(missing, F.array()),
+            "error_text": error.when(F.array_size(missing) > 0, lacking),
+        }
     )
 
 

@@ -10,6 +10,10 @@ small index that names the folders of every table::
 A run that stops early has published nothing, so nobody reads what it wrote. Nothing published
 is ever overwritten or deleted, so earlier snapshots stay readable. A store takes one writer at a
 time.
+
+What a small batch costs does not follow a table's size. A table with a numeric key is stored in
+parts of bounded size, whose key ranges are in the index, and a batch rewrites only the parts that
+it touches. A log is sorted by the key that it is searched by, so a search skips most of it.
 """
 
 from __future__ import annotations
@@ -19,7 +23,8 @@ import logging
 import re
 import uuid
 from bisect import bisect_left
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection
 from contextlib import ExitStack
 from dataclasses import dataclass, field
 from typing import Any, NamedTuple
@@ -29,14 +34,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from matchledger.operators.conform import conform_schema, empty_table
+from matchledger.operators.upsert import union_by_name
 from matchledger.session import concurrently
 from matchledger.sources.filesystem import Folder
-from matchledger.sources.scratch import pin, temporary_folder
+from matchledger.sources.ranges import KeyRanges, part_rows
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 log = logging.getLogger(__name__)
 
-# A log in more folders than this is written anew as one, which keeps it quick to open.
-MAX_LOG_FOLDERS = 128
+# When more than this many folders of a log have been gathered equally often, they become one.
+# That keeps it quick to open, and a row is written again only a logarithmic number of times.
+MAX_LOG_FOLDERS = 15
+# Up to this many keys are handed to the scan of a log. A larger batch reads the whole key column.
+MAX_SEARCHED_KEYS = 2_000
 
 _INDEXES = "snapshots"
 _RUN_FOLDER = re.compile(r"v(\d+)-[0-9a-f]{8}")
@@ -88,6 +98,20 @@ class Snapshot:
         """The rows of ``table``, or None if none were ever written."""
         return self.read(table) if self.folders(table) else None
 
+    def statistics(self, table: str) -> dict[str, dict]:
+        """What the index says of each part of ``table``, such as its number of ``rows``."""
+        known = self.tables.get(table, {}).get("statistics", {})
+        return {part: known.get(part, {}) for part in self.folders(table)}
+
+    def search(self, table: str, rows: DataFrame) -> DataFrame | None:
+        """Like :meth:`get`, but a long log is narrowed towards the keys that ``rows`` have."""
+        entries, key = self.get(table), self.tables.get(table, {}).get("key")
+        size = sum(part.get("rows", 0) for part in self.statistics(table).values())
+        if key is None or size <= part_rows(self.store.spark):
+            return entries
+        keys = [value for (value,) in rows.select(key).distinct().take(MAX_SEARCHED_KEYS + 1)]
+        return entries if len(keys) > MAX_SEARCHED_KEYS else entries.where(F.col(key).isin(keys))
+
 
 class SnapshotStore:
     """The snapshots under one folder."""
@@ -169,7 +193,9 @@ def _index(number: int) -> str:
 class _Change(NamedTuple):
     rows: DataFrame
     kept_folders: dict[str, str]
-    partitioning: Partitioning | None = None
+    layout: Partitioning | KeyRanges | None = None
+    key: str | None = None
+    most_added: int | None = None
 
 
 class Draft(ExitStack):
@@ -189,29 +215,63 @@ class Draft(ExitStack):
         self._run = f"v{self.number:06d}-{uuid.uuid4().hex[:8]}"
         self._tables = dict(parent.tables)
         self._rows_written: dict[str, int] = {}
-        self._pending: dict[str, _Change] = {}
+        self._pending: dict[str, _Change | Callable[[], _Change]] = {}
         self._warnings: dict[str, str] = {}
 
     def hold(self, rows: DataFrame) -> DataFrame:
         """Compute rows that are used more than once, and keep them while the draft is open."""
-        return pin(rows, self.enter_context(temporary_folder(self._store.spark, "held")))
+        return pin(rows, self._scratch())
+
+    def hold_and_count(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """:meth:`hold`, also returning the number of rows."""
+        return pin_and_measure(rows, F.count("*"), self._scratch())
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole of ``table``."""
         self._pending[table] = _Change(rows, {})
 
-    def append(self, table: str, rows: DataFrame) -> None:
-        """Add ``rows`` to the log ``table``."""
-        self._pending[table] = _Change(rows, self.parent.folders(table))
+    def append(self, table: str, rows: DataFrame, key: str | None = None) -> None:
+        """Add ``rows`` to the log ``table``, which will be searched by the column ``key``."""
+        self._pending[table] = _Change(rows, self.parent.folders(table), key=key)
 
-    def append_now(self, table: str, rows: DataFrame) -> DataFrame:
+    def append_now(self, table: str, rows: DataFrame, key: str | None = None) -> DataFrame:
         """Append to a log at once and return the new rows as stored.
 
         Whatever is then made from them agrees with the log, even if tasks are run again.
         """
-        self._write(table, _Change(rows, self.parent.folders(table)))
+        self._write(table, _Change(rows, self.parent.folders(table), key=key))
         return self._so_far().read(table, [self._run])
 
+    def replace_ranges(
+        self,
+        table: str,
+        rows: DataFrame,
+        ranges: KeyRanges,
+        touched: Collection[str],
+        most_added: int | None = None,
+    ) -> None:
+        """Put ``rows``, at most ``most_added`` more than before, in place of ``touched`` parts."""
+        kept = self._without(table, touched)
+        self._pending[table] = _Change(rows, kept, ranges, most_added=most_added)
+
+    def fold_in(
+        self,
+        table: str,
+        changes: DataFrame,
+        ranges: KeyRanges,
+        combine: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        """Rewrite the parts that ``changes`` touch; ``combine`` makes one row of a key's two."""
+
+        def folded() -> _Change:
+            rows, count = self.hold_and_count(changes)
+            touched = ranges.touched(self.parent.statistics(table), rows) if count else set()
+            if touched:
+                rows = combine(union_by_name(rows, self.parent.read(table, touched)))
+            return _Change(rows, self._without(table, touched), ranges, most_added=count)
+
+        self._pending[table] = folded
+
     def replace_partitions(
         self,
         table: str,
@@ -222,9 +282,7 @@ class Draft(ExitStack):
         """Replace the partitions that ``rows`` fall in, and drop those ``superseded``."""
         if partitioning.name in rows.columns:
             raise ValueError(f"{partitioning.name!r} is already a column of {table!r}")
-        folders = self.parent.folders(table)
-        kept = {part: folder for part, folder in folders.items() if part not in superseded}
-        self._pending[table] = _Change(rows, kept, partitioning)
+        self._pending[table] = _Change(rows, self._without(table, superseded), partitioning)
 
     def warn_about(self, table: str, what: str) -> None:
         """On publishing, log a warning of the form "<count> <what>" if ``table`` gains rows."""
@@ -233,7 +291,12 @@ class Draft(ExitStack):
     def write(self) -> None:
         """Write the changes made so far, as concurrent Spark jobs, without publishing them."""
         pending, self._pending = self._pending, {}
-        concurrently(self._store.spark, lambda name: self._write(name, pending[name]), pending)
+
+        def write(table: str) -> None:
+            change = pending[table]
+            self._write(table, change() if callable(change) else change)
+
+        concurrently(self._store.spark, write, pending)
 
     def publish(self) -> Snapshot:
         """Write and publish the snapshot; if it would change nothing, return the parent."""
@@ -250,35 +313,68 @@ class Draft(ExitStack):
                 log.warning("%d %s; see %s in snapshot %d", count, what, table, self.number)
         return self._so_far()
 
+    def _scratch(self) -> str:
+        return self.enter_context(temporary_folder(self._store.spark, "held"))
+
+    def _without(self, table: str, parts: Collection[str]) -> dict[str, str]:
+        return {own: path for own, path in self.parent.folders(table).items() if own not in parts}
+
     def _so_far(self) -> Snapshot:
         return Snapshot(self._store, self.number, self._tables, self.facts, self._rows_written)
 
     def _write(self, table: str, change: _Change) -> None:
-        rows, kept_folders, partitioning = change
+        rows, kept_folders, layout, key, most_added = change
         if kept_folders:
             # Older folders will be read with the new schema, which may therefore only add columns.
             conform_schema(rows, self.parent.schema(table))
-        folder, written = f"{self._run}/{table}", Observation()
-        by = [partitioning.name] if partitioning else []
-        if partitioning:
+        folder, before = f"{self._run}/{table}", self.parent.statistics(table)
+        if isinstance(layout, KeyRanges):
+            path = self._store.folder.uri(folder)
+            files = layout.write(rows, path, before, kept_folders, most_added)
+            statistics = {f"{folder}/{name}": known for name, known in files.items()}
+            parts = {part: part for part in statistics}
+            count = sum(known["rows"] for known in statistics.values())
+        elif layout:
             # Rebalancing gives each partition few, well-sized files and splits an outsized one.
-            rows = rows.withColumn(*partitioning).hint("rebalance", *by)
-        counted = rows.observe(written, F.count("*").alias("rows"))
-        counted.write.partitionBy(*by).parquet(self._store.folder.uri(folder))
-
-        self._rows_written[table] = written.get["rows"]
-        if partitioning:
+            dealt = rows.withColumn(*layout).hint("rebalance", layout.name)
+            count, statistics = self._write_counted(dealt, folder, layout.name), {}
             names = self._store.folder.names(folder)
-            parts = {name: f"{folder}/{name}" for name in names if name.startswith(f"{by[0]}=")}
+            parts = {own: f"{folder}/{own}" for own in names if own.startswith(f"{layout.name}=")}
         else:
-            parts = {self._run: folder} if self._rows_written[table] else {}
-        schema = change.rows.schema.toNullable().jsonValue()
-        self._tables[table] = {"schema": schema, "by": by, "folders": kept_folders | parts}
+            count = self._write_counted(rows.sortWithinPartitions(key) if key else rows, folder)
+            parts = {self._run: folder} if count else {}
+            statistics = dict.fromkeys(parts, {"rows": count, "gathered": 0})
+        self._rows_written[table] = count
+        self._tables[table] = {
+            "schema": rows.schema.toNullable().jsonValue(),
+            "key": key,
+            "folders": kept_folders | parts,
+            "statistics": {part: before[part] for part in kept_folders} | statistics,
+        }
+
+    def _write_counted(self, rows: DataFrame, folder: str, *by: str) -> int:
+        written = Observation()
+        counted = rows.observe(written, F.count("*").alias("rows"))
+        counted.write.partitionBy(*by).parquet(self._store.folder.uri(folder))
+        return written.get["rows"]
 
     def _gather_long_logs(self) -> None:
-        """A scan packs small files into full partitions, so this needs no shuffle."""
         for table, entry in self._tables.items():
-            if not entry["by"] and len(entry["folders"]) > MAX_LOG_FOLDERS:
-                folder = f"{self._run}/{table}.gathered"
-                self._so_far().read(table).write.parquet(self._store.folder.uri(folder))
-                self._tables[table] = entry | {"folders": {self._run: folder}}
+            statistics, peers = entry.get("statistics", {}), defaultdict(list)
+            for part, known in statistics.items():
+                if "gathered" in known:
+                    peers[known["gathered"]].append(part)
+            crowded = [times for times, parts in peers.items() if len(parts) > MAX_LOG_FOLDERS]
+            if not crowded:
+                continue
+            parts, folder = peers[min(crowded)], f"{self._run}/{table}.gathered"
+            rows = self._so_far().read(table, parts)
+            rows = rows.orderBy(entry["key"]) if entry["key"] else rows
+            rows.write.parquet(self._store.folder.uri(folder))
+            size = sum(statistics[part]["rows"] for part in parts)
+            facts = {"rows": size, "gathered": min(crowded) + 1}
+            others = [part for part in entry["folders"] if part not in parts]
+            self._tables[table] = entry | {
+                "folders": {part: entry["folders"][part] for part in others} | {folder: folder},
+                "statistics": {part: statistics[part] for part in others} | {folder: facts},
+            }

@@ -4,24 +4,21 @@ The streams carry locations, not feed rows, so one query is the only writer for
 a bad file cannot fail a batch. The table is the only state. Nothing expires or is dropped as late.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchledger.notifications.attempts import MAX_ATTEMPTS
-from matchledger.notifications.triage import FAILED, PROCESSED
 from matchledger.plans.handler import prepare_messages
-from matchledger.plans.ingest import in_landing_order
 from matchledger.plans.match_table import MatchTable
+from matchledger.plans.sweep import prepare_attempts, sweep_landing_area
 from matchledger.sources.feeds import FeedSource
+from matchledger.sources.landing import LandingArea
 from matchledger.sources.listing import LOCATION, of_known_feeds
 from matchledger.sources.snapshots import Draft
 from matchledger.streaming.sink import publish_batches
 
-FILE_ATTEMPTS = "file_attempts"
-WAITING_FILES = "waiting_files"
-DEAD_FILES = "dead_files"
-
 
 def follow_queue(
     messages: DataFrame,
@@ -34,7 +31,8 @@ def follow_queue(
 ) -> StreamingQuery:
     """Run the queue handler on every batch of a stream of messages.
 
-    Each snapshot has the table, the log of ``deliveries`` and the ``dead_letters``.
+    Each snapshot has the table, the log of ``deliveries``, the report on the queue's ``batches``,
+    which may span several of the stream's, and the ``dead_letters``.
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
@@ -59,35 +57,29 @@ def follow_landing_area(
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        _merge_landed(table, draft, batch, source, max_attempts)
+        prepare_attempts(table, draft, batch, source, max_attempts)
 
     feed_files = of_known_feeds(locations).select(*LOCATION)
     return publish_batches(feed_files, table, checkpoint, step, interval)
 
 
-def _merge_landed(
-    table: MatchTable, draft: Draft, landed: DataFrame, source: FeedSource, max_attempts: int
-) -> None:
-    due = landed.withColumn("attempt_no", F.lit(0))
-    if (waiting := draft.parent.get(WAITING_FILES)) is not None:
-        due = due.unionByName(waiting.select(*due.columns))
-    due = due.groupBy(*LOCATION).agg((F.max("attempt_no") + 1).alias("attempt_no"))
-
-    feeds = draft.enter_context(source.fetch(due))
-    verdict = F.coalesce("verdict", F.lit("missing_file"))
-    judged = due.join(feeds.checked_files(), LOCATION, "left").select(
-        *due.columns,
-        "feed",
-        "file_seq",
-        F.when(verdict == "ok", PROCESSED).otherwise(FAILED).alias("outcome"),
-        F.when(verdict != "ok", verdict).alias("reason"),
-        F.current_timestamp().alias("attempted_at"),
-        F.lit(draft.number).alias("snapshot_no"),
-    )
-    attempts = draft.append_now(FILE_ATTEMPTS, judged)
-    failed, exhausted = F.col("outcome") == FAILED, F.col("attempt_no") >= max_attempts
-    table.merge(draft, feeds, in_landing_order(attempts.where(~failed)))
-    draft.replace(WAITING_FILES, attempts.where(failed & ~exhausted))
-    dead = attempts.where(failed & exhausted).withColumnRenamed("attempted_at", "dead_at")
-    draft.append(DEAD_FILES, dead)
-    draft.warn_about(DEAD_FILES, "files used up their attempts")
+def watch_landing_area(
+    area: LandingArea,
+    checkpoint: str,
+    table: MatchTable,
+    interval: str,
+    buckets: Sequence[str] | None = None,
+    max_attempts: int = MAX_ATTEMPTS,
+) -> StreamingQuery:
+    """Run :func:`sweep_landing_area` at every ``interval``, such as ``"30 seconds"``.
+
+    Spark's file source would hide some files and remember all others on the driver, so this stream
+    only supplies the beat.
+    """
+
+    def sweep(beat: DataFrame, batch_id: int) -> None:
+        sweep_landing_area(table, area, buckets, max_attempts)
+
+    beats = table.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1)
+    writer = beats.writeStream.foreachBatch(sweep).trigger(processingTime=interval)
+    return writer.start(checkpointLocation=checkpoint)

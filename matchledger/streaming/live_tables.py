@@ -2,30 +2,28 @@
 
 Nothing may be dropped as late, so no watermark could ever release Spark's own state, and that state
 would be a second copy of the table. Instead each batch is reduced on its own and combined with the
-stored rows of just the partitions it touches.
+stored rows of just the parts it touches.
 
 Every job takes the stream, its checkpoint location, the store to publish in and, to keep running,
 an ``interval``; see :func:`matchledger.streaming.sink.publish_batches`.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from matchledger.functions.columns import all_present
 from matchledger.functions.picks import earliest
-from matchledger.functions.times import DAY, HOUR, period_start
+from matchledger.functions.times import HOUR, period_start
 from matchledger.notifications.attempts import ATTEMPT_COLUMNS, MAX_ATTEMPTS, message_states
 from matchledger.notifications.parsing import has_location, parse_notifications
 from matchledger.operators.joins import history_of, unseen
 from matchledger.operators.reduce import latest_rows
 from matchledger.plans import deltas
-from matchledger.plans.match_table import match_stripes
 from matchledger.schema import FEEDS
+from matchledger.sources.ranges import KeyRanges
 from matchledger.sources.scratch import pin
-from matchledger.sources.snapshots import Draft, Partitioning, SnapshotStore
+from matchledger.sources.snapshots import Draft, SnapshotStore
 from matchledger.streaming.sink import publish_batches
 
 BET_TOTALS = "bet_totals"
@@ -36,8 +34,6 @@ NEW_FILES = "new_files"
 MESSAGE_STATES = "message_states"
 SEEN_ATTEMPTS = "seen_attempts"
 
-_WEEK_SLOTS = 256
-
 
 def keep_bet_totals(
     bets: DataFrame, checkpoint: str, store: SnapshotStore, interval: str | None = None
@@ -46,7 +42,7 @@ def keep_bet_totals(
 
     def step(draft: Draft, batch: DataFrame) -> None:
         totals = deltas.bet_totals(batch.where(F.isnotnull("MatchId")), per=())
-        _fold_in(draft, BET_TOTALS, totals, match_stripes(), lambda rows: _add_up(rows, "MatchId"))
+        draft.fold_in(BET_TOTALS, totals, _by_match(), lambda rows: _add_up(rows, "MatchId"))
 
     return publish_batches(bets, store, checkpoint, step, interval, idempotent=False)
 
@@ -63,7 +59,7 @@ def keep_latest_matches(
         keyed = batch.where(F.isnotnull("matchId"))
         versions = deltas.latest_match(keyed, per=(), keep=deltas.VERSION_ORDER)
         versions = versions.withColumnRenamed("modifiedOn", "ModifiedOn")
-        _fold_in(draft, LATEST_MATCHES, versions, match_stripes(), newest)
+        draft.fold_in(LATEST_MATCHES, versions, _by_match(), newest)
 
     return publish_batches(results, store, checkpoint, step, interval)
 
@@ -84,7 +80,7 @@ def keep_open_close_prices(
 
     def step(draft: Draft, batch: DataFrame) -> None:
         landmarks = deltas.odds_landmarks(batch.where(F.isnotnull("matchId")), per=())
-        _fold_in(draft, OPEN_CLOSE_PRICES, spelt_out(landmarks), match_stripes(), combine)
+        draft.fold_in(OPEN_CLOSE_PRICES, spelt_out(landmarks), _by_match(), combine)
 
     return publish_batches(odds, store, checkpoint, step, interval)
 
@@ -115,7 +111,7 @@ def keep_hourly_turnover(
         by_match = deltas.bet_totals(placed, per=["hour_start"]).join(leagues, "MatchId", "left")
         turnover = F.col("TurnOver_SGD").alias("turnover")
         hours = add_up(by_match.select("LeagueId", "hour_start", "bet_rows", turnover))
-        _fold_in(draft, HOURLY_TURNOVER, hours, _weeks("hour_start"), add_up)
+        draft.fold_in(HOURLY_TURNOVER, hours, _by_time("hour_start"), add_up)
 
     return publish_batches(bets, store, checkpoint, step, interval, idempotent=False)
 
@@ -134,7 +130,9 @@ def keep_new_files(
             .agg(earliest(delivery, ["delivery_id"]).alias("first"))
             .select(*file, "feed", "first.*")
         )
-        draft.append(NEW_FILES, unseen(draft.hold(named), draft.parent.get(NEW_FILES), file))
+        named = draft.hold(named)
+        new = unseen(named, draft.parent.search(NEW_FILES, named), file)
+        draft.append(NEW_FILES, new, key="decoded_key")
 
     return publish_batches(messages, store, checkpoint, step, interval)
 
@@ -153,41 +151,34 @@ def keep_message_states(
     """
 
     def step(draft: Draft, batch: DataFrame) -> None:
-        seen = draft.parent.get(SEEN_ATTEMPTS)
-        lines = draft.append_now(SEEN_ATTEMPTS, unseen(batch.distinct(), seen, ["attempt_id"]))
+        lines, count = draft.hold_and_count(batch.distinct())
+        seen = draft.parent.search(SEEN_ATTEMPTS, lines)
         if seen is None:
-            states, touched = message_states(lines, max_attempts), []
+            states, touched = message_states(lines, max_attempts), set()
         else:
-            history = draft.hold(lines.unionByName(history_of(seen, lines, ["messageId"])))
-            # A state is dated by one of the message's attempts, so it can only lie in their weeks.
-            touched = _weeks("attempted_at").partitions_of(history)
+            earlier = draft.hold(history_of(seen, lines, ["messageId"]))
+            history = lines.unionByName(earlier)
+            # A state is dated by one of the message's attempts, so it can only lie in their parts.
+            parts = draft.parent.statistics(MESSAGE_STATES)
+            touched = _by_time("attempted_at").touched(parts, history)
             stored = draft.parent.read(MESSAGE_STATES, touched)
             others = stored.join(lines.select("messageId").distinct(), "messageId", "left_anti")
             states = message_states(history, max_attempts).unionByName(others)
-        draft.replace_partitions(MESSAGE_STATES, states, _weeks("state_at"), touched)
+            lines = lines.join(earlier, "attempt_id", "left_anti")
+        draft.append(SEEN_ATTEMPTS, lines, key="messageId")
+        draft.replace_ranges(MESSAGE_STATES, states, _by_time("state_at"), touched, count)
 
     return publish_batches(attempts.select(*ATTEMPT_COLUMNS), store, checkpoint, step, interval)
 
 
-def _fold_in(
-    draft: Draft,
-    table: str,
-    changes: DataFrame,
-    partitioning: Partitioning,
-    combine: Callable[[DataFrame], DataFrame],
-) -> None:
-    """Rewrite the partitions that ``changes`` touch; ``combine`` makes one row of a key's two."""
-    if draft.parent.folders(table):
-        touched = partitioning.partitions_of(draft.hold(changes))
-        changes = combine(draft.parent.read(table, touched).unionByName(changes))
-    draft.replace_partitions(table, changes, partitioning)
-
-
 def _add_up(rows: DataFrame, *keys: str) -> DataFrame:
     sums = (F.sum(name).alias(name) for name in rows.columns if name not in keys)
     return rows.groupBy(*keys).agg(*sums)
 
 
-def _weeks(time: str) -> Partitioning:
-    """Partitions by week. The numbers wrap, so that stray times cannot make ever more of them."""
-    return Partitioning("week", F.pmod(F.floor(F.unix_seconds(time) / (7 * DAY)), _WEEK_SLOTS))
+def _by_match() -> KeyRanges:
+    return KeyRanges(F.col("MatchId"))
+
+
+def _by_time(time: str) -> KeyRanges:
+    return KeyRanges(F.unix_seconds(time))

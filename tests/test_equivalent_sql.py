@@ -7,6 +7,7 @@ import pytest
 
 from matchledger.catalog import all_queries
 from matchledger.operators.ordered import MIN_BLOCK_ROWS
+from matchledger.sources.ranges import PART_ROWS
 from matchledger.sql import equivalent_sql
 from tests.awkward import awkward_rows, write_data_folder
 from tests.compare import assert_same_table, run_sql
@@ -16,11 +17,13 @@ QUERIES = {name: query for name, query in all_queries().items() if equivalent_sq
 
 @pytest.fixture(scope="module", params=["sf0.001", "awkward"])
 def data_dir(request, spark, data_root, tmp_path_factory) -> Iterator[str]:
-    """The awkward tables are run with their busy groups cut into many blocks."""
+    """The awkward tables are run with their busy groups cut into blocks, and stored in parts."""
     if request.param == "awkward":
         spark.conf.set(MIN_BLOCK_ROWS, 8)
+        spark.conf.set(PART_ROWS, 8)
         yield write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
         spark.conf.unset(MIN_BLOCK_ROWS)
+        spark.conf.unset(PART_ROWS)
     else:
         yield str(data_root / request.param)
 

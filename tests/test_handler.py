@@ -63,7 +63,12 @@ def test_files_merge_once_in_delivery_order_and_recovery_adds_the_rest(make, tab
 
     assert [handle_messages(table, messages, feeds).number for _ in range(2)] == [1, 1]
     assert_same_rows(table.matches().select("HomeId", "TurnOver_SGD"), [(1, 1.0)])
-    assert_same_rows(table.read(BATCHES), [(1, 6, 5, 1, ["m1"]), (2, 1, 0, 1, ["m6"])])
+    batches = [
+        (1, 6, 5, 1, 3, [1], ["m1"], ["unreadable"]),
+        (2, 1, 0, 1, 0, [6], ["m6"], ["bad_body"]),
+    ]
+    assert_same_rows(table.read(BATCHES), batches)
+    assert table.read(DELIVERIES).where("error_text != ''").count() == 2
     assert table.read(DELIVERIES).count() == 7 and table.read(DEAD_LETTERS).isEmpty()
 
     assert [recover_missed_files(table, feeds.listing, feeds).number for _ in range(2)] == [2, 2]

@@ -2,12 +2,12 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from matchledger.audits.rows import save_rejected_rows
-from matchledger.plans import match_table
 from matchledger.plans.ingest import (
     QUARANTINED_FILES,
     QUARANTINED_ROWS,
@@ -17,9 +17,10 @@ from matchledger.plans.ingest import (
 )
 from matchledger.plans.match_table import MATCHES, MERGED_FILES, UNKEYED_ROWS, MatchTable
 from matchledger.schema import BETS, FEEDS, MATCH_SCHEMA, ODDS, RESULTS
-from matchledger.sources.feeds import FeedTables
+from matchledger.sources.feeds import FeedTables, read_export
+from matchledger.sources.ranges import PART_ROWS
 from tests.awkward import awkward_rows
-from tests.builders import bet, columns_of, listed, result, tick
+from tests.builders import arrow_table, bet, columns_of, listed, result, tick
 from tests.compare import assert_same_rows
 from tests.one_by_one import files_by_number, merge_files
 
@@ -38,7 +39,7 @@ def turnover(table: MatchTable, number: int | None = None):
 def test_increments_equal_one_run_even_with_too_many_files_to_broadcast(
     spark, make, tmp_path, monkeypatch, short_blocks
 ):
-    monkeypatch.setattr(match_table, "MAX_BROADCAST_FILES", 0)
+    monkeypatch.setattr("matchledger.sources.feeds.MAX_BROADCAST_FILES", 0)
     tables = awkward_rows(seed=5)
     table = seeded(spark, tmp_path, make("match_summary", tables["match_summary"]))
     feeds = make.feeds(**{feed: tables[feed] for feed in FEEDS})
@@ -72,14 +73,30 @@ def test_a_stopped_run_is_never_read_and_can_be_run_again(make, table, tmp_path)
     assert_same_rows(table.read(MERGED_FILES).select("file_seq", "snapshot_no"), [(1, 1), (2, 2)])
 
 
-def test_other_stripes_are_rewritten_only_to_zero_their_totals(make, table):
-    ingest(table, FeedTables({RESULTS: make(RESULTS, [result(1, 1, FAR_MATCH, "")])}))
-    assert_same_rows(turnover(table), [(FAR_MATCH, None)])
+def test_other_parts_are_rewritten_only_to_zero_their_totals(make, table, settings):
+    settings({PART_ROWS: 1})
+    versions = [result(1, 1, 7, ""), result(1, 2, FAR_MATCH, "")]
+    ingest(table, FeedTables({RESULTS: make(RESULTS, versions)}))
+    assert_same_rows(turnover(table), [(FAR_MATCH, None), (7, None)])
     zeroed = ingest(table, FeedTables({BETS: make(BETS, [bet(2, 7, 1.0, Status="VOID")])}))
-    assert_same_rows(turnover(table), [(FAR_MATCH, 0.0)])
+    assert_same_rows(turnover(table), [(FAR_MATCH, 0.0), (7, 0.0)])
     added = ingest(table, FeedTables({BETS: make(BETS, [bet(3, 7, 1.0)])}))
     assert_same_rows(turnover(table), [(FAR_MATCH, 0.0), (7, 1.0)])
-    assert zeroed.folders(MATCHES).items() < added.folders(MATCHES).items()
+    assert len(zeroed.folders(MATCHES).items() & added.folders(MATCHES).items()) == 1
+
+
+@pytest.mark.parametrize("matches", [200, 2000])
+def test_one_bet_rewrites_one_part_whatever_the_size_of_the_table(
+    spark, make, tmp_path, settings, matches
+):
+    settings({PART_ROWS: 100})
+    rows = [{"MatchId": own, "TurnOver_SGD": 1.0, "Winlost_SGD": 1.0} for own in range(matches)]
+    table = seeded(spark, tmp_path, make("match_summary", rows))
+    ingest(table, make.feeds())
+    snapshot = ingest(table, FeedTables({BETS: make(BETS, [bet(1, 150, 5.0)])}))
+    assert snapshot.rows_written[MATCHES] == 100
+    totals = table.matches().agg(F.count("*"), F.sum("TurnOver_SGD"))
+    assert_same_rows(totals, [(matches, matches + 5.0)])
 
 
 def test_null_ids_are_set_aside_and_extra_columns_kept(spark, make, tmp_path, caplog):
@@ -139,6 +156,16 @@ def test_a_file_with_a_bad_amount_is_quarantined_whole_and_once(make, table):
     assert_same_rows(turnover(table), [(7, 5.0)])
 
 
+def test_a_tie_between_the_parts_of_an_export_goes_to_the_later_path(spark, table, tmp_path):
+    (tmp_path / "export").mkdir()
+    for name, homes in {"b": [3], "a": [1, 2]}.items():
+        rows = arrow_table(RESULTS, [result(0, 0, 7, "", homeId=home) for home in homes])
+        pq.write_table(rows.drop_columns("row_id"), tmp_path / "export" / f"{name}.parquet")
+    export = read_export(spark, str(tmp_path / "export"))
+    ingest(table, FeedTables.of_exports({RESULTS: export}, "in parts"))
+    assert table.matches().first().HomeId == 3
+
+
 def test_unsound_files_are_stored_with_their_location(make, table):
     files = [listed(BETS, 1), listed(BETS, 2, file_columns=None), listed(ODDS, 3)]
     files[2]["file_columns"] = columns_of(ODDS)[2:]

@@ -1,6 +1,8 @@
 """Real Parquet files in a landing area. They are made up, and some are corrupt on purpose."""
 
+import math
 import os
+import time
 from datetime import date
 from decimal import Decimal
 from pathlib import Path
@@ -11,14 +13,16 @@ import pytest
 
 from matchledger.cli import main
 from matchledger.plans.handler import DELIVERIES, handle_messages
-from matchledger.plans.ingest import MISSED_FILES
-from matchledger.schema import BETS, RESULTS
+from matchledger.plans.ingest import MISSED_FILES, QUARANTINED_FILES, REFUSED_FILES
+from matchledger.plans.sweep import DEAD_FILES, FILE_ATTEMPTS, WAITING_FILES
+from matchledger.schema import BETS, ODDS, RESULTS
+from matchledger.sources import landing, objects
 from matchledger.sources.landing import LandingArea
 from matchledger.sources.scratch import CHECKPOINT_DIR
-from matchledger.streaming.consolidation import DEAD_FILES, FILE_ATTEMPTS, WAITING_FILES
+from matchledger.streaming.consolidation import watch_landing_area
 from tests.awkward import awkward_rows
 from tests.builders import BUCKET, arrow_table, at, bet, body_for, key_of, message, result, tick
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, plan_of
 from tests.one_by_one import files_by_number, merge_files
 
 
@@ -52,14 +56,22 @@ def announce(spark, make, root, table):
     return handle
 
 
+def retyped(rows: pa.Table, name: str, values: pa.Array) -> pa.Table:
+    return rows.drop_columns(name).append_column(name, values)
+
+
 def one_bet(stake) -> pa.Table:
-    rows = arrow_table(BETS, [bet(0, 7, None)]).drop_columns("Actual_Stake")
-    return rows.append_column("Actual_Stake", [[stake]])
+    return retyped(arrow_table(BETS, [bet(0, 7, None)]), "Actual_Stake", pa.array([stake]))
 
 
-def test_landed_files_merge_as_one_at_a_time(land, announce, table):
+def test_landed_files_merge_as_one_at_a_time(land, announce, table, monkeypatch):
+    monkeypatch.setattr(landing, "FILES_PER_READ", 25)
     files = files_by_number(awkward_rows(seed=6))
-    keys = [f"book/{feed}/é [{number}]+100%:.parquet" for number, (feed, _) in enumerate(files)]
+    names = ["é [#]+100%:.parquet", "x=1/é [#]+100%20{a,b}*?\\", "_in/#", "_#", ".#"]
+    keys = [
+        f"book/{feed}/{names[number % 5]}".replace("#", str(number))
+        for number, (feed, _) in enumerate(files)
+    ]
     for key, (feed, rows) in zip(keys, files):
         content = arrow_table(feed, sorted(rows, key=lambda row: row.get("row_id", 0)))
         content = content.drop_columns([name for name in ("row_id",) if feed != BETS])
@@ -99,7 +111,7 @@ def test_each_file_has_its_own_types_and_a_bad_one_fails_alone(spark, land, anno
 
     expected = {key: reason for key, (_, reason) in contents.items()}
     expected |= {"book/bets/damaged": "bad_file", "book/bets/absent": "missing_file"}
-    expected |= {"book/bets/" + "long" * 200: "bad_file", "book/bets/\0": "bad_file"}
+    expected |= {"book/bets/" + "long" * 200: "missing_file", "book/bets/\0": "missing_file"}
     assert announce(expected) == expected
     (match,) = table.matches().collect()
     assert (match.TurnOver_SGD, match.FirstOddsId, match.FirstOdds1) == (2.75, 50_000_000_002, 1.1)
@@ -127,7 +139,7 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     main(follow, spark)
     assert_same_rows(table.matches().select("HomeId", "TurnOver_SGD"), [(1, 3.0)])
     dead = table.read(DEAD_FILES).select("object_key", "attempt_no", "reason")
-    assert_same_rows(dead, [(key_of(BETS, 2), 2, "unreadable")])
+    assert_same_rows(dead, [(key_of(BETS, 2), 2, "not_parquet")])
     assert "1 files used up their attempts" in caplog.text
     assert table.read(FILE_ATTEMPTS).count() == 7 and table.read(WAITING_FILES).isEmpty()
     with pytest.raises(SystemExit, match="has dead letters"):
@@ -138,3 +150,79 @@ def test_watching_retries_a_failed_file_until_it_is_repaired_or_dead(
     main(["recover", *area], spark)
     assert_same_rows(table.read(MISSED_FILES).select("object_key"), [(key_of(BETS, 2),)])
     assert_same_rows(table.matches().select("TurnOver_SGD"), [(7.0,)])
+
+
+@pytest.mark.parametrize(
+    ("command", "log"), [("follow-folder", FILE_ATTEMPTS), ("recover", REFUSED_FILES)]
+)
+def test_only_leftovers_are_passed_over(spark, land, root, table, monkeypatch, command, log):
+    monkeypatch.setattr(objects, "_FOLDERS_PER_TASK", 1)
+    stakes = {"a.parquet": 1.0, "_b.parquet": 10.0, "_resend/c.parquet": 100.0}
+    stakes |= dict.fromkeys(["_temporary/0/d.parquet", "_SUCCESS", "x/.e.crc"], 1000.0)
+    for name, stake in stakes.items():
+        land(f"book/bets/{name}", one_bet(stake))
+    land("book/bets/nothing.parquet", b"")
+    main([command, "--table", table.path, "--landing", str(root)], spark)
+    assert_same_rows(table.matches().select("TurnOver_SGD"), [(111.0,)])
+    failures = table.read(log).select("object_key", "error_text").dropna()
+    assert_same_rows(failures, [("book/bets/nothing.parquet", "the file has no bytes")])
+
+
+def test_a_lone_bad_file_becomes_a_dead_letter(spark, land, root, table, tmp_path):
+    land(key_of(BETS, 1), b"corrupt on purpose")
+    watch = watch_landing_area(LandingArea(spark, str(root)), f"{tmp_path}/beat", table, "1 second")
+    while watch.isActive and len(watch.recentProgress) < 4:
+        time.sleep(0.2)
+    watch.stop()
+    assert table.snapshot().number == 3
+    assert "magic bytes" in table.read(DEAD_FILES).first().error_text
+    with pytest.raises(SystemExit, match="has dead letters"):
+        main(["alerts", "--table", table.path], spark)
+
+
+def test_a_merged_file_is_not_opened_again(spark, make, land, root, table):
+    area, key = LandingArea(spark, str(root)), key_of(BETS, 1)
+    for number, content in enumerate([one_bet(1.0), b"overwritten"]):
+        land(key, content)
+        handle_messages(table, make("notifications", [message(number, body_for(key))]), area)
+    assert_same_rows(table.read(DELIVERIES).select("outcome"), [("processed",)] * 2)
+    assert_same_rows(table.matches().select("TurnOver_SGD"), [(1.0,)])
+
+
+def test_the_diagnosis_names_each_cause_and_its_columns(spark, land, root, table):
+    def scores(*values: str) -> pa.Table:
+        rows = arrow_table(RESULTS, [result(0, 0, None, "") for _ in values])
+        return retyped(rows, "htHomeScore", pa.array(values))
+
+    unpriced = arrow_table(ODDS, [tick(0, 1, 7, "", odds1=math.nan)])
+    in_nanoseconds = pa.array([0], pa.timestamp("ns"))
+    contents = {
+        "bets/1": retyped(one_bet("n/a"), "Winlost", pa.array([" 1"])),
+        "bets/2": one_bet(1.0).drop_columns(["Status", "MatchId"]),
+        "match_result/3": scores("1", "1.5"),
+        "match_result/superseded": scores("x", "1.0"),
+        "odds/not a number": unpriced,
+        "odds/narrow": retyped(unpriced, "betType", pa.array([11], "int8")),
+        "odds/precise": retyped(unpriced, "modifiedOn", in_nanoseconds),
+    }
+    for name, content in contents.items():
+        land(f"book/{name}", content)
+    main(["diagnose", "--store", table.path, "--landing", str(root)], spark)
+    assert_same_rows(
+        table.read(QUARANTINED_FILES).select("object_key", "verdict", "offenders"),
+        [
+            ("book/bets/1", "bad_value", ["Actual_Stake", "Winlost"]),
+            ("book/bets/2", "missing_columns", ["MatchId", "Status"]),
+            ("book/match_result/3", "bad_value", ["htHomeScore"]),
+        ],
+    )
+
+
+def test_sound_files_are_reduced_in_the_jvm_with_pushed_filters(spark, make, land):
+    path = str(land(key_of(BETS, 1), one_bet(1.0)))
+    file = BETS, "ok", 0, f"file:{path}", spark.read.parquet(path).schema.simpleString()
+    schema = "feed string, verdict string, file_seq int, path string, read_schema string"
+    files = make(schema, [file])
+    deltas = landing.reduce_files(files)[BETS]
+    assert_same_rows(deltas.select("MatchId", "TurnOver_SGD"), [(7, 1.0)])
+    assert "In(Status" in plan_of(deltas) and "Arrow" not in plan_of(deltas)

@@ -1,5 +1,8 @@
 """Loading tables, publishing snapshots and finding the shared folder."""
 
+import random
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +14,12 @@ from pyspark.sql import functions as F
 from matchledger.plans.compaction import compact_by_day, compacted_counts
 from matchledger.schema import BETS, MATCH_SCHEMA
 from matchledger.sources import snapshots
+from matchledger.sources.ranges import PART_ROWS, KeyRanges
 from matchledger.sources.scratch import CHECKPOINT_DIR, pin, shared_folder
 from matchledger.sources.snapshots import Partitioning, SnapshotStore
 from matchledger.sources.tables import load_or_empty
 from tests.builders import bet, listed
-from tests.compare import assert_same_rows, assert_same_table
+from tests.compare import assert_same_rows, assert_same_table, plan_of
 
 
 @pytest.fixture
@@ -112,6 +116,43 @@ def test_a_long_log_is_gathered_without_losing_rows(make, store, monkeypatch):
     assert_same_rows(store.read("log"), [(0,), (1,), (2,), (3,)])
 
 
+def test_gathering_leaves_old_folders_alone_and_a_search_reaches_the_scan(
+    make, store, monkeypatch, settings
+):
+    monkeypatch.setattr(snapshots, "MAX_LOG_FOLDERS", 2)
+    settings({PART_ROWS: 2})
+    for number in range(6):
+        with store.draft() as draft:
+            draft.append("log", make("n int", [(number,)]), key="n")
+            latest = draft.publish()
+    assert store.snapshot(3).folders("log").items() < latest.folders("log").items()
+    assert len(latest.folders("log")) == 2
+    found = latest.search("log", make("n int", [(1,), (4,), (9,)]))
+    assert_same_rows(found, [(1,), (4,)])
+    assert "PushedFilters: [In(n" in plan_of(found)
+
+
+def test_key_ranges_stay_ordered_and_bounded_as_a_table_grows(make, store, settings):
+    def add_up(rows):
+        return rows.groupBy("key", "kind").agg(F.sum("n").alias("n"))
+
+    settings({PART_ROWS: 3})
+    rng, totals = random.Random(0), Counter()
+    keys = [-(2**63), *range(30), *[12] * 10, 2**63 - 1]
+    for size in (40, 3, 0, 12, 4, 25):
+        batch = Counter((rng.choice(keys), rng.randrange(9)) for _ in range(size))
+        totals += batch
+        with store.draft() as draft:
+            rows = [(*own, n) for own, n in batch.items()]
+            changes = make("key bigint, kind int, n bigint", rows)
+            draft.fold_in("t", changes, KeyRanges(F.col("key")), add_up)
+            parts = draft.publish().statistics("t").values()
+        bounds = sorted((part["low"], part["high"]) for part in parts)
+        assert all(one[1] <= other[0] for one, other in pairwise(bounds))
+        assert max(part["rows"] for part in parts) <= 6
+    assert_same_rows(store.read("t"), [(*own, n) for own, n in totals.items()])
+
+
 def test_a_log_may_gain_columns_but_not_change_their_types(make, store):
     def append(rows):
         with store.draft() as draft:
@@ -136,6 +177,20 @@ def test_compacting_again_replaces_only_the_days_it_writes(make, store):
     assert list(Path(store.path).glob("*/bets/day=unknown/*.parquet"))
 
 
+def test_a_file_whose_day_changes_is_compacted_once(make, store):
+    rows = [bet(1, 7, 1.0), bet(2, 7, 1.0), bet(3, 7, 1.0)]
+    runs = [
+        (rows, [1], {"20240901": 1, "unknown": 2}),
+        (rows[:2], [1, 2], {"20240901": 2, "unknown": 1}),
+        (rows[:1], [], {"20240901": 1, "unknown": 2}),
+        (rows, [1, 2, 3], {"20240901": 3}),
+    ]
+    for offered, known, counts in runs:
+        listing = make("feed_files", [listed(BETS, number) for number in known])
+        snapshot = compact_by_day(store, {BETS: make(BETS, offered)}, listing)
+        assert dict(compacted_counts(snapshot).select("feed_day", "row_count").collect()) == counts
+
+
 def test_compacting_keeps_a_feeds_own_day_column(make, store):
     rows = make("file_seq bigint, day int, `a.b` int", [(1, 5, 6)])
     compacted = compact_by_day(store, {BETS: rows}, make("feed_files")).read(BETS).first()

@@ -8,7 +8,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from matchledger.notifications.attempts import dead_letters
-from matchledger.plans.handler import DEAD_LETTERS, DELIVERIES
+from matchledger.notifications.triage import batch_report
+from matchledger.plans.handler import BATCHES, DEAD_LETTERS, DELIVERIES
 from matchledger.plans.match_table import MATCHES, MatchTable
 from matchledger.schema import BETS, ODDS, RESULTS
 from matchledger.sources.feeds import FeedTables
@@ -119,6 +120,16 @@ def test_following_the_queue_logs_everything_once(spark, make, tmp_path, data_di
     dead = table.read(DEAD_LETTERS).select("messageId", "delivery_id").collect()
     assert ("doomed", 998) in dead
     assert_same_rows(dead_letters(attempts).select("messageId", "attempt_id"), dead)
+    assert_same_table(table.read(BATCHES).select(*batch_report(log).columns), batch_report(log))
+
+
+def test_a_live_table_reads_each_batch_once(make, tmp_path, store):
+    inbox = Inbox(make, tmp_path, BETS, partial(live.keep_bet_totals, store=store))
+    for _ in range(2):
+        inbox.put([bet(1, match, 1.0) for match in range(100)])
+        query = inbox.start()
+        query.awaitTermination()
+        assert query.lastProgress["numInputRows"] == 100
 
 
 def test_a_batch_that_stops_before_publishing_is_applied_once(make, tmp_path, store, monkeypatch):
