@@ -11,7 +11,8 @@ import numpy as np
 
 from matchledger.llm.arrays import owners_of
 
-_PRIOR_MASS = 3
+# The occurrences that are added to both sides of a ratio, and that make a feature common.
+_SMOOTHING, _COMMON = 3, 100
 # A feature of less relevance would be penalised to almost nothing, and is given no weight.
 _MIN_RELEVANCE = 0.05
 
@@ -97,12 +98,18 @@ def minimize(objective: Objective, point: np.ndarray, most_steps: int = 200) ->
     return point
 
 
-def _relevance(columns: np.ndarray, values: np.ndarray, levels: np.ndarray, count: int) -> np.ndarray:
-    """How much more of each feature's smoothed mass some level has than of features in general."""
-    # A feature's masses are scaled to average 1, so that they can be smoothed like counts.
-    masses = values.astype(float) ** 2
-    occurrences = np.bincount(columns)
-    masses *= (occurrences / np.maximum(np.bincount(columns, masses), 1e-300))[columns]
-    seen = np.bincount(columns * count + levels, masses, len(occurrences) * count).reshape(-1, count)
-    expected = occurrences[:, None] * (np.bincount(levels, minlength=count) + 1) / (len(levels) + count)
-    return np.log((seen + _PRIOR_MASS) / (expected + _PRIOR_MASS)).max(axis=1, initial=0) ** 2
+def _relevance(
+    columns: np.ndarray, values: np.ndarray, levels: np.ndarray, count: int
+) -> np.ndarray:
+    """How much more some level has of each feature than of features in general, on a log scale.
+
+    A rare feature is judged by where it occurs. A common one occurs at every level, so it is
+    judged by where its values are large.
+    """
+    occurrences, squares = np.bincount(columns), values.astype(float) ** 2
+    masses = squares * (occurrences / np.maximum(np.bincount(columns, squares), 1e-300))[columns]
+    masses[occurrences[columns] < _COMMON] = 1
+    seen = np.bincount(columns * count + levels, masses, len(occurrences) * count)
+    usual = (np.bincount(levels, minlength=count) + 1) / (len(levels) + count)
+    excess = (seen.reshape(-1, count) + _SMOOTHING) / (occurrences[:, None] * usual + _SMOOTHING)
+    return np.log(excess).max(axis=1, initial=0) ** 2
