@@ -139,5 +139,6 @@ def _splits(histogram: list[list[float]]) -> list[tuple[float, float, list[float
         gain = sum(own**2 / (weight + _RIDGE) for own, weight in sides)
         gain -= residual**2 / (curvature + _RIDGE)
         # Sums vary in their last digits from run to run, which must not decide a tie.
-        splits.append((float(f"{gain:.9g}"), edge, [own / (weight + _RIDGE) for own, weight in sides]))
+        gain = float(f"{gain:.9g}")
+        splits.append((gain, edge, [own / (weight + _RIDGE) for own, weight in sides]))
     return splits

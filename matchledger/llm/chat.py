@@ -33,7 +33,8 @@ def as_reply_chains(turns: DataFrame) -> DataFrame:
     Every row stays. Null turns come last, and equal turns are ordered by role and text.
     """
     order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
-    numbered = turns.select("conv_id", "role", "text", F.row_number().over(order).alias("message_id"))
+    number = F.row_number().over(order).alias("message_id")
+    numbered = turns.select("conv_id", "role", "text", number)
     return numbered.withColumns({"parent_id": F.col("message_id") - 1, "score": F.lit(0.0)})
 
 
@@ -62,8 +63,12 @@ def format_reply_trees(
         paths = (
             steps.join(links, "node")
             .groupBy("leaf")
-            .agg(F.avg("score").alias("score"), F.count("*").alias("length"), F.count("up").alias("ups"))
-            .where(F.col("ups") < F.col("length"))
+            .agg(
+                F.avg("score").alias("score"),
+                F.count("*").alias("length"),
+                F.bool_or(F.isnull("up")).alias("has_root"),
+            )
+            .where("has_root")
             .withColumns({"conv_id": F.col("leaf.conv_id"), "leaf_id": F.col("leaf.id")})
             .withColumn("rank", F.row_number().over(best_first))
         )
@@ -90,7 +95,8 @@ def texts_under(formatted: Column, spans: Column) -> Column:
     def cut(letters: Column) -> Column:
         def piece(span: Column) -> Column:
             start, length = span["start"] + 1, span["end"] - span["start"]
-            return unescape(F.array_join(F.slice(letters, start.cast("int"), length.cast("int")), ""))
+            chosen = F.slice(letters, start.cast("int"), length.cast("int"))
+            return unescape(F.array_join(chosen, ""))
 
         return F.transform(spans, piece)
 
@@ -123,7 +129,7 @@ def _steps_to_roots(links: DataFrame, scratch: str) -> DataFrame:
     """
     jumps = links.where(F.isnotnull("up")).select("node", "up")
     leaves = links.join(jumps.select(F.col("up").alias("node")), "node", "anti")
-    steps = [pin(leaves.select(F.col("node").alias("leaf"), "node", F.lit(0).alias("distance")), scratch)]
+    steps = [pin(leaves.selectExpr("node AS leaf", "node", "0 AS distance"), scratch)]
     sizes = links.groupBy("node.conv_id").count()
     stride, largest = 1, sizes.agg(F.max("count")).first()[0] or 0
     while stride < largest:
@@ -148,6 +154,7 @@ def _format_paths(steps: DataFrame, trained_role: str) -> DataFrame:
     turn = F.concat(F.lit(TURN_START), escape(role), F.lit(TEXT_START), text, F.lit(TURN_END))
     end = F.sum(F.length("turn")).over(from_root) - len(TURN_END)
     span = F.when(role == trained_role, F.struct(F.col("end") - F.length(text), "end"))
+    in_order = F.sort_array(F.collect_list(F.struct("end", "turn", span.alias("span"))))
     turns = (
         steps.withColumn("is_repeat", is_repeat)
         .where(~F.col("is_repeat"))
@@ -155,7 +162,7 @@ def _format_paths(steps: DataFrame, trained_role: str) -> DataFrame:
         .withColumn("turn", turn)
         .withColumn("end", end)
         .groupBy("leaf", "rank", "score")
-        .agg(F.sort_array(F.collect_list(F.struct("end", "turn", span.alias("span")))).alias("turns"))
+        .agg(in_order.alias("turns"))
     )
     return turns.select(
         "leaf.conv_id",

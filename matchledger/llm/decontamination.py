@@ -82,7 +82,7 @@ def cut_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
 
 
 def _combined(one: Column, other: Column) -> Column:
-    spans = [merged(F.concat(one[name], other[name])).alias(name) for name in ("word_spans", "spans")]
+    spans = [merged(F.concat(one[own], other[own])).alias(own) for own in ("word_spans", "spans")]
     item_ids = F.sort_array(F.array_union(one["item_ids"], other["item_ids"]))
     return F.struct(one["n_words"].alias("n_words"), *spans, item_ids.alias("item_ids"))
 

@@ -1,4 +1,4 @@
-"""An FM-index of one shard's symbols (Ferragina and Manzini, 2000), searched many phrases at once."""
+"""An FM-index of one shard (Ferragina and Manzini, 2000), searched for many phrases at once."""
 
 import numpy as np
 

@@ -10,12 +10,13 @@ from zlib import crc32
 
 # Tags that do not interrupt a block, that have no content, and whose content is not displayed.
 _INLINE = frozenset(
-    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark nobr "
-    "picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
+    "a abbr b bdi bdo big button cite code data del dfn em font i img input ins kbd label mark "
+    "nobr picture q rp rt ruby s samp small span strike strong sub sup time tt u var wbr".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _UNSEEN = frozenset(
-    "audio canvas iframe noscript object script select style svg template textarea title video".split()
+    "audio canvas iframe noscript object script select style svg template textarea title "
+    "video".split()
 )
 # Tags whose end may be left out, each with the tags that then end it. Any block ends a paragraph.
 _ENDED_BY = {

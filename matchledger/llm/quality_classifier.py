@@ -19,7 +19,7 @@ FEATURE_BITS = 20
 JUNK, TOXIC, CLEAN = range(3)
 
 _FEATURES = "buckets array<int>, values array<float>"
-# A word's shape keeps its punctuation, and has one character each for capitals, digits and the rest.
+# A word's shape keeps its punctuation, with one character each for capitals, digits and the rest.
 _SMALL = string.ascii_lowercase.encode() + bytes(range(128, 256))
 _SHAPES = bytes.maketrans(
     string.ascii_uppercase.encode() + string.digits.encode() + _SMALL,
@@ -77,7 +77,8 @@ class QualityClassifier:
         grades, levels = np.unique(rows["grade"].to_numpy(), return_inverse=True)
         weights, thresholds = np.zeros(2**FEATURE_BITS, np.float32), np.empty(0)
         if len(grades) > 1:
-            buckets, values = (rows[f"features.{own}"].combine_chunks() for own in ("buckets", "values"))
+            buckets = rows["features.buckets"].combine_chunks()
+            values = rows["features.values"].combine_chunks()
             used = buckets.flatten().dictionary_encode()
             offsets = arrays.offsets_of(buckets.value_lengths().to_numpy())
             columns = used.indices.to_numpy().astype(np.intp)

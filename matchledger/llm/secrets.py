@@ -123,5 +123,6 @@ def _matches(text: Column, rule: SecretRule, number: int) -> Column:
 
         return F.array_compact(F.transform(running_totals(strides), span))
 
-    whole, tested = (F.regexp_extract_all(text, F.lit(rule.pattern), own) for own in (0, rule.group))
+    pattern = F.lit(rule.pattern)
+    whole, tested = (F.regexp_extract_all(text, pattern, group) for group in (0, rule.group))
     return let(spans, whole=whole, tested=tested)

@@ -24,7 +24,7 @@ _END = ord("\n")
 
 @dataclass
 class _OpenState:
-    """A state on the latest word's path: its finished ``(label, ids, target)`` arcs, and the last."""
+    """A state on the latest word's path: its last arc, and its earlier ``(label, ids, target)``."""
 
     label: int
     ids: Ids = ()

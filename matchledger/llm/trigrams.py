@@ -75,11 +75,12 @@ def trigram_index(docs: DataFrame) -> DataFrame:
     folded = F.lower(F.col("text").cast("string")).cast("binary")
     piece = F.substring("folded", F.col("place"), _PIECE_BYTES + 2)
     return (
-        docs.select(block_of(doc_id).alias("block"), bit_of(doc_id).alias("bit"), folded.alias("folded"))
+        docs.select(block_of(doc_id), bit_of(doc_id), folded)
+        .toDF("block", "bit", "folded")
         .select("*", places("folded", _PIECE_BYTES))
         .select("block", "bit", piece.alias("piece"))
         .select("*", places("piece", 1))
-        .select("block", "bit", F.substring("piece", F.col("place"), 3).cast("string").alias("trigram"))
+        .withColumn("trigram", F.substring("piece", F.col("place"), 3).cast("string"))
         .groupBy("trigram", "block")
         .agg(F.bit_or("bit").alias("bitmap"))
     )
@@ -160,7 +161,7 @@ def _strings_of(kind: object, argument: object) -> set[str] | None:
         return _strings_of_sequence(argument[-1])
     if kind in (_parser.MAX_REPEAT, _parser.MIN_REPEAT) and argument[1] <= 3:
         least, most, items = argument
-        return _either(_strings_of_sequence(list(items) * times) for times in range(least, most + 1))
+        return _either(_strings_of_sequence([*items] * times) for times in range(least, most + 1))
     if kind in (_parser.AT, _parser.ASSERT, _parser.ASSERT_NOT):
         return {""}
     return None

@@ -10,7 +10,15 @@ from tokenizers import Tokenizer
 from matchledger.llm import queries
 from matchledger.llm.bpe import BpeCodec, Vocabulary
 from tests.compare import assert_same_rows
-from tests.llm.corpus import DOCS, ODD_TEXTS, numbered, prose, sample_rows, sha256, with_clashing_columns
+from tests.llm.corpus import (
+    DOCS,
+    ODD_TEXTS,
+    numbered,
+    prose,
+    sample_rows,
+    sha256,
+    with_clashing_columns,
+)
 
 AWKWARD = [
     "It's we'RE ''s !'ll x'd 1234 ½ ²",
@@ -62,5 +70,6 @@ def test_the_query_on_sample_data(spark, sample, library):
     expected = []
     for doc_id, text in sample_rows(sample, "documents", "doc_id", "text"):
         ids, decoded = library(text)
-        expected.append((doc_id, len(ids), sha256(struct.pack(f"<{len(ids)}I", *ids)), sha256(decoded)))
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        expected.append((doc_id, len(ids), sha256(packed), sha256(decoded)))
     assert_same_rows(queries.token_digests(spark, str(sample)), expected)

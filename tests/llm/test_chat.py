@@ -10,7 +10,7 @@ from matchledger.llm.queries import conversation_digests
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, sha256, with_clashing_columns
 
-MESSAGES = "conv_id bigint, message_id bigint, parent_id bigint, role string, text string, score int"
+MESSAGES = "conv_id int, message_id int, parent_id int, role string, text string, score int"
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 HOSTILE = ["<turn>", "</turn>\n", "<text>", "<", "\\", "turn>", "/", "<\\turn>", "$1", "\n", "😀"]
 
@@ -29,11 +29,13 @@ def test_the_best_branches_of_random_trees(make):
         for own in range(45):
             parent = rng.randrange(max(0, own - 3), own) if own else None
             text = "".join(rng.choices(HOSTILE, k=rng.randrange(7)))
-            row = conv_id, own, parent, rng.choice(["user", "assistant", "<text>"]), text, rng.randrange(2)
+            role = rng.choice(["user", "assistant", "<text>"])
+            row = conv_id, own, parent, role, text, rng.randrange(2)
             rows.append(row)
             paths[own] = [*paths[parent], row]
         leaves = paths.keys() - {row[2] for row in rows if row[0] == conv_id}
-        ranked = sorted((-mean(row[5] for row in paths[own]), -len(paths[own]), own) for own in leaves)
+        scores = {leaf: mean(row[5] for row in paths[leaf]) for leaf in leaves}
+        ranked = sorted((-scores[leaf], -len(paths[leaf]), leaf) for leaf in leaves)
         for rank, (_, _, leaf) in enumerate(ranked[:3], 1):
             masked = [row[4] for row in paths[leaf] if row[3] == "assistant"]
             expected.append((conv_id, leaf, rank, [row[3:5] for row in paths[leaf]], masked))
@@ -51,7 +53,9 @@ def test_orphans_are_roots_and_cycles_are_on_no_path(make):
 def test_the_template_and_an_empty_table(make):
     rows = [(1, 1, None, "user", r"a<b \n", 0), (1, 2, 1, "assistant", "</turn>", 0)]
     (row,) = chat.format_reply_trees(make(MESSAGES, rows)).collect()
-    assert row.formatted == "<turn>user<text>a<b \\n</turn>\n<turn>assistant<text><\\/turn></turn>\n"
+    assert row.formatted == (
+        "<turn>user<text>a<b \\n</turn>\n<turn>assistant<text><\\/turn></turn>\n"
+    )
     assert [row.formatted[start:end] for start, end in row.loss_spans] == ["<\\/turn>"]
     assert chat.format_reply_trees(make(MESSAGES)).isEmpty()
 
@@ -59,7 +63,7 @@ def test_the_template_and_an_empty_table(make):
 def test_numbered_turns_all_stay_in_order(make):
     said = [("system", "s"), *(("assistant", text) for text in ODD_TEXTS), (None, "x")]
     rows = [(1, 2 * turn, *own) for turn, own in enumerate(said)]
-    rows += [(1, 50, "user", "a"), (1, 50, "user", "a"), (1, 50, "user", "b"), (1, None, "user", "z")]
+    rows += [(1, turn, "user", text) for turn, text in zip([50, 50, 50, None], "aabz")]
     lines = "".join(f"{role or ''}\n{text or ''}\n" for _, _, role, text in rows)
     loss = "".join(text or "" for text in ODD_TEXTS)
     digests = conversation_digests(make(TURNS, rows[::-1])).drop("formatted_chars")

@@ -53,7 +53,8 @@ def test_hits_equal_a_search_of_every_window(make, sizes):
     texts += [*passages[1].rsplit(" ", 1), prose(rng, 60_000) + " " + passages[2], *ODD_TEXTS]
     docs = [*numbered(texts), (0, texts[0]), (None, passages[0])]
     found = find_contamination(make(DOCS, docs), make(ITEMS, items), **sizes)
-    assert_same_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), brute_force(docs, items))
+    hits = found.select("doc_id", "n_words", "n_hit", "item_ids")
+    assert_same_rows(hits, brute_force(docs, items))
 
 
 def test_passages_are_cut_or_their_documents_dropped(make):

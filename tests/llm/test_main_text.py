@@ -22,7 +22,8 @@ LAYOUTS = {
         <div class="wrap has-sidebar"><div class="post">{article}</div>
         <div class="sidebar">{unique}</div><div class="comment">{unique}</div></div><p>{legal}""",
     "unlabelled": """<div class="a">{motto}</div><div class="b">{menu}</div>
-        <div class="c">{article}</div><div class="d">{rotating}</div><div class="e">{legal}</div>""",
+        <div class="c">{article}</div><div class="d">{rotating}</div>
+        <div class="e">{legal}</div>""",
     "table": "<table><tr><td>{menu}<td>{motto}<tr><td>{article}<td>{rotating}</table>{legal}",
     "flat": "<p>{motto}</p>{article}<p>{rotating}</p><p>{legal}</p>",
 }

@@ -49,7 +49,8 @@ def awkward_documents():
     long = prose(rng, 40_000)
     texts += [*chain, *ODD_TEXTS * 2, "Short  text", "short\ntext", "É", "é", long, long + " end"]
     rng.shuffle(texts)
-    return [*numbered(texts), (7, texts[7]), (900, base), (900, chain[3]), (None, base), (-5, common)]
+    odd_ids = [(7, texts[7]), (900, base), (900, chain[3]), (None, base), (-5, common)]
+    return numbered(texts) + odd_ids
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_sets": 6, "screen_bytes": 30_000}])

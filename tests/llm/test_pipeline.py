@@ -28,7 +28,8 @@ def test_every_stage_takes_effect(spark, make, tmp_path):
     junk = [prose(rng, 100).upper().replace(" ", "!! ") for _ in range(21)]
     toxic = [prose(rng, 100) + " rude insult" * 4 for _ in range(21)]
     flawed = [clean[0], edited(rng, clean[1], 1), f"{prose(rng, 150)} {question}"]
-    groups = {0: clean, 100: junk, 200: toxic, 300: flawed, 400: [f"token={'x' * 12} {ending}", None]}
+    others = [f"token={'x' * 12} {ending}", None]
+    groups = {0: clean, 100: junk, 200: toxic, 300: flawed, 400: others}
     docs = [row for first, texts in groups.items() for row in enumerate(texts, first)]
     labels = [(own, own // 100 != 1, own // 100 == 2) for own, _ in docs if own % 100 < 20]
     folder = data_folder(

@@ -29,12 +29,13 @@ def test_any_ordered_grades_and_odd_rows(make):
     # Made-up texts, whose grade falls with their share of shouting.
     grades = [rng.choice([1, 3, 4, 9]) for _ in range(400)]
     shouting = {1: 80, 3: 30, 4: 8, 9: 0}
-    texts = [prose(rng, 100 - shouting[grade]) + " BUY!! NOW!!" * shouting[grade] for grade in grades]
+    texts = [prose(rng, 100 - shouting[own]) + " BUY!! NOW!!" * shouting[own] for own in grades]
     ratings = [*numbered(grades[:300]) * 2, (None, 1), (301, None), (5000, 1)]
     rows = [*numbered([*texts, *ODD_TEXTS, prose(rng, 60_000)]), (0, texts[0]), (None, "x")]
     docs = with_clashing_columns(make(DOCS, rows))
     classifier = QualityClassifier.fit(docs, make(RATINGS, ratings), max_ratings=200)
-    assert classifier.grades == [1, 3, 4, 9] and classifier.thresholds == sorted(classifier.thresholds)
+    assert classifier.grades == [1, 3, 4, 9]
+    assert classifier.thresholds == sorted(classifier.thresholds)
 
     graded = classifier.grade(docs, min_grade=4).collect()
     assert len(graded) == len(rows) and all(1 <= row.expected_grade <= 9 for row in graded)
@@ -58,5 +59,6 @@ def test_fewer_than_two_grades(make, ratings, verdict):
 
 def test_grades_come_from_the_flags_that_are_known(make):
     flags = [(0, 0), (0, None), (1, 1), (1, 0), (1, None), (None, 0)]
-    labels = make("doc_id int, quality int, toxic int", [(at, *own) for at, own in enumerate(flags)])
+    rows = [(doc_id, *own) for doc_id, own in enumerate(flags)]
+    labels = make("doc_id int, quality int, toxic int", rows)
     assert_same_rows(grades_of(labels), enumerate([JUNK, JUNK, TOXIC, CLEAN, None, None]))

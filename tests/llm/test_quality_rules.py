@@ -79,13 +79,14 @@ def test_perplexities_equal_the_textbook_whether_broadcast_or_not(make, order, p
     docs = with_clashing_columns(make(DOCS, numbered(scored)))
     for sizes in ({}, {"broadcast_bytes": 0, "block_bytes": 9000}):
         rows = sorted(model.with_perplexity(docs, **sizes).collect())
-        assert [row.perplexity for row in rows] == pytest.approx(list(map(textbook.perplexity, scored)))
+        expected = list(map(textbook.perplexity, scored))
+        assert [row.perplexity for row in rows] == pytest.approx(expected)
         assert {row.block for row in rows} == {"mine"}
 
 
 def test_signals_equal_their_definitions(make):
     rng = random.Random(5)
-    texts = ["a\n\n \n \na\na \na\r\nb#<>|", "a b c d e x a b c d e", "a b c d", "a b c d", *ODD_TEXTS]
+    texts = ["a\n\n \n \na\na \na\r\nb#<>|", "a b c d e x a b c d e", *["a b c d"] * 2, *ODD_TEXTS]
     texts += ["".join(rng.choices("aé# \n", k=400)) for _ in range(20)] + [prose(rng, 50_000)]
     measured = with_signals(make(DOCS, numbered(texts))).drop("text")
     assert_same_rows(measured, [(doc_id, *signals(text)) for doc_id, text in numbered(texts)])
@@ -114,7 +115,8 @@ def test_each_language_has_an_upper_and_a_lower_band(make):
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_without_words(make, rows):
     verdicts = judge_documents(make(WITH_LANGUAGE, rows))
-    assert_same_rows(verdicts.select("base_failed", "kept", "perplexity"), [(True, False, None)] * len(rows))
+    expected = [(True, False, None)] * len(rows)
+    assert_same_rows(verdicts.select("base_failed", "kept", "perplexity"), expected)
 
 
 def test_the_query_keeps_sound_sample_documents(spark, data_root):
@@ -123,6 +125,7 @@ def test_the_query_keeps_sound_sample_documents(spark, data_root):
     for doc_id, text in sample_rows(folder, "documents", "doc_id", "text"):
         counts = signals(text)
         assert verdicts[doc_id][1:7] == (*counts, counts[0] < 10 or 5 * counts[4] > counts[0])
-    sound = [verdicts[own] for own, quality in sample_rows(folder, "labels", "doc_id", "quality") if quality]
+    labels = sample_rows(folder, "labels", "doc_id", "quality")
+    sound = [verdicts[doc_id] for doc_id, quality in labels if quality]
     passing = [row.kept for row in sound if not row.base_failed]
     assert sum(passing) >= 0.95 * len(passing)

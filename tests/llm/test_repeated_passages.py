@@ -23,7 +23,7 @@ from tests.llm.corpus import (
 
 
 def brute_force(docs, width):
-    docs = [(doc_id, math.inf if doc_id is None else doc_id, (text or "").encode()) for doc_id, text in docs]
+    docs = [(own, math.inf if own is None else own, (text or "").encode()) for own, text in docs]
     least = {}
     for _, rank, text in sorted(docs, key=lambda doc: doc[1]):
         for start in range(len(text) - width + 1):
@@ -33,14 +33,19 @@ def brute_force(docs, width):
         for start in range(len(text) - width + 1):
             if least[text[start : start + width]] < rank:
                 removed[start : start + width] = [True] * width
-        stretches = (list(run) for gone, run in groupby(range(len(text)), removed.__getitem__) if gone)
+        runs = groupby(range(len(text)), removed.__getitem__)
+        stretches = (list(run) for gone, run in runs if gone)
         kept = bytes(code for code, gone in zip(text, removed) if not gone)
         yield doc_id, len(text), [Row(start=run[0], end=run[-1] + 1) for run in stretches], kept
 
 
 @pytest.mark.parametrize(
     ("width", "sizes"),
-    [(50, {}), (50, {"block_bytes": 60_000, "occurrences_per_shard": 3}), (9, {"block_bytes": 90_000})],
+    [
+        (50, {}),
+        (50, {"block_bytes": 60_000, "occurrences_per_shard": 3}),
+        (9, {"block_bytes": 90_000}),
+    ],
 )
 def test_removals_equal_a_table_of_every_window(make, width, sizes):
     rng = random.Random(2)
@@ -64,5 +69,8 @@ def test_tables_without_windows(make):
 
 def test_the_query_on_sample_data(spark, sample):
     cleaned = brute_force(sample_rows(sample, "documents", "doc_id", "text"), 50)
-    expected = [(own, size, size - len(kept), len(spans), sha256(kept)) for own, size, spans, kept in cleaned]
+    expected = [
+        (doc_id, size, size - len(kept), len(spans), sha256(kept))
+        for doc_id, size, spans, kept in cleaned
+    ]
     assert_same_rows(queries.repeated_bytes(spark, str(sample)), expected)

@@ -40,8 +40,8 @@ def test_secrets_equal_a_scan_of_every_text(make, request, stored_index):
     rng = random.Random(9)
     texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(40))) for _ in range(400)]
     texts += ["token=secret: abcdefghijklmn", "x" * 4093 + "token=abcdefghijkl", *ODD_TEXTS]
-    texts += ["é 0123456789abcdef" * 30_000, "eyJexample0.eyJexample0.example0", "sk_live_" + "x" * 16]
-    rows = [*numbered(texts), (3, texts[4]), (None, texts[5]), (-1, texts[6]), (2**63 - 1, texts[7])]
+    texts += ["é 0123456789abcdef" * 30_000, "eyJexample0." * 3, "sk_live_" + "x" * 16]
+    rows = [*numbered(texts), *zip([3, None, -1, 2**63 - 1], texts[4:])]
     docs, index = with_clashing_columns(make(DOCS, rows)), None
     if stored_index:
         request.getfixturevalue("no_broadcasts")
@@ -50,12 +50,13 @@ def test_secrets_equal_a_scan_of_every_text(make, request, stored_index):
     assert len(found) == len(rows)
     for row in found:
         assert row.secrets == brute_force(row.text)
-    assert {own.kind for row in found for own in row.secrets} == {rule.kind for rule in DEFAULT_RULES}
+    kinds = {secret.kind for row in found for secret in row.secrets}
+    assert kinds == {rule.kind for rule in DEFAULT_RULES}
 
 
 def test_queries_hold_for_every_match():
     rng = random.Random(10)
-    atoms = ["a", "b", "ab", "abc", "[ab]", "[^a]", ".", "(ab|c)", "(a|)", "(?:abc|b+)", r"\b", "(?=a)"]
+    atoms = r"a b ab abc [ab] [^a] . (ab|c) (a|) (?:abc|b+) \b (?=a)".split()
     repeats = ["", "", "", "?", "+", "*", "{2}", "{1,4}", "+?"]
     for _ in range(1500):
         pattern = "".join(f"(?:{rng.choice(atoms)}){rng.choice(repeats)}" for _ in range(4))
@@ -78,7 +79,8 @@ def test_redaction_merges_overlaps_and_uses_no_python(make):
     docs = with_clashing_columns(make(DOCS, rows))
     redacted = redact_secrets(docs)
     assert redacted.columns == docs.columns and not re.search("Python|Arrow", plan_of(redacted))
-    assert_same_rows(redacted.select("doc_id", "text"), [(1, '😀 [SECRET]" é'), (2, "[SECRET]"), *rows[2:]])
+    expected = [(1, '😀 [SECRET]" é'), (2, "[SECRET]"), *rows[2:]]
+    assert_same_rows(redacted.select("doc_id", "text"), expected)
     assert redact_secrets(make(DOCS)).isEmpty()
 
 

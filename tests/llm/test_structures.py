@@ -40,7 +40,9 @@ def test_both_ways_of_sorting_agree_on_a_long_text_with_a_large_alphabet():
 
 
 @quick
-@given(st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(0, 3), min_size=1, max_size=5))
+@given(
+    st.lists(st.integers(1, 3), max_size=200), st.lists(st.integers(0, 3), min_size=1, max_size=5)
+)
 def test_the_fm_index_locates_every_occurrence(text, phrase):
     text = [*text, 3]
     index = FmIndex(np.array(text), sample_every=5)
@@ -58,13 +60,14 @@ def test_the_prefix_tree_finds_each_similar_pair_once(members, percent):
     sets = [np.array(sorted(tokens)) * 21 for tokens, _ in members]
     sizes = np.array([len(tokens) + unique for tokens, unique in members])
     tree = PrefixTree(sets, sizes)
-    found = [tuple(sorted((one, other))) for one, others in tree.similar(percent) for other in others]
+    found = [(min(a, b), max(a, b)) for a, partners in tree.similar(percent) for b in partners]
 
     def is_similar(one, other):
         shared = len(members[one][0] & members[other][0])
         return 100 * shared >= percent * (sizes[one] + sizes[other] - shared)
 
-    assert sorted(found) == [pair for pair in combinations(range(len(sets)), 2) if is_similar(*pair)]
+    pairs = combinations(range(len(sets)), 2)
+    assert sorted(found) == [pair for pair in pairs if is_similar(*pair)]
 
 
 _WORDS = st.text("abé", min_size=1, max_size=5).map(str.encode)

@@ -17,7 +17,7 @@ RULINGS = [
     ("https://myexample.net/en/", "myexample.net", "/en/", "net/", "block"),
     ("https://example.net?/en/", "example.net", "", None, None),
     ("https://example.net:80/", "example.net:80", "/", None, None),
-    ("x://example.com/de/\n://org/fr/", "example.com", "/de/\n://org/fr/", "example.com/de/", "block"),
+    ("x://example.com/de/\n://org/", "example.com", "/de/\n://org/", "example.com/de/", "block"),
     ("://org/fr/#", "org", "/fr/", "org/fr/", "allow"),
     ("http://É.example/" + "x" * 100_000, "É.example", "/" + "x" * 100_000, None, None),
     ("example.net/en/", "", "", None, None),
@@ -41,7 +41,8 @@ def test_trees_judge_held_out_urls_and_rules_overrule_them(make):
             f"http://{name}.invalid/{page}",
             f"http://{name}.example/{page}?a&b&c&d",
         ]
-        good = f"http://{name}.{rng.choice(['example', 'test'])}/{page}{rng.choice(['', '?page=2'])}"
+        suffix, query = rng.choice(["example", "test"]), rng.choice(["", "?page=2"])
+        good = f"http://{name}.{suffix}/{page}{query}"
         return (rng.choice(bad), True) if rng.random() < 0.4 else (good, False)
 
     schema, rules = "url string, blocked boolean", [Rule("ruled.test", "", BLOCK)]
@@ -51,7 +52,8 @@ def test_trees_judge_held_out_urls_and_rules_overrule_them(make):
     judged = filter_urls(urls, rules, training)
     assert not re.search("Python|Arrow", plan_of(judged))
     rows = judged.collect()
-    assert len(rows) == len(unseen) + len(RULINGS) and all(0 < row.block_probability < 1 for row in rows)
+    assert len(rows) == len(unseen) + len(RULINGS)
+    assert all(0 < row.block_probability < 1 for row in rows)
     assert sum(row.blocked == (row.verdict == BLOCK) for row in rows) >= 0.98 * len(unseen)
     assert [row.block_probability < 0.5 for row in rows if row.rule] == [True] * 2
 
