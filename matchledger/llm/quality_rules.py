@@ -36,7 +36,8 @@ def judge_documents(
     model: NgramModel | None = None,
     min_words: int = 10,
     max_repeat_percent: int = 20,
-    band_width: float = 3.0,
+    upper_reach: float = 3.0,
+    lower_share: float = 0.25,
 ) -> DataFrame:
     """A verdict on each row of ``docs``, which needs ``doc_id``, ``text`` and ``lang``.
 
@@ -45,9 +46,11 @@ def judge_documents(
     ``max_perplexity``. A document is kept if it passes the rules and lies in the band: far above
     is noise, and far below is boilerplate or text that the corpus holds many times.
 
-    The band reaches ``band_width`` interquartile ranges beyond the quartiles of log perplexity,
-    among the language's documents that pass the rules. For a document shorter than their median it
-    widens as the sampling error of a mean does. Without a ``model``, one is counted on ``docs``.
+    The band comes from the log perplexities of the language's documents that pass the rules. It
+    starts at ``lower_share`` of their median. Copies pull the lower quartile down, so the spread is
+    taken from the median to the upper quartile, and the band ends ``upper_reach`` spreads beyond
+    that; further for a short document, as the error of a mean grows. Without a ``model``, one is
+    counted on ``docs``.
 
     A null or wordless text fails the rules and has a null perplexity. A null language is one of
     its own. Repeated rows are counted and judged each time, and other columns are ignored.
@@ -64,15 +67,15 @@ def judge_documents(
         scored.where(~F.col("base_failed"))
         .groupBy("language")
         .agg(
-            F.percentile(F.round(score, 3), [0.25, 0.75]).alias("quartiles"),
+            F.percentile(F.round(score, 3), [0.5, 0.75]).alias("quartiles"),
             F.exp(F.median(F.round(F.log(words), 2))).alias("usual_words"),
         )
     )
-    low, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    median, high = F.col("quartiles")[0], F.col("quartiles")[1]
     shortness = F.sqrt(F.greatest(F.try_divide("usual_words", words), F.lit(1.0)))
     # A language whose documents all score alike still needs some room around them.
-    margin = band_width * F.greatest(high - low, F.lit(0.1)) * shortness
-    band = {"min_perplexity": F.exp(low - margin), "max_perplexity": F.exp(high + margin)}
+    margin = upper_reach * F.greatest(high - median, F.lit(0.1)) * shortness
+    band = {"min_perplexity": F.exp(lower_share * median), "max_perplexity": F.exp(high + margin)}
     in_band = F.coalesce(F.col("perplexity").between(*band.values()), F.lit(False))
     return scored.join(broadcast_if_small(norms), "language", "left").select(
         "doc_id",
