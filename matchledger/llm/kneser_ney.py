@@ -5,13 +5,16 @@ side, so its context and its suffix are a shift and a mask away. Each order take
 shards add up their n-grams, and pass continuation counts and context totals to the order below.
 
 The model is a table of sorted hash arrays, one row for each order and shard, and grows with the
-corpus. It is broadcast only while it is small. Beyond that, each block of documents asks the shards
-for the n-grams that it has, each once, so a frequent n-gram is no busier than a rare one.
+corpus. Within its shard an n-gram is known by a 32-bit hash, so at any size about one look-up in
+20,000 finds another's weights.
+
+The model is broadcast only while it is small. Beyond that, each block of documents asks the shards
+for its n-grams, each once, so a frequent one is no busier than others.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,21 +24,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm import arrays, parcels
-from matchledger.llm.tasks import MEGABYTE, grouped, map_blocks, map_texts, text_bytes
+from matchledger.llm.tasks import (
+    MEGABYTE,
+    grouped,
+    map_blocks,
+    map_texts,
+    releasing_shuffles,
+    text_bytes,
+)
 from matchledger.llm.texts import WHITE_SPACE, Texts, pieces
 from matchledger.operators.upsert import union_by_name
-from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
+from matchledger.sources.scratch import pin_and_measure, temporary_folder
 
 # An n-gram's count, and then, for it as a context: the sum of its continuations' counts, and how
 # many of those are 1, 2, and 3 or more. N-grams of the highest order have only the first.
 _STATISTICS = 5
 _COUNTED = f"{parcels.PARCELS}, is_final bigint, tally array<bigint>"
-_ARRAYS = "hashes binary, weights binary, n bigint, shard bigint"
+_ARRAYS = "hashes binary, codes binary, weights binary, n bigint, shard bigint"
 # The discounts of counts 1, 2, and 3 or more where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# By order, the sorted hashes and a row of weights for each.
-Tables = dict[int, tuple[np.ndarray, np.ndarray]]
+# By order and shard, the stored ``hashes``, ``codes`` and ``weights``.
+Tables = dict[tuple[int, int], dict]
 
 
 @dataclass(frozen=True)
@@ -80,6 +90,7 @@ class Scorer:
     """
 
     grams: Grams
+    shards: int
     unigram_total: float
     floor: float
 
@@ -90,28 +101,27 @@ class Scorer:
         chances = np.full(len(keys), self.floor)
         for n in range(1, self.grams.order + 1):
             own, counts = self.grams.suffix(keys, n), np.zeros(len(keys))
-            known, weights = _look_up(tables[n], own)
+            known, weights = self._look_up(tables, n, own)
             counts[known] = weights[:, 0]
             if n == 1:
                 chances += counts / self.unigram_total
             else:
-                known, weights = _look_up(tables[n - 1], self.grams.context(own))
+                known, weights = self._look_up(tables, n - 1, self.grams.context(own))
                 chances[known] = counts[known] * weights[:, 1] + chances[known] * weights[:, 2]
         lengths = np.diff(offsets)
         logs = np.bincount(arrays.owners_of(offsets), np.log(chances)[repeats], len(lengths))
         return pa.array(np.exp(-logs / np.maximum(lengths, 1)), mask=lengths == 0)
 
-    def tables_of(self, rows: Iterable[dict]) -> Tables:
-        """Stored rows as one array for each order. Shards are ranges of hashes, so it is sorted."""
-        rows, tables = sorted(rows, key=lambda row: row["shard"]), {}
-        for n in range(1, self.grams.order + 1):
-            hashes, weights = (
-                b"".join(row.pop(name) for row in rows if row["n"] == n)
-                for name in ("hashes", "weights")
-            )
-            width = 1 if n == self.grams.order else 3
-            tables[n] = np.frombuffer(hashes, "<u8"), np.frombuffer(weights, "<f4").reshape(-1, width)
-        return tables
+    def _look_up(self, tables: Tables, n: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the ``n``-grams the model has, and their weights."""
+        width = 1 if n == self.grams.order else 3
+        known, weights = [np.empty(0, np.int64)], [np.empty((0, width), np.float32)]
+        for shard, chosen, hashes in _by_shard(_addresses(keys, self.shards)):
+            if (n, shard) in tables:
+                found, rows = _find(tables[n, shard], hashes)
+                known.append(chosen[found])
+                weights.append(rows)
+        return np.concatenate(known), np.concatenate(weights)
 
 
 @dataclass(frozen=True)
@@ -120,7 +130,6 @@ class NgramModel:
 
     hash_arrays: DataFrame
     size_bytes: int
-    shards: int
     scorer: Scorer
 
     @classmethod
@@ -143,8 +152,8 @@ class NgramModel:
             texts, partial(_count_block, grams, shards), parcels.PARCELS, 16 * MEGABYTE
         )
         tallies = F.array(*(F.coalesce(F.sum(F.get("tally", at)), F.lit(0)) for at in range(6)))
-        stored = []
-        with temporary_folder(docs.sparkSession, "ngrams") as scratch:
+        spark, stored = docs.sparkSession, []
+        with releasing_shuffles(spark), temporary_folder(spark, "ngrams") as scratch:
             for n in range(order, 0, -1):
                 level = _Level(grams, n, shards, prune and n > 1)
                 summed = level.add_up(arriving)
@@ -154,14 +163,17 @@ class NgramModel:
                 stored.append((level, counted.where("is_final = 1").select("shard", "parcel")))
                 arriving = counted.where("is_final = 0").select("shard", "parcel")
             weighed = (rows.mapInArrow(level.weigh, _ARRAYS) for level, rows in stored)
-            size = F.sum(F.length("hashes") + F.length("weights"))
+            size = F.sum(F.length("hashes") + F.length("codes") + F.length("weights"))
             hash_arrays, size_bytes = pin_and_measure(union_by_name(*weighed), size)
         freed = level.discounts[1:] @ [rare[0], rare[1], types - rare[0] - rare[1]]
         floor = freed / total / (types + 1) if total else 1.0
-        return cls(hash_arrays, size_bytes or 0, shards, Scorer(grams, max(total, 1), floor))
+        return cls(hash_arrays, size_bytes or 0, Scorer(grams, shards, max(total, 1), floor))
 
     def with_perplexity(
-        self, docs: DataFrame, broadcast_bytes: int = 128 * MEGABYTE, block_bytes: int = 4 * MEGABYTE
+        self,
+        docs: DataFrame,
+        broadcast_bytes: int = 128 * MEGABYTE,
+        block_bytes: int = 4 * MEGABYTE,
     ) -> DataFrame:
         """``docs`` with the ``perplexity`` of each ``text``, which is null if it has no words.
 
@@ -171,13 +183,14 @@ class NgramModel:
         docs, scorer = docs.drop("perplexity"), self.scorer
         if self.size_bytes > broadcast_bytes:
             return self._score_by_blocks(docs, block_bytes)
-        tables = scorer.tables_of(row.asDict() for row in self.hash_arrays.toLocalIterator())
+        tables = _tables_of(row.asDict() for row in self.hash_arrays.toLocalIterator())
         shared = docs.sparkSession.sparkContext.broadcast(tables)
         score = map_texts(docs, lambda texts: scorer.perplexities(shared.value, texts), "double")
         return docs.withColumn("perplexity", score)
 
     def _score_by_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
-        scorer, shards, count = self.scorer, self.shards, text_bytes(docs) // block_bytes + 1
+        scorer, shards = self.scorer, self.scorer.shards
+        count = text_bytes(docs) // block_bytes + 1
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
         others = F.struct("*").withField("text", F.lit("")).alias("others")
         dealt = docs.select(block, "text", others)
@@ -187,7 +200,7 @@ class NgramModel:
             return parcels.tagged(wanted, block=rows["block"][0].as_py())
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            tables, column = scorer.tables_of(answers.to_pylist()), rows["text"]
+            tables, column = _tables_of(answers.to_pylist()), rows["text"]
             scores = [scorer.perplexities(tables, column[own]) for own in pieces(column, MEGABYTE)]
             return rows.drop_columns("block").append_column("perplexity", pa.chunked_array(scores))
 
@@ -232,7 +245,8 @@ class _Level:
         if self.prune:
             useful = (statistics[0] > 1) | statistics[3:].any(axis=0)
             keys, statistics = keys[useful], statistics[:, useful]
-        final = pa.table({"shard": reports["shard"][:1], "parcel": [parcels.pack(keys, statistics)]})
+        parcel = parcels.pack(keys, statistics)
+        final = pa.table({"shard": reports["shard"][:1], "parcel": [parcel]})
         rows = [parcels.tagged(final, is_final=1)]
         if self.n > 1:
             none = np.zeros(len(seen), np.int64)
@@ -252,9 +266,7 @@ class _Level:
                 totals, freed = statistics[1], self.next_discounts[1:] @ statistics[2:]
                 inverse = 1 / np.maximum(totals, 1)
                 weights += [inverse, np.where(totals > 0, freed * inverse, 1)]
-            hashes = arrays.mix(keys)
-            order = np.argsort(hashes)
-            stored = _stored(hashes[order], np.column_stack(weights)[order])
+            stored = _stored(_addresses(keys, self.shards), np.column_stack(weights))
             yield pa.RecordBatch.from_pylist([stored | {"n": self.n, "shard": row["shard"]}])
 
     def _pass_down(self, keys: np.ndarray, statistics: list[np.ndarray]) -> pa.Table:
@@ -286,22 +298,49 @@ def _discounts(rare: list[int], prune: bool) -> np.ndarray:
     return np.array([0.0, 1.0 if prune else amounts[0], *amounts[1:]])
 
 
-def _look_up(table: tuple[np.ndarray, np.ndarray], keys: np.ndarray) -> tuple[np.ndarray, ...]:
-    hashes, weights = table
-    known, places = arrays.find_sorted(hashes, arrays.mix(keys))
-    return known, weights[places]
+def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
+    """Each key's shard, and its hash within the shard, as the two halves of a number."""
+    hashes = arrays.mix(keys)
+    return parcels.shard_of(hashes, shards).astype(np.uint64) << 32 | hashes.astype(np.uint32)
+
+
+def _by_shard(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each shard with the indices of its addresses and their hashes, in ascending order."""
+    order = np.argsort(addresses)
+    shards, hashes = addresses[order] >> 32, addresses[order].astype(np.uint32)
+    for start, length in zip(*arrays.runs(shards)):
+        yield int(shards[start]), order[start : start + length], hashes[start : start + length]
+
+
+def _stored(hashes: np.ndarray, weights: np.ndarray) -> dict:
+    """Sorted hashes, each with the code of its row among the few distinct rows of ``weights``."""
+    hashes, weights = hashes.astype("<u4"), weights.astype("<f4")
+    order, by_weights = np.argsort(hashes, kind="stable"), np.lexsort(weights.T)
+    is_new = arrays.starts_run(*weights[by_weights].T)
+    codes = np.empty(len(hashes), np.min_scalar_type(is_new.sum()))
+    codes[by_weights] = np.cumsum(is_new) - 1
+    distinct = bytes([weights.shape[1], codes.itemsize]) + weights[by_weights[is_new]].tobytes()
+    return {"hashes": hashes[order].tobytes(), "codes": codes[order].tobytes(), "weights": distinct}
+
+
+def _find(stored: dict, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the ``wanted`` hashes a shard has, and their weights."""
+    width, code_bytes = stored["weights"][:2]
+    found, places = arrays.find_sorted(np.frombuffer(stored["hashes"], "<u4"), wanted)
+    weights = np.frombuffer(stored["weights"], "<f4", offset=2).reshape(-1, width)
+    return found, weights[np.frombuffer(stored["codes"], f"<u{code_bytes}")[places]]
 
 
-def _stored(hashes: np.ndarray, weights: np.ndarray) -> dict[str, bytes]:
-    return {"hashes": hashes.astype("<u8").tobytes(), "weights": weights.astype("<f4").tobytes()}
+def _tables_of(rows: Iterable[dict]) -> Tables:
+    return {(row["n"], row["shard"]): row for row in rows}
 
 
 def _wanted_hashes(grams: Grams, shards: int, column: pa.ChunkedArray) -> pa.Table:
     keys, questions = grams.of(column)[0], []
     for n in range(grams.order, 0, -1):
-        hashes = np.sort(arrays.mix(grams.suffix(keys, n)))
-        hashes = hashes[arrays.starts_run(hashes)]
-        questions.append(parcels.tagged(parcels.deal(parcels.shard_of(hashes, shards), hashes), n=n))
+        addresses = np.sort(_addresses(grams.suffix(keys, n), shards))
+        addresses = addresses[arrays.starts_run(addresses)]
+        questions.append(parcels.tagged(parcels.deal(addresses >> 32, addresses), n=n))
         if n == grams.order:
             keys = np.concatenate([keys, grams.context(keys)])
     return pa.concat_tables(questions)
@@ -311,10 +350,8 @@ def _answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
     """For each asking block, the part of a shard's arrays that it wants."""
     answers = []
     for shard in stored.to_pylist():
-        hashes = np.frombuffer(shard["hashes"], "<u8")
-        if len(hashes):
-            weights = np.frombuffer(shard["weights"], "<f4").reshape(len(hashes), -1)
-            for question in questions.to_pylist():
-                _, places = arrays.find_sorted(hashes, parcels.unpack(question["parcel"])[0])
-                answers.append(question | _stored(hashes[places], weights[places]))
+        for question in questions.to_pylist():
+            wanted = parcels.unpack(question["parcel"])[0].astype(np.uint32)
+            found, weights = _find(shard, wanted)
+            answers.append(question | _stored(wanted[found], weights))
     return pa.Table.from_pylist(answers, stored.schema.append(pa.field("block", pa.int64())))

@@ -1,6 +1,7 @@
 """Giving tasks work of bounded size: pieces of a text column, shards and small side tables."""
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
@@ -15,6 +16,7 @@ BROADCAST_ROWS = 1_000_000
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _BATCH_BYTES = 8 * MEGABYTE
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def limit_batches(spark: SparkSession) -> None:
@@ -26,6 +28,20 @@ def limit_batches(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """For steps that store their results: have Spark free each one's shuffle files as it ends.
+
+    Otherwise those of all steps pile up until the driver happens to collect its garbage.
+    """
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def map_texts(
     rows: DataFrame,
     function: Callable[[pa.Array], pa.Array],
