@@ -33,7 +33,7 @@ from matchledger.llm.tasks import (
 from matchledger.llm.texts import WHITE_SPACE, Texts, pieces
 from matchledger.operators.components import connected_components
 from matchledger.session import shuffle_partitions
-from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
+from matchledger.sources.scratch import pin, temporary_folder
 
 
 def near_duplicate_groups(
@@ -64,18 +64,13 @@ def near_duplicate_groups(
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     with temporary_folder(docs.sparkSession, "near-duplicates") as scratch:
         counts = pin(_count_shingles(texts, words, screen_bytes), scratch)
-        hopeful = (
-            counts.groupBy("doc_id")
-            .agg(F.sum("n_shared").alias("n_shared"), F.min("n_shingles").alias("n_shingles"))
-            .where((F.col("n_shared") > 0) & _could_link(F.col("n_shared"), percent))
-        )
+        hopeful = counts.where((F.col("n_shared") > 0) & _could_link(F.col("n_shared"), percent))
         texts = texts.join(broadcast_if_small(hopeful.select("doc_id"), scratch), "doc_id", "semi")
         originals, copies = _collapse_copies(pin(texts, scratch), scratch)
         sets = pin(_ordered_sets(originals, words, percent), scratch)
         roots = _join(sets, copies, percent, block_sets, block_shingles, scratch)
-        sized = counts.where(F.isnotnull("n_shingles")).join(roots, "doc_id", "left")
         component = F.coalesce("root", "doc_id").alias("component_id")
-        return pin(sized.select("doc_id", "n_shingles", component))
+        return pin(counts.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component))
 
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
@@ -112,17 +107,17 @@ def _shingle_sets(words: int, column: pa.Array) -> pa.ListArray:
 
 
 def _count_shingles(texts: DataFrame, words: int, block_bytes: int) -> DataFrame:
-    """Each row's ``n_shingles``, and amounts ``n_shared`` that add up by ``doc_id``.
-
-    Their sum is at least the number of the document's shingles that another row has too.
-    """
+    """Each row's ``n_shingles``, and at least the number that another row has too, ``n_shared``."""
     size = text_bytes(texts)
     shards = size // block_bytes + 1
     # A collision only lets a document through the screen, so short hashes will do.
     report = partial(_report_shingles, words, min(size.bit_length() + 4, 64), shards)
     reports = map_blocks(texts, report, f"{parcels.PARCELS}, is_sizes bigint", block_bytes)
-    return grouped(reports, shards, "shard", "is_sizes").applyInArrow(
-        _tally_shard, "doc_id bigint, n_shingles bigint, n_shared bigint"
+    tallies = grouped(reports, shards, "shard", "is_sizes").applyInArrow(
+        lambda own: _tally_shingles(own, shards), parcels.PARCELS
+    )
+    return grouped(tallies, shards, "shard").applyInArrow(
+        _tally_documents, "doc_id bigint, n_shingles bigint, n_shared bigint"
     )
 
 
@@ -150,17 +145,28 @@ def _report_shingles(words: int, bits: int, shards: int, rows: pa.Table) -> pa.T
     )
 
 
-def _tally_shard(reports: pa.Table) -> pa.Table:
+def _tally_shingles(reports: pa.Table, shards: int) -> pa.Table:
+    """Parcels by id, with how many of each one's shingles recur in this shard, and a size of -1.
+
+    The parcels with the documents' sizes only pass through, to meet those tallies.
+    """
     if reports["is_sizes"][0].as_py():
-        ids, (is_null, sizes, shared) = parcels.gather(reports, columns=3)
-        ids = pa.array(ids.view(np.int64), mask=is_null == 1)
+        ids, columns = parcels.gather(reports, columns=3)
     else:
         keys, (ids, is_single) = parcels.gather(reports, columns=2)
         _, lengths = arrays.runs(keys)
-        recurs = np.repeat(lengths > 1, lengths)
-        ids, shared = np.unique(ids[recurs & (is_single == 1)], return_counts=True)
-        sizes = pa.nulls(len(ids), pa.int64())
-    return pa.table({"doc_id": ids, "n_shingles": sizes, "n_shared": shared})
+        recurs = np.repeat(lengths > 1, lengths) & (is_single == 1)
+        ids, shared = np.unique(ids[recurs].view(np.uint64), return_counts=True)
+        columns = [np.zeros_like(shared), np.full_like(shared, -1), shared]
+    return parcels.deal(parcels.shard_of(arrays.mix(ids), shards), ids, columns)
+
+
+def _tally_documents(tallies: pa.Table) -> pa.Table:
+    ids, (is_null, sizes, shared) = parcels.gather(tallies, columns=3)
+    starts, lengths = arrays.runs(ids)
+    shared, rows = np.repeat(np.add.reduceat(shared, starts), lengths), sizes >= 0
+    ids = pa.array(ids[rows].view(np.int64), mask=is_null[rows] == 1)
+    return pa.table({"doc_id": ids, "n_shingles": sizes[rows], "n_shared": shared[rows]})
 
 
 def _collapse_copies(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
@@ -171,7 +177,7 @@ def _collapse_copies(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFra
     originals = pin(distinct.withColumn("set_id", F.monotonically_increasing_id()), scratch)
     firsts = originals.select(digest, F.col("doc_id").alias("other"))
     links = texts.select(digest, "doc_id").join(firsts, "digest").select("doc_id", "other")
-    return originals, links.where(F.col("doc_id") != F.col("other"))
+    return originals, pin(links.where(F.col("doc_id") != F.col("other")), scratch)
 
 
 def _ordered_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -205,7 +211,12 @@ def _ordered_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
 
 def _join(
-    sets: DataFrame, copies: DataFrame, percent: int, most_sets: int, most_shingles: int, scratch: str
+    sets: DataFrame,
+    copies: DataFrame,
+    percent: int,
+    most_sets: int,
+    most_shingles: int,
+    scratch: str,
 ) -> DataFrame:
     """The ``root`` of every ``doc_id`` that has a link."""
 
@@ -217,7 +228,7 @@ def _join(
         return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(blocks))
 
     def roots_of(links: DataFrame) -> DataFrame:
-        roots = connected_components(links, "doc_id", "other").toDF("doc_id", "root")
+        roots = connected_components(links, "doc_id", "other", scratch).toDF("doc_id", "root")
         return broadcast_if_small(roots, scratch)
 
     members = sets.withColumn("leader", F.explode("leaders")).drop("leaders")
