@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -18,12 +19,12 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast, SparkFiles
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from matchledger.llm import arrays
-from matchledger.llm.tasks import MEGABYTE, limit_batches, map_blocks, map_texts
+from matchledger.llm.tasks import MEGABYTE, limit_batches, map_blocks, map_texts, with_fields
 from matchledger.llm.texts import WHITE_SPACE, Texts
 from matchledger.llm.transducer import Transducer, compile_transducer
 from matchledger.sources.filesystem import Folder
@@ -40,7 +41,11 @@ _NORMALIZERS = [
     {"type": "Lowercase"},
 ]
 # Printable Latin text is already normalised, and reads the same in every version of Unicode.
-_BEYOND_LATIN = re.compile(r"[^!-~\u00a1-\u024f]")
+_BEYOND_LATIN = r"[^!-~\x{A1}-\x{24F}]"
+# A word of this many bytes or more is merged on its own, and never put in the lexicon.
+_LONG_WORD = 32
+# Each distinct word of this much text is looked at once.
+_BLOCK_BYTES = 8 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -48,13 +53,15 @@ class Vocabulary:
     """A tokenizer's tables, and how it cuts a stretch without white space into words."""
 
     tokens: pa.Array
-    # By two ids side by side in one number: the merge's rank, and the id that it makes.
-    merges: dict[int, tuple[int, int]]
+    # By rank, each merge's two ids side by side in one number, and the id that it makes.
+    pairs: pa.Array
+    results: np.ndarray
+    ranks: dict[int, int]
     inner_bytes: list[int]
     final_bytes: list[int]
     special: dict[bytes, int]
     special_pattern: re.Pattern
-    word_pattern: regex.Pattern
+    word_pattern: str
     normalizer: object
     pre_tokenizer: object
 
@@ -77,36 +84,80 @@ class Vocabulary:
         letters = [chr(letter) for letter in sorted(_BYTE_OF, key=_BYTE_OF.get)]
         special = {token["content"]: token["id"] for token in config["added_tokens"]}
         longest_first = map(re.escape, sorted(special, key=len, reverse=True))
+        pairs = [ids[left] << 32 | ids[right] for left, right in model["merges"]]
         return cls(
             tokens=pa.array(map(tokenizer.id_to_token, range(tokenizer.get_vocab_size()))),
-            merges={
-                ids[left] << 32 | ids[right]: (rank, ids[left + right])
-                for rank, (left, right) in enumerate(model["merges"])
-            },
+            pairs=pa.array(pairs, pa.int64()),
+            results=np.array([ids[left + right] for left, right in model["merges"]]),
+            ranks={pair: rank for rank, pair in enumerate(pairs)},
             inner_bytes=[ids[letter] for letter in letters],
             final_bytes=[ids[letter + suffix] for letter in letters],
             special={token.encode(): number for token, number in special.items()},
             special_pattern=re.compile(f"({'|'.join(longest_first) or '(?!)'})"),
-            word_pattern=regex.compile(steps[0]["pattern"]["Regex"]),
+            word_pattern=steps[0]["pattern"]["Regex"],
             normalizer=tokenizer.normalizer,
             pre_tokenizer=tokenizer.pre_tokenizer,
         )
 
-    def words(self, stretch: str) -> list[str]:
-        """The normalised words and the special tokens of a stretch of text."""
-        words = []
+    def words(self, stretches: pa.Array) -> tuple[pa.ListArray, pa.Array]:
+        """Each stretch's normalised words and special tokens, as numbers in the distinct ones."""
+        stretches = stretches.cast(pa.large_string())
+        is_plain = ~np.asarray(pc.match_substring_regex(stretches, _BEYOND_LATIN))
+        for token in self.special:
+            is_plain &= ~np.asarray(pc.match_substring(stretches, token.decode()))
+        # Plain stretches go through the pattern in one call, with a line feed to end each.
+        plain = Texts.of(stretches.filter(is_plain)).data.decode().lower()
+        found = regex.findall(f"\n|{self.word_pattern}", plain)
+        for stretch in stretches.filter(~is_plain).to_pylist():
+            found += [*self._words_of_any(stretch), "\n"]
+        found = pa.array(found, pa.large_string())
+        is_word = np.asarray(pc.not_equal(found, "\n"))
+        distinct = found.filter(is_word).dictionary_encode()
+        bounds = np.append(0, arrays.offsets_of(is_word)[:-1][~is_word])
+        words = arrays.as_lists(distinct.indices, bounds).take(_places_when_first(is_plain))
+        return words, distinct.dictionary.cast(pa.binary())
+
+    def merge(self, words: pa.Array) -> pa.ListArray:
+        """Each word's ids, by merging the lowest-ranked, leftmost neighbours while any can be."""
+        is_special = pc.is_in(words, pa.array(self.special, words.type))
+        is_usual = np.asarray(pc.and_not(pc.less(pc.binary_length(words), _LONG_WORD), is_special))
+        usual = self._merge_in_step(Texts.of(words.filter(is_usual)))
+        others = pa.array(map(self._merge_one, words.filter(~is_usual).to_pylist()), usual.type)
+        return pa.concat_arrays([usual, others]).take(_places_when_first(is_usual))
+
+    def _words_of_any(self, stretch: str) -> Iterator[str]:
         for place, part in enumerate(self.special_pattern.split(stretch)):
             if place % 2:
-                words.append(part)
-            elif _BEYOND_LATIN.search(part):
-                spelt = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
-                words += (word.translate(_BYTE_OF).encode("latin-1").decode() for word, _ in spelt)
+                yield part
             else:
-                words += self.word_pattern.findall(part.lower())
-        return words
-
-    def merge(self, word: bytes) -> list[int]:
-        """A word's ids: merge the neighbours of the lowest rank, leftmost first, while any can."""
+                spelt = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
+                for word, _ in spelt:
+                    yield word.translate(_BYTE_OF).encode("latin-1").decode()
+
+    def _merge_in_step(self, words: Texts) -> pa.ListArray:
+        """All words make one merge per round, so the rounds are as many as the longest needs."""
+        ends = words.offsets[1:] - 1
+        ids = np.array(self.inner_bytes)[words.codes]
+        ids[ends - 1], ids[ends] = np.array(self.final_bytes)[words.codes[ends - 1]], -1
+        before, after = np.arange(-1, len(ids)), np.arange(1, len(ids) + 1) % max(len(ids), 1)
+        # A place's bid holds the rank of its merge and then the place, so the least bid wins.
+        no_bid = len(self.pairs) << 32
+        bids, changed = np.empty(len(ids), np.int64), np.arange(len(ids))
+        while len(changed):
+            ranks = pc.index_in(ids[changed] << 32 | ids[after[changed]], self.pairs)
+            ranks = ranks.fill_null(len(self.pairs)).to_numpy().astype(np.int64)
+            bids[changed] = ranks << 32 | changed
+            winners = np.minimum.reduceat(bids, words.offsets[:-1])
+            ranks, places = np.divmod(winners[winners < no_bid], 2**32)
+            gone = after[places]
+            ids[places], ids[gone], bids[gone] = self.results[ranks], -1, no_bid
+            after[places], before[after[gone]] = after[gone], places
+            changed = np.concatenate([places, before[places] % len(ids)])
+        offsets = arrays.offsets_of(ids >= 0)[words.offsets]
+        return arrays.as_lists(ids[ids >= 0].astype(np.int32), offsets)
+
+    def _merge_one(self, word: bytes) -> list[int]:
+        """With a heap, a word of any length takes little more than linear time."""
         if word in self.special:
             return [self.special[word]]
         # -1 marks the word's end and the places that were merged away; it is part of no merge.
@@ -114,20 +165,20 @@ class Vocabulary:
         before, after = list(range(-1, len(word))), list(range(1, len(word) + 1))
         waiting = []
 
-        def merge_at(place: int) -> tuple[int, int] | None:
-            return self.merges.get(ids[place] << 32 | ids[after[place]])
+        def rank_at(place: int) -> int | None:
+            return self.ranks.get(ids[place] << 32 | ids[after[place]])
 
         def offer(place: int) -> None:
-            if place >= 0 and (found := merge_at(place)):
-                heapq.heappush(waiting, (found, place))
+            if place >= 0 and (rank := rank_at(place)) is not None:
+                heapq.heappush(waiting, (rank, place))
 
         for place in range(len(word) - 1):
             offer(place)
         while waiting:
-            found, place = heapq.heappop(waiting)
-            if merge_at(place) == found:
+            rank, place = heapq.heappop(waiting)
+            if rank_at(place) == rank:
                 gone = after[place]
-                ids[place], ids[gone] = found[1], -1
+                ids[place], ids[gone] = int(self.results[rank]), -1
                 after[place], before[after[gone]] = after[gone], place
                 offer(before[place])
                 offer(place)
@@ -147,24 +198,19 @@ class BpeCodec:
 
         ``lexicon_words`` bounds what the driver compiles. It affects speed but never the ids.
         """
-        spark = docs.sparkSession
-        tables = spark.sparkContext.broadcast(vars(Vocabulary.load(path)))
-
-        @F.arrow_udf("array<int>")
-        def merged(words: pa.Array) -> pa.Array:
-            ids = map(Vocabulary(**tables.value).merge, words.to_pylist())
-            return pa.array(ids, pa.list_(pa.int32()))
-
+        spark, vocabulary = docs.sparkSession, Vocabulary.load(path)
+        tables = spark.sparkContext.broadcast(vars(vocabulary))
         counts = map_blocks(
             docs.select(F.col("text").cast("string")),
             lambda rows: _count_words(Vocabulary(**tables.value), rows["text"]),
             "word binary, count bigint",
-            8 * MEGABYTE,
+            _BLOCK_BYTES,
         )
-        totals = counts.groupBy("word").agg(F.sum("count").alias("count"))
+        short = counts.where(F.length("word") < _LONG_WORD)
+        totals = short.groupBy("word").agg(F.sum("count").alias("count"))
         frequent = totals.where(F.col("count") > 1).orderBy(F.desc("count"), "word")
-        entries = frequent.limit(lexicon_words).select("word", merged("word")).toArrow()
-        lexicon = dict(zip(*(column.to_pylist() for column in entries.columns)))
+        words = frequent.limit(lexicon_words).toArrow()["word"].combine_chunks()
+        lexicon = dict(zip(words.to_pylist(), vocabulary.merge(words).to_pylist()))
         return cls(tables, _distribute(spark, compile_transducer(lexicon)))
 
     def encode(self, docs: DataFrame) -> DataFrame:
@@ -173,44 +219,50 @@ class BpeCodec:
         A null or blank text has none. Special tokens in a text get their ids, and none is added.
         Every row is encoded on its own.
         """
-        tables, name = self.tables, self.lexicon
-
-        def encode(column: pa.Array) -> pa.Array:
-            lexicon = Transducer.mapped(SparkFiles.get(name))
-            return _encode(Vocabulary(**tables.value), lexicon, column)
-
-        return docs.withColumn("token_ids", map_texts(docs, encode, "array<int>", 8 * MEGABYTE))
+        ids = map_texts(docs, self._encode, "array<int>", _BLOCK_BYTES)
+        return docs.withColumn("token_ids", ids)
 
     def decode(self, rows: DataFrame) -> DataFrame:
         """``rows`` with their ``token_ids`` as ``decoded`` text: the tokens, with spaces between.
 
         Null and unknown ids are skipped, and a null array gives an empty text.
         """
-        tables = self.tables
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            tokens, numbers = tables.value["tokens"], ids.flatten().fill_null(-1).to_numpy()
-            known = (numbers >= 0) & (numbers < len(tokens))
-            offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-            offsets -= np.flatnonzero(~known).searchsorted(offsets)
-            return pc.binary_join(arrays.as_lists(tokens.take(numbers[known]), offsets), " ")
+            return self._decode(ids)
 
         limit_batches(rows.sparkSession)
         return rows.withColumn("decoded", decode("token_ids"))
 
+    def round_trip(self, docs: DataFrame) -> DataFrame:
+        """Encode and decode in one pass: ``docs`` with ``packed_ids`` and the ``decoded`` text.
 
-def packed(token_ids: Column) -> Column:
-    """Ids as little-endian, unsigned 32-bit integers in one binary value, as trainers read them."""
+        The ids are little-endian, unsigned 32-bit integers in one binary value.
+        """
+
+        def there_and_back(column: pa.Array) -> pa.Array:
+            ids = self._encode(column)
+            return arrays.as_struct(packed_ids=_packed(ids), decoded=self._decode(ids))
+
+        fields = "packed_ids binary, decoded string"
+        return with_fields(docs, map_texts(docs, there_and_back, fields, _BLOCK_BYTES))
 
-    @F.arrow_udf("binary")
-    def pack(ids: pa.Array) -> pa.Array:
-        content = ids.flatten().to_numpy().astype("<u4")
-        offsets = 4 * arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
-        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
-        return pa.Array.from_buffers(pa.large_binary(), len(ids), buffers).cast(pa.binary())
+    def _encode(self, column: pa.Array) -> pa.ListArray:
+        lexicon = Transducer.mapped(SparkFiles.get(self.lexicon))
+        return _encode(Vocabulary(**self.tables.value), lexicon, column)
 
-    return pack(token_ids)
+    def _decode(self, ids: pa.ListArray) -> pa.Array:
+        tokens, numbers = self.tables.value["tokens"], ids.flatten().fill_null(-1).to_numpy()
+        known = (numbers >= 0) & (numbers < len(tokens))
+        offsets = arrays.offsets_of(ids.value_lengths().fill_null(0).to_numpy())
+        offsets -= np.flatnonzero(~known).searchsorted(offsets)
+        return pc.binary_join(arrays.as_lists(tokens.take(numbers[known]), offsets), " ")
+
+
+def _packed(ids: pa.ListArray) -> pa.Array:
+    buffers = 4 * ids.offsets.to_numpy(), ids.values.to_numpy().astype("<u4")
+    return pa.Array.from_buffers(pa.binary(), len(ids), [None, *map(pa.py_buffer, buffers)])
 
 
 def _distribute(spark: SparkSession, content: bytes) -> str:
@@ -222,34 +274,30 @@ def _distribute(spark: SparkSession, content: bytes) -> str:
     return name
 
 
-def _words_of(vocabulary: Vocabulary, stretches: pa.Array) -> pa.ListArray:
-    words = map(vocabulary.words, stretches.cast(pa.large_string()).to_pylist())
-    return pa.array(list(words), pa.list_(pa.string())).cast(pa.list_(pa.binary()))
+def _places_when_first(chosen: np.ndarray) -> np.ndarray:
+    """Where each element is once the ``chosen`` ones are put before the others."""
+    return np.where(chosen, np.cumsum(chosen), chosen.sum() + np.cumsum(~chosen)) - 1
 
 
 def _count_words(vocabulary: Vocabulary, column: pa.ChunkedArray) -> pa.Table:
     numbers, stretches = Texts.of(column).split(WHITE_SPACE).numbered()
-    words = _words_of(vocabulary, stretches)
+    words, distinct = vocabulary.words(stretches)
     counts = np.repeat(np.bincount(numbers), words.value_lengths().to_numpy())
-    distinct = words.flatten().dictionary_encode()
-    totals = np.bincount(distinct.indices.to_numpy(), counts).astype(np.int64)
-    return pa.table({"word": distinct.dictionary, "count": totals})
+    totals = np.bincount(words.values.to_numpy(), counts).astype(np.int64)
+    return pa.table({"word": distinct, "count": totals})
 
 
 def _encode(vocabulary: Vocabulary, lexicon: Transducer, column: pa.Array) -> pa.ListArray:
     """Each distinct word is translated once, then each distinct stretch, and then the texts."""
     split = Texts.of(column).split(WHITE_SPACE)
     numbers, stretches = split.numbered()
-    words = _words_of(vocabulary, stretches)
-    distinct = words.flatten().dictionary_encode()
-
-    known, ids, offsets = lexicon.translate(Texts.of(distinct.dictionary))
-    unseen = map(vocabulary.merge, distinct.dictionary.filter(~known).to_pylist())
-    translated = arrays.as_lists(ids.astype(np.int32), offsets)
-    by_word = pa.concat_arrays([translated, pa.array(list(unseen), translated.type)])
-    rows = np.where(known, np.arange(len(known)), len(known) + np.cumsum(~known) - 1)
-    by_stretch = _chained(by_word, rows[distinct.indices.to_numpy()], words.offsets.to_numpy())
-    return _chained(by_stretch, numbers, split.offsets)
+    words, distinct = vocabulary.words(stretches)
+
+    known, ids, offsets = lexicon.translate(Texts.of(distinct))
+    translated = arrays.as_lists(ids.astype(np.int32), offsets).filter(known)
+    by_word = pa.concat_arrays([translated, vocabulary.merge(distinct.filter(~known))])
+    rows = _places_when_first(known)[words.values.to_numpy()]
+    return _chained(_chained(by_word, rows, words.offsets.to_numpy()), numbers, split.offsets)
 
 
 def _chained(lists: pa.ListArray, chosen: np.ndarray, offsets: np.ndarray) -> pa.ListArray:

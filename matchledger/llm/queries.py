@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from matchledger.llm import chat
-from matchledger.llm.bpe import BpeCodec, packed
+from matchledger.llm.bpe import BpeCodec
 from matchledger.llm.decontamination import find_contamination
 from matchledger.llm.main_text import extract_main_text
 from matchledger.llm.near_duplicates import near_duplicate_groups
@@ -107,10 +107,10 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = N
     """Encode and decode each document, and give digests of its ids and of the decoded text."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     codec = BpeCodec.compile(docs, tokenizer_file(tokenizers))
-    return codec.decode(codec.encode(docs)).select(
+    return codec.round_trip(docs).select(
         "doc_id",
-        _count("token_ids").alias("n_tokens"),
-        _digest(packed(F.col("token_ids"))).alias("ids_sha256"),
+        F.floor(F.length("packed_ids") / 4).alias("n_tokens"),
+        _digest(F.col("packed_ids")).alias("ids_sha256"),
         _digest(F.col("decoded")).alias("decoded_sha256"),
     )
 

@@ -28,13 +28,18 @@ class Texts:
     @classmethod
     def of(cls, column: pa.Array | pa.ChunkedArray) -> Texts:
         """The texts of a string or binary column; a null is an empty text."""
-        return cls.joining(text or b"" for text in column.cast(pa.large_binary()).to_pylist())
+        if isinstance(column, pa.ChunkedArray):
+            column = column.cast(pa.large_binary()).combine_chunks()
+        texts = column.cast(pa.large_binary()).fill_null(b"")
+        line_feed = pa.scalar(b"\n", texts.type)
+        (joined,) = pc.binary_join(pa.LargeListArray.from_arrays([0, len(texts)], texts), line_feed)
+        data = joined.as_py() + b"\n" if len(texts) else b""
+        return cls(data, offsets_of(pc.binary_length(texts).to_numpy() + 1))
 
     @classmethod
     def joining(cls, texts: Iterable[bytes]) -> Texts:
         """The given byte strings."""
-        texts = list(texts)
-        return cls(b"\n".join([*texts, b""]), offsets_of([len(text) + 1 for text in texts]))
+        return cls.of(pa.array(list(texts), pa.large_binary()))
 
     def __len__(self) -> int:
         return len(self.offsets) - 1
