@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
@@ -159,7 +160,7 @@ def _scan(files: DataFrame, skip_damage: bool) -> dict[str, DataFrame]:
         paths[feed, schema].append(path)
 
     def read(group: tuple[str, str]) -> DataFrame:
-        feed, schema = group
+        feed, schema = group[0], StructType.fromDDL(group[1])
         reader = files.sparkSession.read.option("ignoreCorruptFiles", skip_damage)
         rows = reader.schema(schema).parquet(*paths[group], recursiveFileLookup=True)
         origin = ["_metadata.file_path AS source", "_metadata.row_index AS row_id"]
