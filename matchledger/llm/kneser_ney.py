@@ -20,7 +20,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.llm import arrays, parcels
@@ -174,19 +174,20 @@ class NgramModel:
         docs: DataFrame,
         broadcast_bytes: int = 128 * MEGABYTE,
         block_bytes: int = 4 * MEGABYTE,
+        **beside: Column,
     ) -> DataFrame:
         """``docs`` with the ``perplexity`` of each ``text``, which is null if it has no words.
 
         A model of more than ``broadcast_bytes`` is consulted by blocks of about ``block_bytes`` of
-        documents. Either way gives the same numbers.
+        documents. Either way gives the same numbers. Columns ``beside`` are added in the same pass.
         """
         docs, scorer = docs.drop("perplexity"), self.scorer
         if self.size_bytes > broadcast_bytes:
-            return self._score_by_blocks(docs, block_bytes)
+            return self._score_by_blocks(docs, block_bytes).withColumns(beside)
         tables = _tables_of(row.asDict() for row in self.hash_arrays.toLocalIterator())
         shared = docs.sparkSession.sparkContext.broadcast(tables)
         score = map_texts(docs, lambda texts: scorer.perplexities(shared.value, texts), "double")
-        return docs.withColumn("perplexity", score)
+        return docs.withColumns({"perplexity": score, **beside})
 
     def _score_by_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
         scorer, shards = self.scorer, self.scorer.shards

@@ -59,7 +59,8 @@ def judge_documents(
     model = model or NgramModel.count(texts)
     words, score = F.col("n_words"), F.log("perplexity")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
-    scored = pin(with_signals(model.with_perplexity(texts)).drop("text")).withColumns(
+    measured = model.with_perplexity(texts, signals=map_texts(texts, _measure, _SIGNALS))
+    scored = pin(measured.select("doc_id", "lang", "perplexity", "signals.*")).withColumns(
         {"base_failed": failed, "language": F.xxhash64("lang")}
     )
     # Rounding bounds the number of values that an exact percentile has to hold.

@@ -48,12 +48,13 @@ def map_texts(
     returns: str,
     piece_bytes: int = MEGABYTE,
 ) -> Column:
-    """The column that ``function`` makes from ``text``, given ``piece_bytes`` of it at a time."""
+    """The column that ``function`` makes from ``text``, given ``piece_bytes`` of it at a time.
 
-    def by_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for piece in pieces(batch, piece_bytes):
-                yield function(batch[piece])
+    Such columns share one Python worker if they are selected together.
+    """
+
+    def by_pieces(batch: pa.Array) -> pa.Array:
+        return pa.concat_arrays([function(batch[piece]) for piece in pieces(batch, piece_bytes)])
 
     limit_batches(rows.sparkSession)
     # Spark would copy a deterministic function into each filter on its result, and run it again.
