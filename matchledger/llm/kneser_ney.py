@@ -5,16 +5,13 @@ side, so its context and its suffix are a shift and a mask away. Each order take
 shards add up their n-grams, and pass continuation counts and context totals to the order below.
 
 The model is a table of sorted hash arrays, one row for each order and shard, and grows with the
-corpus. Within its shard an n-gram is known by a 32-bit hash, so at any size about one look-up in
-20,000 finds another's weights.
-
-The model is broadcast only while it is small. Beyond that, each block of documents asks the shards
-for its n-grams, each once, so a frequent one is no busier than others.
+corpus. It is broadcast only while it is small. Beyond that, each block of documents asks the shards
+for its n-grams, each once, so a frequent n-gram is no busier than a rare one.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from functools import partial
 
@@ -23,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm import arrays, parcels
+from matchledger.llm import arrays, hash_arrays
+from matchledger.llm.parcels import PARCELS, Route, pack, shard_of, unpack
 from matchledger.llm.tasks import (
     MEGABYTE,
     grouped,
@@ -39,20 +37,21 @@ from matchledger.sources.scratch import pin_and_measure, temporary_folder
 # An n-gram's count, and then, for it as a context: the sum of its continuations' counts, and how
 # many of those are 1, 2, and 3 or more. N-grams of the highest order have only the first.
 _STATISTICS = 5
-_COUNTED = f"{parcels.PARCELS}, is_final bigint, tally array<bigint>"
-_ARRAYS = "hashes binary, codes binary, weights binary, n bigint, shard bigint"
+# Its discounted count and, as a context, 1 / that sum and the back-off weight. Likewise.
+_WEIGHTS = 3
 # The discounts of counts 1, 2, and 3 or more where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 
-# By order and shard, the stored ``hashes``, ``codes`` and ``weights``.
-Tables = dict[tuple[int, int], dict]
+# Given an order and addresses: which of them the model has, and their weights.
+LookUp = Callable[[int, np.ndarray], tuple[np.ndarray, np.ndarray]]
 
 
 @dataclass(frozen=True)
 class Grams:
-    """The keys of the n-grams up to an ``order``. 0 is the word that marks a text's bounds."""
+    """The n-grams up to an ``order``, kept in ``shards``. The word 0 marks a text's bounds."""
 
     order: int
+    shards: int
 
     @property
     def word_bits(self) -> int:
@@ -80,55 +79,63 @@ class Grams:
         """Each key without its last word."""
         return keys >> self.word_bits
 
+    def addresses(self, keys: np.ndarray) -> np.ndarray:
+        """Where each key is stored."""
+        return hash_arrays.addresses_of(keys, self.shards)
+
+    def route(self, n: int) -> Route:
+        """The way for the statistics of ``n``-grams."""
+        return Route.to(self.shards, 1 if n == self.order else _STATISTICS)
+
 
 @dataclass(frozen=True)
 class Scorer:
-    """Perplexities under any tables that hold the n-grams of the texts.
+    """Perplexities, given a way to look n-grams up.
 
     ``unigram_total`` is the sum of the unigrams' counts, and ``floor`` the probability that every
     word gets from the mass that their discounts set free.
     """
 
     grams: Grams
-    shards: int
     unigram_total: float
     floor: float
 
-    def perplexities(self, tables: Tables, column: pa.Array) -> pa.Array:
+    def perplexities(self, look_up: LookUp, column: pa.Array) -> pa.Array:
         """The perplexity of each text, by word and counting its end; null without words."""
-        keys, offsets = self.grams.of(column)
+        grams = self.grams
+        keys, offsets = grams.of(column)
         keys, repeats = np.unique(keys, return_inverse=True)
         chances = np.full(len(keys), self.floor)
-        for n in range(1, self.grams.order + 1):
-            own, counts = self.grams.suffix(keys, n), np.zeros(len(keys))
-            known, weights = self._look_up(tables, n, own)
+        for n in range(1, grams.order + 1):
+            own, counts = grams.suffix(keys, n), np.zeros(len(keys))
+            known, weights = look_up(n, grams.addresses(own))
             counts[known] = weights[:, 0]
             if n == 1:
                 chances += counts / self.unigram_total
             else:
-                known, weights = self._look_up(tables, n - 1, self.grams.context(own))
+                known, weights = look_up(n - 1, grams.addresses(grams.context(own)))
                 chances[known] = counts[known] * weights[:, 1] + chances[known] * weights[:, 2]
         lengths = np.diff(offsets)
         logs = np.bincount(arrays.owners_of(offsets), np.log(chances)[repeats], len(lengths))
         return pa.array(np.exp(-logs / np.maximum(lengths, 1)), mask=lengths == 0)
 
-    def _look_up(self, tables: Tables, n: int, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Which of the ``n``-grams the model has, and their weights."""
-        width = 1 if n == self.grams.order else 3
-        known, weights = [np.empty(0, np.int64)], [np.empty((0, width), np.float32)]
-        for shard, chosen, hashes in _by_shard(_addresses(keys, self.shards)):
-            if (n, shard) in tables:
-                found, rows = _find(tables[n, shard], hashes)
-                known.append(chosen[found])
-                weights.append(rows)
-        return np.concatenate(known), np.concatenate(weights)
+    def wanted(self, column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct addresses that scoring these texts looks up, and the order of each."""
+        grams, keys = self.grams, self.grams.of(column)[0]
+        with_contexts, addresses = np.append(keys, grams.context(keys)), []
+        for n in range(1, grams.order + 1):
+            own = grams.suffix(keys if n == grams.order else with_contexts, n)
+            own = np.sort(grams.addresses(own))
+            addresses.append(own[arrays.starts_run(own)])
+        orders = np.repeat(np.arange(grams.order) + 1, list(map(len, addresses)))
+        return np.concatenate(addresses), orders
 
 
 @dataclass(frozen=True)
 class NgramModel:
-    """A counted model: its stored ``hash_arrays``, their size in bytes and how to read them."""
+    """A counted model: its ``stored`` hash arrays, their size in bytes and how to read them."""
 
-    hash_arrays: DataFrame
+    stored: DataFrame
     size_bytes: int
     scorer: Scorer
 
@@ -146,28 +153,25 @@ class NgramModel:
         """
         if not 2 <= order <= 4:
             raise ValueError("the order must be from 2 to 4")
-        grams, texts = Grams(order), docs.select(F.col("text").cast("string"))
-        shards = text_bytes(texts) // shard_bytes + 1
-        arriving = map_blocks(
-            texts, partial(_count_block, grams, shards), parcels.PARCELS, 16 * MEGABYTE
-        )
+        spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
+        grams = Grams(order, text_bytes(texts) // shard_bytes + 1)
+        arriving = map_blocks(texts, partial(_count_block, grams), PARCELS, 16 * MEGABYTE)
         tallies = F.array(*(F.coalesce(F.sum(F.get("tally", at)), F.lit(0)) for at in range(6)))
-        spark, stored = docs.sparkSession, []
+        weighed, discounts = [], None
         with releasing_shuffles(spark), temporary_folder(spark, "ngrams") as scratch:
             for n in range(order, 0, -1):
-                level = _Level(grams, n, shards, prune and n > 1)
-                summed = level.add_up(arriving)
+                summed = _add_up(arriving, grams, n, prune and n > 1)
                 counted, (*rare, types, total) = pin_and_measure(summed, tallies, scratch)
-                level.discounts = _discounts(rare, level.prune)
-                level.next_discounts = stored[-1][0].discounts if stored else None
-                stored.append((level, counted.where("is_final = 1").select("shard", "parcel")))
-                arriving = counted.where("is_final = 0").select("shard", "parcel")
-            weighed = (rows.mapInArrow(level.weigh, _ARRAYS) for level, rows in stored)
+                discounts, above = _discounts(rare, prune and n > 1), discounts
+                weigh = partial(_weigh, grams, n, discounts, above)
+                final = counted.where(F.isnotnull("tally"))
+                weighed.append(final.mapInArrow(weigh, hash_arrays.SCHEMA))
+                arriving = counted.where(F.isnull("tally")).drop("tally")
             size = F.sum(F.length("hashes") + F.length("codes") + F.length("weights"))
-            hash_arrays, size_bytes = pin_and_measure(union_by_name(*weighed), size)
-        freed = level.discounts[1:] @ [rare[0], rare[1], types - rare[0] - rare[1]]
+            stored, size_bytes = pin_and_measure(union_by_name(*weighed), size)
+        freed = discounts[1:] @ [rare[0], rare[1], types - rare[0] - rare[1]]
         floor = freed / total / (types + 1) if total else 1.0
-        return cls(hash_arrays, size_bytes or 0, Scorer(grams, shards, max(total, 1), floor))
+        return cls(stored, size_bytes or 0, Scorer(grams, max(total, 1), floor))
 
     def with_perplexity(
         self,
@@ -184,104 +188,91 @@ class NgramModel:
         docs, scorer = docs.drop("perplexity"), self.scorer
         if self.size_bytes > broadcast_bytes:
             return self._score_by_blocks(docs, block_bytes).withColumns(beside)
-        tables = _tables_of(row.asDict() for row in self.hash_arrays.toLocalIterator())
-        shared = docs.sparkSession.sparkContext.broadcast(tables)
-        score = map_texts(docs, lambda texts: scorer.perplexities(shared.value, texts), "double")
+        by_order = {n: {} for n in range(1, scorer.grams.order + 1)}
+        for row in self.stored.toLocalIterator():
+            by_order[row.n][row.shard] = row.asDict()
+        shared = docs.sparkSession.sparkContext.broadcast(by_order)
+
+        def look_up(n: int, addresses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            return hash_arrays.look_up(shared.value[n], addresses, _WEIGHTS)
+
+        score = map_texts(docs, partial(scorer.perplexities, look_up), "double")
         return docs.withColumns({"perplexity": score, **beside})
 
     def _score_by_blocks(self, docs: DataFrame, block_bytes: int) -> DataFrame:
-        scorer, shards = self.scorer, self.scorer.shards
+        scorer, shards = self.scorer, self.scorer.grams.shards
         count = text_bytes(docs) // block_bytes + 1
+        out, back = Route.to(shards, columns=2), Route.to(count, columns=1 + _WEIGHTS)
         block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).alias("block")
         others = F.struct("*").withField("text", F.lit("")).alias("others")
         dealt = docs.select(block, "text", others)
 
         def ask(rows: pa.Table) -> pa.Table:
-            wanted = _wanted_hashes(scorer.grams, shards, rows["text"])
-            return parcels.tagged(wanted, block=rows["block"][0].as_py())
+            addresses, orders = scorer.wanted(rows["text"])
+            asker = np.full(len(orders), rows["block"][0].as_py())
+            return out.deal(addresses >> 32, addresses, [orders, asker])
+
+        def answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
+            addresses, (orders, askers) = out.gather(questions)
+            weights, known = np.zeros((len(orders), _WEIGHTS), np.float32), orders < 0
+            for row in stored.to_pylist():
+                asked = np.flatnonzero(orders == row["n"])
+                found, own = hash_arrays.look_up({row["shard"]: row}, addresses[asked], _WEIGHTS)
+                weights[asked[found]], known[asked[found]] = own, True
+            columns = [orders[known], *weights[known].view(np.int32).T]
+            return back.deal(askers[known], addresses[known], columns)
 
         def score(rows: pa.Table, answers: pa.Table) -> pa.Table:
-            tables, column = _tables_of(answers.to_pylist()), rows["text"]
-            scores = [scorer.perplexities(tables, column[own]) for own in pieces(column, MEGABYTE)]
+            look_up, column = _among_answers(*back.gather(answers)), rows["text"]
+            scores = [scorer.perplexities(look_up, column[own]) for own in pieces(column, MEGABYTE)]
             return rows.drop_columns("block").append_column("perplexity", pa.chunked_array(scores))
 
-        questions = grouped(dealt, count, "block").applyInArrow(
-            ask, f"{parcels.PARCELS}, n bigint, block bigint"
-        )
-        answers = (
-            grouped(questions, shards, "n", "shard")
-            .cogroup(grouped(self.hash_arrays, shards, "n", "shard"))
-            .applyInArrow(_answer, f"{_ARRAYS}, block bigint")
-        )
+        questions = out.deliver(grouped(dealt, count, "block").applyInArrow(ask, PARCELS))
+        at_shards = questions.cogroup(grouped(self.stored, shards, "shard"))
         scored = (
             grouped(dealt, count, "block")
-            .cogroup(grouped(answers, count, "block"))
+            .cogroup(back.deliver(at_shards.applyInArrow(answer, PARCELS)))
             .applyInArrow(score, dealt.drop("block").schema.add("perplexity", "double"))
         )
         row = F.col("others").withField("text", F.col("text")).alias("row")
         return scored.select(row, "perplexity").select("row.*", "perplexity")
 
 
-@dataclass
-class _Level:
-    """The work on the n-grams of one length. Discounts are known once they are added up."""
+def _count_block(grams: Grams, rows: pa.Table) -> pa.Table:
+    column = rows["text"]
+    keys = np.concatenate([grams.of(column[own])[0] for own in pieces(column, MEGABYTE)])
+    keys, counts = np.unique(keys, return_counts=True)
+    return grams.route(grams.order).deal(shard_of(arrays.mix(keys), grams.shards), keys, [counts])
 
-    grams: Grams
-    n: int
-    shards: int
-    prune: bool
-    discounts: np.ndarray | None = None
-    next_discounts: np.ndarray | None = None
-
-    def add_up(self, reports: DataFrame) -> DataFrame:
-        """Each shard's final statistics with their tally, and its parcels for the order below."""
-        by_shard = grouped(reports, self.shards, "shard")
-        return by_shard.applyInArrow(lambda own: self._add_up_shard(own), _COUNTED)
-
-    def _add_up_shard(self, reports: pa.Table) -> pa.Table:
-        is_highest = self.n == self.grams.order
-        keys, statistics = _summed(*parcels.gather(reports, 1 if is_highest else _STATISTICS))
+
+def _add_up(reports: DataFrame, grams: Grams, n: int, prune: bool) -> DataFrame:
+    """Each shard's final statistics with their ``tally``, and its parcels for the order below.
+
+    The tally is the number of n-grams with counts of 1 to 4, of all n-grams, and their total.
+    """
+
+    def pass_down(keys: np.ndarray, statistics: list[np.ndarray]) -> pa.Table:
+        order = np.argsort(keys)
+        keys, sums = _summed(keys[order], (column[order] for column in statistics))
+        return grams.route(n - 1).deal(shard_of(arrays.mix(keys), grams.shards), keys, sums)
+
+    def add_up(parcels: pa.Table) -> pa.Table:
+        keys, statistics = _summed(*grams.route(n).gather(parcels))
         seen, counts = keys[statistics[0] > 0], statistics[0, statistics[0] > 0]
         tally = [*(int((counts == rare).sum()) for rare in range(1, 5)), len(seen), counts.sum()]
-        if self.prune:
+        if prune:
             useful = (statistics[0] > 1) | statistics[3:].any(axis=0)
             keys, statistics = keys[useful], statistics[:, useful]
-        parcel = parcels.pack(keys, statistics)
-        final = pa.table({"shard": reports["shard"][:1], "parcel": [parcel]})
-        rows = [parcels.tagged(final, is_final=1)]
-        if self.n > 1:
+        rows = [pa.table({"shard": parcels["shard"][:1], "parcel": [pack(keys, statistics)]})]
+        if n > 1:
             none = np.zeros(len(seen), np.int64)
-            as_suffix = [none + 1, none, none, none, none]
             as_context = [none, counts, counts == 1, counts == 2, counts > 2]
-            rows.append(self._pass_down(self.grams.suffix(seen, self.n - 1), as_suffix))
-            rows.append(self._pass_down(self.grams.context(seen), as_context))
+            rows.append(pass_down(grams.suffix(seen, n - 1), [none + 1, none, none, none, none]))
+            rows.append(pass_down(grams.context(seen), as_context))
         rows = pa.concat_tables(rows)
         return rows.append_column("tally", pa.array([tally] + [None] * (len(rows) - 1)))
 
-    def weigh(self, batches: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
-        """Each shard's sorted hashes, with the discounted count, 1 / total and back-off weight."""
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            keys, statistics = parcels.unpack(row["parcel"])
-            weights = [statistics[0] - self.discounts[np.minimum(statistics[0], 3)]]
-            if self.next_discounts is not None:
-                totals, freed = statistics[1], self.next_discounts[1:] @ statistics[2:]
-                inverse = 1 / np.maximum(totals, 1)
-                weights += [inverse, np.where(totals > 0, freed * inverse, 1)]
-            stored = _stored(_addresses(keys, self.shards), np.column_stack(weights))
-            yield pa.RecordBatch.from_pylist([stored | {"n": self.n, "shard": row["shard"]}])
-
-    def _pass_down(self, keys: np.ndarray, statistics: list[np.ndarray]) -> pa.Table:
-        order = np.argsort(keys)
-        keys, sums = _summed(keys[order], (column[order] for column in statistics))
-        destinations = parcels.shard_of(arrays.mix(keys), self.shards)
-        return parcels.tagged(parcels.deal(destinations, keys, sums), is_final=0)
-
-
-def _count_block(grams: Grams, shards: int, rows: pa.Table) -> pa.Table:
-    column = rows["text"]
-    keys = np.concatenate([grams.of(column[own])[0] for own in pieces(column, MEGABYTE)])
-    keys, counts = np.unique(keys, return_counts=True)
-    return parcels.deal(parcels.shard_of(arrays.mix(keys), shards), keys, [counts])
+    return grams.route(n).deliver(reports).applyInArrow(add_up, f"{PARCELS}, tally array<bigint>")
 
 
 def _summed(keys: np.ndarray, columns: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -299,60 +290,30 @@ def _discounts(rare: list[int], prune: bool) -> np.ndarray:
     return np.array([0.0, 1.0 if prune else amounts[0], *amounts[1:]])
 
 
-def _addresses(keys: np.ndarray, shards: int) -> np.ndarray:
-    """Each key's shard, and its hash within the shard, as the two halves of a number."""
-    hashes = arrays.mix(keys)
-    return parcels.shard_of(hashes, shards).astype(np.uint64) << 32 | hashes.astype(np.uint32)
-
-
-def _by_shard(addresses: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Each shard with the indices of its addresses and their hashes, in ascending order."""
-    order = np.argsort(addresses)
-    shards, hashes = addresses[order] >> 32, addresses[order].astype(np.uint32)
-    for start, length in zip(*arrays.runs(shards)):
-        yield int(shards[start]), order[start : start + length], hashes[start : start + length]
-
-
-def _stored(hashes: np.ndarray, weights: np.ndarray) -> dict:
-    """Sorted hashes, each with the code of its row among the few distinct rows of ``weights``."""
-    hashes, weights = hashes.astype("<u4"), weights.astype("<f4")
-    order, by_weights = np.argsort(hashes, kind="stable"), np.lexsort(weights.T)
-    is_new = arrays.starts_run(*weights[by_weights].T)
-    codes = np.empty(len(hashes), np.min_scalar_type(is_new.sum()))
-    codes[by_weights] = np.cumsum(is_new) - 1
-    distinct = bytes([weights.shape[1], codes.itemsize]) + weights[by_weights[is_new]].tobytes()
-    return {"hashes": hashes[order].tobytes(), "codes": codes[order].tobytes(), "weights": distinct}
-
-
-def _find(stored: dict, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Which of the ``wanted`` hashes a shard has, and their weights."""
-    width, code_bytes = stored["weights"][:2]
-    found, places = arrays.find_sorted(np.frombuffer(stored["hashes"], "<u4"), wanted)
-    weights = np.frombuffer(stored["weights"], "<f4", offset=2).reshape(-1, width)
-    return found, weights[np.frombuffer(stored["codes"], f"<u{code_bytes}")[places]]
-
-
-def _tables_of(rows: Iterable[dict]) -> Tables:
-    return {(row["n"], row["shard"]): row for row in rows}
-
-
-def _wanted_hashes(grams: Grams, shards: int, column: pa.ChunkedArray) -> pa.Table:
-    keys, questions = grams.of(column)[0], []
-    for n in range(grams.order, 0, -1):
-        addresses = np.sort(_addresses(grams.suffix(keys, n), shards))
-        addresses = addresses[arrays.starts_run(addresses)]
-        questions.append(parcels.tagged(parcels.deal(addresses >> 32, addresses), n=n))
-        if n == grams.order:
-            keys = np.concatenate([keys, grams.context(keys)])
-    return pa.concat_tables(questions)
-
-
-def _answer(questions: pa.Table, stored: pa.Table) -> pa.Table:
-    """For each asking block, the part of a shard's arrays that it wants."""
-    answers = []
-    for shard in stored.to_pylist():
-        for question in questions.to_pylist():
-            wanted = parcels.unpack(question["parcel"])[0].astype(np.uint32)
-            found, weights = _find(shard, wanted)
-            answers.append(question | _stored(wanted[found], weights))
-    return pa.Table.from_pylist(answers, stored.schema.append(pa.field("block", pa.int64())))
+def _weigh(
+    grams: Grams,
+    n: int,
+    discounts: np.ndarray,
+    discounts_above: np.ndarray | None,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterable[pa.RecordBatch]:
+    for row in (row for batch in batches for row in batch.to_pylist()):
+        keys, statistics = unpack(row["parcel"])
+        weights = [statistics[0] - discounts[np.minimum(statistics[0], 3)]]
+        if discounts_above is not None:
+            totals, freed = statistics[1], discounts_above[1:] @ statistics[2:]
+            inverse = 1 / np.maximum(totals, 1)
+            weights += [inverse, np.where(totals > 0, freed * inverse, 1)]
+        stored = hash_arrays.store(grams.addresses(keys), np.column_stack(weights))
+        yield pa.RecordBatch.from_pylist([stored | {"n": n, "shard": row["shard"]}])
+
+
+def _among_answers(addresses: np.ndarray, columns: np.ndarray) -> LookUp:
+    orders, weights = columns[0], columns[1:].astype(np.int32).view(np.float32).T
+
+    def look_up(n: int, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        answered = np.flatnonzero(orders == n)
+        found, places = arrays.find_sorted(addresses[answered], wanted)
+        return found, weights[answered[places]]
+
+    return look_up

@@ -20,7 +20,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.llm import arrays, parcels
+from matchledger.llm import arrays
+from matchledger.llm.parcels import PARCELS, Route, shard_of
 from matchledger.llm.prefix_tree import PrefixTree
 from matchledger.llm.tasks import (
     MEGABYTE,
@@ -35,6 +36,10 @@ from matchledger.operators.components import connected_components
 from matchledger.session import shuffle_partitions
 from matchledger.sources.scratch import pin, temporary_folder
 
+# What the screen reports: a shingle that recurs within its block or that is single there, or the
+# size of a document with or without an id.
+_RECURRING, _SINGLE, _SIZE, _SIZE_WITHOUT_ID = range(4)
+
 
 def near_duplicate_groups(
     docs: DataFrame,
@@ -110,21 +115,22 @@ def _count_shingles(texts: DataFrame, words: int, block_bytes: int) -> DataFrame
     """Each row's ``n_shingles``, and at least the number that another row has too, ``n_shared``."""
     size = text_bytes(texts)
     shards = size // block_bytes + 1
+    by_shingle, by_id = Route.to(shards, columns=2), Route.to(shards, columns=3)
     # A collision only lets a document through the screen, so short hashes will do.
-    report = partial(_report_shingles, words, min(size.bit_length() + 4, 64), shards)
-    reports = map_blocks(texts, report, f"{parcels.PARCELS}, is_sizes bigint", block_bytes)
-    tallies = grouped(reports, shards, "shard", "is_sizes").applyInArrow(
-        lambda own: _tally_shingles(own, shards), parcels.PARCELS
+    report = partial(_report_shingles, words, min(size.bit_length() + 4, 64), by_shingle)
+    tallies = by_shingle.deliver(map_blocks(texts, report, PARCELS, block_bytes)).applyInArrow(
+        lambda parcels: _tally_shingles(*by_shingle.gather(parcels), by_id), PARCELS
     )
-    return grouped(tallies, shards, "shard").applyInArrow(
-        _tally_documents, "doc_id bigint, n_shingles bigint, n_shared bigint"
+    return by_id.deliver(tallies).applyInArrow(
+        lambda parcels: _tally_documents(*by_id.gather(parcels)),
+        "doc_id bigint, n_shingles bigint, n_shared bigint",
     )
 
 
-def _report_shingles(words: int, bits: int, shards: int, rows: pa.Table) -> pa.Table:
-    """A block's distinct shingles with the one document that has each, and its documents' sizes.
+def _report_shingles(words: int, bits: int, route: Route, rows: pa.Table) -> pa.Table:
+    """A block's distinct shingles, each with a document that has it, and its documents' sizes.
 
-    A shingle that recurs within the block is counted as shared right here.
+    A shingle that recurs within the block is counted as shared right here, beside the size.
     """
     column = rows["text"]
     sets = pa.concat_arrays([_shingle_sets(words, column[own]) for own in pieces(column, MEGABYTE)])
@@ -134,38 +140,35 @@ def _report_shingles(words: int, bits: int, shards: int, rows: pa.Table) -> pa.T
     starts, lengths = arrays.runs(keys)
     keys, owners, is_single = keys[starts], owners[starts], lengths == 1
 
-    ids, sizes = rows["doc_id"].fill_null(0).to_numpy(), np.diff(offsets)
-    destinations = parcels.shard_of(keys << (64 - bits), shards)
-    postings = parcels.deal(destinations, keys, [ids[owners], is_single])
+    ids, sizes = rows["doc_id"].fill_null(0).to_numpy(), np.diff(offsets).astype(np.int64)
     shared = sizes - np.bincount(owners[is_single], minlength=len(ids))
-    own = parcels.pack(ids.view(np.uint64), [rows["doc_id"].is_null().to_numpy(), sizes, shared])
-    documents = pa.table({"shard": ids[:1], "parcel": [own]})
-    return pa.concat_tables(
-        [parcels.tagged(postings, is_sizes=0), parcels.tagged(documents, is_sizes=1)]
+    kinds = np.append(
+        np.where(is_single, _SINGLE, _RECURRING),
+        np.where(rows["doc_id"].is_null(), _SIZE_WITHOUT_ID, _SIZE),
     )
-
-
-def _tally_shingles(reports: pa.Table, shards: int) -> pa.Table:
-    """Parcels by id, with how many of each one's shingles recur in this shard, and a size of -1.
-
-    The parcels with the documents' sizes only pass through, to meet those tallies.
-    """
-    if reports["is_sizes"][0].as_py():
-        ids, columns = parcels.gather(reports, columns=3)
-    else:
-        keys, (ids, is_single) = parcels.gather(reports, columns=2)
-        _, lengths = arrays.runs(keys)
-        recurs = np.repeat(lengths > 1, lengths) & (is_single == 1)
-        ids, shared = np.unique(ids[recurs].view(np.uint64), return_counts=True)
-        columns = [np.zeros_like(shared), np.full_like(shared, -1), shared]
-    return parcels.deal(parcels.shard_of(arrays.mix(ids), shards), ids, columns)
-
-
-def _tally_documents(tallies: pa.Table) -> pa.Table:
-    ids, (is_null, sizes, shared) = parcels.gather(tallies, columns=3)
+    shards = shard_of(np.append(keys << (64 - bits), arrays.mix(ids)), route.shards)
+    keys = np.append(keys, (sizes << 32 | shared).view(np.uint64))
+    return route.deal(shards, keys, [np.append(ids[owners], ids), kinds])
+
+
+def _tally_shingles(keys: np.ndarray, columns: np.ndarray, route: Route) -> pa.Table:
+    """By id, how many single shingles recur in this shard; the sizes go on to meet these counts."""
+    ids, kinds = columns
+    is_size = kinds >= _SIZE
+    _, lengths = arrays.runs(keys)
+    recurs = np.repeat(lengths > 1, lengths) & (kinds == _SINGLE)
+    counted, counts = np.unique(ids[recurs], return_counts=True)
+    tallies = [np.full_like(counts, _RECURRING), np.zeros_like(counts), counts]
+    sizes = [kinds[is_size], *np.divmod(keys[is_size].view(np.int64), 2**32)]
+    ids = np.append(counted, ids[is_size]).view(np.uint64)
+    return route.deal(shard_of(arrays.mix(ids), route.shards), ids, np.hstack([tallies, sizes]))
+
+
+def _tally_documents(ids: np.ndarray, columns: np.ndarray) -> pa.Table:
+    kinds, sizes, shared = columns
     starts, lengths = arrays.runs(ids)
-    shared, rows = np.repeat(np.add.reduceat(shared, starts), lengths), sizes >= 0
-    ids = pa.array(ids[rows].view(np.int64), mask=is_null[rows] == 1)
+    shared, rows = np.repeat(np.add.reduceat(shared, starts), lengths), kinds >= _SIZE
+    ids = pa.array(ids[rows].view(np.int64), mask=kinds[rows] == _SIZE_WITHOUT_ID)
     return pa.table({"doc_id": ids, "n_shingles": sizes[rows], "n_shared": shared[rows]})
 
 

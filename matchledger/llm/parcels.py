@@ -3,17 +3,74 @@
 As rows of their own, hashes would take several times the size of the text that they come from.
 A task instead sorts and pre-aggregates its keys, and sends each shard one *parcel*: a binary
 value with the gaps between that shard's keys and any integer columns that go with them.
+
+With very many shards a parcel would hold a key or two. So no task sends more than ``FAN_OUT``
+parcels: each then serves a range of shards, and relays pool such parcels and deal them out finer.
 """
 
+from __future__ import annotations
+
 from collections.abc import Iterable
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
 from matchledger.llm.arrays import runs
+from matchledger.llm.tasks import grouped
 
 PARCELS = "shard bigint, parcel binary"
+FAN_OUT = 512
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to ``shards`` shards for keys with ``columns`` columns; ``span`` share a parcel."""
+
+    shards: int
+    columns: int
+    span: int
+
+    @classmethod
+    def to(cls, shards: int, columns: int) -> Route:
+        """The route with the fewest relays."""
+        span = 1
+        while span * FAN_OUT < shards:
+            span *= FAN_OUT
+        return cls(shards, columns, span)
+
+    def deal(self, shards: np.ndarray, keys: np.ndarray, columns: Iterable[np.ndarray]) -> pa.Table:
+        """In a sending task: the ``PARCELS`` rows that take each key to its shard."""
+        columns = list(columns)
+        if self.span > 1:
+            columns, shards = [*columns, shards.astype(np.int64)], shards // self.span
+        order = np.argsort(shards, kind="stable")
+        starts, lengths = runs(shards[order])
+        chosen = (order[start : start + length] for start, length in zip(starts, lengths))
+        parcels = [pack(keys[own], [column[own] for column in columns]) for own in chosen]
+        numbers = shards[order[starts]].astype(np.int64)
+        return pa.table({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
+
+    def deliver(self, rows: DataFrame) -> GroupedData:
+        """The dealt rows, taken through any relays and grouped by their final ``shard``."""
+        if self.span == 1:
+            return grouped(rows, self.shards, "shard")
+        onward = replace(self, span=self.span // FAN_OUT)
+
+        def relay(parcels: pa.Table) -> pa.Table:
+            keys, (*columns, shards) = _gather(parcels, onward.columns + 1)
+            return onward.deal(shards, keys, columns)
+
+        pooled = rows.withColumn("relay", F.pmod(F.xxhash64("parcel"), F.lit(self.span)))
+        relays = grouped(pooled, self.shards, "shard", "relay")
+        return onward.deliver(relays.applyInArrow(relay, PARCELS))
+
+    def gather(self, parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        """In a receiving task: a shard's keys in ascending order, and their columns."""
+        return _gather(parcels, self.columns)
 
 
 def shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
@@ -43,27 +100,11 @@ def unpack(parcel: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(table[0].view(np.uint64)), table[1:]
 
 
-def deal(shards: np.ndarray, keys: np.ndarray, columns: Iterable[np.ndarray] = ()) -> pa.Table:
-    """One ``(shard, parcel)`` row for each shard that any of the keys goes to."""
-    order, columns = np.argsort(shards, kind="stable"), list(columns)
-    starts, lengths = runs(shards[order])
-    chosen = (order[start : start + length] for start, length in zip(starts, lengths))
-    parcels = [pack(keys[own], [column[own] for column in columns]) for own in chosen]
-    numbers = shards[order[starts]].astype(np.int64)
-    return pa.table({"shard": numbers, "parcel": pa.array(parcels, pa.binary())})
-
-
-def gather(rows: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
-    """The keys of the rows' parcels in ascending order, and the ``columns`` that go with them."""
+def _gather(parcels: pa.Table, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    # Parcels arrive in any order, and a task that is run again must send the same ones on.
+    in_order = sorted(parcels["parcel"].to_pylist())
     nothing = np.empty(0, np.uint64), np.empty((columns, 0), np.int64)
-    keys, values = zip(nothing, *(unpack(parcel.as_py()) for parcel in rows["parcel"]))
+    keys, values = zip(nothing, *map(unpack, in_order))
     keys, values = np.concatenate(keys), np.hstack(values)
     order = np.argsort(keys)
     return keys[order], values.take(order, axis=1)
-
-
-def tagged(rows: pa.Table, **numbers: int) -> pa.Table:
-    """``rows`` with further bigint columns that have one value throughout."""
-    for name, number in numbers.items():
-        rows = rows.append_column(name, pa.array(np.full(len(rows), number, np.int64)))
-    return rows

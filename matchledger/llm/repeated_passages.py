@@ -21,7 +21,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from matchledger.llm import arrays, parcels
+from matchledger.llm import arrays
+from matchledger.llm.parcels import PARCELS, Route, shard_of
 from matchledger.llm.spans import SPANS
 from matchledger.llm.suffix_arrays import by_induced_sorting, window_classes
 from matchledger.llm.tasks import MEGABYTE, grouped, text_bytes
@@ -70,16 +71,16 @@ def remove_repeated_passages(
     anchors_of = partial(_anchors, min_bytes, min(size.bit_length() + 6, 64))
     texts = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)))
     blocks = partial(grouped, texts, count, "block")
+    out, back = Route.to(fewer, columns=2), Route.to(count, columns=2)
 
-    reports = blocks().applyInArrow(
-        lambda rows: _report_anchors(rows, anchors_of, fewer), parcels.PARCELS
-    )
-    homes = grouped(reports, fewer, "shard").applyInArrow(
-        lambda rows: _choose_homes(rows, occurrences_per_shard), parcels.PARCELS
-    )
-    passages = blocks().cogroup(grouped(homes, count, "shard")).applyInArrow(
-        lambda rows, replies: _cut_passages(rows, replies, anchors_of, min_bytes), _PASSAGES
+    def cut(rows: pa.Table, replies: pa.Table) -> pa.Table:
+        return _cut_passages(rows, back.gather(replies), anchors_of, min_bytes)
+
+    reports = blocks().applyInArrow(lambda rows: _report_anchors(rows, anchors_of, out), PARCELS)
+    homes = out.deliver(reports).applyInArrow(
+        lambda rows: _choose_homes(out.gather(rows), occurrences_per_shard, back), PARCELS
     )
+    passages = blocks().cogroup(back.deliver(homes)).applyInArrow(cut, _PASSAGES)
     dealt = passages.withColumn("shard", F.pmod(F.xxhash64("home", "part"), F.lit(2 * count)))
     verdicts = grouped(dealt.drop("home", "part"), fewer, "shard").applyInArrow(
         lambda rows: _judge_shard(rows, min_bytes), _VERDICTS
@@ -126,7 +127,7 @@ def _anchors(width: int, bits: int, texts: Texts) -> tuple[np.ndarray, ...]:
     return anchors, arrays.owners_of(firsts.searchsorted(texts.offsets)), firsts, ends[real]
 
 
-def _report_anchors(rows: pa.Table, anchors_of: partial, shards: int) -> pa.Table:
+def _report_anchors(rows: pa.Table, anchors_of: partial, route: Route) -> pa.Table:
     """A block's distinct anchors, each with its first place and its number of occurrences.
 
     Occurrences within a single document count as one.
@@ -137,26 +138,26 @@ def _report_anchors(rows: pa.Table, anchors_of: partial, shards: int) -> pa.Tabl
     first, last = np.minimum.reduceat(order, starts), np.maximum.reduceat(order, starts)
     counts[owners[first] == owners[last]] = 1
     places = rows["block"][0].as_py() << 32 | firsts[first] // _HOME_BYTES
-    destinations = parcels.shard_of(arrays.mix(anchors[first]), shards)
-    return parcels.deal(destinations, anchors[first], [places, counts])
+    destinations = shard_of(arrays.mix(anchors[first]), route.shards)
+    return route.deal(destinations, anchors[first], [places, counts])
 
 
-def _choose_homes(reports: pa.Table, occurrences_per_shard: int) -> pa.Table:
+def _choose_homes(reports: tuple, occurrences_per_shard: int, route: Route) -> pa.Table:
     """Tell each block the home of its shared anchors, and over how many shards it is dealt."""
-    anchors, (places, counts) = parcels.gather(reports, columns=2)
+    anchors, (places, counts) = reports
     starts, lengths = arrays.runs(anchors)
     totals = np.repeat(np.add.reduceat(counts, starts), lengths)
     shared = np.flatnonzero(totals > 1)
     homes = np.repeat(np.minimum.reduceat(places, starts), lengths)[shared]
     # Powers of two, so that the anchors of one passage mostly agree.
     doublings = np.ceil(np.log2(totals[shared] / occurrences_per_shard)).clip(0).astype(np.int64)
-    return parcels.deal(places[shared] >> 32, anchors[shared], [homes, 1 << doublings])
+    return route.deal(places[shared] >> 32, anchors[shared], [homes, 1 << doublings])
 
 
-def _cut_passages(rows: pa.Table, replies: pa.Table, anchors_of: partial, width: int) -> pa.Table:
+def _cut_passages(rows: pa.Table, replies: tuple, anchors_of: partial, width: int) -> pa.Table:
     ids, texts = _in_order(rows)
     anchors, owners, firsts, ends = anchors_of(texts)
-    shared, (homes, parts) = parcels.gather(replies, columns=2)
+    shared, (homes, parts) = replies
     wanted, reply = arrays.find_sorted(shared, anchors)
     homes, parts = homes[reply], parts[reply]
     starts, lengths = arrays.runs(wanted - np.arange(len(wanted)), owners[wanted], homes, parts)

@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from matchledger.llm import tasks
+from matchledger.llm import parcels, tasks
 
 
 @pytest.fixture(scope="session")
@@ -13,6 +13,12 @@ def sample(data_root: Path) -> Path:
     return data_root / "sf0.001"
 
 
+@pytest.fixture
+def relays(monkeypatch) -> None:
+    """Makes parcels for more than two shards go through relays."""
+    monkeypatch.setattr(parcels, "FAN_OUT", 2)
+
+
 @pytest.fixture
 def no_broadcasts(monkeypatch, settings) -> None:
     """Makes every side table count as too large to broadcast."""

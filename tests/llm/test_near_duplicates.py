@@ -54,7 +54,7 @@ def awkward_documents():
 
 
 @pytest.mark.parametrize("sizes", [{}, {"block_sets": 6, "screen_bytes": 30_000}])
-def test_groups_equal_those_of_all_pairs(make, request, sizes):
+def test_groups_equal_those_of_all_pairs(make, relays, request, sizes):
     if sizes:
         request.getfixturevalue("no_broadcasts")
     docs = awkward_documents()

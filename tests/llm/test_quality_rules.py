@@ -66,7 +66,7 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize(("order", "prune"), [(2, True), (3, False), (3, True)])
-def test_perplexities_equal_the_textbook_whether_broadcast_or_not(make, order, prune):
+def test_perplexities_equal_the_textbook_whether_broadcast_or_not(make, relays, order, prune):
     rng = random.Random(4)
     texts = [prose(rng, rng.randrange(200)) for _ in range(40)] + ODD_TEXTS
     textbook = TextbookModel(texts, order, prune)

@@ -43,11 +43,11 @@ def brute_force(docs, width):
     ("width", "sizes"),
     [
         (50, {}),
-        (50, {"block_bytes": 60_000, "occurrences_per_shard": 3}),
+        (50, {"block_bytes": 20_000, "occurrences_per_shard": 3}),
         (9, {"block_bytes": 90_000}),
     ],
 )
-def test_removals_equal_a_table_of_every_window(make, width, sizes):
+def test_removals_equal_a_table_of_every_window(make, relays, width, sizes):
     rng = random.Random(2)
     common, base = prose(rng, 40), prose(rng, 400)
     texts = [f"{prose(rng, rng.randrange(9))} {common} {prose(rng, 3)}" for _ in range(40)]

@@ -109,7 +109,8 @@ def test_words_and_their_hashes(texts):
 def test_parcels_carry_any_keys_and_values(pairs):
     keys = np.array([key for key, _ in pairs], np.uint64)
     values = np.array([value for _, value in pairs], np.int64)
-    keys, (values,) = parcels.gather(parcels.deal(parcels.shard_of(keys, 3), keys, [values]), 1)
+    route = parcels.Route.to(3, columns=1)
+    keys, (values,) = route.gather(route.deal(parcels.shard_of(keys, 3), keys, [values]))
     assert Counter(zip(keys.tolist(), values.tolist())) == Counter(pairs)
     assert keys.tolist() == sorted(keys.tolist())
 
