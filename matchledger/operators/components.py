@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.operators.joins import lookup
-from matchledger.sources.scratch import pin, temporary_folder
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 # A task collapses about this many links at a time, which bounds its memory.
 _LINKS_AT_ONCE = 2_000_000
@@ -31,14 +31,18 @@ def connected_components(
         F.greatest(*ends).alias("node"), F.least(*ends).alias("root")
     )
     with temporary_folder(edges.sparkSession, "components") as scratch:
+        links, count = pin_and_measure(links, F.count("*"), scratch)
         while True:
-            links = pin(links.distinct().mapInArrow(_collapse_partition, links.schema), scratch)
+            # The more links a task holds, the more it collapses, so each is filled to its bound.
+            filled = links.coalesce(count // _LINKS_AT_ONCE + 1)
+            collapsed = filled.mapInArrow(_collapse_partition, "node bigint, root bigint")
+            links, count = pin_and_measure(collapsed, F.count("*"), scratch)
             # Every root is also listed as its own node, so one root per node means that all agree.
             roots = F.min("root").alias("root"), F.max("root").alias("other")
             nodes = links.groupBy("node").agg(*roots)
             if nodes.where(F.col("root") != F.col("other")).isEmpty():
                 return pin(nodes.drop("other"), within)
-            links = _small_star(_large_star(links))
+            links = _small_star(_large_star(links)).distinct()
 
 
 def _with_least_neighbour(links: DataFrame) -> DataFrame:

@@ -58,7 +58,8 @@ def test_strength_solves_its_equations(make):
     assert_same_rows(team_strength(make("match_summary", rows), weight=0.3), expected)
 
 
-def test_long_chains_are_grouped_when_no_task_sees_them_whole(make, settings):
+def test_long_chains_are_grouped_when_no_task_sees_them_whole(make, settings, monkeypatch):
+    monkeypatch.setattr("matchledger.operators.components._LINKS_AT_ONCE", 150)
     settings({"spark.sql.adaptive.coalescePartitions.enabled": False})
     teams = random.Random(0).sample(range(-(2**40), 2**40), 1201)
     groups = [teams[:900], teams[900:1200], teams[1200:]]
