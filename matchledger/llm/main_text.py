@@ -58,7 +58,8 @@ def extract_main_text(
     dealt = rows.join(large, "host", "left").withColumn("shard", shard).drop("shards")
     schema = rows.select("page_id", "url").schema.toNullable().add("text", "string")
     schema = schema.add("n_blocks", "long").add("n_repeated", "long")
-    return grouped(dealt, shuffle_partitions(pages.sparkSession), "host", "shard").applyInArrow(
+    tasks = shuffle_partitions(pages.sparkSession) + (large.agg(F.sum("shards")).first()[0] or 0)
+    return grouped(dealt, tasks, "host", "shard").applyInArrow(
         lambda own: _extract_shard(own, min_tokens), schema
     )
 
@@ -104,7 +105,8 @@ def _find_repeats(pages: list[Page], width: int) -> list[np.ndarray]:
     def is_covered(least_pages: float) -> np.ndarray:
         return arrays.sums(support >= least_pages, tokens.offsets) >= _COVERED_SHARE * tokens.counts
 
-    flags = np.array([is_covered(2), is_covered(max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * len(pages)))])
+    nearly_all = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * len(pages))
+    flags = np.array([is_covered(2), is_covered(nearly_all)])
     return np.split(flags, first_blocks[1:-1], axis=1)
 
 
