@@ -24,7 +24,7 @@ from matchledger.sources.listing import LOCATION, of_known_feeds
 from matchledger.sources.objects import check_footers, list_objects
 from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
-# The most paths that the driver holds at a time.
+# The most paths that are collected and handed to Spark's reader at a time.
 FILES_PER_READ = 20_000
 
 

@@ -1,6 +1,6 @@
 """Listing a landing area and checking the footers of its files, in tasks and with Arrow.
 
-Spark's own listing runs through the driver and hides empty files and names that start with ``_``
+Spark's own listing ends up in one process and hides empty files and names that start with ``_``
 or ``.``, and one bad footer fails its schema inference. No listing is made that way here.
 """
 

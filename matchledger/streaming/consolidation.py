@@ -73,7 +73,7 @@ def watch_landing_area(
 ) -> StreamingQuery:
     """Run :func:`sweep_landing_area` at every ``interval``, such as ``"30 seconds"``.
 
-    Spark's file source would hide some files and remember all others on the driver, so this stream
+    Spark's file source would hide some files and keep all other paths in memory, so this stream
     only supplies the beat.
     """
 
