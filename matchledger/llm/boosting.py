@@ -1,7 +1,7 @@
 """Gradient-boosted trees for a yes-or-no label, trained and applied with SQL expressions alone.
 
 Features are cut into bins and equal rows are merged once. Each level of each tree then takes one
-aggregate over all rows, of which only a histogram of fixed size reaches the driver.
+aggregate over all rows, of which only a histogram of fixed size is collected.
 """
 
 from __future__ import annotations

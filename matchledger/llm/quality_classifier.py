@@ -58,7 +58,7 @@ class QualityClassifier:
         """Learn from ``(doc_id, grade)`` ratings, where a higher integer is better.
 
         At most ``max_ratings`` of them are used, chosen by a hash of the id, and only those
-        documents' features reach the driver. Ratings with a null or without a document are left
+        documents' features are collected. Ratings with a null or without a document are left
         out, and a repeated one counts once.
         """
         rated = ratings.select("doc_id", F.col("grade").cast("bigint")).dropna().distinct()

@@ -32,7 +32,7 @@ def limit_batches(spark: SparkSession) -> None:
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """For steps that store their results: have Spark free each one's shuffle files as it ends.
 
-    Otherwise those of all steps pile up until the driver happens to collect its garbage.
+    Otherwise those of all steps pile up until the JVM happens to collect its garbage.
     """
     before = spark.conf.get(_CLEANUP_SETTING)
     spark.conf.set(_CLEANUP_SETTING, True)
