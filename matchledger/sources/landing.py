@@ -27,6 +27,12 @@ from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 # The most paths that are collected and handed to Spark's reader at a time.
 FILES_PER_READ = 20_000
 
+# On a local disk, Hadoop would fail a sound file for a stale ".crc" file that lies beside it.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": True,
+}
+
 
 class LandedFiles:
     """The verdicts on some landed files, and the deltas of the sound ones.
@@ -161,7 +167,8 @@ def _scan(files: DataFrame, skip_damage: bool) -> dict[str, DataFrame]:
 
     def read(group: tuple[str, str]) -> DataFrame:
         feed, schema = group[0], StructType.fromDDL(group[1])
-        reader = files.sparkSession.read.option("ignoreCorruptFiles", skip_damage)
+        reader = files.sparkSession.read.options(**_WITHOUT_CHECKSUM_FILES)
+        reader = reader.option("ignoreCorruptFiles", skip_damage)
         rows = reader.schema(schema).parquet(*paths[group], recursiveFileLookup=True)
         origin = ["_metadata.file_path AS source", "_metadata.row_index AS row_id"]
         return with_feed_types(rows.selectExpr(*FEED_SCHEMAS[feed].names, *origin), feed)

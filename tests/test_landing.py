@@ -202,6 +202,7 @@ def test_the_diagnosis_names_each_cause_and_its_columns(spark, land, root, table
         "match_result/3": scores("1", "1.5"),
         "match_result/superseded": scores("x", "1.0"),
         "odds/not a number": unpriced,
+        "odds/.narrow.crc": b"crc\0\0\0\2\0" + b"stale" * 99,
         "odds/narrow": retyped(unpriced, "betType", pa.array([11], "int8")),
         "odds/precise": retyped(unpriced, "modifiedOn", in_nanoseconds),
     }
