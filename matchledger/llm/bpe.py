@@ -10,6 +10,7 @@ from __future__ import annotations
 import heapq
 import json
 import re
+import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
@@ -17,7 +18,6 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark import Broadcast, SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 
 from matchledger.llm import arrays
 from matchledger.llm.tasks import MEGABYTE, limit_batches, map_blocks, map_texts, with_fields
-from matchledger.llm.texts import WHITE_SPACE, Texts
+from matchledger.llm.texts import WHITE_SPACE, Texts, Words
 from matchledger.llm.transducer import Transducer, compile_transducer
 from matchledger.sources.filesystem import Folder
 from matchledger.sources.scratch import new_folder
@@ -40,12 +40,20 @@ _NORMALIZERS = [
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
     {"type": "Lowercase"},
 ]
-# Printable Latin text is already normalised, and reads the same in every version of Unicode.
-_BEYOND_LATIN = r"[^!-~\x{A1}-\x{24F}]"
+# The tokenizer's words: English contractions, runs of letters, single digits and runs of the rest.
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+# Plain text has printable ASCII and Latin letters, but no apostrophe. It is already normalised, and
+# each of its bytes tells what kind of word it is in.
+_NOT_PLAIN = "[^!-&(-~À-ÖØ-öø-įı-ɏ]"
+_OTHER, _LETTER, _DIGIT, _LINE_FEED = range(4)
+_KINDS = np.full(256, _OTHER, np.uint8)
+_KINDS[[*string.ascii_letters.encode(), *range(128, 256)]] = _LETTER
+_KINDS[[*string.digits.encode()]] = _DIGIT
+_KINDS[ord("\n")] = _LINE_FEED
 # A word of this many bytes or more is merged on its own, and never put in the lexicon.
 _LONG_WORD = 32
 # Each distinct word of this much text is looked at once.
-_BLOCK_BYTES = 8 * MEGABYTE
+_BLOCK_BYTES = 4 * MEGABYTE
 
 
 @dataclass(frozen=True)
@@ -61,7 +69,6 @@ class Vocabulary:
     final_bytes: list[int]
     special: dict[bytes, int]
     special_pattern: re.Pattern
-    word_pattern: str
     normalizer: object
     pre_tokenizer: object
 
@@ -77,6 +84,7 @@ class Vocabulary:
             or config["decoder"]
             or (config["normalizer"] or {}).get("normalizers") != _NORMALIZERS
             or [step["type"] for step in steps] != ["Split", "ByteLevel"]
+            or steps[0]["pattern"] != {"Regex": _WORD_PATTERN}
             or any(token[flag] for token in config["added_tokens"] for flag in flags)
         ):
             raise ValueError(f"{path} is not a lower-casing, byte-level BPE with word ends")
@@ -94,7 +102,6 @@ class Vocabulary:
             final_bytes=[ids[letter + suffix] for letter in letters],
             special={token.encode(): number for token, number in special.items()},
             special_pattern=re.compile(f"({'|'.join(longest_first) or '(?!)'})"),
-            word_pattern=steps[0]["pattern"]["Regex"],
             normalizer=tokenizer.normalizer,
             pre_tokenizer=tokenizer.pre_tokenizer,
         )
@@ -102,20 +109,22 @@ class Vocabulary:
     def words(self, stretches: pa.Array) -> tuple[pa.ListArray, pa.Array]:
         """Each stretch's normalised words and special tokens, as numbers in the distinct ones."""
         stretches = stretches.cast(pa.large_string())
-        is_plain = ~np.asarray(pc.match_substring_regex(stretches, _BEYOND_LATIN))
+        is_plain = ~np.asarray(pc.match_substring_regex(stretches, _NOT_PLAIN))
         for token in self.special:
             is_plain &= ~np.asarray(pc.match_substring(stretches, token.decode()))
-        # Plain stretches go through the pattern in one call, with a line feed to end each.
-        plain = Texts.of(stretches.filter(is_plain)).data.decode().lower()
-        found = regex.findall(f"\n|{self.word_pattern}", plain)
-        for stretch in stretches.filter(~is_plain).to_pylist():
-            found += [*self._words_of_any(stretch), "\n"]
-        found = pa.array(found, pa.large_string())
-        is_word = np.asarray(pc.not_equal(found, "\n"))
-        distinct = found.filter(is_word).dictionary_encode()
-        bounds = np.append(0, arrays.offsets_of(is_word)[:-1][~is_word])
-        words = arrays.as_lists(distinct.indices, bounds).take(_places_when_first(is_plain))
-        return words, distinct.dictionary.cast(pa.binary())
+        plain = Texts.of(pc.utf8_lower(stretches.filter(is_plain)))
+        kinds = _KINDS[plain.codes]
+        edges = np.flatnonzero(arrays.starts_run(kinds) | (kinds == _DIGIT))
+        is_word = kinds[edges[:-1]] != _LINE_FEED
+        starts, ends = edges[:-1][is_word], edges[1:][is_word]
+        split = Words(plain.data, b"\n", starts, ends, starts.searchsorted(plain.offsets))
+        usual = arrays.as_lists(split.spelt(), split.offsets)
+
+        others = [list(self._words_of_any(own)) for own in stretches.filter(~is_plain).to_pylist()]
+        words = pa.concat_arrays([usual, pa.array(others, usual.type)])
+        distinct = words.values.dictionary_encode()
+        numbers = arrays.as_lists(distinct.indices, words.offsets.to_numpy())
+        return numbers.take(_places_when_first(is_plain)), distinct.dictionary.cast(pa.binary())
 
     def merge(self, words: pa.Array) -> pa.ListArray:
         """Each word's ids, by merging the lowest-ranked, leftmost neighbours while any can be."""
@@ -125,17 +134,17 @@ class Vocabulary:
         others = pa.array(map(self._merge_one, words.filter(~is_usual).to_pylist()), usual.type)
         return pa.concat_arrays([usual, others]).take(_places_when_first(is_usual))
 
-    def _words_of_any(self, stretch: str) -> Iterator[str]:
+    def _words_of_any(self, stretch: str) -> Iterator[bytes]:
         for place, part in enumerate(self.special_pattern.split(stretch)):
             if place % 2:
-                yield part
+                yield part.encode()
             else:
                 spelt = self.pre_tokenizer.pre_tokenize_str(self.normalizer.normalize_str(part))
                 for word, _ in spelt:
-                    yield word.translate(_BYTE_OF).encode("latin-1").decode()
+                    yield word.translate(_BYTE_OF).encode("latin-1")
 
     def _merge_in_step(self, words: Texts) -> pa.ListArray:
-        """All words make one merge per round, so the rounds are as many as the longest needs."""
+        """All words make one merge per step, so the steps are as many as the longest needs."""
         ends = words.offsets[1:] - 1
         ids = np.array(self.inner_bytes)[words.codes]
         ids[ends - 1], ids[ends] = np.array(self.final_bytes)[words.codes[ends - 1]], -1
@@ -196,7 +205,7 @@ class BpeCodec:
     def compile(cls, docs: DataFrame, path: str, lexicon_words: int = 100_000) -> BpeCodec:
         """The codec of the tokenizer file at ``path``, with the most frequent words of ``docs``.
 
-        ``lexicon_words`` bounds what the driver compiles. It affects speed but never the ids.
+        ``lexicon_words`` bounds what is collected and compiled. It affects speed, never the ids.
         """
         spark, vocabulary = docs.sparkSession, Vocabulary.load(path)
         tables = spark.sparkContext.broadcast(vars(vocabulary))

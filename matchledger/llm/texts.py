@@ -107,12 +107,15 @@ class Words:
         """A 64-bit hash of each word."""
         return hash_spans(self.data, self.starts, self.ends)
 
-    def numbered(self) -> tuple[np.ndarray, pa.Array]:
-        """Each word's number in the list of distinct words, and that list."""
+    def spelt(self) -> pa.Array:
+        """The words themselves."""
         bounds = pa.py_buffer(offsets_of(self.ends - self.starts))
         letters = pa.py_buffer(self.data.translate(None, self.separators))
-        words = pa.Array.from_buffers(pa.large_binary(), len(self), [None, bounds, letters])
-        encoded = words.dictionary_encode()
+        return pa.Array.from_buffers(pa.large_binary(), len(self), [None, bounds, letters])
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's number in the list of distinct words, and that list."""
+        encoded = self.spelt().dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def windows(self, width: int) -> tuple[np.ndarray, np.ndarray]:
