@@ -6,6 +6,7 @@ All grades share one score, ``features . weights``. The chance of a grade above
 
 from collections import deque
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 
@@ -32,12 +33,11 @@ def fit_ordinal(
     it alone tells the levels apart. That lets a few telling words outweigh the many that
     would only memorise a small training set.
     """
-    rows, cuts = owners_of(offsets), levels.max()
-    scales = _relevance(columns, values, levels[rows], cuts + 1)
+    scales, cuts = _relevance(offsets, columns, values, levels), levels.max()
     is_used = scales >= _MIN_RELEVANCE
-    width, entries = is_used.sum(), is_used[columns]
-    rows, values = rows[entries], (values * scales[columns])[entries]
-    columns = (np.cumsum(is_used) - 1)[columns[entries]]
+    width, entries = is_used.sum(), np.flatnonzero(is_used[columns])
+    rows, columns = owners_of(entries.searchsorted(offsets)), columns[entries]
+    values, columns = values[entries] * scales[columns], (np.cumsum(is_used) - 1)[columns]
 
     def thresholds_of(free: np.ndarray) -> np.ndarray:
         return np.cumsum(np.append(free[0], np.logaddexp(0, free[1:])))
@@ -99,17 +99,20 @@ def minimize(objective: Objective, point: np.ndarray, most_steps: int = 200) ->
 
 
 def _relevance(
-    columns: np.ndarray, values: np.ndarray, levels: np.ndarray, count: int
+    offsets: np.ndarray, columns: np.ndarray, values: np.ndarray, levels: np.ndarray
 ) -> np.ndarray:
     """How much more some level has of each feature than of features in general, on a log scale.
 
     A rare feature is judged by where it occurs. A common one occurs at every level, so it is
     judged by where its values are large.
     """
-    occurrences, squares = np.bincount(columns), values.astype(float) ** 2
-    masses = squares * (occurrences / np.maximum(np.bincount(columns, squares), 1e-300))[columns]
-    masses[occurrences[columns] < _COMMON] = 1
-    seen = np.bincount(columns * count + levels, masses, len(occurrences) * count)
-    usual = (np.bincount(levels, minlength=count) + 1) / (len(levels) + count)
-    excess = (seen.reshape(-1, count) + _SMOOTHING) / (occurrences[:, None] * usual + _SMOOTHING)
+    present, masses = np.zeros((2, columns.max(initial=-1) + 1, levels.max() + 1))
+    for level, (start, end) in zip(levels, pairwise(offsets)):
+        present[columns[start:end], level] += 1
+        masses[columns[start:end], level] += values[start:end].astype(float) ** 2
+    occurrences = present.sum(axis=1, keepdims=True)
+    masses *= occurrences / np.maximum(masses.sum(axis=1, keepdims=True), 1e-300)
+    seen = np.where(occurrences < _COMMON, present, masses)
+    usual = (present.sum(axis=0) + 1) / (len(columns) + present.shape[1])
+    excess = (seen + _SMOOTHING) / (occurrences * usual + _SMOOTHING)
     return np.log(excess).max(axis=1, initial=0) ** 2

@@ -81,7 +81,7 @@ class QualityClassifier:
             values = rows["features.values"].combine_chunks()
             used = buckets.flatten().dictionary_encode()
             offsets = arrays.offsets_of(buckets.value_lengths().to_numpy())
-            columns = used.indices.to_numpy().astype(np.intp)
+            columns = used.indices.to_numpy()
             weights[used.dictionary.to_numpy()], thresholds = fit_ordinal(
                 offsets, columns, values.flatten().to_numpy(), levels, penalty
             )
