@@ -175,7 +175,9 @@ def _tally_documents(ids: np.ndarray, columns: np.ndarray) -> pa.Table:
 def _collapse_copies(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     """Each distinct text under its lowest id, and links to that id from the others."""
     digest = F.unhex(F.sha2("text", 256)).alias("digest")
-    distinct = texts.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
+    # A wordless text passes the screen if it shares its id with a text that does.
+    worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    distinct = worded.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
     # An id may stand for several texts, so each text gets a number of its own.
     originals = pin(distinct.withColumn("set_id", F.monotonically_increasing_id()), scratch)
     firsts = originals.select(digest, F.col("doc_id").alias("other"))

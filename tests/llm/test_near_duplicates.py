@@ -61,6 +61,11 @@ def test_groups_equal_those_of_all_pairs(make, relays, request, sizes):
     assert_same_rows(near_duplicate_groups(make(DOCS, docs), **sizes), brute_force(docs))
 
 
+def test_wordless_texts_link_nothing_even_under_ids_that_have_links(make):
+    docs = [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (1, ""), (3, ""), (2, " \n"), (4, " \n")]
+    assert_same_rows(near_duplicate_groups(make(DOCS, docs)), brute_force(docs))
+
+
 def test_one_row_of_each_group_stays(make):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "c"), (4, None), (5, None), (None, "c")]
     docs = with_clashing_columns(make(DOCS, rows))
