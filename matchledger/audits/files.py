@@ -15,6 +15,7 @@ from matchledger.functions.times import (
 )
 from matchledger.notifications.parsing import has_location, parse_notifications
 from matchledger.notifications.triage import PROCESSED
+from matchledger.operators.joins import balanced_join
 from matchledger.operators.ordered import look_around, previous
 from matchledger.operators.upsert import union_by_name
 from matchledger.sources.listing import LOCATION, of_known_feeds
@@ -76,9 +77,9 @@ def feed_lateness(
         for feed, rows in feeds.items()
     ]
     lag = seconds_between("time", "landed_at")
+    landings = listing.select("file_seq", "landed_at")
     return (
-        union_by_name(*stamps)
-        .join(listing.select("file_seq", "landed_at"), "file_seq")
+        balanced_join(union_by_name(*stamps), landings, "file_seq", "inner")
         .groupBy("feed", utc_date("landed_at").alias("landed_date"))
         .agg(
             F.count("*").alias("row_count"),

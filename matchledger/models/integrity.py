@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from matchledger.functions.betting import MARKET_PRICES, implied_chance
 from matchledger.functions.columns import labels_where, or_zero
 from matchledger.functions.picks import earliest, latest
+from matchledger.operators.joins import balanced_join
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.reports.prices import stored_prices, winning_selection
 from matchledger.reports.ticks import MARKET, TICK_ORDER, timed_ticks
@@ -135,4 +136,4 @@ def _standardise(measured: DataFrame) -> DataFrame:
         name: F.try_divide(F.col(name) - F.col(f"{name}_norm.median"), f"{name}_norm.deviation")
         for name in _MEASURES
     }
-    return measured.select("*", league).join(norms, "league").withColumns(scores)
+    return balanced_join(measured.select("*", league), norms, "league", "inner").withColumns(scores)

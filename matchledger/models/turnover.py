@@ -8,11 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from matchledger.functions.columns import or_zero
+from matchledger.operators.joins import balanced_join
 from matchledger.sources.scratch import pin
 
 # Each effect is shrunk as if this many further matches had shown no effect at all.
 LEAGUE_PRIOR, TEAM_PRIOR = 0.3, 10.0
 
+_KEYS = ("MatchId", "LeagueId", "HomeId", "AwayId")
+
 
 @dataclass(frozen=True)
 class TurnoverModel:
@@ -29,12 +32,12 @@ class TurnoverModel:
     @classmethod
     def fit(cls, matches: DataFrame) -> TurnoverModel:
         """Learn from those ``matches`` on which money was staked."""
-        staked = matches.where(F.col("TurnOver_SGD") > 0)
+        staked = matches.where(F.col("TurnOver_SGD") > 0).select(*_KEYS, "TurnOver_SGD")
         level = staked.agg(or_zero(F.avg(F.ln("TurnOver_SGD")))).first()[0]
         excess = F.ln("TurnOver_SGD") - level
         leagues = pin(staked.groupBy("LeagueId").agg(_shrunk(excess, LEAGUE_PRIOR).alias("effect")))
         teams = (
-            staked.join(leagues, "LeagueId")
+            balanced_join(staked, leagues, "LeagueId", "inner")
             .withColumn("team_id", F.explode(F.array("HomeId", "AwayId")))
             .groupBy("team_id")
             .agg(
@@ -46,10 +49,10 @@ class TurnoverModel:
 
     def score(self, matches: DataFrame) -> DataFrame:
         """``predicted_turnover`` for every match, whatever is known about it."""
-        known = matches.join(self.leagues, "LeagueId", "left")
+        known = balanced_join(matches.select(*_KEYS), self.leagues, "LeagueId")
         for team, side in (("HomeId", "home"), ("AwayId", "away")):
             effects = self.teams.select(F.col("team_id").alias(team), F.struct("*").alias(side))
-            known = known.join(effects, team, "left")
+            known = balanced_join(known, effects, team)
         league = F.coalesce("effect", "home.league_effect", "away.league_effect")
         logarithm = self.level + or_zero(league) + or_zero("home.pull") + or_zero("away.pull")
         return known.select("MatchId", F.exp(logarithm).alias("predicted_turnover"))

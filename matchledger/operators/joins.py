@@ -1,11 +1,17 @@
 """Joins shaped so that Spark can keep them balanced and avoid moving a large side."""
 
+import re
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from matchledger.functions.columns import quoted
 from matchledger.operators.upsert import union_by_name
+from matchledger.session import shuffle_partitions
+from matchledger.sources.scratch import pin_and_measure
+
+BROADCAST_ROWS = "spark.matchledger.broadcastRows"
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -18,6 +24,27 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.join(table.hint("rebalance"), list(keys), "left")
 
 
+def balanced_join(rows: DataFrame, table: DataFrame, key: str, how: str = "left") -> DataFrame:
+    """A left or inner join to a stored ``table`` with one narrow row per key, in even tasks.
+
+    The table is counted, and broadcast if it has at most ``spark.matchledger.broadcastRows`` rows.
+    Beyond that, the rows of each busy key, null included, are dealt out by a hash of their values,
+    and the table's row for that key is copied to every task that gets some.
+    """
+    if table.count() <= int(rows.sparkSession.conf.get(BROADCAST_ROWS, "1000000")):
+        return rows.join(F.broadcast(table), key, how)
+    busy, salts = F.broadcast(_busy_keys(rows, key)), F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(busy, F.col(key).eqNullSafe(F.col("_busy")), "left")
+        return marked.withColumn("_salt", salt).drop("_busy", "_salts")
+
+    hashable = (quoted(name) for name, kind in rows.dtypes if not re.search("map<|variant", kind))
+    dealt = salted(rows, F.pmod(F.xxhash64(*hashable), salts))
+    copied = salted(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(copied, [key, "_salt"], how).drop("_salt")
+
+
 def side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
     """For each non-null key, every table's row as a struct under the table's name, or null.
 
@@ -54,3 +81,11 @@ def unseen(rows: DataFrame, log: DataFrame | None, keys: Sequence[str]) -> DataF
         return rows
     seen = log.select(*keys).join(rows, list(keys), "left_semi")
     return rows.join(seen, list(keys), "left_anti")
+
+
+def _busy_keys(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with more than one task's share of the rows, which are fewer than the tasks."""
+    counts, total = pin_and_measure(rows.groupBy(F.col(key).alias("_busy")).count(), F.sum("count"))
+    share = (total or 0) // shuffle_partitions(rows.sparkSession) + 1
+    salts = F.ceil(F.col("count") / share).alias("_salts")
+    return counts.where(F.col("count") > share).select("_busy", salts)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from matchledger.functions.columns import quoted
 from matchledger.functions.object_keys import day_of
+from matchledger.operators.joins import balanced_join
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import FEED_MATCH_ID
 from matchledger.sources.snapshots import Partitioning, Snapshot, SnapshotStore
@@ -29,7 +30,7 @@ def compact_by_day(
     by_day = Partitioning("day", F.col("feed_day"))
 
     def with_day(rows: DataFrame) -> DataFrame:
-        dated = rows.join(days, "file_seq", "left").fillna({"feed_day": UNKNOWN_DAY})
+        dated = balanced_join(rows, days, "file_seq").fillna({"feed_day": UNKNOWN_DAY})
         return dated.select(*map(quoted, rows.columns), "feed_day")
 
     with store.draft() as draft:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from matchledger.operators.joins import unseen
+from matchledger.operators.joins import balanced_join, unseen
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.match_table import FILE_KEY, MERGED_FILES, MatchTable
 from matchledger.sources.feeds import FeedSource, FeedTables
@@ -100,14 +100,12 @@ def diagnose_files(store: SnapshotStore, locations: DataFrame, source: FeedSourc
 def _quarantine_rows(draft: Draft, feeds: FeedTables, faulty: DataFrame) -> None:
     known = draft.parent.get(QUARANTINED_ROWS)
     new = unseen(faulty.withColumn("file_id", feeds.file_id()), known, FILE_KEY)
-    rows = union_by_name(
-        *(
-            feeds.raw_rows[feed].select(
-                F.lit(feed).alias("feed"), "file_seq", F.to_json(F.struct("*")).alias("row")
-            )
-            for feed in feeds.fallible_feeds()
-        )
-    )
-    reasons = new.select("feed", "file_seq", "file_id", F.col("fault").alias("reason"))
-    draft.append(QUARANTINED_ROWS, reasons.join(rows, ["feed", "file_seq"]))
+    reasons = draft.hold(new.select("feed", "file_seq", "file_id", F.col("fault").alias("reason")))
+
+    def rows_of(feed: str) -> DataFrame:
+        rows = feeds.raw_rows[feed].select("file_seq", F.to_json(F.struct("*")).alias("row"))
+        refused = balanced_join(rows, reasons.where(F.col("feed") == feed), "file_seq", "inner")
+        return refused.select(*reasons.columns, "row")
+
+    draft.append(QUARANTINED_ROWS, union_by_name(*map(rows_of, feeds.fallible_feeds())))
     draft.warn_about(QUARANTINED_ROWS, "rows of files with a bad value were not merged")

@@ -6,6 +6,7 @@ from concurrent.futures import Future, ThreadPoolExecutor
 import pytest
 
 from matchledger.catalog import all_queries
+from matchledger.operators.joins import BROADCAST_ROWS
 from matchledger.operators.ordered import MIN_BLOCK_ROWS
 from matchledger.sources.ranges import PART_ROWS
 from matchledger.sql import equivalent_sql
@@ -17,13 +18,14 @@ QUERIES = {name: query for name, query in all_queries().items() if equivalent_sq
 
 @pytest.fixture(scope="module", params=["sf0.001", "awkward"])
 def data_dir(request, spark, data_root, tmp_path_factory) -> Iterator[str]:
-    """The awkward tables are run with their busy groups cut into blocks, and stored in parts."""
+    """The awkward tables are run with their busy groups cut or salted, and stored in parts."""
     if request.param == "awkward":
-        spark.conf.set(MIN_BLOCK_ROWS, 8)
-        spark.conf.set(PART_ROWS, 8)
+        bounds = {MIN_BLOCK_ROWS: 8, PART_ROWS: 8, BROADCAST_ROWS: 0}
+        for name, rows in bounds.items():
+            spark.conf.set(name, rows)
         yield write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_rows(seed=1))
-        spark.conf.unset(MIN_BLOCK_ROWS)
-        spark.conf.unset(PART_ROWS)
+        for name in bounds:
+            spark.conf.unset(name)
     else:
         yield str(data_root / request.param)
 

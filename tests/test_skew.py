@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from matchledger.operators import ordered
-from matchledger.operators.joins import lookup
+from matchledger.operators.joins import BROADCAST_ROWS, balanced_join, lookup
 from tests.builders import at
 from tests.compare import assert_same_table, plan_of
 
@@ -86,3 +86,30 @@ def test_a_lookup_on_a_busy_key_is_split(spark, settings):
     totals = joined.agg(F.count("*"), F.sum("id"), F.max("count"))
     assert totals.collect() == [(100_000, sum(range(100_000)), 90_001)]
     assert "skew=true" in plan_of(totals)
+
+
+@pytest.mark.parametrize("how", ["left", "inner"])
+@pytest.mark.parametrize("most_broadcast", [0, 10])
+def test_a_balanced_join_gives_what_a_plain_join_gives(make, rows, settings, how, most_broadcast):
+    settings({BROADCAST_ROWS: most_broadcast, "spark.sql.autoBroadcastJoinThreshold": -1})
+    names = make("key int, name string", [(1, "busy"), (2, "rare"), (None, "null"), (9, "absent")])
+    for side in (rows.withColumn("a.b", F.lit(0)), rows.limit(0)):
+        assert_same_table(balanced_join(side, names, "key", how), side.join(names, "key", how))
+
+
+@pytest.mark.parametrize("busy", [7, None])
+def test_a_balanced_join_spreads_a_busy_key_without_adaptive_execution(spark, settings, busy):
+    settings(
+        {
+            BROADCAST_ROWS: 0,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.enabled": False,
+            "spark.sql.shuffle.partitions": 48,
+        }
+    )
+    key = F.when(F.col("id") % 3 == 0, F.lit(busy)).otherwise(F.col("id") % 1000)
+    rows = spark.range(90_000).withColumns({"key": key, "tags": F.create_map("id", "id")})
+    joined = balanced_join(rows, spark.range(1000).selectExpr("id AS key", "id AS value"), "key")
+    loads = joined.groupBy(F.spark_partition_id()).agg(F.count("*").alias("rows"), F.sum("value"))
+    sizes = [task.rows for task in loads.collect()]
+    assert sum(sizes) == 90_000 and max(sizes) < 10_000
