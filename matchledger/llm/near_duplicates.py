@@ -10,14 +10,18 @@ Every step before the prefix trees only rules out pairs that cannot reach the th
    first joined in random blocks. Then only its members outside the largest component found so
    far are joined with all the others, so a mass of near copies costs linear time.
 
+:func:`near_duplicate_groups` needs only enough links to connect each group. :func:`jaccard_join`
+reports every link between different texts, and so has all the blocks of a crowd meet in step 4.
+
 Shingles are compared by their 64-bit hashes.
 """
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from matchledger.llm import arrays
@@ -41,6 +45,17 @@ from matchledger.sources.scratch import pin, temporary_folder
 _RECURRING, _SINGLE, _SIZE, _SIZE_WITHOUT_ID = range(4)
 
 
+class JaccardJoin(NamedTuple):
+    """Every link of a corpus. Equal texts take part once, under the lowest of their ids.
+
+    ``pairs`` has a ``doc_id``, a greater ``other`` id and their Jaccard ``similarity``. ``copies``
+    has each further ``doc_id`` of a text, and as ``other`` the id that stands for it in ``pairs``.
+    """
+
+    pairs: DataFrame
+    copies: DataFrame
+
+
 def near_duplicate_groups(
     docs: DataFrame,
     words: int = 5,
@@ -64,20 +79,43 @@ def near_duplicate_groups(
             memory and do not change the result.
         screen_bytes: Likewise, how much text is screened at a time.
     """
-    if not 0 < percent <= 100:
-        raise ValueError("percent must be from 1 to 100")
-    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     with temporary_folder(docs.sparkSession, "near-duplicates") as scratch:
-        counts = pin(_count_shingles(texts, words, screen_bytes), scratch)
-        hopeful = counts.where((F.col("n_shared") > 0) & _could_link(F.col("n_shared"), percent))
-        texts = texts.join(broadcast_if_small(hopeful.select("doc_id"), scratch), "doc_id", "semi")
-        originals, copies = _collapse_copies(pin(texts, scratch), scratch)
-        sets = pin(_ordered_sets(originals, words, percent), scratch)
+        counts, copies, sets = _screen(docs, words, percent, screen_bytes, scratch)
         roots = _join(sets, copies, percent, block_sets, block_shingles, scratch)
         component = F.coalesce("root", "doc_id").alias("component_id")
         return pin(counts.join(roots, "doc_id", "left").select("doc_id", "n_shingles", component))
 
 
+def jaccard_join(
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 75,
+    block_sets: int = 512,
+    block_shingles: int = 250_000,
+    screen_bytes: int = 8 * MEGABYTE,
+) -> JaccardJoin:
+    """The links behind :func:`near_duplicate_groups`, whose arguments and definitions apply.
+
+    Tasks stay bounded, but many different near copies of one text have quadratically many links.
+    Null or wordless texts and null ids are in neither table. An id with several texts is never
+    paired with itself, and has the greatest of their similarities with any other.
+    """
+    with temporary_folder(docs.sparkSession, "jaccard-join") as scratch:
+        _, copies, sets = _screen(docs, words, percent, screen_bytes, scratch)
+        members, crowds = _around_leaders(sets, block_sets, block_shingles, scratch)
+        sized = members.join(crowds, "leader", "left").fillna({"blocks": 1})
+        cells = _by_cell(_meeting(sized, _deal(0, "blocks"), F.col("blocks")))
+        found = cells.applyInArrow(
+            lambda rows: _pair_cell(rows, percent), "doc_id bigint, other bigint, similarity double"
+        )
+        pairs = (
+            found.where(F.col("doc_id") != F.col("other"))
+            .groupBy("doc_id", "other")
+            .agg(F.max("similarity").alias("similarity"))
+        )
+        return JaccardJoin(pin(pairs), pin(copies))
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Of each group, the row with the lowest id, unchanged; of several with that id, one.
 
@@ -96,6 +134,20 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) ->
     return rows_of(~is_first | repeats, "anti").union(once.select("row.*"))
 
 
+def _screen(
+    docs: DataFrame, words: int, percent: int, block_bytes: int, scratch: str
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Every row's counts of shingles, the links between equal texts, and the sets left to join."""
+    if not 0 < percent <= 100:
+        raise ValueError("percent must be from 1 to 100")
+    texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+    counts = pin(_count_shingles(texts, words, block_bytes), scratch)
+    hopeful = counts.where((F.col("n_shared") > 0) & _could_link(F.col("n_shared"), percent))
+    texts = texts.join(broadcast_if_small(hopeful.select("doc_id"), scratch), "doc_id", "semi")
+    originals, copies = _collapse_copies(pin(texts, scratch), scratch)
+    return counts, copies, pin(_ordered_sets(originals, words, percent), scratch)
+
+
 def _could_link(shared: Column, percent: int) -> Column:
     return 100 * shared.cast("bigint") >= percent * F.col("n_shingles")
 
@@ -224,23 +276,15 @@ def _join(
     scratch: str,
 ) -> DataFrame:
     """The ``root`` of every ``doc_id`` that has a link."""
-
-    def blocks_for(chosen: Column) -> Column:
-        count, load = F.count_if(chosen), F.sum(F.when(chosen, F.size("shingles")).otherwise(0))
-        return F.ceil(F.greatest(count / most_sets, F.least(load / most_shingles, count / 4)))
-
-    def deal(salt: int, blocks: str) -> Column:
-        return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(blocks))
+    blocks_for = partial(_blocks_for, most_sets, most_shingles)
 
     def roots_of(links: DataFrame) -> DataFrame:
         roots = connected_components(links, "doc_id", "other", scratch).toDF("doc_id", "root")
         return broadcast_if_small(roots, scratch)
 
-    members = sets.withColumn("leader", F.explode("leaders")).drop("leaders")
-    crowds = members.groupBy("leader").agg(blocks_for(F.lit(True)).alias("blocks"))
-    crowds = broadcast_if_small(crowds.where(F.col("blocks") > 1), scratch)
+    members, crowds = _around_leaders(sets, most_sets, most_shingles, scratch)
     # Dealing a crowd twice lets the second deal's blocks tie those of the first together.
-    twice = F.array(deal(0, "blocks"), F.col("blocks") + deal(1, "blocks"))
+    twice = F.array(_deal(0, "blocks"), F.col("blocks") + _deal(1, "blocks"))
     cell = F.explode(F.array_distinct(twice))
     dealt = members.join(crowds, "leader", "left").withColumn("cell", cell)
     roots = roots_of(copies.union(_link_cells(dealt, percent)))
@@ -256,26 +300,52 @@ def _join(
         blocks_for(~in_core).alias("outer"), blocks_for(in_core).alias("inner")
     )
     # Outer blocks are numbered first. They meet every block; inner ones meet only them.
-    block = F.when(in_core, F.col("outer") + deal(2, "inner")).otherwise(deal(2, "outer"))
+    block = F.when(in_core, F.col("outer") + _deal(2, "inner")).otherwise(_deal(2, "outer"))
     met = F.col("outer") + F.when(in_core, 0).otherwise(F.col("inner"))
-    paired = (
-        crowded.join(broadcast_if_small(layout.where(F.col("outer") > 0), scratch), "leader")
-        .withColumn("met", F.explode(F.sequence(F.lit(0), met - 1)))
-        .withColumn("cell", F.shiftleft(F.least(block, "met"), 32) + F.greatest(block, "met"))
-    )
+    unsettled = broadcast_if_small(layout.where(F.col("outer") > 0), scratch)
+    paired = _meeting(crowded.join(unsettled, "leader"), block, met)
     return roots_of(roots.toDF("doc_id", "other").union(_link_cells(paired, percent)))
 
 
-def _link_cells(members: DataFrame, percent: int) -> DataFrame:
+def _around_leaders(
+    sets: DataFrame, most_sets: int, most_shingles: int, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Each set once for each ``leader``, and the number of ``blocks`` where one will not do."""
+    members = sets.withColumn("leader", F.explode("leaders")).drop("leaders")
+    blocks = _blocks_for(most_sets, most_shingles, F.lit(True)).alias("blocks")
+    crowds = members.groupBy("leader").agg(blocks).where(F.col("blocks") > 1)
+    return members, broadcast_if_small(crowds, scratch)
+
+
+def _blocks_for(most_sets: int, most_shingles: int, chosen: Column) -> Column:
+    count, load = F.count_if(chosen), F.sum(F.when(chosen, F.size("shingles")).otherwise(0))
+    return F.ceil(F.greatest(count / most_sets, F.least(load / most_shingles, count / 4)))
+
+
+def _deal(salt: int, blocks: str) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(salt)), F.col(blocks))
+
+
+def _meeting(members: DataFrame, block: Column, blocks_met: Column) -> DataFrame:
+    """Each member in every ``cell`` where its block meets one of the first so many."""
+    cell = F.shiftleft(F.least(block, "met"), 32) + F.greatest(block, "met")
+    met = F.explode(F.sequence(F.lit(0), blocks_met - 1))
+    return members.withColumn("met", met).withColumn("cell", cell)
+
+
+def _by_cell(members: DataFrame) -> GroupedData:
     cells = members.select("leader", "cell", "doc_id", "n_shingles", "shingles", "frequencies")
-    return grouped(cells, shuffle_partitions(members.sparkSession), "leader", "cell").applyInArrow(
+    return grouped(cells, shuffle_partitions(members.sparkSession), "leader", "cell")
+
+
+def _link_cells(members: DataFrame, percent: int) -> DataFrame:
+    return _by_cell(members).applyInArrow(
         lambda rows: _link_cell(rows, percent), "doc_id bigint, other bigint"
     )
 
 
-def _link_cell(rows: pa.Table, percent: int) -> pa.Table:
-    """Links that connect exactly what the similar pairs among these sets connect."""
-    ids, shingles = rows["doc_id"].to_numpy(), rows["shingles"].combine_chunks()
+def _tree_of(rows: pa.Table) -> PrefixTree:
+    shingles = rows["shingles"].combine_chunks()
     frequencies = rows["frequencies"].combine_chunks().flatten().to_numpy()
     _, firsts, numbers = np.unique(
         shingles.flatten().to_numpy(), return_index=True, return_inverse=True
@@ -283,10 +353,26 @@ def _link_cell(rows: pa.Table, percent: int) -> pa.Table:
     ranks = np.argsort(np.argsort(-frequencies[firsts], kind="stable"))
     bounds = arrays.offsets_of(shingles.value_lengths().to_numpy())
     sets = [np.sort(tokens) for tokens in np.split(ranks[numbers], bounds[1:-1])]
+    return PrefixTree(sets, rows["n_shingles"].to_numpy())
+
 
-    labels = np.arange(len(ids))
-    for one, partners in PrefixTree(sets, rows["n_shingles"].to_numpy()).similar(percent):
+def _link_cell(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that connect exactly what the similar pairs among these sets connect."""
+    ids, labels = rows["doc_id"].to_numpy(), np.arange(len(rows))
+    for one, partners, _ in _tree_of(rows).similar(percent):
         if (labels[partners] != labels[one]).any():
             labels[np.isin(labels, labels[partners])] = labels[one]
     linked = ids != ids[labels]
     return pa.table({"doc_id": ids[linked], "other": ids[labels[linked]]})
+
+
+def _pair_cell(rows: pa.Table, percent: int) -> pa.Table:
+    """The similar pairs among these sets, with the lower id first."""
+    ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()
+    found = [np.empty((3, 0), np.int64)]
+    for one, partners, overlaps in _tree_of(rows).similar(percent):
+        found.append([np.full_like(partners, one), partners, overlaps])
+    ones, others, shared = np.hstack(found)
+    lower, higher = np.sort([ids[ones], ids[others]], axis=0)
+    similarity = shared / (sizes[ones] + sizes[others] - shared)
+    return pa.table({"doc_id": lower, "other": higher, "similarity": similarity})

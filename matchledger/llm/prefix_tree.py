@@ -52,8 +52,8 @@ class PrefixTree:
         np.add.at(self._bitmaps.reshape(-1), tokens // 64 * len(sets) + owners, _bits(tokens))
         self._up_to = np.bitwise_count(self._bitmaps).cumsum(axis=0, dtype=np.int32)
 
-    def similar(self, percent: int) -> Iterator[tuple[int, np.ndarray]]:
-        """Sets with their partners at a similarity of ``percent`` or more; each pair comes once."""
+    def similar(self, percent: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Sets, their partners at ``percent`` or more, and the overlaps; each pair comes once."""
         everyone = np.arange(len(self._sets))
         waiting = [(self.root, everyone, np.zeros_like(everyone), self._lengths)]
         while waiting:
@@ -70,7 +70,7 @@ class PrefixTree:
             if not alive.any():
                 continue
             if not node.children:
-                yield self._numbers[node.first], self._numbers[walkers[alive]]
+                yield self._numbers[node.first], self._numbers[walkers[alive]], overlaps[alive]
             onward = walkers[alive], overlaps[alive], rests[alive]
             waiting.extend((child, *onward) for child in node.children)
 

@@ -6,7 +6,11 @@ from itertools import combinations
 import pytest
 
 from matchledger.llm import queries
-from matchledger.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
+from matchledger.llm.near_duplicates import (
+    drop_near_duplicates,
+    jaccard_join,
+    near_duplicate_groups,
+)
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     DOCS,
@@ -21,11 +25,12 @@ from tests.llm.corpus import (
 )
 
 
-def brute_force(docs):
-    def shingles(text):
-        words = tuple(words_of(ascii_lower(text)))
-        return {words[start : start + 5] for start in range(max(len(words) - 4, bool(words)))}
+def shingles(text):
+    words = tuple(words_of(ascii_lower(text)))
+    return {words[start : start + 5] for start in range(max(len(words) - 4, bool(words)))}
+
 
+def brute_force(docs):
     sets = [(doc_id, shingles(text)) for doc_id, text in docs]
     groups = {doc_id: {doc_id} for doc_id, _ in docs}
     for (one, own), (other, theirs) in combinations(sets, 2):
@@ -61,6 +66,25 @@ def test_groups_equal_those_of_all_pairs(make, relays, request, sizes):
     assert_same_rows(near_duplicate_groups(make(DOCS, docs), **sizes), brute_force(docs))
 
 
+@pytest.mark.parametrize("sizes", [{}, {"block_sets": 12}])
+def test_the_join_loses_no_link_between_different_texts(make, sizes):
+    docs = awkward_documents()
+    usable = [(doc_id, text) for doc_id, text in docs if doc_id is not None and words_of(text)]
+    firsts = {text: doc_id for doc_id, text in sorted(usable, reverse=True)}
+    sets, best = [(doc_id, shingles(text)) for text, doc_id in firsts.items()], {}
+    for (one, own), (other, theirs) in combinations(sets, 2):
+        shared, pair = len(own & theirs), (min(one, other), max(one, other))
+        similarity = shared / (len(own) + len(theirs) - shared)
+        if one != other and similarity >= best.get(pair, 0.75):
+            best[pair] = similarity
+    assert {0.75, 1.0} <= set(best.values())
+
+    joined = jaccard_join(with_clashing_columns(make(DOCS, docs)), **sizes)
+    assert_same_rows(joined.pairs, [(*pair, similarity) for pair, similarity in best.items()])
+    copies = [(doc_id, firsts[text]) for doc_id, text in usable if doc_id != firsts[text]]
+    assert_same_rows(joined.copies, copies)
+
+
 def test_wordless_texts_link_nothing_even_under_ids_that_have_links(make):
     docs = [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (1, ""), (3, ""), (2, " \n"), (4, " \n")]
     assert_same_rows(near_duplicate_groups(make(DOCS, docs)), brute_force(docs))
@@ -76,6 +100,7 @@ def test_one_row_of_each_group_stays(make):
 
 def test_an_empty_table_has_no_groups(make):
     assert drop_near_duplicates(make(DOCS)).isEmpty()
+    assert all(table.isEmpty() for table in jaccard_join(make(DOCS)))
 
 
 def test_the_query_on_sample_data(spark, sample):

@@ -60,7 +60,10 @@ def test_the_prefix_tree_finds_each_similar_pair_once(members, percent):
     sets = [np.array(sorted(tokens)) * 21 for tokens, _ in members]
     sizes = np.array([len(tokens) + unique for tokens, unique in members])
     tree = PrefixTree(sets, sizes)
-    found = [(min(a, b), max(a, b)) for a, partners in tree.similar(percent) for b in partners]
+    found = []
+    for one, partners, overlaps in tree.similar(percent):
+        found += [(min(one, other), max(one, other)) for other in partners]
+        assert list(overlaps) == [len(members[one][0] & members[other][0]) for other in partners]
 
     def is_similar(one, other):
         shared = len(members[one][0] & members[other][0])
