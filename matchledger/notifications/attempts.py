@@ -14,6 +14,7 @@ from matchledger.functions.times import DAY, HOUR, MINUTE, period_start
 from matchledger.notifications.triage import FAILED, IGNORED, PROCESSED, SKIPPED
 from matchledger.operators.ordered import look_around, sum_before, whole_group
 from matchledger.operators.reduce import first_rows
+from matchledger.sources.scratch import pin
 
 MAX_ATTEMPTS = 3
 TIME_LIMIT_MS = 60_000
@@ -111,7 +112,7 @@ def handler_health(attempts: DataFrame, time_limit_ms: int = TIME_LIMIT_MS) -> D
 def _duration_tails(attempts: DataFrame) -> DataFrame:
     """Reads the percentile off a histogram, as Spark's exact one holds a whole group in memory."""
     duration, count = F.col("duration_ms"), F.col("count")
-    histogram = attempts.where(duration.isNotNull()).groupBy("hour_start", duration).count()
+    histogram = pin(attempts.where(duration.isNotNull()).groupBy("hour_start", duration).count())
     looks = {"shorter": sum_before(count), "timed": whole_group(F.sum, count)}
     second = F.floor(duration / 1000)
     ranked = look_around(histogram, ["hour_start"], ["duration_ms"], looks, block=second)

@@ -1,6 +1,7 @@
 """The plans that Spark picks are the ones that hold up on large inputs."""
 
 import re
+from pathlib import PurePath
 
 import pytest
 
@@ -17,6 +18,17 @@ def nodes(plan: str) -> list[str]:
     return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
 
 
+def executed_plan(rows) -> str:
+    rows.collect()
+    return plan_of(rows)
+
+
+def scanned_tables(plan: str) -> list[str]:
+    scans = re.findall(r"Scan parquet +\((\d+)\)", plan.partition("== Initial Plan ==")[0])
+    folders = (re.search(rf"(?ms)^\({own}\) .*?^Location: (.*?)\]", plan)[1] for own in scans)
+    return [PurePath(folder).stem for folder in folders]
+
+
 @pytest.mark.parametrize(
     ("name", "pushed"),
     [
@@ -58,9 +70,12 @@ def test_no_plan_pairs_rows_or_leaves_the_jvm(plan, name):
     "name", ["odds_jumps", "market_suspensions", "closing_line", "turnover_by_phase"]
 )
 def test_long_groups_are_cut_without_a_second_scan(spark, data_root, short_blocks, name):
-    rows = all_queries()[name](spark, str(data_root / "sf0.001"))
-    rows.collect()
-    text = plan_of(rows)
-    scans = re.findall(r"Scan parquet +\((\d+)\)", text.partition("== Initial Plan ==")[0])
-    tables = [re.search(rf"(?ms)^\({own}\) .*?(\w+)\.parquet", text)[1] for own in scans]
-    assert tables.count("odds") == 1 and "ReusedExchange" in text
+    text = executed_plan(all_queries()[name](spark, str(data_root / "sf0.001")))
+    assert scanned_tables(text).count("odds") == 1 and "ReusedExchange" in text
+
+
+@pytest.mark.parametrize(("name", "scans"), [("queue_depth", 2), ("handler_health", 1)])
+def test_running_totals_do_not_read_the_log_again(spark, data_root, name, scans):
+    """The health report has read the log once before, to store its histogram."""
+    text = executed_plan(all_queries()[name](spark, str(data_root / "sf0.001")))
+    assert scanned_tables(text).count("attempts") == scans
