@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from matchledger.llm import arrays
 from matchledger.llm.kneser_ney import NgramModel
-from matchledger.llm.tasks import broadcast_if_small, map_texts, with_fields
+from matchledger.llm.near_duplicates import drop_near_duplicates
+from matchledger.llm.tasks import broadcast_if_small, map_texts, releasing_shuffles, with_fields
 from matchledger.llm.texts import WHITE_SPACE, Texts
 from matchledger.sources.scratch import pin
 
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
+# Texts with this share of their shingles in common would vouch for each other, so one is counted.
+COPY_PERCENT = 50
 
 _SIGNALS = """
     n_words bigint, word_chars bigint, n_symbols bigint, n_dup_lines bigint,
@@ -37,26 +40,26 @@ def judge_documents(
     min_words: int = 10,
     max_repeat_percent: int = 20,
     upper_reach: float = 3.0,
-    lower_share: float = 0.25,
+    lower_reach: float = 3.0,
 ) -> DataFrame:
     """A verdict on each row of ``docs``, which needs ``doc_id``, ``text`` and ``lang``.
 
     Returns ``doc_id``, the counts of :func:`with_signals`, ``base_failed`` (too short or too
     repetitive), ``kept``, ``lang``, ``perplexity``, and the band from ``min_perplexity`` to
     ``max_perplexity``. A document is kept if it passes the rules and lies in the band: far above
-    is noise, and far below is boilerplate or text that the corpus holds many times.
+    is noise, and far below is boilerplate that otherwise different texts share.
 
-    The band comes from the log perplexities of the language's documents that pass the rules. It
-    starts at ``lower_share`` of their median. Copies pull the lower quartile down, so the spread is
-    taken from the median to the upper quartile, and the band ends ``upper_reach`` spreads beyond
-    that; further for a short document, as the error of a mean grows. Without a ``model``, one is
-    counted on ``docs``.
+    The band comes from the log perplexities of the language's documents that pass the rules. On
+    either side, the spread is the distance from their median to the quartile. The band ends
+    ``lower_reach`` and ``upper_reach`` spreads beyond the quartiles; further for a short document,
+    as the error of a mean grows. Without a ``model``, one is counted on ``docs``, taking one text
+    from each group of exact and near copies, so that being copied makes no text look fluent.
 
     A null or wordless text fails the rules and has a null perplexity. A null language is one of
-    its own. Repeated rows are counted and judged each time, and other columns are ignored.
+    its own. Repeated rows are judged each time, and other columns are ignored.
     """
     texts = docs.select("doc_id", "lang", F.col("text").cast("string"))
-    model = model or NgramModel.count(texts)
+    model = model or NgramModel.count(_without_copies(texts))
     words, score = F.col("n_words"), F.log("perplexity")
     failed = (words < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * words)
     measured = model.with_perplexity(texts, signals=map_texts(texts, _measure, _SIGNALS))
@@ -68,15 +71,16 @@ def judge_documents(
         scored.where(~F.col("base_failed"))
         .groupBy("language")
         .agg(
-            F.percentile(F.round(score, 3), [0.5, 0.75]).alias("quartiles"),
+            F.percentile(F.round(score, 3), [0.25, 0.5, 0.75]).alias("quartiles"),
             F.exp(F.median(F.round(F.log(words), 2))).alias("usual_words"),
         )
     )
-    median, high = F.col("quartiles")[0], F.col("quartiles")[1]
+    low, median, high = (F.col("quartiles")[at] for at in range(3))
     shortness = F.sqrt(F.greatest(F.try_divide("usual_words", words), F.lit(1.0)))
     # A language whose documents all score alike still needs some room around them.
-    margin = upper_reach * F.greatest(high - median, F.lit(0.1)) * shortness
-    band = {"min_perplexity": F.exp(lower_share * median), "max_perplexity": F.exp(high + margin)}
+    below = lower_reach * F.greatest(median - low, F.lit(0.1)) * shortness
+    above = upper_reach * F.greatest(high - median, F.lit(0.1)) * shortness
+    band = {"min_perplexity": F.exp(low - below), "max_perplexity": F.exp(high + above)}
     in_band = F.coalesce(F.col("perplexity").between(*band.values()), F.lit(False))
     return scored.join(broadcast_if_small(norms), "language", "left").select(
         "doc_id",
@@ -93,6 +97,16 @@ def judge_documents(
     )
 
 
+def _without_copies(texts: DataFrame) -> DataFrame:
+    """One row for each group of exact and near copies, whatever the rows' ids are."""
+    own = F.col("doc_id").try_cast("bigint")
+    # Shared ids would tie different texts together, but sound ones pack far tighter than hashes.
+    is_key = texts.select(F.count_distinct(own) == F.count("*")).first()[0]
+    keyed = texts.select((own if is_key else F.xxhash64("text")).alias("doc_id"), "text")
+    with releasing_shuffles(texts.sparkSession):
+        return drop_near_duplicates(keyed, percent=COPY_PERCENT)
+
+
 def _measure(column: pa.Array) -> pa.Array:
     texts = Texts.of(column)
     words, lines = texts.split(WHITE_SPACE), texts.split(b"\n")

@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 from tests.llm.corpus import (
     DOCS,
     ODD_TEXTS,
+    edited,
     numbered,
     prose,
     sample_rows,
@@ -112,6 +113,32 @@ def test_each_language_has_an_upper_and_a_lower_band(make):
     assert_same_rows(verdicts.select("doc_id", "kept"), expected)
 
 
+@pytest.mark.parametrize("has_ids", [True, False])
+def test_copies_neither_save_junk_nor_condemn_prose(make, has_ids):
+    rng = random.Random(7)
+    cases = [("prose", prose(rng, 120)) for _ in range(100)]
+    for copies in range(2, 6):
+        for edits in (0, 2):
+            # Symbol spam, made up for the test.
+            junk = " ".join("".join(rng.choices("#*$%&|<>", k=8)) for _ in range(120))
+            for kind, text in (("junk", junk), ("prose", prose(rng, 120))):
+                cases += [(kind, edited(rng, text, edits)) for _ in range(copies)]
+    rows = [(at if has_ids else None, text, "xx") for at, (_, text) in enumerate(cases)]
+    verdicts = judge_documents(make(WITH_LANGUAGE, rows))
+    expected = [(kind == "junk", kind == "prose") for kind, _ in cases]
+    assert_same_rows(verdicts.select(verdicts.n_symbols > 0, "kept"), expected)
+
+
+def test_a_notice_that_many_texts_quote_lies_below_the_band(make):
+    rng = random.Random(8)
+    notice = " ".join(f"clause{number}" for number in range(30))
+    texts = [notice] + [prose(rng, 120) + f" {notice}" * (at < 4) for at in range(100)]
+    rows = [(*row, "xx") for row in numbered(texts)]
+    alone, *others = sorted(judge_documents(make(WITH_LANGUAGE, rows)).collect())
+    assert alone.perplexity < alone.min_perplexity and not alone.kept
+    assert all(row.kept and row.min_perplexity > row.perplexity / 2 for row in others[4:])
+
+
 @pytest.mark.parametrize("rows", [[], [(None, None, None)]])
 def test_a_corpus_without_words(make, rows):
     verdicts = judge_documents(make(WITH_LANGUAGE, rows))
