@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -80,6 +81,19 @@ class Page(HTMLParser):
         self.close()
         self._end_block()
 
+    def to_json(self) -> str:
+        """The elements and blocks, in a form that is far quicker to read than the markup."""
+        parts = [[[*vars(own).values()] for own in part] for part in (self.elements, self.blocks)]
+        return json.dumps(parts, ensure_ascii=False, separators=(",", ":"))
+
+    @classmethod
+    def from_json(cls, stored: str) -> Page:
+        """The page that :meth:`to_json` stored."""
+        page, (elements, blocks) = cls(""), json.loads(stored)
+        page.elements = [Element(*own) for own in elements]
+        page.blocks = [Block(*own) for own in blocks]
+        return page
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         """Open an element, first closing any that it implies the end of."""
         _, current, muted = self._open[-1]

@@ -5,23 +5,36 @@ Repetition alone would also take a paragraph that two articles happen to share,
 reader comments, which are unique. So the unique runs choose the element that holds the article,
 inside of which only what nearly every page repeats is removed, and the page's own labels for menus,
 comments and the like are honoured too.
+
+A host too large for one task has a suffix array for each shard. Spark adds up on how many pages the
+shards found each run of tokens, known by its 64-bit hash, and blocks are chosen by those totals.
 """
 
+from dataclasses import replace
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from matchledger.llm import arrays
 from matchledger.llm.html_blocks import Page
 from matchledger.llm.suffix_arrays import by_doubling, window_classes
-from matchledger.llm.tasks import MEGABYTE, broadcast_if_small, grouped
+from matchledger.llm.tasks import (
+    MEGABYTE,
+    broadcast_if_small,
+    grouped,
+    map_texts,
+    releasing_shuffles,
+    with_fields,
+)
 from matchledger.llm.texts import WHITE_SPACE, Texts
 from matchledger.llm.url_filter import host_of
 from matchledger.session import shuffle_partitions
+from matchledger.sources.scratch import pin, temporary_folder
 
 # A block is a repeat if this share of its tokens is covered.
 _COVERED_SHARE = 0.8
@@ -42,8 +55,8 @@ def extract_main_text(
     that a different page of the host has too. Pages with the same blocks count as one.
 
     A host with more than ``shard_bytes`` of pages is dealt at random into shards of about that
-    size, each with a suffix array of its own. Null HTML gives an empty text, and URLs without a
-    host share one. Repeated rows all stay, and other columns are ignored.
+    size, which bounds a task's memory and does not change the result. Null HTML gives an empty
+    text, and URLs without a host share one. Repeated rows all stay, and other columns are ignored.
     """
     rows = pages.select(
         "page_id",
@@ -58,17 +71,131 @@ def extract_main_text(
     dealt = rows.join(large, "host", "left").withColumn("shard", shard).drop("shards")
     schema = rows.select("page_id", "url").schema.toNullable().add("text", "string")
     schema = schema.add("n_blocks", "long").add("n_repeated", "long")
-    tasks = shuffle_partitions(pages.sparkSession) + (large.agg(F.sum("shards")).first()[0] or 0)
-    return grouped(dealt, tasks, "host", "shard").applyInArrow(
-        lambda own: _extract_shard(own, min_tokens), schema
+    tasks = shuffle_partitions(pages.sparkSession)
+    articles = grouped(dealt.where(F.isnull("shard")), tasks, "host").applyInArrow(
+        lambda own: _extract_host(own, min_tokens), schema
     )
+    if shard_count := large.agg(F.sum("shards")).first()[0]:
+        sharded = dealt.where(F.isnotnull("shard"))
+        return articles.union(_extract_across_shards(sharded, shard_count, min_tokens, schema))
+    return articles
+
+
+def _extract_across_shards(
+    rows: DataFrame, shards: int, width: int, schema: StructType
+) -> DataFrame:
+    """The articles of hosts with several shards, chosen by what each whole host repeats."""
+
+    def by_shard(table: DataFrame) -> GroupedData:
+        return grouped(table, shards, "host", "shard")
+
+    spark, markup = rows.sparkSession, rows.withColumnRenamed("html", "text")
+    with releasing_shuffles(spark), temporary_folder(spark, "main-text") as scratch:
+        fields = map_texts(markup, _parse, "digest binary, page string")
+        parsed = pin(with_fields(markup, fields).drop("text"), scratch)
+        # Equal pages may lie in several shards, and only the first of those counts them.
+        firsts = parsed.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
+        with_firsts = by_shard(parsed.drop("page_id", "url")).cogroup(by_shard(firsts))
+        counts = with_firsts.applyInArrow(
+            lambda own, counted: _count_shard(own, counted, width),
+            "host bigint, shard bigint, window bigint, pages bigint",
+        )
+        # However common a window is, it has one row a shard. Only news goes back to a shard.
+        total = F.sum("pages").over(Window.partitionBy("host", "window"))
+        is_news = F.col("total") > F.greatest("pages", F.lit(1))
+        totals = pin(counts.withColumn("total", total).where(is_news).drop("pages"), scratch)
+        sizes = firsts.groupBy("host").agg(F.count("*").alias("host_pages"))
+        sized = parsed.join(broadcast_if_small(sizes, scratch), "host")
+        articles = (
+            by_shard(sized)
+            .cogroup(by_shard(totals))
+            .applyInArrow(lambda own, news: _extract_shard(own, news, width), schema)
+        )
+        return pin(articles)
+
+
+class _Windows:
+    """The runs of ``width`` tokens on distinct pages, in classes of equal ones."""
+
+    def __init__(self, pages: list[Page], width: int):
+        blocks = Texts.joining(own for page in pages for own in _token_stream(page))
+        self._tokens, self._width = blocks.split(WHITE_SPACE), width
+        self._first_blocks = arrays.offsets_of([len(page.blocks) for page in pages])
+        self._by_page = replace(self._tokens, offsets=self._tokens.offsets[self._first_blocks])
+        owners, symbols = self._by_page.owners(), self._tokens.numbered()[0]
+        fits = np.arange(len(symbols)) + width <= self._by_page.offsets[owners + 1]
+        self._starts, self._owners = np.flatnonzero(fits), owners[fits]
+        classes = window_classes(symbols, by_doubling(symbols), width)[fits]
+        self._classes = (np.cumsum(np.bincount(classes) > 0) - 1)[classes]
+
+    def hashes(self) -> np.ndarray:
+        """For each class, a hash that is the same in every shard."""
+        hashes = np.empty(self._classes.max(initial=-1) + 1, np.uint64)
+        hashes[self._classes] = self._by_page.window_hashes(self._width)[self._starts]
+        return hashes.view(np.int64)
+
+    def pages_with(self, is_counted: np.ndarray) -> np.ndarray:
+        """For each class, how many of the counted pages have it."""
+        pairs = np.sort(self._classes * len(is_counted) + self._owners)
+        classes, owners = np.divmod(pairs[arrays.starts_run(pairs)], len(is_counted))
+        return np.bincount(classes, is_counted[owners]).astype(np.int64)
+
+    def repeats(self, pages_with: np.ndarray, host_pages: int) -> list[np.ndarray]:
+        """For each page, two rows of flags on its blocks: on another page, and on nearly all."""
+        tokens, width = self._tokens, self._width
+        by_start = np.zeros(len(tokens) + width, np.int64)
+        by_start[self._starts + width] = pages_with[self._classes]
+        # The most pages that share any window over each token.
+        support = sliding_window_view(by_start, width)[1:].T.max(axis=0)
+
+        def is_covered(least_pages: float) -> np.ndarray:
+            covered = arrays.sums(support >= least_pages, tokens.offsets)
+            return covered >= _COVERED_SHARE * tokens.counts
+
+        nearly_all = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages)
+        flags = np.array([is_covered(2), is_covered(nearly_all)])
+        return np.split(flags, self._first_blocks[1:-1], axis=1)
+
+
+def _parse(column: pa.Array) -> pa.Array:
+    pages = [Page(html.as_py() or "") for html in column]
+    return arrays.as_struct(
+        digest=pa.array(map(_digest, pages), pa.binary()),
+        page=pa.array(map(Page.to_json, pages), pa.string()),
+    )
+
+
+def _count_shard(rows: pa.Table, counted: pa.Table, width: int) -> pa.Table:
+    """Every window of a shard, with the number of ``counted`` pages that have it."""
+    distinct = dict(zip(rows["digest"].to_pylist(), rows["page"]))
+    windows = _Windows([Page.from_json(page.as_py()) for page in distinct.values()], width)
+    digests = set(counted["digest"].to_pylist())
+    counts = windows.pages_with(np.array([digest in digests for digest in distinct]))
+    keys = {name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "shard")}
+    return pa.table({**keys, "window": windows.hashes(), "pages": counts})
+
+
+def _extract_host(rows: pa.Table, width: int) -> pa.Table:
+    return _extract(rows, [Page(html.as_py() or "") for html in rows["html"]], width)
+
+
+def _extract_shard(rows: pa.Table, totals: pa.Table, width: int) -> pa.Table:
+    return _extract(rows, [Page.from_json(page.as_py()) for page in rows["page"]], width, totals)
 
 
-def _extract_shard(rows: pa.Table, min_tokens: int) -> pa.Table:
-    pages = [Page(html.as_py() or "") for html in rows["html"]]
-    digests = [blake2b(b"\n".join(_token_stream(page))).digest() for page in pages]
+def _extract(
+    rows: pa.Table, pages: list[Page], width: int, totals: pa.Table | None = None
+) -> pa.Table:
+    """The articles of a whole host, or of one shard given the ``totals`` that others add to."""
+    digests = list(map(_digest, pages))
     distinct = dict(zip(digests, pages))
-    repeats = dict(zip(distinct, _find_repeats(list(distinct.values()), min_tokens)))
+    windows, host_pages = _Windows(list(distinct.values()), width), len(distinct)
+    pages_with = windows.pages_with(np.ones(len(distinct), bool))
+    if totals is not None:
+        totals, host_pages = totals.sort_by("window"), rows["host_pages"][0].as_py()
+        found, places = arrays.find_sorted(totals["window"].to_numpy(), windows.hashes())
+        pages_with[found] = totals["total"].to_numpy()[places]
+    repeats = dict(zip(distinct, windows.repeats(pages_with, host_pages)))
     texts = [_article(page, *repeats[digest]) for page, digest in zip(pages, digests)]
     return pa.table(
         {
@@ -86,28 +213,8 @@ def _token_stream(page: Page) -> list[bytes]:
     return [f"<{page.elements[block.element].path}> {block.text}".encode() for block in page.blocks]
 
 
-def _find_repeats(pages: list[Page], width: int) -> list[np.ndarray]:
-    """For each page, two rows of flags on its blocks: on another page, and on nearly all."""
-    tokens = Texts.joining(own for page in pages for own in _token_stream(page)).split(WHITE_SPACE)
-    first_blocks = arrays.offsets_of([len(page.blocks) for page in pages])
-    first_tokens = tokens.offsets[first_blocks]
-    owners, symbols = arrays.owners_of(first_tokens), tokens.numbered()[0]
-    classes = window_classes(symbols, by_doubling(symbols), width)
-
-    starts = np.flatnonzero(np.arange(len(tokens)) + width <= first_tokens[owners + 1])
-    pairs = np.sort(classes[starts] * len(pages) + owners[starts])
-    pages_with = np.bincount(pairs[arrays.starts_run(pairs)] // len(pages))
-    by_start = np.zeros(len(tokens) + width, np.int32)
-    by_start[starts + width] = pages_with[classes[starts]]
-    # The most pages that share any window over each token.
-    support = sliding_window_view(by_start, width)[1:].T.max(axis=0)
-
-    def is_covered(least_pages: float) -> np.ndarray:
-        return arrays.sums(support >= least_pages, tokens.offsets) >= _COVERED_SHARE * tokens.counts
-
-    nearly_all = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * len(pages))
-    flags = np.array([is_covered(2), is_covered(nearly_all)])
-    return np.split(flags, first_blocks[1:-1], axis=1)
+def _digest(page: Page) -> bytes:
+    return blake2b(b"\n".join(_token_stream(page))).digest()
 
 
 def _article(page: Page, is_repeat: np.ndarray, is_template: np.ndarray) -> str:

@@ -66,6 +66,24 @@ def test_every_layout_gives_exactly_its_article(make, sizes):
     assert_same_rows(extracted.select("page_id", "url", "text"), expected)
 
 
+def test_the_size_of_shards_changes_nothing(make):
+    rng = random.Random(16)
+    plea, notices = prose(rng, 12), [prose(rng, 25) for _ in range(10)]
+    stories = [[prose(rng, 40), prose(rng, 40)] for _ in range(20)]
+    # Each notice is on two different pages, the plea on all, and each page is at three addresses.
+    site = [
+        f"<p>{one}<p>{plea}<p>{other}<p>{notices[number // 2]}"
+        for number, (one, other) in enumerate(stories)
+    ]
+    markup = [*site * 3, None, "<p>brief"]
+    pages = make(PAGES, [(at, f"http://a.example/{at}", own) for at, own in enumerate(markup)])
+    expected = [(at, "\n".join(story), 2) for at, story in enumerate(stories * 3)]
+    expected += [(60, "", 0), (61, "brief", 0)]
+    for shard_bytes in (10**6, 8000, 500):
+        extracted = extract_main_text(pages, shard_bytes=shard_bytes)
+        assert_same_rows(extracted.select("page_id", "text", "n_repeated"), expected)
+
+
 def test_a_line_in_every_article_goes_but_near_copies_stay(make):
     rng = random.Random(14)
     plea, story = prose(rng, 12), prose(rng, 200)
