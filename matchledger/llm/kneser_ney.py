@@ -56,7 +56,7 @@ class Grams:
     @property
     def word_bits(self) -> int:
         """The size of a word's hash."""
-        return min(24, 64 // self.order)
+        return 64 // self.order
 
     def of(self, column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The longest n-gram that ends in each word and each text's end, and the texts' offsets."""

@@ -4,10 +4,11 @@ import math
 import random
 from collections import Counter, defaultdict
 
+import pyarrow as pa
 import pytest
 
 from matchledger.llm import queries
-from matchledger.llm.kneser_ney import NgramModel
+from matchledger.llm.kneser_ney import Grams, NgramModel
 from matchledger.llm.quality_rules import judge_documents, with_signals
 from tests.compare import assert_same_rows
 from tests.llm.corpus import (
@@ -85,6 +86,15 @@ def test_perplexities_equal_the_textbook_whether_broadcast_or_not(make, relays,
         assert {row.block for row in rows} == {"mine"}
 
 
+def test_the_words_of_a_large_vocabulary_stay_apart():
+    grams, words = Grams(order=2, shards=1), [f"word{number}" for number in range(100_000)]
+    keys, _ = grams.of(pa.array([" ".join(words)]))
+    symbols = grams.suffix(keys, 1)[:-1]
+    # By chance, about one pair of so many words shares a 32-bit hash.
+    assert len(words) - len(set(symbols)) <= 10
+    assert (grams.context(grams.suffix(keys, 2))[1:] == symbols).all()
+
+
 def test_signals_equal_their_definitions(make):
     rng = random.Random(5)
     texts = ["a\n\n \n \na\na \na\r\nb#<>|", "a b c d e x a b c d e", *["a b c d"] * 2, *ODD_TEXTS]
