@@ -12,6 +12,7 @@ Every step before the prefix trees only rules out pairs that cannot reach the th
 
 :func:`near_duplicate_groups` needs only enough links to connect each group. :func:`jaccard_join`
 reports every link between different texts, and so has all the blocks of a crowd meet in step 4.
+So does :func:`groups_with_link_counts`, which counts the links where it finds them.
 
 Shingles are compared by their 64-bit hashes.
 """
@@ -116,6 +117,59 @@ def jaccard_join(
         return JaccardJoin(pin(pairs), pin(copies))
 
 
+def groups_with_link_counts(
+    docs: DataFrame,
+    words: int = 5,
+    percent: int = 75,
+    block_sets: int = 512,
+    block_shingles: int = 250_000,
+    screen_bytes: int = 8 * MEGABYTE,
+) -> DataFrame:
+    """The result of :func:`near_duplicate_groups` with ``n_links``, the number of linked rows.
+
+    Exact copies count, and rows that share an id each get the sum for all of them. Every similar
+    pair is found but none is stored: a mass of near copies takes quadratic time.
+    """
+    with temporary_folder(docs.sparkSession, "link-counts") as scratch:
+        counts, texts = _candidates(docs, words, percent, screen_bytes, scratch)
+        originals, copies = _collapse_copies(texts, scratch)
+        numbers = originals.select(_digest(), "set_id")
+        holders = texts.select(_digest(), "doc_id").join(numbers, "digest").drop("digest")
+        holders = pin(holders, scratch)
+        held = F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")
+        weights = broadcast_if_small(holders.groupBy("set_id").agg(*held), scratch)
+        sets = _ordered_sets(originals.withColumn("doc_id", F.col("set_id")), words, percent)
+        sets = pin(sets.withColumnRenamed("doc_id", "set_id").join(weights, "set_id"), scratch)
+
+        sets = sets.withColumn("visited", F.col("leaders"))
+        members, crowds = _around_leaders(sets, block_sets, block_shingles, scratch)
+        sized = members.join(crowds, "leader", "left").fillna({"blocks": 1})
+        dealt = sized.withColumn("block", _deal(0, "blocks"))
+        met = _meeting(dealt, F.col("block"), F.col("blocks"))
+        found = _by_cell(met, "set_id", "weight", "visited", "block").applyInArrow(
+            lambda rows: _count_cell(rows, percent),
+            "set_id bigint, n_links bigint, doc_id bigint, other bigint",
+        )
+        found = pin(found, scratch)
+
+        equal = weights.select("set_id", F.col("weight") - 1)
+        total = F.sum("n_links").alias("n_links")
+        by_set = found.select("set_id", "n_links").union(equal).groupBy("set_id").agg(total)
+        by_row = holders.join(broadcast_if_small(by_set, scratch), "set_id")
+        by_id = broadcast_if_small(by_row.groupBy("doc_id").agg(total), scratch)
+        links = copies.union(found.select("doc_id", "other"))
+        roots = connected_components(links, "doc_id", "other", scratch).toDF("doc_id", "root")
+        rooted = counts.join(broadcast_if_small(roots, scratch), "doc_id", "left")
+        return pin(
+            rooted.join(by_id, "doc_id", "left").select(
+                "doc_id",
+                "n_shingles",
+                F.coalesce("root", "doc_id").alias("component_id"),
+                F.coalesce("n_links", F.lit(0)).alias("n_links"),
+            )
+        )
+
+
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 75) -> DataFrame:
     """Of each group, the row with the lowest id, unchanged; of several with that id, one.
 
@@ -138,14 +192,22 @@ def _screen(
     docs: DataFrame, words: int, percent: int, block_bytes: int, scratch: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's counts of shingles, the links between equal texts, and the sets left to join."""
+    counts, texts = _candidates(docs, words, percent, block_bytes, scratch)
+    originals, copies = _collapse_copies(texts, scratch)
+    return counts, copies, pin(_ordered_sets(originals, words, percent), scratch)
+
+
+def _candidates(
+    docs: DataFrame, words: int, percent: int, block_bytes: int, scratch: str
+) -> tuple[DataFrame, DataFrame]:
+    """Every row's counts of shingles, and the rows that share enough of them to have a link."""
     if not 0 < percent <= 100:
         raise ValueError("percent must be from 1 to 100")
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     counts = pin(_count_shingles(texts, words, block_bytes), scratch)
     hopeful = counts.where((F.col("n_shared") > 0) & _could_link(F.col("n_shared"), percent))
     texts = texts.join(broadcast_if_small(hopeful.select("doc_id"), scratch), "doc_id", "semi")
-    originals, copies = _collapse_copies(pin(texts, scratch), scratch)
-    return counts, copies, pin(_ordered_sets(originals, words, percent), scratch)
+    return counts, pin(texts, scratch)
 
 
 def _could_link(shared: Column, percent: int) -> Column:
@@ -224,9 +286,13 @@ def _tally_documents(ids: np.ndarray, columns: np.ndarray) -> pa.Table:
     return pa.table({"doc_id": ids, "n_shingles": sizes[rows], "n_shared": shared[rows]})
 
 
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256)).alias("digest")
+
+
 def _collapse_copies(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFrame]:
     """Each distinct text under its lowest id, and links to that id from the others."""
-    digest = F.unhex(F.sha2("text", 256)).alias("digest")
+    digest = _digest()
     # A wordless text passes the screen if it shares its id with a text that does.
     worded = texts.where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
     distinct = worded.groupBy("text").agg(F.min("doc_id").alias("doc_id"))
@@ -333,8 +399,9 @@ def _meeting(members: DataFrame, block: Column, blocks_met: Column) -> DataFrame
     return members.withColumn("met", met).withColumn("cell", cell)
 
 
-def _by_cell(members: DataFrame) -> GroupedData:
-    cells = members.select("leader", "cell", "doc_id", "n_shingles", "shingles", "frequencies")
+def _by_cell(members: DataFrame, *further: str) -> GroupedData:
+    columns = "doc_id", "n_shingles", "shingles", "frequencies", *further
+    cells = members.select("leader", "cell", *columns)
     return grouped(cells, shuffle_partitions(members.sparkSession), "leader", "cell")
 
 
@@ -366,6 +433,39 @@ def _link_cell(rows: pa.Table, percent: int) -> pa.Table:
     return pa.table({"doc_id": ids[linked], "other": ids[labels[linked]]})
 
 
+def _count_cell(rows: pa.Table, percent: int) -> pa.Table:
+    """How many rows each set is linked to here, and links that connect what those pairs connect.
+
+    A pair may meet in many cells. It counts only at its lowest common leader, and a pair from one
+    block only where that block meets itself.
+    """
+    ids, weights, blocks = (rows[name].to_numpy() for name in ("doc_id", "weight", "block"))
+    lower, higher = divmod(rows["cell"][0].as_py(), 2**32)
+    earlier = _lower_leaders(rows)
+    n_links, labels = np.zeros(len(rows), np.int64), np.arange(len(rows))
+    for one, partners, _ in _tree_of(rows).similar(percent):
+        partners = partners[(lower == higher) | (blocks[partners] != blocks[one])]
+        partners = partners[~(earlier[partners] & earlier[one]).any(axis=1)]
+        n_links[one] += weights[partners].sum()
+        n_links[partners] += weights[one]
+        if (labels[partners] != labels[one]).any():
+            labels[np.isin(labels, labels[partners])] = labels[one]
+    found = {"set_id": rows["set_id"], "n_links": n_links, "doc_id": ids, "other": ids[labels]}
+    return pa.table(found).filter(n_links > 0)
+
+
+def _lower_leaders(rows: pa.Table) -> np.ndarray:
+    """For each set, a bitmap of the leaders below this cell's that it has visited."""
+    visited = rows["visited"].combine_chunks()
+    leaders = visited.flatten().to_numpy()
+    owners = arrays.owners_of(arrays.offsets_of(visited.value_lengths().to_numpy()))
+    is_lower = leaders < rows["leader"][0].as_py()
+    distinct, numbers = np.unique(leaders[is_lower], return_inverse=True)
+    bitmaps = np.zeros((len(rows), len(distinct) // 64 + 1), np.int64)
+    np.bitwise_or.at(bitmaps, (owners[is_lower], numbers // 64), 1 << numbers % 64)
+    return bitmaps
+
+
 def _pair_cell(rows: pa.Table, percent: int) -> pa.Table:
     """The similar pairs among these sets, with the lower id first."""
     ids, sizes = rows["doc_id"].to_numpy(), rows["n_shingles"].to_numpy()

@@ -12,7 +12,7 @@ from matchledger.llm import chat
 from matchledger.llm.bpe import BpeCodec
 from matchledger.llm.decontamination import find_contamination
 from matchledger.llm.main_text import extract_main_text
-from matchledger.llm.near_duplicates import near_duplicate_groups
+from matchledger.llm.near_duplicates import groups_with_link_counts
 from matchledger.llm.quality_classifier import CLEAN, QualityClassifier, grades_of
 from matchledger.llm.quality_rules import judge_documents
 from matchledger.llm.repeated_passages import remove_repeated_passages
@@ -116,8 +116,8 @@ def token_digests(spark: SparkSession, data_dir: str, tokenizers: str | None = N
 
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's number of shingles, and the lowest id in its group of near copies."""
-    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    """Each document's numbers of shingles and links, and the lowest id in its group."""
+    return groups_with_link_counts(read_table(spark, data_dir, "documents"))
 
 
 def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:

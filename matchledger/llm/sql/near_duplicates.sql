@@ -20,5 +20,8 @@ WITH RECURSIVE split AS (
   SELECT doc_id, doc_id AS origin FROM documents
   UNION
   SELECT other_id, origin FROM reached JOIN links USING (doc_id)
+), partners AS (
+  SELECT doc_id, count(*) AS n_partners FROM links WHERE other_id <> doc_id GROUP BY doc_id
 )
-SELECT doc_id, n_shingles, min(origin) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
+SELECT doc_id, n_shingles, min(origin) AS component_id, coalesce(max(n_partners), 0) AS n_links
+FROM sizes JOIN reached USING (doc_id) LEFT JOIN partners USING (doc_id) GROUP BY ALL

@@ -23,6 +23,7 @@ from tests.llm.corpus import (
     with_clashing_columns,
     words_of,
 )
+from tests.llm.test_link_counts import by_all_pairs
 
 
 def shingles(text):
@@ -104,5 +105,7 @@ def test_an_empty_table_has_no_groups(make):
 
 
 def test_the_query_on_sample_data(spark, sample):
-    expected = brute_force(sample_rows(sample, "documents", "doc_id", "text"))
+    docs = sample_rows(sample, "documents", "doc_id", "text")
+    counted = by_all_pairs([text for _, text in docs])
+    expected = [(*row, n_links) for row, (*_, n_links) in zip(brute_force(docs), counted)]
     assert_same_rows(queries.near_duplicates(spark, str(sample)), expected)
