@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # These suit the jobs, but no result depends on them.
 DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,7 +21,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Spark would start a task for each of the small files that are named to its reader.
-    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "32",
+    _LISTING_TASKS: "32",
     # Streams and iterations repeat their plans, and should find the generated code compiled.
     "spark.sql.codegen.cache.maxEntries": "4000",
     "spark.sql.artifact.isolation.enabled": "false",
@@ -36,6 +38,12 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("matchledger").config(map=chosen).getOrCreate()
 
 
+def limit_listing_tasks(spark: SparkSession) -> None:
+    """Have a few tasks look up the files named to a reader, unless the session has chosen."""
+    if spark.conf.get(_LISTING_TASKS, None) is None:
+        spark.conf.set(_LISTING_TASKS, DEFAULT_SETTINGS[_LISTING_TASKS])
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of partitions that the session's shuffles start with."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

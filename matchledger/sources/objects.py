@@ -2,6 +2,9 @@
 
 Spark's own listing ends up in one process and hides empty files and names that start with ``_``
 or ``.``, and one bad footer fails its schema inference. No listing is made that way here.
+
+Naming a small file to Spark's reader costs far more than its rows do. So the task that has such a
+file open anyway compacts it with others of its schema, and Spark reads those bundles.
 """
 
 import errno
@@ -9,7 +12,8 @@ import re
 import uuid
 from collections import deque
 from collections.abc import Callable, Iterator
-from functools import cache, partial
+from contextlib import suppress
+from functools import cache, lru_cache, partial
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -22,13 +26,17 @@ from pyspark.sql.types import DataType, StructType
 
 from matchledger.operators.upsert import union_by_name
 from matchledger.schema import BOOLEAN, FEED_SCHEMAS, STRING
+from matchledger.sources.bundles import Bundles
 from matchledger.sources.listing import LOCATION
 from matchledger.sources.scratch import pin_and_measure
 
 FOOTER_SCHEMA = """
     bucket string, object_key string, feed string, size_bytes bigint, landed_at timestamp_ltz,
     landed_ns bigint, verdict string, offenders array<string>, error_text string,
-    row_count bigint, path string, read_schema string"""
+    row_count bigint, path string, member string, read_schema string"""
+
+# Files up to this size are compacted, unless they unpack to more than so many rows.
+SMALL_FILE_BYTES, _SMALL_FILE_ROWS = 256 * 1024, 65_536
 
 # What writers leave beside their output: work in progress, success markers and checksums.
 _LEFTOVER_NAMES, _LEFTOVER_SUFFIX = ("_temporary", "_SUCCESS"), ".crc"
@@ -38,7 +46,8 @@ _HIDDEN_FROM_SPARK = re.compile(r"/[_.][^/]*\Z|\._COPYING_\Z|:")
 _READ_ERRORS = (OSError, UnicodeError, pa.ArrowException)
 
 _FOLDERS_PER_TASK = 256
-_FOOTERS_PER_TASK = 256
+# Tasks get more than the least only once every core has one; longer tasks make fewer bundles.
+_LEAST_FILES_PER_TASK, _MOST_FILES_PER_TASK = 256, 8192
 
 
 def list_objects(root: str, buckets: DataFrame, scratch: str) -> DataFrame:
@@ -63,11 +72,15 @@ def check_footers(root: str, files: DataFrame, count: int, staging: str) -> Data
 
     The verdict is ``ok`` so far, or one of ``unreadable``, ``empty``, ``not_parquet``,
     ``missing_columns``, ``damaged`` and ``bad_value``. A file that is ok can be read by Spark at
-    ``path`` with ``read_schema``. That is a copy only if Spark cannot read its name or types, in
-    the folder ``staging``.
+    ``path`` with ``read_schema``. For a small file that is a bundle in the folder ``staging``, in
+    which its rows are those of its ``member``. A larger one has no member, and is copied there
+    only if Spark cannot read its name or types.
     """
     schema = StructType.fromDDL(FOOTER_SCHEMA)
-    spread = files.select(*LOCATION, "feed").repartition(count // _FOOTERS_PER_TASK + 1, *LOCATION)
+    cores = files.sparkSession.sparkContext.defaultParallelism
+    waves = count // (cores * _MOST_FILES_PER_TASK) + 1
+    tasks = min(count // _LEAST_FILES_PER_TASK + 1, cores * waves)
+    spread = files.select(*LOCATION, "feed").repartition(tasks, *LOCATION)
     check = partial(_check_batches, root, staging, to_arrow_schema(schema))
     return spread.mapInArrow(check, schema)
 
@@ -114,13 +127,21 @@ def _list_folders(root: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.R
 def _check_batches(
     root: str, staging: str, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    locate = _locator(root)
+    locate, bundles = _locator(root), Bundles(staging, connect)
     for batch in batches:
-        checked = ((file, _check(locate, staging, **file)) for file in batch.to_pylist())
-        yield pa.RecordBatch.from_pylist([file | found for file, found in checked if found], schema)
-
-
-def _check(locate: Callable, staging: str, bucket: str, object_key: str, feed: str) -> dict | None:
+        checked = []
+        for file in batch.to_pylist():
+            if found := _check(locate, bundles, **file):
+                checked.append(file | found)
+            # A bundle that cannot be written fails the task; it is no fault of any file.
+            bundles.flush_if_full()
+        yield pa.RecordBatch.from_pylist(checked, schema)
+    bundles.flush()
+
+
+def _check(
+    locate: Callable, bundles: Bundles, bucket: str, object_key: str, feed: str
+) -> dict | None:
     """What a file's footer tells, or None if there is no such file."""
     # Messages come from outside: they must not reach beyond the landing area, nor name one file
     # in two ways.
@@ -139,9 +160,13 @@ def _check(locate: Callable, staging: str, bucket: str, object_key: str, feed: s
         with filesystem.open_input_file(path) as content:
             verdict = "not_parquet"
             parquet = pq.ParquetFile(content)
-            own = parquet.schema_arrow
+            own = parquet.schema_arrow.remove_metadata()
             verdict = "damaged"
-            return facts | (_fault_in(own, feed) or _for_spark(parquet, feed, object_key, staging))
+            found, schema, is_foreign = _layout(own, feed)
+            if schema is None:
+                return facts | found
+            must_copy = is_foreign or bool(_HIDDEN_FROM_SPARK.search(object_key))
+            return facts | found | _for_spark(parquet, info.size, schema, must_copy, bundles)
     except _READ_ERRORS as error:
         if getattr(error, "errno", None) == errno.ENAMETOOLONG:
             return None
@@ -152,6 +177,19 @@ def _failure(verdict: str, error_text: str, offenders: list[str] | None = None)
     return {"verdict": verdict, "error_text": error_text, "offenders": offenders or []}
 
 
+@lru_cache(maxsize=1024)
+def _layout(own: pa.Schema, feed: str) -> tuple[dict, pa.Schema | None, bool]:
+    """The verdict on a schema; if ok, how Spark reads it and whether that takes a copy."""
+    if fault := _fault_in(own, feed):
+        return fault, None, False
+    names = FEED_SCHEMAS[feed].names
+    types = [own.field(name).type for name in names]
+    schema = pa.schema(zip(names, map(_readable, types)))
+    read_schema = from_arrow_schema(schema, prefer_timestamp_ntz=True).simpleString()
+    found = {"verdict": "ok", "offenders": [], "read_schema": read_schema}
+    return found, schema, any(map(_is_stored_otherwise, types))
+
+
 def _fault_in(own: pa.Schema, feed: str) -> dict | None:
     needed = FEED_SCHEMAS[feed]
     tests = [
@@ -199,16 +237,32 @@ def _is_stored_otherwise(own: pa.DataType) -> bool:
     return in_nanoseconds or pa.types.is_unsigned_integer(own) or own in (pa.null(), pa.float16())
 
 
-def _for_spark(parquet: pq.ParquetFile, feed: str, object_key: str, staging: str) -> dict:
-    names, own = FEED_SCHEMAS[feed].names, parquet.schema_arrow
-    types = [own.field(name).type for name in names]
-    schema = pa.schema(zip(names, map(_readable, types)))
-    read_schema = from_arrow_schema(schema, prefer_timestamp_ntz=True).simpleString()
-    found = {"verdict": "ok", "offenders": [], "row_count": parquet.metadata.num_rows}
-    if _HIDDEN_FROM_SPARK.search(object_key) or any(map(_is_stored_otherwise, types)):
-        found["path"] = f"{staging}/{uuid.uuid4().hex}.parquet"
+def _for_spark(
+    parquet: pq.ParquetFile, size_bytes: int, schema: pa.Schema, must_copy: bool, bundles: Bundles
+) -> dict:
+    names, row_count = schema.names, parquet.metadata.num_rows
+    found = {"row_count": row_count}
+    if size_bytes <= SMALL_FILE_BYTES and row_count <= _SMALL_FILE_ROWS:
+        try:
+            return found | bundles.add(parquet.read(names, use_threads=False), schema)
+        except _READ_ERRORS:
+            if must_copy:
+                raise
+            read = _readable_rows(parquet, names)
+            return _failure("damaged", f"only {read} of its {row_count} rows can be read")
+    if must_copy:
+        found["path"] = f"{bundles.folder}/{uuid.uuid4().hex}.parquet"
         filesystem, path = connect(found["path"])
         with pq.ParquetWriter(path, schema, filesystem=filesystem) as copy:
             for rows in parquet.iter_batches(columns=names):
                 copy.write_batch(rows.select(names).cast(schema, safe=False))
-    return found | {"read_schema": read_schema}
+    return found
+
+
+def _readable_rows(parquet: pq.ParquetFile, names: list[str]) -> int:
+    """The number of rows before the first row group that is damaged."""
+    count = 0
+    with suppress(*_READ_ERRORS):
+        for group in range(parquet.num_row_groups):
+            count += len(parquet.read_row_group(group, names, use_threads=False))
+    return count
