@@ -80,3 +80,10 @@ def test_bundled_or_not_a_bad_file_fails_alone(
         ],
     )
     assert_same_rows(table.matches().select("TurnOver_SGD"), [(63.0,)])
+
+
+def test_a_sweep_does_not_name_each_file_to_spark(crowded, table, paths_per_read):
+    tries = sweep_landing_area(table, crowded).read(FILE_ATTEMPTS)
+    expected = [(key, "merged", 1) for key in KEYS]
+    assert_same_rows(tries.select("object_key", "file_state", "matches"), expected)
+    assert max(paths_per_read) < 10
