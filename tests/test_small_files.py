@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
+from matchledger.plans.handler import handle_messages
 from matchledger.plans.ingest import diagnose_files
 from matchledger.plans.sweep import FILE_ATTEMPTS, sweep_landing_area
 from matchledger.schema import BETS
 from matchledger.sources import bundles, landing, objects
 from matchledger.sources.landing import LandingArea
-from tests.builders import BUCKET, key_of
+from tests.builders import BUCKET, body_for, key_of, message
 from tests.compare import assert_same_rows
 from tests.test_landing import one_bet
 
@@ -87,3 +88,14 @@ def test_a_sweep_does_not_name_each_file_to_spark(crowded, table, paths_per_read
     expected = [(key, "merged", 1) for key in KEYS]
     assert_same_rows(tries.select("object_key", "file_state", "matches"), expected)
     assert max(paths_per_read) < 10
+
+
+@pytest.fixture
+def messages(make):
+    return make("notifications", [message(at, body_for(key)) for at, key in enumerate(KEYS)])
+
+
+def test_the_handler_does_not_name_each_file_to_spark(crowded, table, messages, paths_per_read):
+    handle_messages(table, messages, crowded)
+    assert_same_rows(table.matches().select("TurnOver_SGD"), [(200.0,)])
+    assert max(paths_per_read) < 10
