@@ -1,16 +1,20 @@
 """Landing areas with many small files. They are made up, and some are corrupt on purpose."""
 
+from functools import partial
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameReader
 
-from matchledger.plans.handler import handle_messages
+from matchledger.plans.handler import BATCHES, handle_messages
 from matchledger.plans.ingest import diagnose_files
 from matchledger.plans.sweep import FILE_ATTEMPTS, sweep_landing_area
 from matchledger.schema import BETS
 from matchledger.sources import bundles, landing, objects
 from matchledger.sources.landing import LandingArea
+from matchledger.streaming.consolidation import follow_queue
+from matchledger.streaming.replay import replay
 from tests.builders import BUCKET, body_for, key_of, message
 from tests.compare import assert_same_rows
 from tests.test_landing import one_bet
@@ -99,3 +103,9 @@ def test_the_handler_does_not_name_each_file_to_spark(crowded, table, messages,
     handle_messages(table, messages, crowded)
     assert_same_rows(table.matches().select("TurnOver_SGD"), [(200.0,)])
     assert max(paths_per_read) < 10
+
+
+def test_a_stream_does_not_name_each_file_to_spark(crowded, table, messages, paths_per_read):
+    replay(messages, "delivery_id", partial(follow_queue, table=table, source=crowded), batches=2)
+    assert_same_rows(table.read(BATCHES).groupBy().sum("processed", "merged_files"), [(200, 200)])
+    assert max(paths_per_read) < 10
