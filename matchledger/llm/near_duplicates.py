@@ -45,6 +45,10 @@ from matchledger.sources.scratch import pin, temporary_folder
 # size of a document with or without an id.
 _RECURRING, _SINGLE, _SIZE, _SIZE_WITHOUT_ID = range(4)
 
+_SETS = """
+    doc_id bigint, n_shingles bigint, shingles array<bigint>, frequencies array<bigint>,
+    leaders array<bigint>"""
+
 
 class JaccardJoin(NamedTuple):
     """Every link of a corpus. Equal texts take part once, under the lowest of their ids.
@@ -138,7 +142,8 @@ def groups_with_link_counts(
         holders = pin(holders, scratch)
         held = F.min("doc_id").alias("doc_id"), F.count("*").alias("weight")
         weights = broadcast_if_small(holders.groupBy("set_id").agg(*held), scratch)
-        sets = _ordered_sets(originals.withColumn("doc_id", F.col("set_id")), words, percent)
+        numbered = originals.withColumn("doc_id", F.col("set_id"))
+        sets = _ordered_sets(numbered, words, percent, screen_bytes)
         sets = pin(sets.withColumnRenamed("doc_id", "set_id").join(weights, "set_id"), scratch)
 
         sets = sets.withColumn("visited", F.col("leaders"))
@@ -192,9 +197,12 @@ def _screen(
     docs: DataFrame, words: int, percent: int, block_bytes: int, scratch: str
 ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Every row's counts of shingles, the links between equal texts, and the sets left to join."""
-    counts, texts = _candidates(docs, words, percent, block_bytes, scratch)
-    originals, copies = _collapse_copies(texts, scratch)
-    return counts, copies, pin(_ordered_sets(originals, words, percent), scratch)
+    # The stored texts are not needed for the join, so they are gone before it starts.
+    with temporary_folder(docs.sparkSession, "candidates") as early:
+        counts, texts = _candidates(docs, words, percent, block_bytes, early)
+        originals, copies = _collapse_copies(texts, early)
+        sets = _ordered_sets(originals, words, percent, block_bytes)
+        return pin(counts, scratch), pin(copies, scratch), pin(sets, scratch)
 
 
 def _candidates(
@@ -246,9 +254,8 @@ def _report_shingles(words: int, bits: int, route: Route, rows: pa.Table) -> pa.
 
     A shingle that recurs within the block is counted as shared right here, beside the size.
     """
-    column = rows["text"]
-    sets = pa.concat_arrays([_shingle_sets(words, column[own]) for own in pieces(column, MEGABYTE)])
-    keys, offsets = sets.values.to_numpy().view(np.uint64) >> (64 - bits), sets.offsets.to_numpy()
+    keys, offsets = _block_shingles(rows, words)
+    keys = keys >> (64 - bits)
     order = np.argsort(keys)
     keys, owners = keys[order], arrays.owners_of(offsets)[order]
     starts, lengths = arrays.runs(keys)
@@ -303,33 +310,85 @@ def _collapse_copies(texts: DataFrame, scratch: str) -> tuple[DataFrame, DataFra
     return originals, pin(links.where(F.col("doc_id") != F.col("other")), scratch)
 
 
-def _ordered_sets(texts: DataFrame, words: int, percent: int) -> DataFrame:
-    """The sets that can still link, with their shared ``shingles`` and the ``leaders`` to visit."""
-    shingles = map_texts(texts, partial(_shingle_sets, words), "array<bigint>")
-    sets = texts.select("set_id", "doc_id", shingles.alias("shingles"))
-    sized = sets.withColumn("n_shingles", F.size("shingles").cast("bigint"))
-    postings = sized.withColumn("shingle", F.explode("shingles")).drop("shingles")
-    shared = (
-        postings.groupBy("shingle")
-        .agg(F.count("*").alias("frequency"), F.min("doc_id").alias("leader"))
-        .where(F.col("frequency") > 1)
+def _ordered_sets(texts: DataFrame, words: int, percent: int, screen_bytes: int) -> DataFrame:
+    """The sets that can still link, with their shared ``shingles`` and the ``leaders`` to visit.
+
+    Each block of texts reports each of its shingles once, so a frequent one is no busier than a
+    rare one, and is told the frequency and leader of those that are shared.
+    """
+    count = 2 * text_bytes(texts) // screen_bytes + 1
+    out, back = Route.to(count, columns=4), Route.to(count, columns=2)
+    dealt = texts.select(F.pmod(F.xxhash64("set_id"), count).alias("block"), "doc_id", "text")
+    reports = grouped(dealt, count, "block").applyInArrow(
+        lambda rows: _report_holders(rows, words, out), PARCELS
     )
-    rarest_first = F.sort_array(F.collect_list(F.struct("frequency", "shingle", "leader")))
+    answers = out.deliver(reports).applyInArrow(
+        lambda parcels: _tally_holders(*out.gather(parcels), back), PARCELS
+    )
+    answered = grouped(dealt, count, "block").cogroup(back.deliver(answers))
+    return answered.applyInArrow(
+        lambda rows, parcels: _order_block(rows, words, percent, *back.gather(parcels)), _SETS
+    )
+
+
+def _block_shingles(rows: pa.Table, words: int) -> tuple[np.ndarray, np.ndarray]:
+    """The shingles of a block's texts, one set after another, and the sets' offsets."""
+    column = rows["text"]
+    sets = pa.concat_arrays([_shingle_sets(words, column[own]) for own in pieces(column, MEGABYTE)])
+    return sets.values.to_numpy().view(np.uint64), sets.offsets.to_numpy().astype(np.int64)
+
+
+def _report_holders(rows: pa.Table, words: int, route: Route) -> pa.Table:
+    """A block's distinct shingles, each with its place among them, its frequency and leader."""
+    shingles, offsets = _block_shingles(rows, words)
+    order = np.argsort(shingles)
+    starts, frequencies = arrays.runs(shingles[order])
+    holders = rows["doc_id"].to_numpy()[arrays.owners_of(offsets)[order]]
+    keys, leaders = shingles[order[starts]], np.minimum.reduceat(holders, starts)
+    sender = [np.full(len(keys), rows["block"][0].as_py()), np.arange(len(keys))]
+    return route.deal(shard_of(keys, route.shards), keys, [*sender, frequencies, leaders])
+
+
+def _tally_holders(keys: np.ndarray, columns: np.ndarray, route: Route) -> pa.Table:
+    """The overall frequency and leader of each shared shingle, by its place in each block."""
+    blocks, places, frequencies, leaders = columns
+    starts, lengths = arrays.runs(keys)
+    overall = [np.add.reduceat(frequencies, starts), np.minimum.reduceat(leaders, starts)]
+    overall = np.repeat(overall, lengths, axis=1)
+    shared = overall[0] > 1
+    return route.deal(blocks[shared], places[shared].view(np.uint64), overall[:, shared])
+
+
+def _order_block(
+    rows: pa.Table, words: int, percent: int, places: np.ndarray, answers: np.ndarray
+) -> pa.Table:
+    shingles, offsets = _block_shingles(rows, words)
+    distinct, numbers = np.unique(shingles, return_inverse=True)
+    known = np.zeros((2, len(distinct)), np.int64)
+    known[:, places] = answers
+    (frequencies, leaders), owners = known[:, numbers], arrays.owners_of(offsets)
+    sizes, n_shared = np.diff(offsets), arrays.sums(frequencies > 1, offsets)
+    can_link = (n_shared > 0) & (100 * n_shared >= percent * sizes)
+
+    # The sort is stable, so equally rare shingles stay in the order of their hashes.
+    shared = np.flatnonzero((frequencies > 1) & can_link[owners])
+    shared = shared[np.lexsort((frequencies[shared], owners[shared]))]
+    bounds = arrays.offsets_of(n_shared[can_link])
     # A partner has at least this many of the shingles, so it has one before the last so many.
-    needed = F.floor((percent * F.col("n_shingles") + 99) / 100).cast("int")
-    prefix = F.slice("shared.leader", 1, F.size("shared") - needed + 1)
-    return (
-        postings.join(shared.hint("rebalance"), "shingle")
-        .groupBy("set_id", "doc_id", "n_shingles")
-        .agg(rarest_first.alias("shared"))
-        .where(_could_link(F.size("shared"), percent))
-        .select(
-            "doc_id",
-            "n_shingles",
-            F.col("shared.shingle").alias("shingles"),
-            F.col("shared.frequency").alias("frequencies"),
-            F.array_distinct(prefix).alias("leaders"),
-        )
+    needed = (percent * sizes + 99) // 100
+    lengths = (n_shared - needed + 1)[can_link]
+    prefixes = shared[arrays.ranges(bounds[:-1], lengths)]
+    prefixes = prefixes[np.lexsort((leaders[prefixes], owners[prefixes]))]
+    is_new = arrays.starts_run(owners[prefixes], leaders[prefixes])
+    visits = arrays.offsets_of(is_new)[arrays.offsets_of(lengths)]
+    return pa.table(
+        {
+            "doc_id": rows["doc_id"].to_numpy()[can_link],
+            "n_shingles": sizes[can_link],
+            "shingles": arrays.as_lists(shingles[shared].view(np.int64), bounds),
+            "frequencies": arrays.as_lists(frequencies[shared], bounds),
+            "leaders": arrays.as_lists(leaders[prefixes[is_new]], visits),
+        }
     )
 
 

@@ -1,5 +1,7 @@
 """Fixtures that the tests of the text operators share."""
 
+from collections.abc import Callable
+from contextlib import suppress
 from pathlib import Path
 
 import pytest
@@ -24,3 +26,19 @@ def no_broadcasts(monkeypatch, settings) -> None:
     """Makes every side table count as too large to broadcast."""
     monkeypatch.setattr(tasks, "BROADCAST_ROWS", -1)
     settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+
+
+@pytest.fixture
+def shuffled_bytes(spark) -> Callable[[], int]:
+    """Gives the size of the shuffle files that the test has left on disk so far."""
+    disks = spark.sparkContext._jsc.sc().env().blockManager().diskBlockManager().localDirsString()
+
+    def sizes() -> dict[Path, int]:
+        found = {}
+        for file in (file for disk in disks for file in Path(disk).glob("*/shuffle_*.data")):
+            with suppress(FileNotFoundError):
+                found[file] = file.stat().st_size
+        return found
+
+    before = sizes()
+    return lambda: sum(size for file, size in sizes().items() if file not in before)

@@ -91,6 +91,16 @@ def test_wordless_texts_link_nothing_even_under_ids_that_have_links(make):
     assert_same_rows(near_duplicate_groups(make(DOCS, docs)), brute_force(docs))
 
 
+def test_near_copies_shuffle_few_bytes_a_word(make, no_broadcasts, shuffled_bytes):
+    rng = random.Random(17)
+    originals = [prose(rng, 1000) for _ in range(100)]
+    docs = numbered([text for own in originals for text in (own, edited(rng, own, 2))])
+    groups = near_duplicate_groups(make(DOCS, docs), percent=50)
+    assert shuffled_bytes() < 40 * 1000 * len(docs)
+    expected = [(doc_id, doc_id - doc_id % 2) for doc_id, _ in docs]
+    assert_same_rows(groups.select("doc_id", "component_id"), expected)
+
+
 def test_one_row_of_each_group_stays(make):
     rows = [(1, "a b"), (1, "a b"), (2, "A B"), (3, "c"), (4, None), (5, None), (None, "c")]
     docs = with_clashing_columns(make(DOCS, rows))
