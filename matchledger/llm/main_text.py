@@ -6,35 +6,39 @@ reader comments, which are unique. So the unique runs choose the element that ho
 inside of which only what nearly every page repeats is removed, and the page's own labels for menus,
 comments and the like are honoured too.
 
-A host too large for one task has a suffix array for each shard. Spark adds up on how many pages the
-shards found each run of tokens, known by its 64-bit hash, and blocks are chosen by those totals.
+Hosts too large for one task are parsed where they are read, into compressed shards with a suffix
+array each. Spark adds up on how many pages the shards found each run of tokens, known by its 64-bit
+hash, and blocks are chosen by those totals.
 """
 
+from collections.abc import Iterator
 from dataclasses import replace
+from functools import partial
 from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, GroupedData, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from matchledger.llm import arrays
+from matchledger.llm import arrays, tasks
 from matchledger.llm.html_blocks import Page
+from matchledger.llm.parcels import PARCELS, Route, shard_of
 from matchledger.llm.suffix_arrays import by_doubling, window_classes
 from matchledger.llm.tasks import (
     MEGABYTE,
     broadcast_if_small,
     grouped,
-    map_texts,
+    map_blocks,
     releasing_shuffles,
-    with_fields,
 )
 from matchledger.llm.texts import WHITE_SPACE, Texts
 from matchledger.llm.url_filter import host_of
+from matchledger.operators.upsert import union_by_name
 from matchledger.session import shuffle_partitions
-from matchledger.sources.scratch import pin, temporary_folder
+from matchledger.sources.scratch import pin, pin_and_measure, temporary_folder
 
 # A block is a repeat if this share of its tokens is covered.
 _COVERED_SHARE = 0.8
@@ -43,6 +47,8 @@ _TEMPLATE_SHARE, _TEMPLATE_PAGES = 0.8, 5
 # Without a marked article, it is the deepest element with this share of the unique text.
 _ARTICLE_SHARE = 0.6
 _PARAGRAPHS = frozenset("blockquote dd dl dt figure h1 h2 h3 h4 h5 h6 li ol p pre ul".split())
+# The runs' hashes take twice the room of the shards, so they are added up a range at a time.
+_HASH_RANGES = 2
 
 
 def extract_main_text(
@@ -54,9 +60,9 @@ def extract_main_text(
     ``n_repeated`` those that repeats cover: runs of ``min_tokens`` or more words and block starts
     that a different page of the host has too. Pages with the same blocks count as one.
 
-    A host with more than ``shard_bytes`` of pages is dealt at random into shards of about that
-    size, which bounds a task's memory and does not change the result. Null HTML gives an empty
-    text, and URLs without a host share one. Repeated rows all stay, and other columns are ignored.
+    A host with more than ``shard_bytes`` of pages is spread over shards of about that size, which
+    bounds a task's memory and does not change the result. Null HTML gives an empty text, and URLs
+    without a host share one. Repeated rows all stay, and other columns are ignored.
     """
     rows = pages.select(
         "page_id",
@@ -67,135 +73,173 @@ def extract_main_text(
     size = F.sum(F.coalesce(F.octet_length("html"), F.lit(0)) + 100)
     shards = rows.groupBy("host").agg(F.ceil(size / shard_bytes).alias("shards"))
     large = broadcast_if_small(shards.where(F.col("shards") > 1))
-    shard = F.pmod(F.xxhash64("page_id", "url"), F.col("shards"))
-    dealt = rows.join(large, "host", "left").withColumn("shard", shard).drop("shards")
+    sized = rows.join(large, "host", "left")
     schema = rows.select("page_id", "url").schema.toNullable().add("text", "string")
     schema = schema.add("n_blocks", "long").add("n_repeated", "long")
-    tasks = shuffle_partitions(pages.sparkSession)
-    articles = grouped(dealt.where(F.isnull("shard")), tasks, "host").applyInArrow(
-        lambda own: _extract_host(own, min_tokens), schema
+    whole = sized.where(F.isnull("shards")).drop("shards")
+    articles = grouped(whole, shuffle_partitions(pages.sparkSession), "host").applyInArrow(
+        lambda own: _extract(own, _parse(own["html"]), min_tokens), schema
     )
     if shard_count := large.agg(F.sum("shards")).first()[0]:
-        sharded = dealt.where(F.isnotnull("shard"))
-        return articles.union(_extract_across_shards(sharded, shard_count, min_tokens, schema))
+        markup = sized.where(F.isnotnull("shards")).withColumnRenamed("html", "text")
+        parsed = map_blocks(markup, _pack_shard, "pages binary, digests array<binary>", shard_bytes)
+        return articles.union(_extract_across_shards(parsed, shard_count, min_tokens, schema))
     return articles
 
 
 def _extract_across_shards(
-    rows: DataFrame, shards: int, width: int, schema: StructType
+    parsed: DataFrame, full_shards: int, width: int, schema: StructType
 ) -> DataFrame:
     """The articles of hosts with several shards, chosen by what each whole host repeats."""
+    spark, numbered = parsed.sparkSession, F.monotonically_increasing_id()
+    shards, count = pin_and_measure(parsed.withColumn("shard", numbered), F.count("*"))
+    out, back = Route.to(full_shards // 4 + 1, columns=3), Route(count, columns=1, span=1)
+    with releasing_shuffles(spark), temporary_folder(spark, "main-text") as scratch:
+        marked, news = shards.join(_copies_by_shard(shards, scratch), "shard", "left"), []
+        for part in range(_HASH_RANGES):
+            reports = marked.mapInArrow(partial(_report_windows, width, part, out), PARCELS)
+            totals = out.deliver(reports).applyInArrow(
+                lambda parcels: _add_up(*out.gather(parcels), back), PARCELS
+            )
+            news.append(pin(totals))
 
-    def by_shard(table: DataFrame) -> GroupedData:
-        return grouped(table, shards, "host", "shard")
+    def extract(shard: pa.Table, totals: pa.Table) -> pa.Table:
+        return _extract(*_unpack_shard(shard["pages"][0].as_py()), width, back.gather(totals))
+
+    by_shard = grouped(shards.drop("digests"), count, "shard")
+    return by_shard.cogroup(back.deliver(union_by_name(*news))).applyInArrow(extract, schema)
 
-    spark, markup = rows.sparkSession, rows.withColumnRenamed("html", "text")
-    with releasing_shuffles(spark), temporary_folder(spark, "main-text") as scratch:
-        fields = map_texts(markup, _parse, "digest binary, page string")
-        parsed = pin(with_fields(markup, fields).drop("text"), scratch)
-        # Equal pages may lie in several shards, and only the first of those counts them.
-        firsts = parsed.groupBy("host", "digest").agg(F.min("shard").alias("shard"))
-        with_firsts = by_shard(parsed.drop("page_id", "url")).cogroup(by_shard(firsts))
-        counts = with_firsts.applyInArrow(
-            lambda own, counted: _count_shard(own, counted, width),
-            "host bigint, shard bigint, window bigint, pages bigint",
-        )
-        # However common a window is, it has one row a shard. Only news goes back to a shard.
-        total = F.sum("pages").over(Window.partitionBy("host", "window"))
-        is_news = F.col("total") > F.greatest("pages", F.lit(1))
-        totals = pin(counts.withColumn("total", total).where(is_news).drop("pages"), scratch)
-        sizes = firsts.groupBy("host").agg(F.count("*").alias("host_pages"))
-        sized = parsed.join(broadcast_if_small(sizes, scratch), "host")
-        articles = (
-            by_shard(sized)
-            .cogroup(by_shard(totals))
-            .applyInArrow(lambda own, news: _extract_shard(own, news, width), schema)
-        )
-        return pin(articles)
+
+def _copies_by_shard(shards: DataFrame, scratch: str) -> DataFrame:
+    """Equal pages may lie in several shards. For all but the first of those they are ``copies``."""
+    held = shards.select("shard", F.explode(F.array_distinct("digests")).alias("digest"))
+    firsts = held.groupBy("digest").agg(F.min("shard").alias("shard"))
+    later = held.join(firsts, ["digest", "shard"], "anti")
+    lists = later.groupBy("shard").agg(F.collect_list("digest").alias("copies"))
+    lists, count = pin_and_measure(lists, F.sum(F.size("copies")), scratch)
+    return F.broadcast(lists) if (count or 0) <= tasks.BROADCAST_ROWS else lists
 
 
 class _Windows:
-    """The runs of ``width`` tokens on distinct pages, in classes of equal ones."""
+    """The runs of ``width`` tokens on distinct pages. Runs on different hosts are never equal.
+
+    After the runs comes one more entry for each page, equal across its host, so that counting the
+    pages with each entry also gives the number of pages of each host.
+    """
 
-    def __init__(self, pages: list[Page], width: int):
+    def __init__(self, pages: list[Page], hosts: np.ndarray, width: int):
         blocks = Texts.joining(own for page in pages for own in _token_stream(page))
-        self._tokens, self._width = blocks.split(WHITE_SPACE), width
+        self._tokens, self._hosts, self._width = blocks.split(WHITE_SPACE), hosts, width
         self._first_blocks = arrays.offsets_of([len(page.blocks) for page in pages])
         self._by_page = replace(self._tokens, offsets=self._tokens.offsets[self._first_blocks])
-        owners, symbols = self._by_page.owners(), self._tokens.numbered()[0]
-        fits = np.arange(len(symbols)) + width <= self._by_page.offsets[owners + 1]
-        self._starts, self._owners = np.flatnonzero(fits), owners[fits]
-        classes = window_classes(symbols, by_doubling(symbols), width)[fits]
-        self._classes = (np.cumsum(np.bincount(classes) > 0) - 1)[classes]
-
-    def hashes(self) -> np.ndarray:
-        """For each class, a hash that is the same in every shard."""
-        hashes = np.empty(self._classes.max(initial=-1) + 1, np.uint64)
-        hashes[self._classes] = self._by_page.window_hashes(self._width)[self._starts]
-        return hashes.view(np.int64)
-
-    def pages_with(self, is_counted: np.ndarray) -> np.ndarray:
-        """For each class, how many of the counted pages have it."""
-        pairs = np.sort(self._classes * len(is_counted) + self._owners)
+        owners = self._by_page.owners()
+        fits = np.arange(len(owners)) + width <= self._by_page.offsets[owners + 1]
+        self._starts = np.flatnonzero(fits)
+        self._owners = np.append(owners[fits], np.arange(len(pages)))
+
+    def classes(self) -> np.ndarray:
+        """For each entry a number, which equal ones share."""
+        symbols = self._tokens.numbered()[0]
+        runs = window_classes(symbols, by_doubling(symbols), self._width)[self._starts]
+        hosts = np.unique(self._hosts, return_inverse=True)[1]
+        keys = np.append(runs, np.full(len(hosts), -1)) * len(hosts) + hosts[self._owners]
+        return np.unique(keys, return_inverse=True)[1]
+
+    def hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct hashes in order, which are the same in any shard, and each entry's place."""
+        hashes = arrays.mix(self._hosts)[self._owners]
+        hashes[: len(self._starts)] += self._by_page.window_hashes(self._width)[self._starts]
+        return np.unique(hashes, return_inverse=True)
+
+    def pages_with(self, classes: np.ndarray, is_counted: np.ndarray) -> np.ndarray:
+        """For each class of entries, how many of the counted pages have it."""
+        pairs = np.sort(classes * len(is_counted) + self._owners)
         classes, owners = np.divmod(pairs[arrays.starts_run(pairs)], len(is_counted))
         return np.bincount(classes, is_counted[owners]).astype(np.int64)
 
-    def repeats(self, pages_with: np.ndarray, host_pages: int) -> list[np.ndarray]:
+    def repeats(self, pages_by_entry: np.ndarray) -> list[np.ndarray]:
         """For each page, two rows of flags on its blocks: on another page, and on nearly all."""
         tokens, width = self._tokens, self._width
         by_start = np.zeros(len(tokens) + width, np.int64)
-        by_start[self._starts + width] = pages_with[self._classes]
+        by_start[self._starts + width], host_pages = np.split(pages_by_entry, [len(self._starts)])
         # The most pages that share any window over each token.
         support = sliding_window_view(by_start, width)[1:].T.max(axis=0)
 
-        def is_covered(least_pages: float) -> np.ndarray:
+        def is_covered(least_pages: int | np.ndarray) -> np.ndarray:
             covered = arrays.sums(support >= least_pages, tokens.offsets)
             return covered >= _COVERED_SHARE * tokens.counts
 
-        nearly_all = max(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages)
-        flags = np.array([is_covered(2), is_covered(nearly_all)])
+        nearly_all = np.maximum(_TEMPLATE_PAGES, _TEMPLATE_SHARE * host_pages)
+        flags = np.array([is_covered(2), is_covered(nearly_all[self._by_page.owners()])])
         return np.split(flags, self._first_blocks[1:-1], axis=1)
 
 
-def _parse(column: pa.Array) -> pa.Array:
-    pages = [Page(html.as_py() or "") for html in column]
-    return arrays.as_struct(
-        digest=pa.array(map(_digest, pages), pa.binary()),
-        page=pa.array(map(Page.to_json, pages), pa.string()),
-    )
+def _parse(column: pa.ChunkedArray) -> list[Page]:
+    return [Page(html.as_py() or "") for html in column]
+
+
+def _pack_shard(rows: pa.Table) -> pa.Table:
+    """One row with the parsed ``pages``, compressed together, and their ``digests``."""
+    pages, packed = _parse(rows["text"]), pa.BufferOutputStream()
+    stored = rows.select(["page_id", "url", "host"])
+    stored = stored.append_column("page", pa.array(map(Page.to_json, pages), pa.string()))
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", 5), use_threads=False)
+    with pa.ipc.new_stream(packed, stored.schema, options=options) as stream:
+        stream.write_table(stored.combine_chunks())
+    return pa.table({"pages": [packed.getvalue().to_pybytes()], "digests": [_digests(rows, pages)]})
+
+
+def _unpack_shard(packed: bytes) -> tuple[pa.Table, list[Page]]:
+    rows = pa.ipc.open_stream(packed, options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+    return rows, [Page.from_json(page.as_py()) for page in rows["page"]]
 
 
-def _count_shard(rows: pa.Table, counted: pa.Table, width: int) -> pa.Table:
-    """Every window of a shard, with the number of ``counted`` pages that have it."""
-    distinct = dict(zip(rows["digest"].to_pylist(), rows["page"]))
-    windows = _Windows([Page.from_json(page.as_py()) for page in distinct.values()], width)
-    digests = set(counted["digest"].to_pylist())
-    counts = windows.pages_with(np.array([digest in digests for digest in distinct]))
-    keys = {name: pa.repeat(rows[name][0], len(counts)) for name in ("host", "shard")}
-    return pa.table({**keys, "window": windows.hashes(), "pages": counts})
+def _distinct_windows(
+    rows: pa.Table, pages: list[Page], digests: list[bytes], width: int
+) -> tuple[list[bytes], _Windows]:
+    places = {digest: place for place, digest in enumerate(digests)}
+    hosts = rows["host"].to_numpy()[list(places.values())]
+    return list(places), _Windows([pages[place] for place in places.values()], hosts, width)
 
 
-def _extract_host(rows: pa.Table, width: int) -> pa.Table:
-    return _extract(rows, [Page(html.as_py() or "") for html in rows["html"]], width)
+def _report_windows(
+    width: int, part: int, route: Route, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Each shard's hashes in one range, with their places and the number of pages counted here."""
+    for shard in (row for batch in batches for row in batch.to_pylist()):
+        rows, pages = _unpack_shard(shard["pages"])
+        distinct, windows = _distinct_windows(rows, pages, shard["digests"], width)
+        (hashes, classes), copies = windows.hashes(), set(shard["copies"] or ())
+        counts = windows.pages_with(classes, np.array([own not in copies for own in distinct]))
+        parts, receivers = np.divmod(shard_of(hashes, _HASH_RANGES * route.shards), route.shards)
+        places = np.flatnonzero(parts == part)
+        columns = [np.full(len(places), shard["shard"]), places, counts[places]]
+        yield from route.deal(receivers[places], hashes[places], columns).to_batches()
 
 
-def _extract_shard(rows: pa.Table, totals: pa.Table, width: int) -> pa.Table:
-    return _extract(rows, [Page.from_json(page.as_py()) for page in rows["page"]], width, totals)
+def _add_up(hashes: np.ndarray, columns: np.ndarray, route: Route) -> pa.Table:
+    """However common a window is, it has one report a shard. Only news goes back to a shard."""
+    shards, places, counts = columns
+    starts, lengths = arrays.runs(hashes)
+    totals = np.repeat(np.add.reduceat(counts, starts), lengths)
+    is_news = totals > np.maximum(counts, 1)
+    return route.deal(shards[is_news], places[is_news].view(np.uint64), [totals[is_news]])
 
 
 def _extract(
-    rows: pa.Table, pages: list[Page], width: int, totals: pa.Table | None = None
+    rows: pa.Table, pages: list[Page], width: int, news: tuple[np.ndarray, np.ndarray] | None = None
 ) -> pa.Table:
-    """The articles of a whole host, or of one shard given the ``totals`` that others add to."""
-    digests = list(map(_digest, pages))
-    distinct = dict(zip(digests, pages))
-    windows, host_pages = _Windows(list(distinct.values()), width), len(distinct)
-    pages_with = windows.pages_with(np.ones(len(distinct), bool))
-    if totals is not None:
-        totals, host_pages = totals.sort_by("window"), rows["host_pages"][0].as_py()
-        found, places = arrays.find_sorted(totals["window"].to_numpy(), windows.hashes())
-        pages_with[found] = totals["total"].to_numpy()[places]
-    repeats = dict(zip(distinct, windows.repeats(pages_with, host_pages)))
+    """The articles of a whole host, or of one shard given the totals that others add to."""
+    digests = _digests(rows, pages)
+    distinct, windows = _distinct_windows(rows, pages, digests, width)
+    classes = windows.classes()
+    pages_by_entry = windows.pages_with(classes, np.ones(len(distinct), bool))[classes]
+    if news is not None:
+        hashes, places = windows.hashes()
+        totals = np.zeros(len(hashes), np.int64)
+        totals[news[0]] = news[1][0]
+        pages_by_entry = np.maximum(pages_by_entry, totals[places])
+    repeats = dict(zip(distinct, windows.repeats(pages_by_entry)))
     texts = [_article(page, *repeats[digest]) for page, digest in zip(pages, digests)]
     return pa.table(
         {
@@ -213,8 +257,12 @@ def _token_stream(page: Page) -> list[bytes]:
     return [f"<{page.elements[block.element].path}> {block.text}".encode() for block in page.blocks]
 
 
-def _digest(page: Page) -> bytes:
-    return blake2b(b"\n".join(_token_stream(page))).digest()
+def _digests(rows: pa.Table, pages: list[Page]) -> list[bytes]:
+    """For each page a digest, which those of one host with the same blocks share."""
+    return [
+        blake2b(b"\n".join([b"%d" % host, *_token_stream(page)]), digest_size=16).digest()
+        for host, page in zip(rows["host"].to_pylist(), pages)
+    ]
 
 
 def _article(page: Page, is_repeat: np.ndarray, is_template: np.ndarray) -> str:

@@ -3,10 +3,11 @@
 import html
 import random
 import re
+from contextlib import nullcontext
 
 import pytest
 
-from matchledger.llm import queries
+from matchledger.llm import main_text, queries
 from matchledger.llm.html_blocks import Page
 from matchledger.llm.main_text import extract_main_text
 from tests.compare import assert_same_rows
@@ -84,6 +85,28 @@ def test_the_size_of_shards_changes_nothing(make):
         assert_same_rows(extracted.select("page_id", "text", "n_repeated"), expected)
 
 
+def test_a_large_host_shuffles_few_bytes_a_word(make, monkeypatch, shuffled_bytes):
+    monkeypatch.setattr(main_text, "releasing_shuffles", nullcontext)
+    rng = random.Random(17)
+    stories = list(enumerate(prose(rng, 1000) for _ in range(200)))
+    pages = make(PAGES, [(at, f"http://a.example/{at}", f"<p>{own}") for at, own in stories])
+    extracted = extract_main_text(pages, shard_bytes=200_000)
+    assert_same_rows(extracted.select("page_id", "text"), stories)
+    assert shuffled_bytes() < 14 * 1000 * len(stories)
+
+
+def test_hosts_that_share_shards_do_not_share_repeats(make, relays, no_broadcasts):
+    rng, rows, expected = random.Random(18), [], []
+    plea = prose(rng, 12)
+    for number in range(40):
+        story = prose(rng, 60)
+        for host in "ab" if number < 12 else "a":
+            rows.append((len(rows), f"http://{host}.example", f"<article><p>{story}<p>{plea}"))
+            expected.append((rows[-1][0], story, 1))
+    extracted = extract_main_text(make(PAGES, rows), shard_bytes=2000)
+    assert_same_rows(extracted.select("page_id", "text", "n_repeated"), expected)
+
+
 def test_a_line_in_every_article_goes_but_near_copies_stay(make):
     rng = random.Random(14)
     plea, story = prose(rng, 12), prose(rng, 200)
