@@ -13,6 +13,21 @@ from matchledger.sources.scratch import pin_and_measure
 
 BROADCAST_ROWS = "spark.matchledger.broadcastRows"
 
+# A session setting: the most files or messages whose list Spark may broadcast. At some 200 bytes
+# each, the default comes to Spark's own limit of 10 MB.
+BROADCAST_NAMES = "spark.matchledger.broadcastNames"
+_DEFAULT_BROADCAST_NAMES = 50_000
+
+
+def shuffled_if_many(rows: DataFrame, count: int) -> DataFrame:
+    """At most ``count`` files or messages, marked for a join by shuffle unless they are few.
+
+    Spark judges a stored table by its compressed size. Names and ids pack so tightly that it would
+    collect long lists of them in one process to broadcast them. The mark binds both sides.
+    """
+    most = int(rows.sparkSession.conf.get(BROADCAST_NAMES, str(_DEFAULT_BROADCAST_NAMES)))
+    return rows if count <= most else rows.hint("merge")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``rows`` to an aggregate with one row per key, even if a key is very common.
@@ -75,10 +90,11 @@ def unseen(rows: DataFrame, log: DataFrame | None, keys: Sequence[str]) -> DataF
     """Of ``rows``, one per key, those that are not yet in ``log``; all if there is no log.
 
     A plain anti join must shuffle or broadcast the whole log. Narrowing the log first lets Spark
-    broadcast ``rows`` instead, when it finds them small enough, and merely scan the log.
+    broadcast ``rows`` instead, if a count shows them to be few, and merely scan the log.
     """
     if log is None:
         return rows
+    rows = shuffled_if_many(rows, rows.count())
     seen = log.select(*keys).join(rows, list(keys), "left_semi")
     return rows.join(seen, list(keys), "left_anti")
 

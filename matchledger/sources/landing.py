@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from matchledger.operators.joins import shuffled_if_many
 from matchledger.operators.ordered import look_around, rows_before
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.deltas import reduce_feed
@@ -57,7 +58,8 @@ class LandedFiles:
 
     def deltas(self, files: DataFrame, extent: Row, missing_price: float | None) -> DataFrame:
         """The deltas of the chosen ``files`` of one feed, with their columns."""
-        deltas = union_by_name(*self._deltas[extent.feed]).join(files, "file_seq")
+        chosen = shuffled_if_many(files, extent.files)
+        deltas = union_by_name(*self._deltas[extent.feed]).join(chosen, "file_seq")
         prices = (*FIRST_PRICES, *LAST_PRICES) if extent.feed == ODDS else ()
         return deltas.withColumns({name: F.coalesce(name, F.lit(missing_price)) for name in prices})
 
