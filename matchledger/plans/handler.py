@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from matchledger.notifications.attempts import MAX_ATTEMPTS, dead_letters
 from matchledger.notifications.parsing import parse_notifications
 from matchledger.notifications.triage import PROCESSED, as_batches, route, settle, sum_batches
-from matchledger.operators.joins import history_of
+from matchledger.operators.joins import history_of, shuffled_if_many
 from matchledger.operators.upsert import union_by_name
 from matchledger.plans.match_table import MERGED_FILES, MatchTable
 from matchledger.sources.feeds import FeedSource
@@ -54,32 +54,37 @@ def prepare_messages(
     max_attempts: int = MAX_ATTEMPTS,
 ) -> None:
     """Add the work of :func:`handle_messages` to a draft, leaving it to the caller to publish."""
-    routed, earlier = draft.hold(route(parse_notifications(messages), prefix)), None
+    routed, count = draft.hold_and_count(route(parse_notifications(messages), prefix))
+    earlier = None
     if (logged := draft.parent.search(DELIVERIES, routed)) is not None:
         earlier = draft.hold(history_of(logged, routed, ["messageId"]))
         routed = routed.join(earlier, "delivery_id", "left_anti")
 
     known = partial(draft.parent.search, MERGED_FILES)
     feeds = draft.enter_context(source.fetch(routed.where(F.isnull("reason")), known))
-    outcomes = draft.append_now(DELIVERIES, settle(routed, feeds.checked_files()), key="messageId")
+    checked = shuffled_if_many(feeds.checked_files(), count)
+    outcomes = draft.append_now(DELIVERIES, settle(routed, checked), key="messageId")
     files = (
         outcomes.where(F.col("outcome") == PROCESSED)
         .groupBy("feed", "file_seq", *LOCATION)
         .agg(F.min("delivery_id").alias("arrival"))
     )
-    merged = table.merge(draft, feeds, files).select("arrival")
+    merged = shuffled_if_many(table.merge(draft, feeds, files).select("arrival"), count)
     marked = outcomes.join(merged, F.col("delivery_id") == F.col("arrival"), "left")
     batches = sum_batches(as_batches(marked.withColumn("merged", F.isnotnull("arrival"))))
     draft.fold_in(BATCHES, batches, KeyRanges(F.col("batch_id")), sum_batches)
-    draft.append(DEAD_LETTERS, _newly_dead(outcomes, earlier, max_attempts))
+    draft.append(DEAD_LETTERS, _newly_dead(outcomes, count, earlier, max_attempts))
     draft.warn_about(DEAD_LETTERS, "messages used up their deliveries")
 
 
-def _newly_dead(outcomes: DataFrame, earlier: DataFrame | None, max_attempts: int) -> DataFrame:
-    """The dead letters whose last allowed delivery is among ``outcomes``."""
+def _newly_dead(
+    outcomes: DataFrame, count: int, earlier: DataFrame | None, max_attempts: int
+) -> DataFrame:
+    """The dead letters whose last allowed delivery is among the ``count`` or fewer ``outcomes``."""
     history = outcomes if earlier is None else union_by_name(outcomes, earlier)
     renamed = {"delivery_id": "attempt_id", "received_at": "attempted_at"}
     attempts = history.withColumnsRenamed(renamed)
     dead = dead_letters(attempts, max_attempts, order=["attempt_id"])
     dead = dead.withColumnRenamed("attempt_id", "delivery_id")
-    return dead.join(outcomes.select("delivery_id", "reason"), "delivery_id")
+    reasons = shuffled_if_many(outcomes.select("delivery_id", "reason"), count)
+    return dead.join(reasons, "delivery_id")

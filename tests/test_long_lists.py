@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from matchledger.operators.joins import BROADCAST_NAMES, unseen
+from matchledger.plans.handler import BATCHES, DEAD_LETTERS, handle_messages
 from matchledger.plans.sweep import FILE_ATTEMPTS, sweep_landing_area
 from matchledger.schema import BETS
 from matchledger.sources.landing import LandingArea
-from tests.builders import BUCKET, key_of
+from tests.builders import BUCKET, body_for, key_of, message
 from tests.compare import assert_same_rows, plan_of
 from tests.test_landing import one_bet
 
@@ -59,3 +60,28 @@ def test_sweeps_broadcast_no_long_list(land, table, broadcasting):
     assert latest.number == 2
     assert_same_rows(table.matches().select("TurnOver_SGD"), [(3.0,)])
     assert not broadcasting
+
+
+@pytest.fixture
+def area(land) -> LandingArea:
+    return land({FIRST: "1", BAD: "n/a", LATER: "2"})
+
+
+@pytest.fixture
+def messages(make):
+    named = [("a", FIRST), ("b", BAD), ("b", BAD), ("c", FIRST), ("b", BAD), ("d", LATER)]
+    rows = [message(at, body_for(key), messageId=name) for at, (name, key) in enumerate(named)]
+    return make("notifications", rows)
+
+
+def assert_handled(table) -> None:
+    report = table.read(BATCHES).select("messages", "processed", "merged_files", "failed_ids")
+    assert_same_rows(report, [(6, 3, 2, ["b", "b", "b"])])
+    assert_same_rows(table.read(DEAD_LETTERS).select("delivery_id", "reason"), [(4, "bad_file")])
+    assert_same_rows(table.matches().select("TurnOver_SGD"), [(3.0,)])
+
+
+def test_the_handler_broadcasts_no_long_list(area, table, messages, broadcasting):
+    handle_messages(table, messages, area)
+    assert_handled(table)
+    assert not broadcasting
