@@ -83,7 +83,8 @@ def side_by_side(tables: Mapping[str, DataFrame], key: str) -> DataFrame:
 
 def history_of(log: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The entries of ``log`` whose key occurs in ``rows``, however often; see :func:`lookup`."""
-    return log.join(rows.select(*keys).distinct().hint("rebalance"), list(keys), "left_semi")
+    sought = rows.select(*keys).distinct().hint("rebalance")
+    return log.join(shuffled_if_many(sought, rows.count()), list(keys), "left_semi")
 
 
 def unseen(rows: DataFrame, log: DataFrame | None, keys: Sequence[str]) -> DataFrame:

@@ -57,8 +57,8 @@ def prepare_messages(
     routed, count = draft.hold_and_count(route(parse_notifications(messages), prefix))
     earlier = None
     if (logged := draft.parent.search(DELIVERIES, routed)) is not None:
-        earlier = draft.hold(history_of(logged, routed, ["messageId"]))
-        routed = routed.join(earlier, "delivery_id", "left_anti")
+        earlier, handled = draft.hold_and_count(history_of(logged, routed, ["messageId"]))
+        routed = routed.join(shuffled_if_many(earlier, handled), "delivery_id", "left_anti")
 
     known = partial(draft.parent.search, MERGED_FILES)
     feeds = draft.enter_context(source.fetch(routed.where(F.isnull("reason")), known))

@@ -102,6 +102,7 @@ class LandingArea:
             files = files.withColumn("file_id", self.file_id())
             (files, count), verdicts = pin_and_measure(files, F.count("*"), scratch), []
             if merged and (record := merged(files)) is not None:
+                files = shuffled_if_many(files, count)
                 known = pin(files.join(record.select("file_id"), "file_id"), scratch)
                 verdicts.append(known.drop("file_id").withColumn("verdict", F.lit("ok")))
                 files = files.join(known, "file_id", "left_anti")

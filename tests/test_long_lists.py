@@ -1,5 +1,7 @@
 """Long lists of files and messages are never broadcast. Both are made up, and some are faulty."""
 
+from functools import partial
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -9,6 +11,8 @@ from matchledger.plans.handler import BATCHES, DEAD_LETTERS, handle_messages
 from matchledger.plans.sweep import FILE_ATTEMPTS, sweep_landing_area
 from matchledger.schema import BETS
 from matchledger.sources.landing import LandingArea
+from matchledger.streaming.consolidation import follow_queue
+from matchledger.streaming.replay import replay
 from tests.builders import BUCKET, body_for, key_of, message
 from tests.compare import assert_same_rows, plan_of
 from tests.test_landing import one_bet
@@ -85,3 +89,9 @@ def test_the_handler_broadcasts_no_long_list(area, table, messages, broadcasting
     handle_messages(table, messages, area)
     assert_handled(table)
     assert not broadcasting
+
+
+def test_a_stream_broadcasts_no_long_list(area, table, messages, broadcasting):
+    replay(messages, "delivery_id", partial(follow_queue, table=table, source=area), batches=2)
+    assert_handled(table)
+    assert not broadcasting
